@@ -1,0 +1,138 @@
+"""Numeric rows as dense blocks, for fits that pass over their data many times.
+
+The rows are packed once and cached. A pass hands every block to a NumPy function inside the
+tasks and merges the small results in a tree, so no single place receives more than
+:data:`FAN_IN` of them. Many models can share a pass, which is what makes cross-validation,
+penalty paths and searches cost little more than one fit.
+"""
+
+import pickle
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loanlens.functions.sqltext import quote
+from loanlens.runtime import cached
+
+FAN_IN = 64
+MAX_RESIDENT_CELLS = 4096
+
+_PARTIALS = "branch bigint, partial binary"
+
+
+def add(left, right):
+    """Add two results that are numbers, arrays, or equally shaped nests of them."""
+    if isinstance(left, list | tuple):
+        return [add(a, b) for a, b in zip(left, right, strict=True)]
+    return left + right
+
+
+@dataclass(frozen=True)
+class RowBlocks:
+    """A table of ``block`` values, each a pickled array with one row per column of the data."""
+
+    table: DataFrame
+    partitions: int
+
+    def reduce(self, kernel: Callable, merge: Callable = add):
+        """Apply ``kernel`` to every block and merge the results; ``None`` without rows."""
+
+        def partial(branch: int, results: Iterator) -> Iterator[pa.RecordBatch]:
+            for first in results:
+                merged = pickle.dumps(reduce(merge, results, first))
+                yield pa.record_batch({"branch": [branch // FAN_IN], "partial": [merged]})
+
+        def leaf(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = (_unpack(cell) for batch in batches for cell in batch["block"])
+            return partial(TaskContext.get().partitionId(), map(kernel, blocks))
+
+        def node(group: pa.Table) -> pa.Table:
+            results = map(_unpack, group["partial"])
+            return pa.Table.from_batches(partial(group["branch"][0].as_py(), results))
+
+        partials, count = self.table.mapInArrow(leaf, _PARTIALS), self.partitions
+        while count > FAN_IN:
+            partials = partials.groupBy("branch").applyInArrow(node, _PARTIALS)
+            count = -(-count // FAN_IN)
+        results = [pickle.loads(row.partial) for row in partials.collect()]
+        return reduce(merge, results) if results else None
+
+
+@dataclass(frozen=True)
+class ResidentBlock:
+    """A frequency table so small that passing over it needs no job."""
+
+    block: np.ndarray
+
+    def reduce(self, kernel: Callable, merge: Callable = add):
+        """Apply ``kernel`` to the one block; ``None`` without rows."""
+        return kernel(self.block) if self.block.size else None
+
+
+def pack(df: DataFrame) -> DataFrame:
+    """The numeric, non-null columns of ``df`` as a table of blocks."""
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield block_row(as_matrix(batch))
+
+    return _as_doubles(df).mapInArrow(blocks, "block binary")
+
+
+def single_pass(df: DataFrame) -> RowBlocks:
+    """The blocks of ``df`` for a fit that reads them only once, so that nothing is cached."""
+    return RowBlocks(pack(df), df.rdd.getNumPartitions())
+
+
+@contextmanager
+def cached_blocks(table: DataFrame) -> Iterator[RowBlocks]:
+    """Keep a table of blocks cached for the length of a fit."""
+    with cached(table):
+        yield RowBlocks(table, table.rdd.getNumPartitions())
+
+
+@contextmanager
+def weighted_blocks(df: DataFrame, tabulate: bool = False) -> Iterator[RowBlocks | ResidentBlock]:
+    """Blocks of ``df`` whose last row says how many rows of the data each entry stands for.
+
+    With ``tabulate``, equal rows are counted first. That costs a shuffle, but features with few
+    distinct values, such as a credit score, then shrink to a tiny frequency table. If the table
+    turns out not to be tiny, it is processed like any other.
+    """
+    if not tabulate:
+        with cached_blocks(pack(df.withColumn("_copies", F.lit(1)))) as blocks:
+            yield blocks
+        return
+    cells = _as_doubles(df.groupBy(*map(quote, df.columns)).agg(F.count("*").alias("_copies")))
+    head = cells.limit(MAX_RESIDENT_CELLS + 1).toArrow()
+    if head.num_rows <= MAX_RESIDENT_CELLS:
+        block = as_matrix(head)
+        yield ResidentBlock(block[:, np.lexsort(block)])
+    else:
+        with cached_blocks(pack(cells)) as blocks:
+            yield blocks
+
+
+def as_matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """Arrow columns as the rows of one array."""
+    return np.array([np.asarray(column) for column in rows.columns])
+
+
+def block_row(block: object) -> pa.RecordBatch:
+    """One row of a table of blocks."""
+    return pa.record_batch({"block": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})
+
+
+def _unpack(cell: pa.BinaryScalar):
+    return pickle.loads(cell.as_buffer())
+
+
+def _as_doubles(df: DataFrame) -> DataFrame:
+    return df.selectExpr(*(f"double({name}) AS {name}" for name in map(quote, df.columns)))
