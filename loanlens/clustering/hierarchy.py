@@ -40,7 +40,7 @@ MAX_TASK_POINTS = 3072
 SUMMARY_CELLS = 1024
 
 # How many times more merges than points one task can hold: merges need no distance matrix.
-_MERGES_PER_TASK_POINT = 256
+MERGES_PER_TASK_POINT = 256
 
 _MERGES = (
     "group bigint, linkage string, step bigint, left_id bigint, right_id bigint, height double, "
@@ -181,7 +181,7 @@ def _replay(edges: DataFrame, task_points: int, keep: int) -> Iterator[DataFrame
         .where(f"place <= last - {keep - 1}")
         .selectExpr("*", "place - first + 1 AS step", "1L AS size_a", "1L AS size_b")
     )
-    stretch = _MERGES_PER_TASK_POINT * task_points
+    stretch = MERGES_PER_TASK_POINT * task_points
     last_step = pending.agg(F.max("step")).first()[0] or 0
     for end in range(stretch, last_step + stretch, stretch):
         due = pending.where(f"step <= {end}").groupBy(*key)

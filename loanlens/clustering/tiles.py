@@ -23,7 +23,14 @@ BRANCHING = 16
 _PARTNERS_PER_TASK = 32
 _CURVE_BITS = 31
 _PAIRS = "group bigint, node bigint, partner bigint"
-_BOX = ("x_low", "y_low", "x_high", "y_high", "x", "y")
+
+# A box is known by the four points that touch its sides. They also serve as witnesses.
+_EXTREMES = {
+    "west": "min_by(west, west.x)",
+    "east": "max_by(east, east.x)",
+    "south": "min_by(south, south.y)",
+    "north": "max_by(north, north.y)",
+}
 
 
 def tile_points(sites: DataFrame, points_per_tile: int = TILE_POINTS) -> DataFrame:
@@ -54,9 +61,7 @@ def with_blocks(numbered: DataFrame, place: str, size: int, name: str) -> DataFr
 
 def neighbouring_tiles(tiled: DataFrame) -> DataFrame:
     """The ordered pairs (``group``, ``tile``, ``partner``) of different tiles that are close."""
-    points = tiled.selectExpr(
-        "*", "tile AS node", "x AS x_low", "y AS y_low", "x AS x_high", "y AS y_high"
-    )
+    points = tiled.selectExpr("*", "tile AS node", *(f"(x, y) AS {side}" for side in _EXTREMES))
     levels = [materialize(_boxes(points, 1))]
     most_tiles = levels[0].agg(F.max("n_tiles")).first()[0] or 0
     while BRANCHING ** len(levels) < most_tiles:
@@ -69,16 +74,9 @@ def neighbouring_tiles(tiled: DataFrame) -> DataFrame:
 
 
 def _boxes(children: DataFrame, per_box: int) -> DataFrame:
-    """The bounding box of each run of nodes, and one real point (``x``, ``y``) inside it."""
-    return (
-        children.groupBy("group", "n_tiles", F.expr(f"node DIV {per_box} AS node"))
-        .agg(
-            *(F.min(side).alias(side) for side in ("x_low", "y_low")),
-            *(F.max(side).alias(side) for side in ("x_high", "y_high")),
-            F.expr("min_by((x, y), xxhash64(x, y)) AS witness"),
-        )
-        .select("*", "witness.*")
-        .drop("witness")
+    """The bounding box of each run of ``per_box`` nodes."""
+    return children.groupBy("group", "n_tiles", F.expr(f"node DIV {per_box} AS node")).agg(
+        *(F.expr(extreme).alias(side) for side, extreme in _EXTREMES.items())
     )
 
 
@@ -114,7 +112,9 @@ def _close_pairs(key: tuple, boxes: pa.Table) -> pa.Table:
     """For each child of the host, the other boxes in this task that no witness separates."""
     group, host, _ = (part.as_py() for part in key)
     nodes = boxes["node"].to_numpy()
-    x_low, y_low, x_high, y_high, witness_x, witness_y = as_matrix(boxes.select(_BOX))
+    extremes = as_matrix(boxes.select(list(_EXTREMES)).flatten())
+    witness_x, witness_y = extremes[0::2].ravel(), extremes[1::2].ravel()
+    (x_low, x_high), (y_low, y_high) = extremes[0:4:2], extremes[5::2]
     corner_x = np.array([x_low, x_low, x_high, x_high])[:, :, None]
     corner_y = np.array([y_low, y_high, y_low, y_high])[:, :, None]
     # Both are indexed by corner, by the corner's box, and by the box or witness measured to.

@@ -231,6 +231,7 @@ def _fit(spec: GlmSpec, design: Design) -> Generator[tuple, Sequence, GlmModel]:
         curvature = hessian + np.diag(2 * l2)
         step = minimize_quadratic(curvature, hessian @ point - gradient, l1, point) - point
         if step @ curvature @ step <= _NEGLIGIBLE_GAIN * design.n:
+            point = point + step
             break
 
     estimates = (point @ basis).tolist()

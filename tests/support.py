@@ -1,13 +1,46 @@
-"""Comparison of results."""
+"""Comparison of results, and temporary changes to the surroundings of a job."""
+
+from contextlib import contextmanager
+from itertools import count
 
 import duckdb
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import DataFrame
 
+from loanlens.sources import files
 from loanlens.sources.schemas import TABLE_COLUMNS
 
 
+@contextmanager
+def settings(spark, changes: dict[str, str]):
+    """Run a block under other session settings."""
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stop_at_commit(number: int):
+    """Stop the job in the block when it has written the data of its ``number``-th commit."""
+    publish, calls = files.write_text, count(1)
+
+    def publish_or_stop(*arguments):
+        if next(calls) == number:
+            raise InterruptedError("stopped on purpose")
+        publish(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(files, "write_text", publish_or_stop)
+        yield
+
+
 def frame(result: DataFrame | pd.DataFrame) -> pd.DataFrame:
     return result.toArrow().to_pandas() if isinstance(result, DataFrame) else result
 
@@ -17,7 +50,7 @@ def run_sql(book: str, statement: str) -> pd.DataFrame:
     with duckdb.connect() as connection:
         for name in TABLE_COLUMNS:
             connection.read_parquet(f"{book}/{name}.parquet").create_view(name)
-        return connection.execute(statement).to_arrow_table().to_pandas()
+        return connection.sql(statement).to_arrow_table().to_pandas()
 
 
 def assert_same_rows(actual, expected, rtol: float = 1e-7, atol: float = 1e-9) -> None:
@@ -38,6 +71,12 @@ def assert_same_rows(actual, expected, rtol: float = 1e-7, atol: float = 1e-9) -
             np.testing.assert_allclose(actual[name], expected[name], *tolerances, err_msg=name)
 
 
+def assert_report_tables(output_dir, n_rows: int) -> None:
+    """The chart tables of a stored validation report account for all scored rows."""
+    for table in ("real_fit", "fit_histogram", "calibration"):
+        assert pd.read_parquet(f"{output_dir}/report/{table}").n.sum() == n_rows, table
+
+
 def _comparable(table: pd.DataFrame) -> pd.DataFrame:
     def plain(column: pd.Series) -> pd.Series:
         if column.map(lambda value: isinstance(value, str | np.ndarray | list)).any():
