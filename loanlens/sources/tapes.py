@@ -32,7 +32,7 @@ def read_tape_files(spark: SparkSession, folder: str, loaded: DataFrame) -> Data
     """
     lines = spark.read.text(folder).selectExpr(
         "xxhash64(_metadata.file_name) AS file_id",
-        "_metadata.file_name",
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS place",
         "value AS line_text",
