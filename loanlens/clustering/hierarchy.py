@@ -24,7 +24,7 @@ from loanlens.clustering.agglomeration import LINKAGES, Merges, agglomerate, dis
 from loanlens.clustering.kmeans import condense, nearest_centre, point_blocks
 from loanlens.clustering.reciprocal import reciprocal_edges
 from loanlens.clustering.spanning_tree import Components, distinct_sites, site_edges
-from loanlens.models.blocks import as_matrix
+from loanlens.operators.blocks import as_matrix
 from loanlens.operators.ordering import with_row_number
 from loanlens.runtime import (
     as_lookup,

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.models.blocks import as_matrix
+from loanlens.operators.blocks import as_matrix
 from loanlens.operators.ordering import with_row_number
 from loanlens.runtime import attach, local_table, materialize
 

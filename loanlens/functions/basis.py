@@ -9,15 +9,14 @@ from loanlens.functions.sqltext import number, quote
 
 
 def band(name: str, edges: Sequence[float]) -> Column:
-    """The number of edges at or below the value. Nulls share band 0 with the lowest values."""
-    passed = [f"int({quote(name)} >= {number(edge)})" for edge in edges]
-    return F.expr(f"coalesce({' + '.join(['0', *passed])}, 0)")
+    """The number of ascending edges at or below the value. Nulls fall into band 0."""
+    return F.expr(_count_true([f"{quote(name)} >= {number(edge)}" for edge in edges]))
 
 
 def right_closed_bin(name: str, inner_edges: Sequence[float]) -> Column:
-    """The number of edges strictly below the value; null for null."""
-    passed = [f"int({quote(name)} > {number(edge)})" for edge in inner_edges]
-    return F.expr(" + ".join([f"IF({quote(name)} IS NULL, NULL, 0)", *passed]))
+    """The number of ascending edges strictly below the value; null for null."""
+    passed = _count_true([f"{quote(name)} > {number(edge)}" for edge in inner_edges])
+    return F.expr(f"IF({quote(name)} IS NULL, NULL, {passed})")
 
 
 def powers(name: str, degree: int) -> dict[str, Column]:
@@ -75,3 +74,12 @@ def linear_combination(
     """A fitted linear predictor. A missing slope counts as 0; a null input gives null."""
     terms = [f"{number(slope or 0)} * {quote(name)}" for slope, name in zip(slopes, names)]
     return F.expr(" + ".join([number(intercept), *terms]))
+
+
+def _count_true(conditions: Sequence[str], offset: int = 0) -> str:
+    """SQL for a binary search through conditions that hold up to some point and no further."""
+    if not conditions:
+        return str(offset)
+    middle = len(conditions) // 2
+    above = _count_true(conditions[middle + 1 :], offset + middle + 1)
+    return f"IF({conditions[middle]}, {above}, {_count_true(conditions[:middle], offset)})"

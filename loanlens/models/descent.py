@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from loanlens.functions.sqltext import present, quote
-from loanlens.models.blocks import weighted_blocks
+from loanlens.operators.blocks import weighted_blocks
 from loanlens.models.glm import logit_terms
 
 

@@ -18,7 +18,7 @@ from loanlens.functions.basis import linear_combination
 from loanlens.functions.distributions import TAIL_DENOMINATOR, TAIL_NUMERATOR, normal_cdf
 from loanlens.functions.scalars import logistic
 from loanlens.functions.sqltext import present, quote
-from loanlens.models.blocks import weighted_blocks
+from loanlens.operators.blocks import weighted_blocks
 from loanlens.models.design import Design, factor_block, merge_factors, minimize_quadratic
 from loanlens.runtime import local_table
 from loanlens.sources.stored import Stored
@@ -171,9 +171,9 @@ def _designs(blocks, layouts: Sequence[tuple]) -> list[Design]:
     return [Design.of(found.get(layout), len(layout[0]) - 1) for layout in layouts]
 
 
-def _derivatives(block: np.ndarray, layout: tuple, link: str, basis: np.ndarray, point: np.ndarray):
+def _derivatives(own_rows: tuple, link: str, basis: np.ndarray, point: np.ndarray) -> tuple:
     """A block's part of the loss, gradient, Hessian and information, in the given basis."""
-    columns, copies = _own_rows(block, layout)
+    columns, copies = own_rows
     x, sign = basis[:, :1] + basis[:, 1:] @ columns[:-1], 2 * columns[-1] - 1
     loss, slope, curvature, expected = _TERMS[link](sign * (point @ x))
     hessian = (x * (copies * curvature)) @ x.T
@@ -196,9 +196,11 @@ def _solve_together(blocks, layouts: Sequence[tuple], fits: Sequence[Generator])
 
 
 def _evaluate(blocks, requests: list[tuple]) -> list:
-    if not requests:
-        return []
-    return blocks.reduce(lambda block: [_derivatives(block, *request) for request in requests])
+    def kernel(block: np.ndarray) -> list[tuple]:
+        rows = {layout: _own_rows(block, layout) for layout in {layout for layout, *_ in requests}}
+        return [_derivatives(rows[layout], *request) for layout, *request in requests]
+
+    return blocks.reduce(kernel) if requests else []
 
 
 def _fit(spec: GlmSpec, design: Design) -> Generator[tuple, Sequence, GlmModel]:

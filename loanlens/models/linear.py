@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.basis import linear_combination
 from loanlens.functions.distributions import t_two_sided, zero_if_negligible
 from loanlens.functions.sqltext import number, present
-from loanlens.models.blocks import single_pass
+from loanlens.operators.blocks import single_pass
 from loanlens.models.design import Design, factor_block, merge_factors, minimize_quadratic
 from loanlens.runtime import local_table
 from loanlens.sources.stored import Stored

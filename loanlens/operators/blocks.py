@@ -77,7 +77,7 @@ class ResidentBlock:
 
 
 def pack(df: DataFrame) -> DataFrame:
-    """The numeric, non-null columns of ``df`` as a table of blocks."""
+    """The numeric columns of ``df`` as a table of blocks. Nulls become NaN."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -25,6 +25,14 @@ ECONOMIC_COLUMNS = (
     "vintage2",
 )
 
+# The rows on which liquidity has no null input and no zero divisor. Saying so in terms of the
+# inputs lets the scan do the filtering and spares computing every power twice.
+_LIQUIDITY_IS_DEFINED = f"""
+    balance_time IS NOT NULL AND balance_orig_time != 0 AND ltv_orig_time != 0
+    AND mat_time != orig_time AND 1 + interest_rate_time / {100 * loans.PERIODS_PER_YEAR}
+        NOT IN (1, IF((mat_time - orig_time) % 2 = 0, -1, 1))
+"""
+
 
 def with_liquidity_and_equity(panel: DataFrame, property_floor: float | None = None) -> DataFrame:
     """Add ``cep_time`` and ``equity_time``, and the figures they are derived from.
@@ -65,19 +73,15 @@ def economic_rows(panel: DataFrame) -> DataFrame:
     observed_for = F.expr("obs_time - first_time")
     age = clamp(observed_for + 1, high=loans.MAX_AGE)
     vintage = loans.vintage("orig_time")
-    return (
-        with_liquidity_and_equity(complete)
-        .where(present("cep_time"))
-        .withColumns(
-            {
-                "age": age,
-                "age_1": age - 1,
-                "age_1f": clamp(age - 1, low=1),
-                "age2": age * age,
-                "vintage": vintage,
-                "vintage2": vintage * vintage,
-            }
-        )
+    return with_liquidity_and_equity(complete.where(_LIQUIDITY_IS_DEFINED)).withColumns(
+        {
+            "age": age,
+            "age_1": age - 1,
+            "age_1f": clamp(age - 1, low=1),
+            "age2": age * age,
+            "vintage": vintage,
+            "vintage2": vintage * vintage,
+        }
     )
 
 

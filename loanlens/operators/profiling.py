@@ -1,16 +1,19 @@
 """Descriptive statistics of a table."""
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.basis import band
-from loanlens.functions.sqltext import present, quote
-from loanlens.operators.quantiles import QUARTILES, column_quantiles
+from loanlens.functions.sqltext import doubles, present, quote
+from loanlens.operators.quantiles import QUARTILES, exact_quantiles
 from loanlens.runtime import local_table, run_concurrently
 
+# Spark generates no code for an aggregation with over 100 buffer fields; a column needs five.
+_PER_SCAN = 16
+
 
 def completeness(df: DataFrame) -> DataFrame:
     """One row per column: its place, its type and how many of its values are present."""
@@ -28,23 +31,22 @@ def completeness(df: DataFrame) -> DataFrame:
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: count, mean, sample deviation, range and exact quartiles."""
-    values = df.selectExpr(*(f"double({name}) AS {name}" for name in map(quote, columns)))
-    statistics = ("count", "avg", "stddev_samp", "min", "max")
-    moments = (
-        values.selectExpr("posexplode(array(*)) AS (slot, value)")
-        .groupBy("slot")
-        .agg(*(F.expr(f"{statistic}(value)") for statistic in statistics))
-    )
-    moment_rows, quartiles = run_concurrently(
+    narrow_scans = [
+        df.selectExpr(
+            *(f"array(avg({c}), stddev_samp({c}))" for c in map(quote, columns[i : i + _PER_SCAN]))
+        )
+        for i in range(0, len(columns), _PER_SCAN)
+    ]
+    order_statistics, *moments = run_concurrently(
         df.sparkSession,
-        moments.collect,
-        lambda: column_quantiles(values, dict.fromkeys(columns, QUARTILES)),
+        lambda: exact_quantiles(df, dict.fromkeys(columns, (0, *QUARTILES, 1))).collect(),
+        *(scan.first for scan in narrow_scans),
     )
-    found = {columns[slot]: figures for slot, *figures in moment_rows}
+    found = {row.feature: (row.n, row.quantiles) for row in order_statistics}
     rows = []
-    for name in columns:
-        n, mean, deviation, least, greatest = found.get(name, (0, None, None, None, None))
-        rows.append((name, n, mean, deviation, least, *quartiles[name], greatest))
+    for name, (mean, deviation) in zip(columns, chain(*moments)):
+        n, quantiles = found.get(name, (0, [None] * 5))
+        rows.append((name, n, mean, deviation, *quantiles))
     return local_table(
         df.sparkSession,
         rows,
@@ -53,48 +55,6 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def pearson(x: str, y: str) -> Column:
-    """The correlation aggregate over complete rows; null, not an error, for a constant column."""
-    x, y = quote(x), quote(y)
-    return F.expr(
-        f"""IF(min({x}) < max({x}) AND min({y}) < max({y}),
-               try_divide(covar_pop({x}, {y}), sqrt(var_pop({x}) * var_pop({y}))), NULL)"""
-    )
-
-
-def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's correlation for each ordered pair of columns, on the rows where both are finite."""
-    finite = df.selectExpr(
-        *(
-            f"IF(abs(double({quote(name)})) < double('inf'), double({quote(name)}), NULL) AS c{i}"
-            for i, name in enumerate(columns)
-        )
-    )
-    pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    stacked = ", ".join(f"{slot}, c{a}, c{b}" for slot, (a, b) in enumerate(pairs))
-    found = {}
-    for slot, n, correlation in (
-        finite.selectExpr(f"stack({len(pairs)}, {stacked}) AS (slot, x, y)")
-        .where(present("x", "y"))
-        .groupBy("slot")
-        .agg(F.count("*"), pearson("x", "y"))
-        .collect()
-    ):
-        a, b = pairs[slot]
-        if correlation is not None:
-            correlation = 1.0 if a == b else max(-1.0, min(1.0, correlation))
-        found[a, b] = found[b, a] = (n, correlation)
-    return local_table(
-        df.sparkSession,
-        [
-            (first, second, *found.get((a, b), (0, None)))
-            for a, first in enumerate(columns)
-            for b, second in enumerate(columns)
-        ],
-        "feature_a string, feature_b string, n bigint, correlation double",
-    )
-
-
 def crosstab(df: DataFrame, row: str, column: str) -> DataFrame:
     """Two-way counts ``n`` with both margins. Values become text, and margins are ``All``."""
     cells = df.where(present(row, column)).groupBy(row, column).count()
@@ -123,20 +83,17 @@ def rates_by(df: DataFrame, target: str, dimensions: Mapping[str, Column]) -> Da
 
 def band_profile(df: DataFrame, target: str, edges: Mapping[str, Sequence[float]]) -> DataFrame:
     """Size, mean value and mean ``target`` of the fixed bands of several features."""
-    banded = [
-        F.struct(band(name, cuts).alias("band"), F.col(name).cast("double").alias("value")).alias(
-            name
-        )
-        for name, cuts in edges.items()
-    ]
+    bands = F.array(*(band(name, cuts) for name, cuts in edges.items()))
     return (
-        df.select(target, *banded)
-        .unpivot(target, list(edges), "feature", "banded")
-        .groupBy("feature", "banded.band")
+        df.select(target, F.expr(f"{doubles(edges)} AS values"), F.posexplode(bands))
+        .selectExpr(quote(target), "pos AS slot", "col AS band", "values[pos] AS value")
+        .groupBy("slot", "band")
         .agg(
-            F.count("*").alias("n"),
-            F.expr("count_if(banded.value IS NULL) AS n_missing"),
-            F.avg("banded.value").alias("mean_value"),
+            F.expr("count(*) AS n"),
+            F.expr("count(*) - count(value) AS n_missing"),
+            F.expr("avg(value) AS mean_value"),
             F.avg(target).alias("default_rate"),
         )
+        .select(F.lit(list(edges))[F.col("slot")].alias("feature"), "*")
+        .drop("slot")
     )

@@ -15,18 +15,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.sqltext import doubles, number, numbers, present, quote
-from loanlens.runtime import as_lookup, materialize
+from loanlens.runtime import as_lookup, compact, materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 SUBDIVISIONS = 4096
 
-# Veltkamp's splitting rounds a double to its ten leading bits. That makes ordered cells of
-# equal relative width, whatever the scale of the data and without a look at it.
-_SPLIT = f"value * {number(2**43 + 1)}"
-_COARSE_CELL = f"nanvl({_SPLIT} - ({_SPLIT} - value), value)"
-
-_UNSETTLED = "low < high AND exists(ranks, r -> r > below AND r < below + size - 1)"
-
 
 def equal_shares(bins: int) -> list[Fraction]:
     """The shares 0, 1/bins, ..., 1 whose quantiles are the edges of equally full bins."""
@@ -44,18 +37,20 @@ def exact_quantiles(
     """
     groups = [*by, "slot"]
     fractions = f"{_fraction_table(shares.values())}[slot]"
-    values = _long_values(df, list(shares), by).selectExpr("*", f"{_COARSE_CELL} AS coarse")
+    bits = 8 if by else 10
 
-    histogram = _histogram(values.withColumn("cell", F.col("coarse")), groups, ["coarse"])
+    histogram = _histogram(_long_values(df, list(shares), by, bits), groups, [], "coarse")
     histogram = histogram.withColumn("n", F.sum("size").over(Window.partitionBy(*groups)))
     settled = []
     while True:
         cells = materialize(_cells_with_ranks(histogram, groups, fractions))
-        settled.append(cells.where(f"NOT ({_UNSETTLED})"))
-        unsettled = cells.where(_UNSETTLED)
-        if unsettled.isEmpty():
+        settled.append(compact(cells).where("settled"))
+        open_slots = compact(cells).where("NOT settled").agg(F.collect_set("slot")).first()[0]
+        if not open_slots:
             break
-        histogram = _subdivide(values, unsettled, groups)
+        reread = [name if slot in open_slots else None for slot, name in enumerate(shares)]
+        unsettled = as_lookup(cells).where("NOT settled")
+        histogram = _subdivide(_long_values(df, reread, by, bits), unsettled, groups)
 
     lower = "found[q.top * (n - 1) DIV q.bottom]"
     upper = "found[(q.top * (n - 1) + q.bottom - 1) DIV q.bottom]"
@@ -117,11 +112,26 @@ def sketched_quantiles(
     )
 
 
-def _long_values(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+def _long_values(
+    df: DataFrame, columns: Sequence[str | None], by: Sequence[str], bits: int
+) -> DataFrame:
+    """Each ``value`` of the columns, with the column's ``slot`` and the value's ``coarse`` cell.
+
+    The cell is the value rounded to its leading ``bits`` by Veltkamp's splitting. That gives
+    ordered cells of equal relative width at any scale, without a look at the data.
+    """
+    slots = [slot for slot, name in enumerate(columns) if name]
+    split = f"value * {number(2 ** (53 - bits) + 1)}"
     return (
         df.where(present(*by))
-        .selectExpr(*map(quote, by), f"posexplode({doubles(columns)}) AS (slot, value)")
+        .selectExpr(*map(quote, by), f"posexplode({doubles(filter(None, columns))}) AS (i, value)")
         .where("value IS NOT NULL AND NOT isnan(value)")
+        .selectExpr(
+            *map(quote, by),
+            f"array({', '.join(map(str, slots))})[i] AS slot",
+            "value",
+            f"nanvl({split} - ({split} - value), value) AS coarse",
+        )
     )
 
 
@@ -136,36 +146,44 @@ def _fraction_table(shares_by_slot) -> str:
     return f"array({', '.join(rows)})"
 
 
-def _histogram(values: DataFrame, within: Sequence[str], carried: Sequence[str]) -> DataFrame:
+def _histogram(
+    values: DataFrame, within: Sequence[str], carried: Sequence[str], cell: str
+) -> DataFrame:
     """Size and range of each cell, and how many values of its group lie in lower cells."""
-    through = F.sum("size").over(Window.partitionBy(*within).orderBy("cell"))
+    through = F.sum("size").over(Window.partitionBy(*within).orderBy(cell))
     return (
-        values.groupBy(*within, *carried, "cell")
+        values.groupBy(*within, *carried, cell)
         .agg(F.expr("count(*) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high"))
         .withColumn("below", through - F.col("size"))
     )
 
 
 def _cells_with_ranks(histogram: DataFrame, groups: Sequence[str], fractions: str) -> DataFrame:
-    """The cells that hold a value on either side of a wanted position, with those ranks."""
+    """The cells that hold a value on either side of a wanted position, with those ranks.
+
+    A cell is ``settled`` if its least or greatest value answers for each of its ranks.
+    """
     wanted = f"""array_distinct(flatten(transform({fractions}, q -> array(
         q.top * (n - 1) DIV q.bottom, (q.top * (n - 1) + q.bottom - 1) DIV q.bottom))))"""
-    return histogram.selectExpr(
+    return histogram.where(
+        f"""exists({fractions}, q -> q.top * (n - 1) > q.bottom * (below - 1)
+                                 AND q.top * (n - 1) < q.bottom * (below + size))"""
+    ).selectExpr(
         *map(quote, groups),
         *("coarse", "n", "below", "size", "low", "high"),
         f"filter({wanted}, r -> r >= below AND r < below + size) AS ranks",
-    ).where("size(ranks) > 0")
+        "low = high OR forall(ranks, r -> r IN (below, below + size - 1)) AS settled",
+    )
 
 
 def _subdivide(values: DataFrame, cells: DataFrame, groups: Sequence[str]) -> DataFrame:
     """A finer histogram of the given cells. Thin cells are split into their distinct values."""
-    parents = cells.drop("ranks").withColumnRenamed("below", "start")
-    finer = f"""IF(size <= {SUBDIVISIONS}, value,
-                   floor((value - low) / (high - low) * {SUBDIVISIONS})) AS cell"""
+    finer = f"""IF(size <= {8 * SUBDIVISIONS}, value,
+                   floor((value - low) / (high - low) * {SUBDIVISIONS})) AS fine"""
     inside = (
-        values.join(as_lookup(parents), [*groups, "coarse"])
+        values.join(cells, [*groups, "coarse"])
         .where("value BETWEEN low AND high")
-        .selectExpr(*map(quote, groups), "coarse", "n", "start", "value", finer)
+        .selectExpr(*map(quote, groups), "coarse", "n", "below AS start", "value", finer)
     )
-    histogram = _histogram(inside, [*groups, "start"], ["coarse", "n"])
+    histogram = _histogram(inside, [*groups, "start"], ["coarse", "n"], "fine")
     return histogram.withColumn("below", F.expr("start + below"))

@@ -36,14 +36,14 @@ class Scaler(Stored):
         for name, (mean, deviation, least, greatest) in zip(columns, row):
             constant = least == greatest
             scaler.means[name] = least if constant else mean
-            scaler.deviations[name] = 1.0 if constant else deviation
+            scaler.deviations[name] = 1.0 if constant or not deviation else deviation
             scaler.minima[name], scaler.maxima[name] = least, greatest
         return scaler
 
     def standardized(self, name: str) -> Column:
         """The distance from the mean, in deviations."""
         mean, deviation = number(self.means[name]), number(self.deviations[name])
-        return F.expr(f"try_divide({quote(name)} - {mean}, {deviation})")
+        return F.expr(f"({quote(name)} - {mean}) / {deviation}")
 
     def min_max(self, name: str, low: float = 0.0, high: float = 1.0) -> Column:
         """The learned range mapped onto ``low``..``high``; values beyond it are not limited."""

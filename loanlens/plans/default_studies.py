@@ -9,6 +9,7 @@ from loanlens.functions.scalars import logistic, surprisal
 from loanlens.functions.sqltext import number, present
 from loanlens.models.glm import GlmModel, GlmSpec, fit_glms, fit_logit, score_by_case
 from loanlens.operators import profiling
+from loanlens.operators.correlation import correlations
 from loanlens.operators.economics import PROPERTY_FLOOR, with_liquidity_and_equity
 from loanlens.operators.history import (
     LAST_CRISIS_PERIOD,
@@ -134,7 +135,7 @@ def compare_links(spark: SparkSession, data_dir: str) -> DataFrame:
     summaries, pairs = run_concurrently(
         spark,
         lambda: profiling.describe(rows, series),
-        lambda: profiling.correlations(rows, series),
+        lambda: correlations(rows, series),
     )
     matrix = pairs.groupBy("feature_a").pivot("feature_b", series).max("correlation")
     matrix = matrix.toDF("series", "corr_default", "corr_logit", "corr_probit")

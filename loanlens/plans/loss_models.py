@@ -14,7 +14,7 @@ from loanlens.operators.history import LAST_TRAIN_PERIOD, LATEST_PERIOD, TimeSpl
 from loanlens.operators.resolution import impute_unresolved_losses, realised_losses, workout_curve
 from loanlens.operators.scaling import OutlierBounds, Scaler
 from loanlens.plans.conventions import PENALTY_WEIGHTS
-from loanlens.runtime import cached, local_table
+from loanlens.runtime import local_table
 from loanlens.sources.output import Output
 from loanlens.sources.schemas import PANEL_KEY
 from loanlens.sources.tables import read_panel
@@ -60,12 +60,12 @@ def prepare_lgd_data(
     panel = read_panel(spark, data_dir)
     if preparation_path:
         preparation = LgdPreparation.load(spark, preparation_path)
+        rows = preparation.transform(panel)
     else:
-        preparation = LgdPreparation.fit(panel, TimeSplit(split_column, threshold))
+        preparation, rows = LgdPreparation.fit_transform(panel, TimeSplit(split_column, threshold))
     output = Output(spark, output_dir, "prepare_lgd_data")
     preparation.save(spark, output.path("preparation.json"))
-    columns = (*PANEL_KEY, "split", "lgd_time", *LGD_FEATURES, "state_dummies")
-    return output.write_splits(preparation.transform(panel).select(*columns))
+    return output.write_splits(rows)
 
 
 def backtest_lgd(
@@ -80,19 +80,17 @@ def backtest_lgd(
     The ridge penalty keeps the effects of states with few or no train defaults determined.
     """
     panel = read_panel(spark, data_dir)
-    preparation = LgdPreparation.fit(panel, TimeSplit(threshold=last_train_period))
-    states = preparation.states.values[1:]
-    flags = {f"state_{i + 1}": F.expr(f"state_dummies[{i}]") for i in range(len(states))}
-    prepared = preparation.transform(panel).where(present("lgd_time", *LGD_FEATURES))
-    prepared = prepared.select(*PANEL_KEY, "split", "lgd_time", *LGD_FEATURES, "state_dummies")
+    preparation, rows = LgdPreparation.fit_transform(panel, TimeSplit(threshold=last_train_period))
     output = Output(spark, output_dir, "backtest_lgd")
-    with cached(prepared):
-        rows = prepared.withColumns(flags)
-        train = LeastSquares(rows.where("split = 'train'"), "lgd_time", [*LGD_FEATURES, *flags])
-        model = train.penalized(l2=ridge_weight)
-        fit = clamp(model.prediction(), *LOSS_BOUNDS).alias("fit")
-        outcome = F.col("lgd_time").alias("outcome")
-        scores = output.write("scores", rows.select(*PANEL_KEY, "split", outcome, fit))
+    states = preparation.states.values[1:]
+    flags = {f"state_{i + 1}": F.expr(f"get(state_dummies, {i})") for i in range(len(states))}
+    rows = output.write_splits(rows).where(present("lgd_time", *LGD_FEATURES)).withColumns(flags)
+
+    train = LeastSquares(rows.where("split = 'train'"), "lgd_time", [*LGD_FEATURES, *flags])
+    model = train.penalized(l2=ridge_weight)
+    scores = rows.select(*PANEL_KEY, "split", "lgd_time", model.prediction().alias("fit"))
+    scores = scores.withColumn("fit", clamp("fit", *LOSS_BOUNDS))
+    scores = output.write("scores", scores.withColumnRenamed("lgd_time", "outcome"))
 
     preparation.save(spark, output.path("preparation.json"))
     model.save(spark, output.path("model.json"))

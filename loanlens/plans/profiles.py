@@ -7,6 +7,7 @@ from loanlens.functions import loans
 from loanlens.functions.scalars import clamp
 from loanlens.functions.sqltext import present
 from loanlens.operators import profiling
+from loanlens.operators.correlation import correlations
 from loanlens.operators.economics import PROPERTY_FLOOR, economic_rows, with_liquidity_and_equity
 from loanlens.operators.quantiles import QUARTILES, exact_quantiles, sketched_quantiles
 from loanlens.plans.conventions import FICO_EDGES, LTV_EDGES, TARGET
@@ -99,7 +100,7 @@ def liquidity_equity_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate default with its main risk factors, each pair on its own complete rows."""
     rows = with_liquidity_and_equity(read_panel(spark, data_dir), PROPERTY_FLOOR)
-    return profiling.correlations(rows, CORRELATED_FEATURES)
+    return correlations(rows, CORRELATED_FEATURES)
 
 
 def band_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

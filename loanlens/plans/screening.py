@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.functions.sqltext import present
-from loanlens.operators.profiling import correlations
+from loanlens.operators.correlation import correlations
 from loanlens.operators.selection import compare_class_means, select_k_best
 from loanlens.operators.woe import WoeEncoder
 from loanlens.plans.conventions import CANDIDATE_BINS, CANDIDATES, TARGET

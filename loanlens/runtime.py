@@ -89,16 +89,19 @@ def collect_bounded(df: DataFrame, what: str, limit: int = SMALL_TABLE_ROWS) ->
     return rows
 
 
-def fetch_if_small(df: DataFrame) -> pa.Table | None:
-    """All of ``df`` if it is within the small-table limits, otherwise ``None``."""
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a summary table once: in memory if it proves small, else as a checkpoint."""
+    if df.isLocal():
+        return df
     head = df.limit(SMALL_TABLE_ROWS + 1).toArrow()
-    return head if head.num_rows <= SMALL_TABLE_ROWS and head.nbytes <= SMALL_TABLE_BYTES else None
+    if head.num_rows > SMALL_TABLE_ROWS or head.nbytes > SMALL_TABLE_BYTES:
+        return checkpoint(df)
+    return df.sparkSession.createDataFrame(head, df.schema)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a summary table once: in memory if it proves small, else as a checkpoint."""
-    table = fetch_if_small(df)
-    return checkpoint(df) if table is None else df.sparkSession.createDataFrame(table, df.schema)
+def compact(df: DataFrame) -> DataFrame:
+    """An in-memory table as one partition, so that grouping or writing it is a single step."""
+    return df.coalesce(1) if df.isLocal() else df
 
 
 def as_lookup(df: DataFrame) -> DataFrame:

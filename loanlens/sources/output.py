@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.runtime import new_folder, run_concurrently
+from loanlens.runtime import compact, new_folder, run_concurrently
 
 
 class Output:
@@ -20,7 +20,7 @@ class Output:
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as a Parquet table and return the stored rows."""
-        (df.coalesce(1) if df.isLocal() else df).write.parquet(self.path(name))
+        compact(df).write.parquet(self.path(name))
         return df.sparkSession.read.schema(df.schema).parquet(self.path(name))
 
     def write_splits(self, df: DataFrame) -> DataFrame:

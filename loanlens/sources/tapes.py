@@ -19,6 +19,12 @@ CHECKED_LINES_SCHEMA = (
     f"line_text string, {table_schema('loan_panel')}"
 )
 
+# Fields are handled as one array per type, which keeps the plan small.
+_COLUMNS_BY_KIND = {
+    kind: [name for name in PANEL_COLUMNS if PANEL_COLUMNS[name] == kind]
+    for kind in ("bigint", "int", "double", "string")
+}
+
 _FIELD = r'((?:[^,"]++|"[^"]*+")*+),'
 _DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _PLAIN_INTEGER = r"^[+-]?\d++(?:\.0*+)?\z"
@@ -55,24 +61,25 @@ def check_lines(lines: DataFrame) -> DataFrame:
     Good lines carry the typed panel columns; bad ones keep their text and the first reason
     found. The result has :data:`CHECKED_LINES_SCHEMA`.
     """
-    missing = ", ".join(f"'{spelling}'" for spelling in MISSING_SPELLINGS)
     identity = ["file_id", "file_name", "line_no"]
-    carried = [*identity, "line_text", "width", "n_fields"]
+    missing = ", ".join(f"'{spelling}'" for spelling in MISSING_SPELLINGS)
+    trimmed = "transform({}_places, place -> trim(get(fields, place)))"
     return (
         lines.join(as_lookup(_layouts(lines)), "file_id", "left")
         .selectExpr("*", f"{_split_fields('line_text')} AS fields")
-        .selectExpr("*", "size(fields) AS n_fields")
         .selectExpr(
-            *carried,
-            *(f"trim(get(fields, places[{i}])) AS {name}" for i, name in enumerate(PANEL_COLUMNS)),
-        )
-        .selectExpr(
-            *carried,
-            *(f"IF({name} IN ({missing}), NULL, {name}) AS {name}_text" for name in PANEL_COLUMNS),
+            "*",
+            *(
+                f"transform({trimmed.format(kind)}, f -> IF(f IN ({missing}), NULL, f)) {kind}_texts"
+                for kind in _COLUMNS_BY_KIND
+            ),
         )
         .selectExpr(
             "*",
-            *(f"{_typed(f'{name}_text', kind)} AS {name}" for name, kind in PANEL_COLUMNS.items()),
+            *(
+                f"transform({kind}_texts, text -> {_typed('text', kind)}) AS {kind}_values"
+                for kind in _COLUMNS_BY_KIND
+            ),
         )
         .selectExpr("*", f"{_rejection()} AS reason")
         .selectExpr(
@@ -81,27 +88,28 @@ def check_lines(lines: DataFrame) -> DataFrame:
                     WHEN reason IS NOT NULL THEN 'bad' ELSE 'good' END AS status""",
             "reason",
             "IF(reason IS NOT NULL, line_text, NULL) AS line_text",
-            *PANEL_COLUMNS,
+            *(f"{_entry(name, 'values')} AS {name}" for name in PANEL_COLUMNS),
         )
     )
 
 
+def _entry(name: str, array: str) -> str:
+    """SQL for a panel column's entry in the ``texts`` or ``values`` of its type."""
+    kind = PANEL_COLUMNS[name]
+    return f"{kind}_{array}[{_COLUMNS_BY_KIND[kind].index(name)}]"
+
+
 def _layouts(lines: DataFrame) -> DataFrame:
     """Per file: the header's width and the field in which each panel column lies, -1 if none."""
-    columns = ", ".join(f"'{name}'" for name in PANEL_COLUMNS)
-    return (
-        lines.where("line_no = 1")
-        .selectExpr(
-            "file_id",
-            f"""transform({_split_fields('lower(line_text)')},
-                          name -> IF(trim(name) = 'time', 'obs_time', trim(name))) AS names""",
-        )
-        .selectExpr(
-            "file_id",
-            "size(names) AS width",
-            f"transform(array({columns}), c -> int(array_position(names, c)) - 1) AS places",
-        )
+    names = f"""transform({_split_fields("lower(line_text)")},
+                          name -> IF(trim(name) = 'time', 'obs_time', trim(name))) AS names"""
+    places = (
+        f"""transform(array({", ".join(map(repr, columns))}),
+                      name -> int(array_position(names, name)) - 1) AS {kind}_places"""
+        for kind, columns in _COLUMNS_BY_KIND.items()
     )
+    headers = lines.where("line_no = 1").selectExpr("file_id", names)
+    return headers.selectExpr("file_id", "size(names) AS width", *places)
 
 
 def _split_fields(line: str) -> str:
@@ -145,7 +153,8 @@ def _whole_number(text: str, kind: str) -> str:
 def _rejection() -> str:
     """SQL for the first reason to turn a line down; null if there is none."""
     invalid = " ".join(
-        f"WHEN {name} IS NULL AND {name}_text IS NOT NULL THEN 'invalid {kind} in {name}'"
+        f"""WHEN {_entry(name, "values")} IS NULL AND {_entry(name, "texts")} IS NOT NULL
+            THEN 'invalid {kind} in {name}'"""
         for name, kind in PANEL_COLUMNS.items()
         if kind != "string"
     )
@@ -153,8 +162,8 @@ def _rejection() -> str:
         WHEN line_no = 1 OR trim(line_text) = '' THEN NULL
         WHEN width IS NULL THEN 'file has no header'
         WHEN (length(line_text) - length(replace(line_text, '"'))) % 2 = 1 THEN 'open quote'
-        WHEN n_fields != width THEN 'field count differs from header'
-        WHEN id_text IS NULL THEN 'missing id'
+        WHEN size(fields) != width THEN 'field count differs from header'
+        WHEN {_entry("id", "texts")} IS NULL THEN 'missing id'
         {invalid}
         WHEN default_time NOT IN (0, 1) THEN 'default_time is not 0 or 1'
         END"""

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.distributions import binomial_at_least
 from loanlens.functions.scalars import entropy, surprisal
-from loanlens.functions.sqltext import present, quote
-from loanlens.operators.profiling import pearson
+from loanlens.functions.sqltext import quote
+from loanlens.operators.correlation import pearson
 from loanlens.runtime import attach, materialize, run_concurrently
 from loanlens.sources.output import Output
 from loanlens.validation.calibration import fit_density, jeffreys_p, quantile_calibration, real_fit
@@ -53,7 +53,7 @@ def error_metrics(scores: DataFrame, by: Sequence[str] = (), label: str = "outco
 
 def ranking_metrics(scores: DataFrame, by: Sequence[str] = (), label: str = "outcome") -> DataFrame:
     """:func:`error_metrics` and the exact ``auc`` against ``label``, computed side by side."""
-    classes = scores.where(present("fit")).select(*by, "fit", F.col(label).alias("outcome"))
+    classes = scores.select(*by, "fit", F.col(label).alias("outcome"))
     errors, ranking = run_concurrently(
         scores.sparkSession,
         lambda: materialize(error_metrics(scores, by, label)),

@@ -8,10 +8,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from loanlens.models import blocks
 from loanlens.models.glm import GlmSpec, fit_glms, fit_logit
 from loanlens.models.linear import LeastSquares, t_critical
-from loanlens.operators import ordering, quantiles, sampling
+from loanlens.operators import blocks, ordering, quantiles, sampling
 from loanlens.operators.resolution import impute_unresolved_losses
 from loanlens.operators.scaling import Scaler
 from loanlens.operators.woe import WoeEncoder
