@@ -25,16 +25,9 @@ from loanlens.clustering.kmeans import condense, nearest_centre, point_blocks
 from loanlens.clustering.reciprocal import reciprocal_edges
 from loanlens.clustering.spanning_tree import Components, distinct_sites, site_edges
 from loanlens.operators.blocks import as_matrix
+from loanlens.operators.joins import attach, join_lookup, salted_join
 from loanlens.operators.ordering import with_row_number
-from loanlens.runtime import (
-    as_lookup,
-    attach,
-    checkpoint,
-    local_table,
-    materialize,
-    parallelism,
-    run_concurrently,
-)
+from loanlens.runtime import checkpoint, local_table, materialize, parallelism, run_concurrently
 
 MAX_TASK_POINTS = 3072
 SUMMARY_CELLS = 1024
@@ -125,22 +118,22 @@ def summarized_clusters(
         return pd.Series(nearest_centre(np.array(coordinates, dtype=float), landmarks))
 
     located = df.dropna(subset=list(columns)).withColumn("_cell", cell_of(*columns))
-    segments = as_lookup(local_table(df.sparkSession, rows, schema))
-    return located.join(segments, "_cell", "left").drop("_cell")
+    segments = local_table(df.sparkSession, rows, schema)
+    return join_lookup(located, segments, ["_cell"], "left").drop("_cell")
 
 
 def _split_by_size(points: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
     large = materialize(points.groupBy("group").count().where(f"count > {limit}").select("group"))
     if large.isEmpty():
         return points, None
-    large = as_lookup(large)
-    return points.join(large, "group", "left_anti"), points.join(large, "group", "left_semi")
+    return tuple(join_lookup(points, large, ["group"], how) for how in ("left_anti", "left_semi"))
 
 
 def _within_tasks(points: DataFrame, linkages: Sequence[str], describe, schema: str) -> DataFrame:
     def cluster(key: tuple, group: pa.Table) -> pa.Table:
         group = group.sort_by("id")
-        ids, distances = group["id"].to_numpy(), distance_matrix(as_matrix(group.select(["x", "y"])))
+        ids = group["id"].to_numpy()
+        distances = distance_matrix(as_matrix(group.select(["x", "y"])))
         tables = []
         for linkage in linkages:
             table = pa.table(describe(ids, agglomerate(distances, np.ones(len(ids)), linkage)))
@@ -158,7 +151,7 @@ def _large_edges(points: DataFrame, linkages: Sequence[str], task_points: int) -
 
     def edges_of(linkage: str) -> DataFrame:
         if linkage == "single":
-            edges = site_edges(sites, max(task_points // 6, 1))
+            edges = site_edges(sites, max(task_points // 12, 1))
         else:
             edges = reciprocal_edges(sites, linkage, max(task_points // 3, 2))
         return zero_edges.unionByName(edges).withColumn("linkage", F.lit(linkage))
@@ -226,7 +219,7 @@ def _rename(df: DataFrame, merges: DataFrame, name: str, size: str) -> DataFrame
     absorbed = merges.select(*cluster, F.col("right_id").alias(name)).join(totals, cluster)
     changes = absorbed.unionByName(totals.withColumn(name, F.col("final_id")))
     return (
-        df.join(changes, ["group", "linkage", name], "left")
+        salted_join(df, changes, ["group", "linkage", name], "left")
         .withColumns({name: F.coalesce("final_id", name), size: F.coalesce("final_size", size)})
         .drop("final_id", "final_size")
     )

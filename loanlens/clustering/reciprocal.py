@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 from loanlens.clustering.agglomeration import agglomerate
 from loanlens.clustering.tiles import with_blocks
+from loanlens.operators.joins import join_lookup
 from loanlens.operators.ordering import with_row_number
-from loanlens.runtime import as_lookup, checkpoint, parallelism
+from loanlens.runtime import checkpoint, materialize, parallelism
 
+_PARTIALS = "group bigint, id_a bigint, id_b bigint, amount double, pairs double"
 _EDGES = "group bigint, height double, id_a bigint, id_b bigint"
 
 
@@ -31,12 +33,13 @@ def reciprocal_edges(sites: DataFrame, linkage: str, block_size: int) -> DataFra
     while True:
         numbered = with_row_number(members, ["group", "cluster", "id"], "place")
         clusters = numbered.groupBy("group", "cluster").agg(F.sum("weight").alias("size"))
-        few = as_lookup(clusters.groupBy("group").agg(F.expr(f"count(*) <= {block_size} AS few")))
-        blocks = with_blocks(numbered, "place", block_size, "block").join(few, "group")
+        few = materialize(clusters.groupBy("group").agg(F.expr(f"count(*) <= {block_size} AS few")))
+        blocks = join_lookup(with_blocks(numbered, "place", block_size, "block"), few, ["group"])
         any_few, all_few = few.selectExpr("any(few)", "every(few)").first()
         if any_few is not False:
             distances = _cluster_distances(blocks.where("few"), linkage, keep_all=True)
-            found.append(_finish(clusters.join(few, "group").where("few"), distances, linkage))
+            remaining = join_lookup(clusters, few, ["group"]).where("few")
+            found.append(_finish(remaining, distances, linkage))
         if all_few is not False:
             return reduce(DataFrame.unionByName, found)
 
@@ -44,7 +47,7 @@ def reciprocal_edges(sites: DataFrame, linkage: str, block_size: int) -> DataFra
         merges = checkpoint(_mutual_pairs(_cluster_distances(ongoing, linkage, keep_all=False)))
         found.append(merges)
         renames = merges.selectExpr("group", "id_b AS cluster", "id_a AS merged_into")
-        members = ongoing.join(renames, ["group", "cluster"], "left").selectExpr(
+        members = join_lookup(ongoing, renames, ["group", "cluster"], "left").selectExpr(
             "group", "coalesce(merged_into, cluster) AS cluster", "id", "x", "y", "weight"
         )
 
@@ -69,7 +72,7 @@ def _cluster_distances(blocks: DataFrame, linkage: str, keep_all: bool) -> DataF
         .selectExpr("*", "least(block, other) first_block", "greatest(block, other) last_block")
         .repartition(parallelism(blocks.sparkSession), *task)
         .groupBy(*task)
-        .applyInArrow(compare, "group bigint, id_a bigint, id_b bigint, amount double, pairs double")
+        .applyInArrow(compare, _PARTIALS)
         .groupBy("group", "id_a", "id_b")
         .agg(F.expr(f"{height} AS height"))
     )

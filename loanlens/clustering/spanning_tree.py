@@ -20,10 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.clustering.agglomeration import distance_matrix
 from loanlens.clustering.tiles import BRANCHING, TILE_POINTS, neighbouring_tiles, tile_points
-from loanlens.runtime import as_lookup, checkpoint, parallelism
+from loanlens.operators.blocks import as_matrix
+from loanlens.operators.joins import join_lookup
+from loanlens.runtime import checkpoint, parallelism
 
-TILES_PER_REGION = 128
+TILES_PER_REGION = 256
 
 # The ends of an edge are the points id_a < id_b. They belong to the contracted vertices a and b.
 _EDGE_COLUMNS = ("group", "height", "id_a", "id_b", "a", "b")
@@ -56,7 +59,7 @@ def distinct_sites(points: DataFrame) -> tuple[DataFrame, DataFrame]:
         points.groupBy("group", "x", "y").agg(F.min("id").alias("id"), F.count("*").alias("weight"))
     )
     shared = sites.where("weight > 1").selectExpr("group", "x", "y", "id AS id_a")
-    edges = points.join(as_lookup(shared), ["group", "x", "y"]).where("id != id_a")
+    edges = join_lookup(points, shared, ["group", "x", "y"]).where("id != id_a")
     return sites, edges.selectExpr("group", "0D AS height", "id_a", "id AS id_b")
 
 
@@ -99,7 +102,7 @@ def nearest_neighbours(points: DataFrame, points_per_tile: int = TILE_POINTS) ->
 
 def _local_trees(tiled: DataFrame) -> DataFrame:
     sites = tiled.select("group", "tile", "vertex", "id", "x", "y")
-    visiting = sites.join(as_lookup(neighbouring_tiles(tiled)), ["group", "tile"])
+    visiting = join_lookup(sites, neighbouring_tiles(tiled), ["group", "tile"])
     task = ("group", "first_tile", "last_tile")
     return (
         visiting.unionByName(sites.withColumn("partner", F.col("tile")))
@@ -111,30 +114,34 @@ def _local_trees(tiled: DataFrame) -> DataFrame:
 
 
 def _local_tree(key: tuple, sites: pa.Table) -> pa.Table:
-    """Prim's algorithm on one or two tiles. Of two, only the edges between them are new."""
+    """The tree of one or two tiles. Of two, only the edges between them are new."""
     sites = sites.sort_by("id")
-    x, y, ids, tiles, vertices = (sites[c].to_numpy() for c in ("x", "y", "id", "tile", "vertex"))
-    count = len(ids)
-    heights, sources = np.full(count, np.inf), np.zeros(count, dtype=int)
-    outside, newest = np.arange(1, count), 0
-    while outside.size:
-        offers = np.sqrt((x[outside] - x[newest]) ** 2 + (y[outside] - y[newest]) ** 2)
-        held = heights[outside]
-        better = (offers < held) | ((offers == held) & (newest < sources[outside]))
-        heights[outside], sources[outside[better]] = np.minimum(offers, held), newest
-        closest = outside[heights[outside] == heights[outside].min()]
-        newest = min(closest, key=lambda site: sorted((site, sources[site])))
-        outside = outside[outside != newest]
-
-    targets = np.arange(1, count)
-    if key[1] != key[2]:
-        targets = targets[tiles[targets] != tiles[sources[targets]]]
-    low, high = np.minimum(targets, sources[targets]), np.maximum(targets, sources[targets])
-    group = np.full(len(targets), key[0].as_py())
-    columns = (group, heights[targets], ids[low], ids[high], vertices[low], vertices[high])
+    ids, tiles, vertices = (sites[name].to_numpy() for name in ("id", "tile", "vertex"))
+    distances = distance_matrix(as_matrix(sites.select(["x", "y"])))
+    ends = _dense_tree(distances.copy())
+    low, high = (ends if key[1] == key[2] else ends[tiles[ends[:, 0]] != tiles[ends[:, 1]]]).T
+    group = np.full(len(low), key[0].as_py())
+    columns = (group, distances[low, high], ids[low], ids[high], vertices[low], vertices[high])
     return pa.table(dict(zip(_EDGE_COLUMNS, columns)))
 
 
+def _dense_tree(distances: np.ndarray) -> np.ndarray:
+    """Boruvka's algorithm: all components take their shortest way out, until one is left."""
+    sites = names = np.arange(len(distances))
+    components, edges = Components(), []
+    while len(edges) < len(sites) - 1:
+        np.putmask(distances, names[:, None] == names, np.inf)
+        partners = distances.argmin(axis=1)
+        low, high = np.minimum(sites, partners), np.maximum(sites, partners)
+        order = np.lexsort((high, low, distances[sites, partners]))
+        shortest = order[np.unique(names[order], return_index=True)[1]]
+        for edge in zip(low[shortest].tolist(), high[shortest].tolist()):
+            if components.join(*edge):
+                edges.append(edge)
+        names = np.array([components.find(name) for name in names.tolist()])
+    return np.array(edges, dtype=int).reshape(-1, 2)
+
+
 def _decide_in_regions(edges: DataFrame, region_size: int) -> DataFrame:
     """Run Kruskal's algorithm in each region, on all edges that touch it.
 

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.operators.blocks import as_matrix
+from loanlens.operators.joins import attach
 from loanlens.operators.ordering import with_row_number
-from loanlens.runtime import attach, local_table, materialize
+from loanlens.runtime import local_table, materialize
 
-TILE_POINTS = 512
+TILE_POINTS = 256
 BRANCHING = 16
 
 _PARTNERS_PER_TASK = 32

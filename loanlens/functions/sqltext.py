@@ -21,6 +21,11 @@ def numbers(values: Iterable[float | None]) -> str:
     return f"CAST(array({', '.join(map(number, values))}) AS ARRAY<DOUBLE>)"
 
 
+def integers(values: Iterable[int]) -> str:
+    """An array literal of at least one integer, cheap to plan however long it is."""
+    return f"CAST(split('{','.join(map(str, values))}', ',') AS ARRAY<BIGINT>)"
+
+
 def present(*names: str) -> str:
     """The condition that none of the columns is null. Unlike ``dropna``, it reaches the scan."""
     return " AND ".join(f"{quote(name)} IS NOT NULL" for name in names) or "true"

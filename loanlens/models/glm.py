@@ -18,12 +18,13 @@ from loanlens.functions.basis import linear_combination
 from loanlens.functions.distributions import TAIL_DENOMINATOR, TAIL_NUMERATOR, normal_cdf
 from loanlens.functions.scalars import logistic
 from loanlens.functions.sqltext import present, quote
-from loanlens.operators.blocks import weighted_blocks
 from loanlens.models.design import Design, factor_block, merge_factors, minimize_quadratic
+from loanlens.operators.blocks import weighted_blocks
 from loanlens.runtime import local_table
 from loanlens.sources.stored import Stored
 
-MAX_PASSES = 80
+MAX_STEPS = 80
+MAX_HALVINGS = 30
 
 # Newton's method stops when a full step would gain less than this per row.
 _NEGLIGIBLE_GAIN = 1e-20
@@ -203,6 +204,18 @@ def _evaluate(blocks, requests: list[tuple]) -> list:
     return blocks.reduce(kernel) if requests else []
 
 
+def _null_model(spec: GlmSpec, design: Design, basis: np.ndarray) -> tuple[np.ndarray, tuple]:
+    """The best constant score and its derivatives, which the design gives without a pass."""
+    rate = min(max(design.label_mean, 1e-15), 1 - 1e-15)
+    score = _SCORE_OF[spec.link](rate) if spec.intercept else 0.0
+    point = np.linalg.lstsq(basis.T, score * np.eye(basis.shape[1])[0], rcond=-1)[0]
+    losses, slopes, _, (curvature, _) = _TERMS[spec.link](np.array([score, -score]))
+    x, constant, label = basis @ design.r[:, :-1].T, design.r[:, 0], design.r[:, -1]
+    gradient = x @ (slopes[1] * (constant - label) - slopes[0] * label)
+    information = curvature * x @ x.T
+    return point, (design.n * losses @ (rate, 1 - rate), gradient, information, information)
+
+
 def _fit(spec: GlmSpec, design: Design) -> Generator[tuple, Sequence, GlmModel]:
     """Newton's method with step halving. It yields each point at which it needs derivatives."""
     width, penalized = len(spec.features) + 1, bool(spec.l1 or spec.l2)
@@ -218,23 +231,24 @@ def _fit(spec: GlmSpec, design: Design) -> Generator[tuple, Sequence, GlmModel]:
     is_slope = np.array(kept) > 0
     l1, l2 = spec.l1 * is_slope, spec.l2 * is_slope
 
-    start = np.zeros(width)
-    start[0] = _SCORE_OF[spec.link](min(max(design.label_mean, 1e-15), 1 - 1e-15))
-    point, step = np.linalg.solve(basis[:, kept].T, start[kept]), np.zeros(len(kept))
-    objective = math.inf
-    for _ in range(MAX_PASSES):
-        trial = point + step
-        answer = yield spec.link, basis, trial
-        value = answer[0] + l1 @ np.abs(trial) + l2 @ trial**2
-        if not value <= objective * (1 + 1e-12):
-            step = step / 2
-            continue
-        point, objective, (loss, gradient, hessian, information) = trial, value, answer
+    point, answer = _null_model(spec, design, basis)
+    objective = answer[0]
+    for _ in range(MAX_STEPS):
+        loss, gradient, hessian, information = answer
         curvature = hessian + np.diag(2 * l2)
         step = minimize_quadratic(curvature, hessian @ point - gradient, l1, point) - point
         if step @ curvature @ step <= _NEGLIGIBLE_GAIN * design.n:
             point = point + step
             break
+        for halvings in range(MAX_HALVINGS):
+            trial = point + step / 2**halvings
+            answer = yield spec.link, basis, trial
+            value = answer[0] + l1 @ np.abs(trial) + l2 @ trial**2
+            if value <= objective * (1 + 1e-12):
+                point, objective, loss = trial, value, answer[0]
+                break
+        else:
+            break
 
     estimates = (point @ basis).tolist()
     variances = np.diag(basis.T @ np.linalg.pinv(information, hermitian=True) @ basis)

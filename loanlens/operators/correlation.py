@@ -72,7 +72,8 @@ def _pair_moments(block: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def _merge_moments(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> tuple:
     """Combine the moments of two sets of rows (Chan, Golub and LeVeque, 1979)."""
-    (n_left, n_right), (mean_left, mean_right), squares, products, least, greatest = zip(left, right)
+    counts, means, squares, products, least, greatest = zip(left, right)
+    (n_left, n_right), (mean_left, mean_right) = counts, means
     n = n_left + n_right
     gap, share = mean_right - mean_left, n_right / np.maximum(n, 1)
     return (

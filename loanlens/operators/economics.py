@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loanlens.functions import loans
 from loanlens.functions.scalars import clamp
 from loanlens.functions.sqltext import present
-from loanlens.runtime import as_lookup
+from loanlens.operators.joins import join_lookup
 
 # Descriptive studies floor the house value, so that cheap houses do not dominate liquidity.
 PROPERTY_FLOOR = 100_000.0
@@ -123,14 +123,12 @@ def amortize(terms: DataFrame) -> DataFrame:
 
 def with_indexed_ltv(panel: DataFrame, price_index: DataFrame) -> DataFrame:
     """Add ``house_value`` and ``ltv_revised`` from an index with ``obs_time`` and ``hpi``."""
-    index = as_lookup(price_index.select("obs_time", "hpi"))
+    index = price_index.select("obs_time", "hpi")
+    rows = join_lookup(panel, index.toDF("obs_time", "_now"), ["obs_time"], "left")
+    rows = join_lookup(rows, index.toDF("orig_time", "_then"), ["orig_time"], "left")
     at_origination = loans.property_value("balance_orig_time", "ltv_orig_time")
     return (
-        panel.join(index.toDF("obs_time", "_index_now"), "obs_time", "left")
-        .join(index.toDF("orig_time", "_index_then"), "orig_time", "left")
-        .withColumn(
-            "house_value", F.try_divide(at_origination * F.col("_index_now"), "_index_then")
-        )
+        rows.withColumn("house_value", F.try_divide(at_origination * F.col("_now"), "_then"))
         .withColumn("ltv_revised", F.expr("try_divide(100 * balance_time, house_value)"))
-        .drop("_index_now", "_index_then")
+        .drop("_now", "_then")
     )

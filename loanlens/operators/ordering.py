@@ -7,8 +7,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.functions.sqltext import numbers, quote
-from loanlens.runtime import as_lookup, checkpoint, parallelism
+from loanlens.functions.sqltext import integers, numbers, quote
+from loanlens.operators.joins import join_lookup
+from loanlens.runtime import checkpoint, parallelism
 
 RANGES_PER_TASK = 4
 RANGE_CHUNK = 16_384
@@ -26,14 +27,15 @@ def with_row_number(df: DataFrame, order: Sequence[Column | str], name: str) ->
     """
     placed = checkpoint(
         df.withColumn("_origin", F.spark_partition_id())
-        .orderBy(*order, "_origin")
+        .repartitionByRange(parallelism(df.sparkSession), *order, "_origin")
+        .sortWithinPartitions(*order)
         .withColumn(name, F.monotonically_increasing_id())
         .drop("_origin")
     )
     partition = f"int(shiftright({quote(name)}, {_PLACE_BITS}))"
     sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0)
-    start = f"array({', '.join(f'{value}L' for value in starts)})[{partition}]"
+    start = f"{integers(starts)}[{partition}]"
     return placed.withColumn(name, F.expr(f"{start} + {quote(name)} % {2**_PLACE_BITS}L"))
 
 
@@ -85,7 +87,7 @@ def with_running_totals(
         .orderBy(direction(order))
         .rowsBetween(Window.unboundedPreceding, 0)
     )
-    return ranged.join(as_lookup(lifts), [*by, "_range"]).select(
+    return join_lookup(ranged, lifts, [*by, "_range"]).select(
         *df.columns,
         *(
             (F.col(f"_before_{name}") + F.sum(value).over(within)).alias(name)

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.sqltext import doubles, number, numbers, present, quote
-from loanlens.runtime import as_lookup, compact, materialize
+from loanlens.operators.joins import join_lookup
+from loanlens.runtime import compact, materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 SUBDIVISIONS = 4096
@@ -49,8 +50,7 @@ def exact_quantiles(
         if not open_slots:
             break
         reread = [name if slot in open_slots else None for slot, name in enumerate(shares)]
-        unsettled = as_lookup(cells).where("NOT settled")
-        histogram = _subdivide(_long_values(df, reread, by, bits), unsettled, groups)
+        histogram = _subdivide(_long_values(df, reread, by, bits), cells, groups)
 
     lower = "found[q.top * (n - 1) DIV q.bottom]"
     upper = "found[(q.top * (n - 1) + q.bottom - 1) DIV q.bottom]"
@@ -177,12 +177,12 @@ def _cells_with_ranks(histogram: DataFrame, groups: Sequence[str], fractions: st
 
 
 def _subdivide(values: DataFrame, cells: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """A finer histogram of the given cells. Thin cells are split into their distinct values."""
+    """A finer histogram of the unsettled cells. Thin ones are split into their values."""
     finer = f"""IF(size <= {8 * SUBDIVISIONS}, value,
                    floor((value - low) / (high - low) * {SUBDIVISIONS})) AS fine"""
     inside = (
-        values.join(cells, [*groups, "coarse"])
-        .where("value BETWEEN low AND high")
+        join_lookup(values, cells, [*groups, "coarse"])
+        .where("NOT settled AND value BETWEEN low AND high")
         .selectExpr(*map(quote, groups), "coarse", "n", "below AS start", "value", finer)
     )
     histogram = _histogram(inside, [*groups, "start"], ["coarse", "n"], "fine")

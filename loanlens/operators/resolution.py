@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.sqltext import present, quote
 from loanlens.operators.history import LATEST_PERIOD
-from loanlens.runtime import as_lookup
+from loanlens.operators.joins import join_lookup
 
 MAX_WORKOUT = 20
 
@@ -55,9 +55,9 @@ def impute_unresolved_losses(
         }
     )
     # Open workouts add their lengths to the curve but no losses, so an equi-join finds them.
-    donors = as_lookup(_tail_totals(rows, loss).select("workout_length", "tail_mean"))
+    donors = _tail_totals(rows, loss).select("workout_length", "tail_mean")
     return (
-        rows.join(donors, "workout_length", "left")
+        join_lookup(rows, donors, ["workout_length"], "left")
         .withColumn(loss, F.expr(f"IF(imputed, tail_mean, {quote(loss)})"))
         .select(*defaults.columns, "imputed")
     )

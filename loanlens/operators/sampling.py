@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.sqltext import quote
+from loanlens.operators.joins import attach, join_lookup
 from loanlens.operators.ordering import with_row_number
-from loanlens.runtime import as_lookup, attach, local_table
+from loanlens.runtime import local_table
 
 MAX_BUCKETS = 2**20
 
@@ -41,7 +42,7 @@ def sample_exactly(df: DataFrame, size: int, seed: int) -> DataFrame:
 
     in_bucket = Window.partitionBy("_bucket").orderBy(*df.columns)
     return (
-        hashed.join(as_lookup(drawn), "_bucket")
+        join_lookup(hashed, drawn, ["_bucket"])
         .groupBy("_bucket", "_places", *df.columns)
         .agg(F.count("*").alias("_copies"))
         .withColumn("_end", F.sum("_copies").over(in_bucket))

@@ -42,8 +42,8 @@ class Scaler(Stored):
 
     def standardized(self, name: str) -> Column:
         """The distance from the mean, in deviations."""
-        mean, deviation = number(self.means[name]), number(self.deviations[name])
-        return F.expr(f"({quote(name)} - {mean}) / {deviation}")
+        mean, scale = number(self.means[name]), number(1 / self.deviations[name])
+        return F.expr(f"({quote(name)} - {mean}) * {scale}")
 
     def min_max(self, name: str, low: float = 0.0, high: float = 1.0) -> Column:
         """The learned range mapped onto ``low``..``high``; values beyond it are not limited."""

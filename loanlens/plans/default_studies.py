@@ -39,7 +39,11 @@ def fico_holdout_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         model.transform(rows)
         .groupBy("split")
-        .agg(F.expr("count(*) n"), F.expr(f"avg({TARGET}) default_rate"), F.expr("avg(fit) mean_pd"))
+        .agg(
+            F.count("*").alias("n"),
+            F.avg(TARGET).alias("default_rate"),
+            F.avg("fit").alias("mean_pd"),
+        )
         .selectExpr("*", f"{intercept} AS intercept", f"{slope} AS slope")
     )
 

@@ -9,6 +9,7 @@ from loanlens.plans.conventions import TARGET
 from loanlens.runtime import local_table
 from loanlens.sources.tables import read_panel
 
+_PROFILE_SCHEMA = "loss string, candidate int, beta double, n bigint, cost double"
 _PATH_SCHEMA = "step int, beta double, cost double"
 
 
@@ -41,7 +42,7 @@ def loss_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = profile("mse", _loss_on_ltv(panel), range(100), 100)
     with cross_entropy(panel, TARGET, "fico_orig_time") as loss:
         rows += profile("cross_entropy", loss, range(-10, 10), 1000)
-    return local_table(spark, rows, "loss string, candidate int, beta double, n bigint, cost double")
+    return local_table(spark, rows, _PROFILE_SCHEMA)
 
 
 def descend_linear(

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from loanlens.functions.sqltext import present
 from loanlens.operators.economics import PROPERTY_FLOOR, with_liquidity_and_equity
 from loanlens.operators.history import lag_periods, latest
+from loanlens.operators.joins import join_lookup, salted_join
 from loanlens.operators.sampling import sample_exactly
 from loanlens.plans.conventions import SAMPLING_SEED
-from loanlens.runtime import as_lookup
+from loanlens.runtime import materialize
 from loanlens.sources.output import Output
 from loanlens.sources.schemas import PANEL_KEY
 from loanlens.sources.tables import read_panel, read_table
@@ -40,10 +41,11 @@ def watchlist_histories(
 ) -> DataFrame:
     """Pull the default, liquidity and equity history of listed loans; store the rest apart."""
     panel = read_panel(spark, data_dir)
-    listed = as_lookup(read_table(spark, data_dir, "watchlist").select("id").distinct())
+    listed = materialize(read_table(spark, data_dir, "watchlist").select("id").distinct())
     output = Output(spark, output_dir, "watchlist_histories")
-    output.write("unlisted_panel", panel.join(listed, "id", "left_anti"))
-    histories = with_liquidity_and_equity(panel.join(listed, "id", "left_semi"), PROPERTY_FLOOR)
+    output.write("unlisted_panel", join_lookup(panel, listed, ["id"], "left_anti"))
+    histories = join_lookup(panel, listed, ["id"], "left_semi")
+    histories = with_liquidity_and_equity(histories, PROPERTY_FLOOR)
     return histories.select(*PANEL_KEY, "default_time", "cep_time", "equity_time")
 
 
@@ -62,26 +64,16 @@ def attach_lagged_macro(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     macro = read_table(spark, data_dir, "macro_periods")
     lagged = lag_periods(macro, "obs_time", ["hpi", "gdp", "uer", "risk_free_rate"])
-    return (
-        read_panel(spark, data_dir)
-        .join(as_lookup(lagged), "obs_time")
-        .select(*PANEL_KEY, "default_time", *lagged.drop("obs_time").columns)
-    )
+    rows = join_lookup(read_panel(spark, data_dir), lagged, ["obs_time"])
+    return rows.select(*PANEL_KEY, "default_time", *lagged.drop("obs_time").columns)
 
 
 def attach_scores(spark: SparkSession, data_dir: str, model_name: str = "champion") -> DataFrame:
-    """Attach one model's current default probability to the panel rows that it scored.
-
-    Both sides grow with the book, so this is a shuffle join. Adaptive execution splits any key
-    with very many copies in the panel.
-    """
-    scores = _dated_scores(spark, data_dir, model_name)
-    current = latest(scores, ["model_name", *PANEL_KEY], SCORE_VERSION)
-    return (
-        read_panel(spark, data_dir)
-        .join(current, list(PANEL_KEY))
-        .select(*PANEL_KEY, "state_orig_time", "balance_time", "default_time", "fit")
-    )
+    """Attach one model's current default probability to the panel rows that it scored."""
+    current = latest(_dated_scores(spark, data_dir, model_name), PANEL_KEY, SCORE_VERSION)
+    shown = (*PANEL_KEY, "state_orig_time", "balance_time", "default_time")
+    panel = read_panel(spark, data_dir).where(present("obs_time")).select(*shown)
+    return salted_join(panel, current.select(*PANEL_KEY, "fit"), PANEL_KEY)
 
 
 def align_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.operators.history import upsert_by_period
+from loanlens.operators.joins import join_lookup
 from loanlens.operators.ordering import with_row_number
 from loanlens.sources.committed import CommittedTable
 from loanlens.sources.output import Output
@@ -29,8 +30,8 @@ def load_loan_tape(
     if tape_dir:
         lines = read_tape_files(spark, tape_dir, loaded)
     else:
-        lines = read_table(spark, data_dir, "tape_lines").join(loaded, "file_id", "left_anti")
-        lines = lines.withColumn("file_name", F.lit(None).cast("string"))
+        lines = read_table(spark, data_dir, "tape_lines").selectExpr("*", "string(NULL) file_name")
+        lines = join_lookup(lines, loaded, ["file_id"], "left_anti")
     ledger.append(check_lines(lines), by="status")
     return ledger.read(["good"]).select("file_id", *PANEL_COLUMNS)
 

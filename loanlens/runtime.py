@@ -1,7 +1,7 @@
 """Shared storage, caching and size-checked movement of small tables.
 
-Every broadcast in the library goes through :func:`as_lookup`, and every cut of lineage through
-:func:`checkpoint`, so the rules that keep jobs safe on a large cluster live in one place.
+Every cut of lineage goes through :func:`checkpoint`, and every judgement that a table is small
+through :func:`materialize`, so the rules that keep jobs safe on a cluster live in one place.
 """
 
 import re
@@ -14,7 +14,6 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -47,8 +46,9 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks over which a wide step should be spread."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    shuffled = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    shuffled = shuffled or spark.conf.get("spark.sql.shuffle.partitions")
+    return max(int(shuffled), spark.sparkContext.defaultParallelism)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -102,26 +102,3 @@ def materialize(df: DataFrame) -> DataFrame:
 def compact(df: DataFrame) -> DataFrame:
     """An in-memory table as one partition, so that grouping or writing it is a single step."""
     return df.coalesce(1) if df.isLocal() else df
-
-
-def as_lookup(df: DataFrame) -> DataFrame:
-    """Prepare the one side of a many-to-one join.
-
-    It is broadcast if it proves small. Otherwise it is checkpointed, which leaves a plain
-    shuffle join whose hot keys adaptive execution can split.
-    """
-    table = materialize(df)
-    return F.broadcast(table) if table.isLocal() else table
-
-
-def attach(df: DataFrame, statistics: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give every row the ``statistics`` of its group, or of the whole table if ``by`` is empty."""
-    if by:
-        return df.join(as_lookup(statistics), list(by), "left")
-    row = statistics.first()
-    return df.withColumns(
-        {
-            field.name: F.lit(row[field.name] if row else None).cast(field.dataType)
-            for field in statistics.schema.toNullable()
-        }
-    )

@@ -8,7 +8,8 @@ and checked with SQL expressions.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanlens.runtime import as_lookup, checkpoint
+from loanlens.operators.joins import join_lookup
+from loanlens.runtime import checkpoint
 from loanlens.sources.schemas import PANEL_COLUMNS, table_schema
 
 # How tapes spell a missing value.
@@ -43,14 +44,14 @@ def read_tape_files(spark: SparkSession, folder: str, loaded: DataFrame) -> Data
         "monotonically_increasing_id() AS place",
         "value AS line_text",
     )
-    lines = checkpoint(lines.join(loaded, "file_id", "left_anti"))
+    lines = checkpoint(join_lookup(lines, loaded, ["file_id"], "left_anti"))
     in_file = Window.partitionBy("file_id").orderBy("split_start")
     shifts = (
         lines.groupBy("file_id", "split_start")
         .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
         .withColumn("shift", F.sum("lines").over(in_file) - F.col("last_place"))
     )
-    return lines.join(as_lookup(shifts), ["file_id", "split_start"]).selectExpr(
+    return join_lookup(lines, shifts, ["file_id", "split_start"]).selectExpr(
         "file_id", "file_name", "place + shift AS line_no", "line_text"
     )
 
@@ -63,24 +64,20 @@ def check_lines(lines: DataFrame) -> DataFrame:
     """
     identity = ["file_id", "file_name", "line_no"]
     missing = ", ".join(f"'{spelling}'" for spelling in MISSING_SPELLINGS)
-    trimmed = "transform({}_places, place -> trim(get(fields, place)))"
+    texts = (
+        f"""transform(transform({kind}_places, place -> trim(get(fields, place))),
+                      field -> IF(field IN ({missing}), NULL, field)) AS {kind}_texts"""
+        for kind in _COLUMNS_BY_KIND
+    )
+    values = (
+        f"transform({kind}_texts, text -> {_typed('text', kind)}) AS {kind}_values"
+        for kind in _COLUMNS_BY_KIND
+    )
     return (
-        lines.join(as_lookup(_layouts(lines)), "file_id", "left")
+        join_lookup(lines, _layouts(lines), ["file_id"], "left")
         .selectExpr("*", f"{_split_fields('line_text')} AS fields")
-        .selectExpr(
-            "*",
-            *(
-                f"transform({trimmed.format(kind)}, f -> IF(f IN ({missing}), NULL, f)) {kind}_texts"
-                for kind in _COLUMNS_BY_KIND
-            ),
-        )
-        .selectExpr(
-            "*",
-            *(
-                f"transform({kind}_texts, text -> {_typed('text', kind)}) AS {kind}_values"
-                for kind in _COLUMNS_BY_KIND
-            ),
-        )
+        .selectExpr("*", *texts)
+        .selectExpr("*", *values)
         .selectExpr("*", f"{_rejection()} AS reason")
         .selectExpr(
             *identity,
@@ -165,5 +162,5 @@ def _rejection() -> str:
         WHEN size(fields) != width THEN 'field count differs from header'
         WHEN {_entry("id", "texts")} IS NULL THEN 'missing id'
         {invalid}
-        WHEN default_time NOT IN (0, 1) THEN 'default_time is not 0 or 1'
+        WHEN {_entry("default_time", "values")} NOT IN (0, 1) THEN 'default_time is not 0 or 1'
         END"""

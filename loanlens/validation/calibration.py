@@ -17,9 +17,9 @@ from loanlens.functions.distributions import (
 )
 from loanlens.functions.scalars import log_odds, logistic
 from loanlens.functions.sqltext import number, numbers, present, quote
+from loanlens.operators.joins import attach
 from loanlens.operators.ordering import explode_range
 from loanlens.operators.quantiles import equal_shares, exact_quantiles
-from loanlens.runtime import attach
 
 
 def real_fit(scores: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.basis import band
 from loanlens.functions.sqltext import numbers, quote
+from loanlens.operators.joins import attach
 from loanlens.operators.ordering import range_splits, with_range, with_running_totals
-from loanlens.runtime import attach, materialize
+from loanlens.runtime import materialize
 
 
 def auc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -20,7 +21,8 @@ def auc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     One row per group with ``auc``, which is null if a class is absent.
     """
-    ranged = with_range(_class_counts(scores, by, "fit"), "fit", range_splits(scores, "fit"), "band")
+    distinct_scores = _class_counts(scores, by, "fit")
+    ranged = with_range(distinct_scores, "fit", range_splits(scores, "fit"), "band")
     within = Window.partitionBy(*by, "band").orderBy("fit")
     bands = (
         ranged.withColumn("through", F.sum("others").over(within))

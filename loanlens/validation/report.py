@@ -10,7 +10,8 @@ from loanlens.functions.distributions import binomial_at_least
 from loanlens.functions.scalars import entropy, surprisal
 from loanlens.functions.sqltext import quote
 from loanlens.operators.correlation import pearson
-from loanlens.runtime import attach, materialize, run_concurrently
+from loanlens.operators.joins import attach
+from loanlens.runtime import materialize, run_concurrently
 from loanlens.sources.output import Output
 from loanlens.validation.calibration import fit_density, jeffreys_p, quantile_calibration, real_fit
 from loanlens.validation.discrimination import auc

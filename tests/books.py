@@ -78,7 +78,7 @@ def _awkward_panel(panel: pd.DataFrame, generator: np.random.Generator) -> pd.Da
     panel.loc[some(0.02) & (panel.obs_time > 30), "state_orig_time"] = "ZZ"
     panel.loc[some(0.002), "balance_time"] = 0.0
     panel = panel[panel.obs_time != 13]
-    ordinary = panel.dropna(subset=list(PANEL_COLUMNS.keys() - {"res_time", "lgd_time", "recovery_res"}))
+    ordinary = panel.dropna(subset=panel.columns.drop(["res_time", "lgd_time", "recovery_res"]))
     ordinary = ordinary.query("obs_time == 20 and state_orig_time == 'CA' and default_time == 0")
     return _with_hot_row(panel, ordinary.query("fico_orig_time <= 650").nsmallest(1, "id"))
 

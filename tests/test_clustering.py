@@ -173,8 +173,8 @@ def test_tiles_have_few_neighbours(spark, shape):
 def test_tied_merges_go_to_the_smallest_names(method):
     points = np.random.default_rng(2).integers(0, 7, size=(80, 2)).astype(float)
     merges = agglomerate(distance_matrix(points.T), np.ones(80), method)
-    expected = [(a, b, h, len(members)) for a, b, h, members in brute.linkage(range(80), points, method)]
-    assert list(zip(*merges)) == expected
+    expected = brute.linkage(range(80), points, method)
+    assert list(zip(*merges)) == [(*merge, len(members)) for *merge, members in expected]
 
 
 def test_large_groups_get_the_same_hierarchy_as_small_ones(spark, monkeypatch):

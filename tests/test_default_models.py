@@ -48,7 +48,8 @@ def test_prepared_features(book, prepared):
     rows = brute.pd_rows(read_frame(book))[1]
     inputs = rows[list(PD_INPUTS)]
     expected = rows.assign(split=np.where(rows.obs_time <= 26, "train", "test"))
-    expected = expected.join(brute.standardize(inputs, inputs[rows.obs_time <= 26]).add_prefix("z_"))
+    scaled = brute.standardize(inputs, inputs[rows.obs_time <= 26])
+    expected = expected.join(scaled.add_prefix("z_"))
     without_cluster = prepared.drop(columns="cluster_1")
     assert_same_rows(without_cluster, expected[without_cluster.columns])
 
@@ -138,7 +139,7 @@ def test_stored_model_scores_on_its_own(spark, book, tmp_path):
 
 def test_scorecard(spark, book, tmp_path):
     features = list(default_models.SCORECARD_BINS)
-    rows = read_frame(book).dropna(subset=["default_time", *features]).query("obs_time <= 40").copy()
+    rows = read_frame(book).query("obs_time <= 40").dropna(subset=["default_time", *features])
     train = rows.obs_time <= 26
     for name in features:
         edges = brute.quantile_edges(rows[name][train], 10)[1:-1]

@@ -26,7 +26,7 @@ def test_sample_is_uniform_exact_and_independent_of_layout(spark, book, tmp_path
     )
     assert (held.value_counts().sub(drawn.value_counts(), fill_value=0) >= 0).all()
     for condition in ("obs_time <= 20", "state_orig_time == 'CA'", "ltv_time > 80", "id % 2 == 0"):
-        assert sample.eval(condition).mean() == pytest.approx(panel.eval(condition).mean(), abs=0.07)
+        assert abs(sample.eval(condition).mean() - panel.eval(condition).mean()) <= 0.07
     relaid = add_file(tmp_path, "loan_panel", panel.sort_values("ltv_time"))
     assert_same_rows(extracts.sample_rows(spark, relaid), sample, rtol=0, atol=0)
 

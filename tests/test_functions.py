@@ -41,7 +41,8 @@ def test_values_on_an_edge(spark):
     values = [None, 9, 10, 15, 20, 21]
     assert evaluate(spark, basis.band("x", [10, 20]), values) == [0, 0, 1, 1, 2, 2]
     assert evaluate(spark, basis.right_closed_bin("x", [10, 20]), values) == [None, 0, 0, 1, 1, 2]
-    assert evaluate(spark, basis.dummies("x", 3), [None, 0, 2, 3]) == [[0, 0], [0, 0], [0, 1], [0, 0]]
+    flags = evaluate(spark, basis.dummies("x", 3), [None, 0, 2, 3])
+    assert flags == [[0, 0], [0, 0], [0, 1], [0, 0]]
 
 
 def test_literals_read_back_exactly(spark):

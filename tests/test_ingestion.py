@@ -20,6 +20,7 @@ from tests.books import add_file, read_frame
 from tests.support import assert_same_rows, frame, settings, stop_at_commit
 
 HEADER = ' ID ,"Time",note,LTV_time,state_orig_time,default_time'
+NOT_NUMBERS = ("inf", "NAN", "1e999", "1..2", "7%", "1d", "0x1p3", '"1,5"', "e5", "\t1", "-")
 
 LINES = [
     ("1,2,,80.5,CA,0", (1, 2, 80.5, "CA", 0)),
@@ -49,7 +50,7 @@ LINES = [
     ("1,2,x,3,CA,2", "default_time is not 0 or 1"),
     *(
         (f"1,2,x,{number},CA,0", "invalid double in ltv_time")
-        for number in ("inf", "NAN", "1e999", "1..2", "7%", "1d", "0x1p3", '"1,5"', "e5", "\t1", "-")
+        for number in NOT_NUMBERS
     ),
 ]
 
@@ -58,15 +59,18 @@ def parse_tape(lines: list[str]) -> list[dict]:
     """The good rows of one file, by the standard library's CSV reader."""
 
     def typed(text: str, kind: str):
-        if text in ("", "NA", "NaN", "nan", "NULL") or kind == "string":
-            return None if text in ("", "NA", "NaN", "nan", "NULL") else text
+        if text in ("", "NA", "NaN", "nan", "NULL"):
+            return None
+        if kind == "string":
+            return text
         if not re.fullmatch(r"[-+.\deE]+", text) or not math.isfinite(float(text)):
             raise ValueError(text)
         if kind == "double":
             return float(text)
-        if Decimal(text) != int(Decimal(text)) or abs(Decimal(text)) >= 2 ** (31 if kind == "int" else 63):
+        whole = int(Decimal(text))
+        if whole != Decimal(text) or abs(whole) >= 2 ** (31 if kind == "int" else 63):
             raise ValueError(text)
-        return int(Decimal(text))
+        return whole
 
     header = ["obs_time" if name == "time" else name for name in lines[0].lower().split(",")]
     rows = []
@@ -101,7 +105,8 @@ def test_each_kind_of_line(spark):
     texts = [HEADER, *(line for line, _ in LINES)]
     rows = [(1, "a", number, text) for number, text in enumerate(texts, start=1)]
     rows.append((2, "b", 2, LINES[0][0]))
-    lines = local_table(spark, rows, "file_id long, file_name string, line_no long, line_text string")
+    schema = "file_id long, file_name string, line_no long, line_text string"
+    lines = local_table(spark, rows, schema)
     verdicts = [
         (row.id, row.obs_time, row.ltv_time, row.state_orig_time, row.default_time)
         if row.status == "good"
@@ -154,8 +159,7 @@ def test_updates_in_any_order_and_with_stops_give_the_same_panel(spark, small_bo
 
 
 def test_exported_files_are_in_order(spark, awkward_book, tmp_path):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        ingestion.sorted_panel_export(spark, awkward_book, tmp_path)
+    ingestion.sorted_panel_export(spark, awkward_book, tmp_path)
     parts = [pd.read_parquet(path) for path in sorted((tmp_path / "panel").glob("*.parquet"))]
     rows = pd.concat(parts, ignore_index=True)
     assert rows.columns.tolist() == ["row_no", *PANEL_COLUMNS]

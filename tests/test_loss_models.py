@@ -69,7 +69,7 @@ def test_degree_sweep(spark, book):
 
 
 def test_degrees_need_enough_distinct_values(spark, tmp_path):
-    rows = pd.DataFrame({"id": range(9), "ltv_time": [50, 70, 90] * 3, "lgd_time": np.arange(9) / 9})
+    rows = pd.DataFrame({"id": range(9), "ltv_time": [50, 70, 90] * 3}).eval("lgd_time = id / 9")
     book = add_file(tmp_path, "loan_panel", rows.assign(obs_time=5, res_time=6, default_time=1))
     (row,) = loss_models.degree_sweep(spark, book).collect()
     assert (row.split, row.mse_3, row.mse_20) == ("train", None, None)

@@ -30,6 +30,10 @@ def loans(spark):
     return table, spark.createDataFrame(table)
 
 
+def with_tasks(df) -> pd.DataFrame:
+    return frame(df.withColumn("task", F.spark_partition_id()))
+
+
 @pytest.mark.parametrize("subdivisions", [4096, 8])
 def test_exact_quantiles_of_hostile_distributions(spark, monkeypatch, subdivisions):
     monkeypatch.setattr(quantiles, "SUBDIVISIONS", subdivisions)
@@ -58,14 +62,15 @@ def test_exact_quantiles_of_hostile_distributions(spark, monkeypatch, subdivisio
 
 def test_row_numbers_spread_a_hot_key(spark):
     rows = spark.range(0, 90_000, numPartitions=12).selectExpr("IF(id % 3 = 0, 7, id) AS key")
-    numbered = frame(ordering.with_row_number(rows, ["key"], "place"))
+    numbered = with_tasks(ordering.with_row_number(rows, ["key"], "place"))
+    assert numbered.task.value_counts().max() < 20_000
     assert numbered.place.tolist() == list(range(90_000))
     assert numbered.key.is_monotonic_increasing
 
 
 def test_long_ranges_are_shared_among_tasks(spark):
     counts = local_table(spark, [(0,), (1,), (200_000,)], "n long")
-    rows = frame(ordering.explode_range(counts, "n", "i").withColumn("task", F.spark_partition_id()))
+    rows = with_tasks(ordering.explode_range(counts, "n", "i"))
     assert sorted(rows.i) == [0, *range(200_000)]
     assert rows.task.value_counts().max() < 100_000
 
@@ -90,9 +95,10 @@ def test_weights_of_evidence_by_hand(spark, tmp_path):
     WoeEncoder.fit(rows, "y", {"state": None, "flat": 4}).save(spark, f"{tmp_path}/woe.json")
     encoder = WoeEncoder.load(spark, f"{tmp_path}/woe.json")
 
-    new = local_table(spark, [(s, 1.0) for s in ("", "A", "b", "Z", None)], "state string, flat double")
+    records = [(state, 1.0) for state in ("", "A", "b", "Z", None)]
+    new = local_table(spark, records, "state string, flat double")
     weights = [row.state_woe for row in encoder.transform(new).collect()]
-    assert weights == [-math.inf, pytest.approx(math.log(2 / 3)), pytest.approx(math.log(6)), None, None]
+    assert weights == pytest.approx([-math.inf, math.log(2 / 3), math.log(6), None, None])
     scorecard = encoder.neutralized().transform(new, unseen=0.0).collect()
     assert [row.state_woe for row in scorecard] == [0, *weights[1:3], 0, None]
     (ranked,) = encoder.information_values(spark).collect()
@@ -102,7 +108,8 @@ def test_weights_of_evidence_by_hand(spark, tmp_path):
 def test_open_workouts_borrow_from_longer_ones(spark):
     resolved = [(10, 9, 0.9), (10, 12, 0.2), (10, 17, 0.6), (10, 40, None)]
     unresolved = [(60, None, 5.0), (58, None, None), (50, None, 0.3), (None, None, 0.3)]
-    rows = local_table(spark, resolved + unresolved, "obs_time long, res_time long, lgd_time double")
+    schema = "obs_time long, res_time long, lgd_time double"
+    rows = local_table(spark, resolved + unresolved, schema)
     filled = impute_unresolved_losses(rows).where("imputed").select("obs_time", "lgd_time")
     assert dict(filled.collect()) == {60: 0.4, 58: 0.6, 50: None}
 

@@ -7,17 +7,12 @@ from pyspark.sql import functions as F
 
 from loanlens import runtime
 from loanlens.operators.blocks import cached_blocks, pack
+from loanlens.operators.joins import salted_join
 from loanlens.plans import extracts, ingestion, loss_models, profiles, score_checks, segmentation
-from loanlens.sources.tables import read_panel, read_table
 from tests.support import assert_same_rows, frame, settings
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-
-EAGER_SKEW_SPLITS = NO_AUTOMATIC_BROADCAST | {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-}
+NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def executed_plan(df, capsys) -> str:
@@ -47,20 +42,16 @@ def test_same_result_when_no_table_counts_as_small(spark, small_book, monkeypatc
         assert_same_rows(job(spark, small_book), expected)
 
 
-def test_shuffle_joins_split_a_hot_key(spark, small_book, tmp_path, monkeypatch, capsys):
-    panel = read_panel(spark, small_book)
-    copies = spark.range(0, 400_000, numPartitions=8).select(
-        *(F.lit(v).cast(kind).alias(name) for v, (name, kind) in zip(panel.first(), panel.dtypes))
-    )
-    panel.union(copies).write.parquet(f"{tmp_path}/loan_panel.parquet")
-    for name in ("pd_scores", "watchlist"):
-        table = read_table(spark, small_book, name).where(F.col("id") != panel.first().id)
-        table.write.parquet(f"{tmp_path}/{name}.parquet")
-
-    monkeypatch.setattr(runtime, "SMALL_TABLE_ROWS", 0)
-    with settings(spark, EAGER_SKEW_SPLITS):
-        for job in (extracts.attach_scores, extracts.watchlist_histories):
-            assert "skew=true" in executed_plan(job(spark, tmp_path), capsys), job.__name__
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_spreads_hot_keys_and_changes_no_row(spark, how):
+    keys = "CASE id % 3 WHEN 0 THEN 6 WHEN 1 THEN 7 ELSE nullif(id, 5) END AS key"
+    rows = spark.range(0, 48_000, numPartitions=16).selectExpr(keys)
+    table = spark.range(0, 48_000, 2).selectExpr("int(id) AS key", "-id AS value")
+    with settings(spark, NO_AUTOMATIC_BROADCAST | NO_COALESCING):
+        joined = salted_join(rows, table, ["key"], how)
+        joined = frame(joined.withColumn("task", F.spark_partition_id()))
+    assert_same_rows(joined.drop(columns="task"), rows.join(table, "key", how))
+    assert joined.groupby(["key", "task"]).size().max() <= 8000
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_book, capsys):
