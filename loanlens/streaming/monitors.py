@@ -6,6 +6,10 @@ watermarks, because rows can be years late and none may be dropped. State is the
 RocksDB, which is not limited by executor memory.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -30,6 +34,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = Lock()
 
 _RATES = (
     "obs_time bigint, state_orig_time string, n bigint, defaults bigint, default_rate double, "
@@ -130,14 +135,22 @@ def stream_calibration_monitor(
 
 
 def _catch_up(spark: SparkSession, output: Output, writer: DataStreamWriter) -> None:
-    """Process all files that have arrived. State settings of the session take precedence."""
-    unset = {k: v for k, v in _STATE_SETTINGS.items() if spark.conf.get(k, None) is None}
+    """Process all files that have arrived, resuming from the progress stored in ``output``."""
     writer = writer.trigger(availableNow=True).option("checkpointLocation", output.path("progress"))
-    try:
-        for name, value in unset.items():
-            spark.conf.set(name, value)
+    with _state_defaults(spark):
         query = writer.start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
     query.awaitTermination()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, while a query copies them."""
+    with _SETTINGS_LOCK:
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, _STATE_SETTINGS[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -1,5 +1,6 @@
 """Comparison of results, and temporary changes to the surroundings of a job."""
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
 
@@ -41,6 +42,17 @@ def stop_at_commit(number: int):
         yield
 
 
+def run_side_by_side(request, spark, book: str) -> dict:
+    """Run the ``job`` of every selected test of a module, and return their future Arrow tables.
+
+    Jobs on small data mostly wait for planning, so several at once finish much sooner.
+    """
+    own = (test for test in request.session.items if test.module is request.module)
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in own)
+    with ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(lambda job: job(spark, book).toArrow(), job) for job in jobs}
+
+
 def frame(result: DataFrame | pd.DataFrame) -> pd.DataFrame:
     return result.toArrow().to_pandas() if isinstance(result, DataFrame) else result
 

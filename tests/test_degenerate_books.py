@@ -1,11 +1,14 @@
 """Every job must finish on books that leave almost nothing to learn from."""
 
+import math
+
 import pandas as pd
 import pytest
 
 from loanlens.catalog import JOBS
 from loanlens.sources.schemas import TABLE_COLUMNS
 from tests.books import add_file, read_frame
+from tests.support import run_side_by_side
 
 
 @pytest.fixture(scope="module", params=["empty", "one_row"])
@@ -20,7 +23,12 @@ def bare_book(request, small_book, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_finishes_without_nan(spark, bare_book, name):
-    for row in JOBS[name](spark, bare_book).collect():
-        assert all(value == value for value in row)
+@pytest.fixture(scope="module")
+def results(request, spark, bare_book) -> dict:
+    return run_side_by_side(request, spark, bare_book)
+
+
+@pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
+def test_job_finishes_without_nan(results, job):
+    for row in results[job].result().to_pylist():
+        assert not any(isinstance(value, float) and math.isnan(value) for value in row.values())
