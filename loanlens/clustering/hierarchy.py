@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.clustering.agglomeration import LINKAGES, Merges, agglomerate, distance_matrix
-from loanlens.clustering.kmeans import condense, nearest_centre, point_blocks
+from loanlens.clustering.kmeans import Cells, condense, nearest_centre, point_blocks
 from loanlens.clustering.reciprocal import reciprocal_edges
 from loanlens.clustering.spanning_tree import Components, distinct_sites, site_edges
+from loanlens.functions.sqltext import present
 from loanlens.operators.blocks import as_matrix
 from loanlens.operators.joins import attach, join_lookup, salted_join
 from loanlens.operators.ordering import with_row_number
@@ -103,25 +104,32 @@ def summarized_clusters(
     """
     with point_blocks(df, columns, seed) as blocks:
         cells = condense(blocks, n_cells)
-    rows, landmarks = [], None if cells is None else cells.landmarks
-    for linkage in linkages if cells is not None else ():
-        names = agglomerate(distance_matrix(cells.means.T), cells.sizes, linkage).cut(n_clusters)
-        clusters = [np.flatnonzero(names == name) for name in np.unique(names)]
-        clusters.sort(key=lambda own: np.average(cells.means[own], 0, cells.sizes[own]).tolist())
-        for segment, own in enumerate(clusters):
-            size = int(cells.sizes[own].sum())
-            rows += [(cell, linkage, segment, size) for cell in own.tolist()]
-    schema = "_cell bigint, linkage string, segment int, n_members bigint"
+    landmarks = cells.landmarks if cells else None
+    segments = local_table(
+        df.sparkSession,
+        _cell_segments(cells, n_clusters, linkages) if cells else [],
+        "_cell bigint, linkage string, segment int, n_members bigint",
+    )
 
     @F.pandas_udf("bigint")
     def cell_of(*coordinates: pd.Series) -> pd.Series:
         return pd.Series(nearest_centre(np.array(coordinates, dtype=float), landmarks))
 
-    located = df.dropna(subset=list(columns)).withColumn("_cell", cell_of(*columns))
-    segments = local_table(df.sparkSession, rows, schema)
+    located = df.where(present(*columns)).withColumn("_cell", cell_of(*columns))
     return join_lookup(located, segments, ["_cell"], "left").drop("_cell")
 
 
+def _cell_segments(cells: Cells, n_clusters: int, linkages: Sequence[str]) -> Iterator[tuple]:
+    distances = distance_matrix(cells.means.T)
+    for linkage in linkages:
+        names = agglomerate(distances, cells.sizes, linkage).cut(n_clusters)
+        clusters = [np.flatnonzero(names == name) for name in np.unique(names)]
+        clusters.sort(key=lambda own: np.average(cells.means[own], 0, cells.sizes[own]).tolist())
+        for segment, own in enumerate(clusters):
+            size = int(cells.sizes[own].sum())
+            yield from ((cell, linkage, segment, size) for cell in own.tolist())
+
+
 def _split_by_size(points: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
     large = materialize(points.groupBy("group").count().where(f"count > {limit}").select("group"))
     if large.isEmpty():

@@ -19,6 +19,16 @@ def right_closed_bin(name: str, inner_edges: Sequence[float]) -> Column:
     return F.expr(f"IF({quote(name)} IS NULL, NULL, {passed})")
 
 
+def leading_bits(name: str, bits: int) -> Column:
+    """The value rounded to so many significant bits, by Veltkamp's splitting.
+
+    That makes ordered cells of equal relative width at any scale, without a look at the data.
+    """
+    value = f"double({quote(name)})"
+    enlarged = f"{value} * {number(2 ** (53 - bits) + 1)}"
+    return F.expr(f"nanvl({enlarged} - ({enlarged} - {value}), {value})")
+
+
 def powers(name: str, degree: int) -> dict[str, Column]:
     """The columns ``power_1`` to ``power_<degree>``."""
     return {

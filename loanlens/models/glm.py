@@ -270,9 +270,6 @@ def _fit(spec: GlmSpec, design: Design) -> Generator[tuple, Sequence, GlmModel]:
 
 def score_by_case(selector: str, models: dict[int, GlmModel]) -> Column:
     """The probability under whichever logit the integer column ``selector`` names."""
-    score = F.lit(None).cast("double")
-    for case, model in models.items():
-        score = F.when(F.expr(f"{quote(selector)} = {case}"), model.linear_predictor()).otherwise(
-            score
-        )
-    return logistic(score)
+    case = F.col(selector)
+    scores = (F.when(case == value, model.linear_predictor()) for value, model in models.items())
+    return logistic(F.coalesce(*scores))

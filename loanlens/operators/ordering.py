@@ -3,15 +3,17 @@
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.functions.sqltext import integers, numbers, quote
+from loanlens.functions.sqltext import integers, quote
 from loanlens.operators.joins import join_lookup
 from loanlens.runtime import checkpoint, parallelism
 
 RANGES_PER_TASK = 4
+SAMPLES_PER_RANGE = 32
 RANGE_CHUNK = 16_384
 
 # monotonically_increasing_id() keeps a row's place within its partition in the lower 33 bits.
@@ -42,12 +44,14 @@ def with_row_number(df: DataFrame, order: Sequence[Column | str], name: str) ->
 def range_splits(df: DataFrame, column: str) -> list[float]:
     """Values that cut a column into a few equally full ranges per task.
 
-    They only balance the work: results computed range by range are exact for any splits.
+    They are read off a sample of fixed size, as for Spark's own sorts. They only balance the
+    work: results computed range by range cover all rows and are exact for any splits.
     """
-    count = RANGES_PER_TASK * parallelism(df.sparkSession)
-    shares = numbers(i / count for i in range(1, count))
-    sketch = f"percentile_approx(double({quote(column)}), {shares}, {4 * count})"
-    return sorted({-float("inf"), 0.0, float("inf"), *(df.selectExpr(sketch).first()[0] or [])})
+    wanted = SAMPLES_PER_RANGE * RANGES_PER_TASK * parallelism(df.sparkSession)
+    fraction = min(wanted / max(df.count(), 1), 1.0)
+    drawn = df.select(F.col(column).cast("double")).sample(fraction, seed=0).toArrow()[0]
+    splits = np.sort(drawn.drop_null())[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
+    return np.unique([-np.inf, 0.0, np.inf, *splits[np.isfinite(splits)]]).tolist()
 
 
 def with_range(df: DataFrame, column: str, splits: Sequence[float], name: str) -> DataFrame:

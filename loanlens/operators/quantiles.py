@@ -1,25 +1,34 @@
-"""Exact and approximate quantiles that never gather a group's values in one task.
-
-Spark's ``percentile`` holds every distinct value of a group in one aggregation buffer. The exact
-quantiles here are selected through histograms instead: a pass counts the values per cell, which
-tells in which cell each wanted rank lies, and the next pass subdivides only those cells. Only
-cell counts are shuffled. Two passes suffice for millions of rows and four for trillions, and
-heavy ties end the search early, because a cell of equal values needs no subdivision.
+"""Exact and approximate quantiles that never gather a group in one task.
+
+Spark's ``percentile`` holds every distinct value of a group in one buffer, and
+``percentile_approx`` merges the sketches of all input partitions in one task. Quantiles are
+selected through histograms here instead: a pass counts the values per cell, which tells in which
+cell each wanted rank lies, and the next pass subdivides only those cells. Only cell counts are
+shuffled. Exact quantiles take two passes for millions of rows and about four for trillions;
+approximate ones take one or two at any size. Ties help, as equal values need no subdivision.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.functions.sqltext import doubles, number, numbers, present, quote
+from loanlens.functions.basis import leading_bits
+from loanlens.functions.sqltext import doubles, integers, number, present, quote
 from loanlens.operators.joins import join_lookup
 from loanlens.runtime import compact, materialize
 
+Shares = Mapping[str, Sequence[float | Fraction]]
+
 QUARTILES = (0.25, 0.5, 0.75)
 SUBDIVISIONS = 4096
+APPROXIMATE_SUBDIVISIONS = 64
+
+# The ranks, counted from 0, on either side of the position of the share q among n values.
+_LOWER_RANK = "(q.top * (n - 1) DIV q.bottom)"
+_UPPER_RANK = "((q.top * (n - 1) + q.bottom - 1) DIV q.bottom)"
 
 
 def equal_shares(bins: int) -> list[Fraction]:
@@ -27,123 +36,102 @@ def equal_shares(bins: int) -> list[Fraction]:
     return [Fraction(i, bins) for i in range(bins + 1)]
 
 
-def exact_quantiles(
-    df: DataFrame, shares: Mapping[str, Sequence[float | Fraction]], by: Sequence[str] = ()
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, shares: Shares, by: Sequence[str] = ()) -> DataFrame:
     """Linearly interpolated quantiles of several columns, each at its own ``shares``.
 
     Returns ``by``, ``feature``, ``n`` and the array ``quantiles``: one row per group and column
     that has values. Nulls, and rows with a null group key, are skipped. Positions are computed
     as fractions, so a quantile that falls on a value is exactly that value.
     """
+    lower, upper = f"value_at[{_LOWER_RANK}]", f"value_at[{_UPPER_RANK}]"
+    between = f"{lower} + (q.top * (n - 1) % q.bottom / q.bottom) * ({upper} - {lower})"
+    found = _values_at_ranks(df, shares, by, rank_error=0)
+    return _as_quantiles(found, shares, by, f"IF({lower} = {upper}, {lower}, {between})")
+
+
+def approximate_quantiles(
+    df: DataFrame, shares: Shares, by: Sequence[str] = (), rank_error: float = 0.001
+) -> DataFrame:
+    """Like :func:`exact_quantiles`, but actual values at most ``rank_error * n`` ranks away.
+
+    The bound is certain, not probable, and the shares 0 and 1 are still exact.
+    """
+    found = _values_at_ranks(df, shares, by, rank_error)
+    return _as_quantiles(found, shares, by, f"value_at[{_LOWER_RANK}]")
+
+
+def column_quantiles(df: DataFrame, shares: Shares) -> dict[str, list[float | None]]:
+    """The exact quantiles of whole columns as plain numbers; ``None`` for an empty column."""
+    found = {row.feature: row.quantiles for row in exact_quantiles(df, shares).collect()}
+    return {name: found.get(name, [None] * len(wanted)) for name, wanted in shares.items()}
+
+
+def _values_at_ranks(
+    df: DataFrame, shares: Shares, by: Sequence[str], rank_error: float
+) -> DataFrame:
+    """Per group and column number (``slot``): ``n``, and the map ``value_at`` of wanted ranks."""
     groups = [*by, "slot"]
-    fractions = f"{_fraction_table(shares.values())}[slot]"
-    bits = 8 if by else 10
+    # Every group has cells of its own, so groups start coarser to keep the shuffle small.
+    bits = 7 if by else 11
+    parts = APPROXIMATE_SUBDIVISIONS if rank_error else SUBDIVISIONS
+    columns = dict(enumerate(shares))
 
-    histogram = _histogram(_long_values(df, list(shares), by, bits), groups, [], "coarse")
+    histogram = _histogram(_long_values(df, columns, by, bits), groups, [], "coarse")
     histogram = histogram.withColumn("n", F.sum("size").over(Window.partitionBy(*groups)))
     settled = []
     while True:
-        cells = materialize(_cells_with_ranks(histogram, groups, fractions))
+        cells = materialize(_cells_with_ranks(histogram, groups, shares, rank_error))
         settled.append(compact(cells).where("settled"))
         open_slots = compact(cells).where("NOT settled").agg(F.collect_set("slot")).first()[0]
         if not open_slots:
             break
-        reread = [name if slot in open_slots else None for slot, name in enumerate(shares)]
-        histogram = _subdivide(_long_values(df, reread, by, bits), cells, groups)
+        values = _long_values(df, {slot: columns[slot] for slot in open_slots}, by, bits)
+        histogram = _subdivide(values, cells, groups, parts)
 
-    lower = "found[q.top * (n - 1) DIV q.bottom]"
-    upper = "found[(q.top * (n - 1) + q.bottom - 1) DIV q.bottom]"
+    nearer_end = "IF(2 * (rank - below) < size, low, high)"
     return (
         reduce(DataFrame.unionByName, settled)
         .withColumn("rank", F.explode("ranks"))
         .groupBy(*groups, "n")
-        .agg(F.expr("map_from_entries(collect_list((rank, IF(rank = below, low, high)))) AS found"))
-        .select(
-            *by,
-            F.lit(list(shares))[F.col("slot")].alias("feature"),
-            "n",
-            F.expr(
-                f"""transform({fractions}, q -> IF({lower} = {upper}, {lower},
-                    {lower} + (q.top * (n - 1) % q.bottom / q.bottom) * ({upper} - {lower})
-                )) AS quantiles"""
-            ),
-        )
+        .agg(F.expr(f"map_from_entries(collect_list((rank, {nearer_end}))) AS value_at"))
     )
 
 
-def column_quantiles(
-    df: DataFrame, shares: Mapping[str, Sequence[float | Fraction]]
-) -> dict[str, list[float | None]]:
-    """The exact quantiles of whole columns as plain numbers; ``None`` for an empty column."""
-    found = {row.feature: row.quantiles for row in exact_quantiles(df, shares).collect()}
-    return {name: found.get(name, [None] * len(wanted)) for name, wanted in shares.items()}
-
-
-def sketched_quantiles(
-    df: DataFrame,
-    columns: Sequence[str],
-    shares: Sequence[float],
-    by: Sequence[str] = (),
-    rank_error: float = 0.001,
-) -> DataFrame:
-    """One-pass quantiles: actual values whose rank is off by at most ``rank_error * n``.
-
-    The layout is that of :func:`exact_quantiles`, plus each group's exact ``max_value``.
-    """
-    # A quarter of the allowance leaves room for the error that merging sketches adds.
-    accuracy = round(4 / rank_error)
-    summaries = [
-        F.expr(
-            f"""named_struct(
-                'n', count({name}),
-                'quantiles', percentile_approx(double({name}), {numbers(shares)}, {accuracy}),
-                'max_value', double(max({name}))) AS {name}"""
-        )
-        for name in map(quote, columns)
-    ]
-    return (
-        df.where(present(*by))
-        .groupBy(*by)
-        .agg(*summaries)
-        .unpivot(list(by), list(columns), "feature", "summary")
-        .select(*by, "feature", "summary.*")
-        .where("n > 0")
+def _as_quantiles(found: DataFrame, shares: Shares, by: Sequence[str], value: str) -> DataFrame:
+    return found.select(
+        *by,
+        F.lit(list(shares))[F.col("slot")].alias("feature"),
+        "n",
+        F.expr(f"transform({_fractions(shares)}, q -> {value}) AS quantiles"),
     )
 
 
 def _long_values(
-    df: DataFrame, columns: Sequence[str | None], by: Sequence[str], bits: int
+    df: DataFrame, columns: Mapping[int, str], by: Sequence[str], bits: int
 ) -> DataFrame:
-    """Each ``value`` of the columns, with the column's ``slot`` and the value's ``coarse`` cell.
-
-    The cell is the value rounded to its leading ``bits`` by Veltkamp's splitting. That gives
-    ordered cells of equal relative width at any scale, without a look at the data.
-    """
-    slots = [slot for slot, name in enumerate(columns) if name]
-    split = f"value * {number(2 ** (53 - bits) + 1)}"
+    """Each ``value`` of the columns, with the column's ``slot`` and the value's ``coarse`` cell."""
+    slot = F.expr(f"int({integers(columns)}[i]) AS slot")
     return (
         df.where(present(*by))
-        .selectExpr(*map(quote, by), f"posexplode({doubles(filter(None, columns))}) AS (i, value)")
+        .selectExpr(*map(quote, by), f"posexplode({doubles(columns.values())}) AS (i, value)")
         .where("value IS NOT NULL AND NOT isnan(value)")
-        .selectExpr(
-            *map(quote, by),
-            f"array({', '.join(map(str, slots))})[i] AS slot",
-            "value",
-            f"nanvl({split} - ({split} - value), value) AS coarse",
-        )
+        .select(*by, slot, "value", leading_bits("value", bits).alias("coarse"))
     )
 
 
-def _fraction_table(shares_by_slot) -> str:
-    def literal(share: float | Fraction) -> str:
+def _fractions(shares: Shares) -> str:
+    """SQL for the shares of a row's column, as an array of (top, bottom)."""
+
+    def array(items: Iterable[str]) -> str:
+        return f"array({', '.join(items)})"
+
+    def fraction(share: float | Fraction) -> str:
         if not 0 <= share <= 1:
             raise ValueError(f"share {share} is outside 0..1")
         top, bottom = Fraction(share).limit_denominator(100_000).as_integer_ratio()
         return f"named_struct('top', {top}L, 'bottom', {bottom}L)"
 
-    rows = (f"array({', '.join(map(literal, shares))})" for shares in shares_by_slot)
-    return f"array({', '.join(rows)})"
+    return f"{array(array(map(fraction, own)) for own in shares.values())}[slot]"
 
 
 def _histogram(
@@ -158,32 +146,34 @@ def _histogram(
     )
 
 
-def _cells_with_ranks(histogram: DataFrame, groups: Sequence[str], fractions: str) -> DataFrame:
-    """The cells that hold a value on either side of a wanted position, with those ranks.
+def _cells_with_ranks(
+    histogram: DataFrame, groups: Sequence[str], shares: Shares, rank_error: float
+) -> DataFrame:
+    """The cells that hold wanted ranks, with those ranks.
 
-    A cell is ``settled`` if its least or greatest value answers for each of its ranks.
+    A cell is ``settled`` if its least or greatest value can answer for each of them.
     """
-    wanted = f"""array_distinct(flatten(transform({fractions}, q -> array(
-        q.top * (n - 1) DIV q.bottom, (q.top * (n - 1) + q.bottom - 1) DIV q.bottom))))"""
-    return histogram.where(
-        f"""exists({fractions}, q -> q.top * (n - 1) > q.bottom * (below - 1)
-                                 AND q.top * (n - 1) < q.bottom * (below + size))"""
-    ).selectExpr(
-        *map(quote, groups),
-        *("coarse", "n", "below", "size", "low", "high"),
-        f"filter({wanted}, r -> r >= below AND r < below + size) AS ranks",
-        "low = high OR forall(ranks, r -> r IN (below, below + size - 1)) AS settled",
+    wanted = f"flatten(transform(shares, q -> array({_LOWER_RANK}, {_UPPER_RANK})))"
+    near_an_end = f"least(r - below, below + size - 1 - r) <= {number(rank_error)} * n"
+    return (
+        histogram.withColumn("shares", F.expr(_fractions(shares)))
+        .where(f"exists(shares, q -> {_UPPER_RANK} >= below AND {_LOWER_RANK} < below + size)")
+        .selectExpr(
+            *map(quote, groups),
+            *("coarse", "n", "below", "size", "low", "high"),
+            f"array_distinct(filter({wanted}, r -> r >= below AND r < below + size)) AS ranks",
+            f"low = high OR forall(ranks, r -> {near_an_end}) AS settled",
+        )
     )
 
 
-def _subdivide(values: DataFrame, cells: DataFrame, groups: Sequence[str]) -> DataFrame:
+def _subdivide(values: DataFrame, cells: DataFrame, groups: Sequence[str], parts: int) -> DataFrame:
     """A finer histogram of the unsettled cells. Thin ones are split into their values."""
-    finer = f"""IF(size <= {8 * SUBDIVISIONS}, value,
-                   floor((value - low) / (high - low) * {SUBDIVISIONS})) AS fine"""
+    fine = f"IF(size <= {8 * parts}, value, floor((value - low) / (high - low) * {parts})) AS fine"
     inside = (
         join_lookup(values, cells, [*groups, "coarse"])
         .where("NOT settled AND value BETWEEN low AND high")
-        .selectExpr(*map(quote, groups), "coarse", "n", "below AS start", "value", finer)
+        .selectExpr(*map(quote, groups), "coarse", "n", "below AS start", "value", fine)
     )
     histogram = _histogram(inside, [*groups, "start"], ["coarse", "n"], "fine")
     return histogram.withColumn("below", F.expr("start + below"))

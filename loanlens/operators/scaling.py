@@ -1,5 +1,6 @@
 """Scales and limits that are learned from some rows and then applied to any."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -45,6 +46,16 @@ class Scaler(Stored):
         mean, scale = number(self.means[name]), number(1 / self.deviations[name])
         return F.expr(f"({quote(name)} - {mean}) * {scale}")
 
+    def in_deviations(self, name: str) -> Column:
+        """The value in units of its deviation, for measuring distances.
+
+        The factor is cut to 40 bits, which makes its products with round values exact. Equal
+        steps between such values then stay equal, and tied distances stay tied.
+        """
+        fraction, exponent = math.frexp(1 / self.deviations[name])
+        factor = math.ldexp(round(fraction * 2**40), exponent - 40)
+        return F.expr(f"{quote(name)} * {number(factor)}")
+
     def min_max(self, name: str, low: float = 0.0, high: float = 1.0) -> Column:
         """The learned range mapped onto ``low``..``high``; values beyond it are not limited."""
         least, greatest = number(self.minima[name]), number(self.maxima[name])

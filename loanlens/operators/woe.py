@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.basis import right_closed_bin
 from loanlens.functions.sqltext import number, present, quote
-from loanlens.operators.quantiles import column_quantiles, equal_shares, sketched_quantiles
+from loanlens.operators.quantiles import approximate_quantiles, column_quantiles, equal_shares
 from loanlens.operators.scaling import Levels
 from loanlens.runtime import collect_bounded, local_table
 from loanlens.sources.stored import Stored
@@ -86,17 +86,15 @@ class WoeEncoder(Stored):
         return cls._count(labelled, target, [coding(name) for name in bins])
 
     @classmethod
-    def fit_sketched(cls, df: DataFrame, target: str, features: Sequence[str], bins: int) -> Self:
-        """Learn in two passes, from approximate quantiles and exact counts.
+    def fit_approximate(cls, df: DataFrame, target: str, bins: Mapping[str, int]) -> Self:
+        """Learn from approximate quantiles, which takes fewer passes, and exact counts.
 
-        Every upper edge is an actual value. Equal edges do not merge but leave a bin empty.
+        Every edge is an actual value. Equal edges do not merge but leave a bin empty.
         """
         labelled = df.where(present(target))
-        inner_shares = [i / bins for i in range(1, bins)]
-        codings = [
-            Coding(row.feature, edges=[-math.inf, *row.quantiles, row.max_value])
-            for row in sketched_quantiles(labelled, features, inner_shares).collect()
-        ]
+        shares = {name: equal_shares(count) for name, count in bins.items()}
+        found = approximate_quantiles(labelled, shares).collect()
+        codings = [Coding(row.feature, edges=row.quantiles) for row in found]
         return cls._count(labelled, target, codings) if codings else cls([])
 
     @classmethod

@@ -9,7 +9,7 @@ from loanlens.functions.sqltext import present
 from loanlens.operators import profiling
 from loanlens.operators.correlation import correlations
 from loanlens.operators.economics import PROPERTY_FLOOR, economic_rows, with_liquidity_and_equity
-from loanlens.operators.quantiles import QUARTILES, exact_quantiles, sketched_quantiles
+from loanlens.operators.quantiles import QUARTILES, approximate_quantiles, exact_quantiles
 from loanlens.plans.conventions import FICO_EDGES, LTV_EDGES, TARGET
 from loanlens.sources.schemas import PANEL_COLUMNS
 from loanlens.sources.tables import read_panel
@@ -27,14 +27,14 @@ CORRELATED_FEATURES = (
     "uer_time",
 )
 
-SKETCHED_FEATURES = (
+TRACKED_FEATURES = (
     "balance_time",
     "ltv_time",
     "interest_rate_time",
     "fico_orig_time",
     "ltv_orig_time",
 )
-SKETCHED_PERCENTILES = (1, 25, 50, 75, 99)
+TRACKED_PERCENTILES = (1, 25, 50, 75, 99)
 
 
 def panel_info(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,11 +110,11 @@ def band_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate quartiles and outlier bounds per period in one pass, within 0.1% of the rank."""
-    shares = [pct / 100 for pct in SKETCHED_PERCENTILES]
-    estimates = F.map_from_arrays(F.lit(list(SKETCHED_PERCENTILES)), "quantiles")
+    """Estimate quartiles and outlier bounds per period, within 0.1% of the rows in rank."""
+    shares = dict.fromkeys(TRACKED_FEATURES, [pct / 100 for pct in TRACKED_PERCENTILES])
+    estimates = F.map_from_arrays(F.lit(list(TRACKED_PERCENTILES)), "quantiles")
     return (
-        sketched_quantiles(read_panel(spark, data_dir), SKETCHED_FEATURES, shares, ["obs_time"])
+        approximate_quantiles(read_panel(spark, data_dir), shares, ["obs_time"])
         .select("*", F.explode(estimates).alias("pct", "estimate"))
         .select("feature", "obs_time", "pct", "n", "estimate")
     )

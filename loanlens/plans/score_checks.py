@@ -73,9 +73,9 @@ def portfolio_auc(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def approx_auc_by_period(spark: SparkSession, data_dir: str, error: float = 0.005) -> DataFrame:
-    """Track each default model's AUC through time, within ``error`` and without ranking rows."""
+    """Track each default model's AUC through time, within ``error`` of the exact value."""
     by = [*MODEL, "obs_time"]
-    return discrimination.sketched_auc(_pd_scores(spark, data_dir, by), by, error)
+    return discrimination.approximate_auc(_pd_scores(spark, data_dir, by), by, error)
 
 
 def binomial_backtest(

@@ -14,7 +14,7 @@ from loanlens.sources.output import Output
 from loanlens.sources.schemas import PANEL_KEY
 from loanlens.sources.tables import read_panel
 
-SKETCHED_WOE_FEATURES = ("ltv_time", "balance_time", "interest_rate_time", "fico_orig_time")
+CONTINUOUS_FEATURES = ("ltv_time", "balance_time", "interest_rate_time", "fico_orig_time")
 
 
 def woe_table(
@@ -75,10 +75,10 @@ def woe_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_woe_bins(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
-    """Build weight-of-evidence tables from approximate deciles and exact counts, in two scans."""
+    """Build weight-of-evidence tables from approximate deciles and exact counts."""
     panel = read_panel(spark, data_dir)
     return (
-        WoeEncoder.fit_sketched(panel, TARGET, SKETCHED_WOE_FEATURES, bins)
+        WoeEncoder.fit_approximate(panel, TARGET, dict.fromkeys(CONTINUOUS_FEATURES, bins))
         .table(spark, include_empty=True)
         .selectExpr(
             "feature",

@@ -5,6 +5,8 @@ tape has its own header and must be accounted for line by line. The lines are th
 and checked with SQL expressions.
 """
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -98,7 +100,8 @@ def _entry(name: str, array: str) -> str:
 
 def _layouts(lines: DataFrame) -> DataFrame:
     """Per file: the header's width and the field in which each panel column lies, -1 if none."""
-    names = f"""transform({_split_fields("lower(line_text)")},
+    lowered = f"translate(line_text, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    names = f"""transform({_split_fields(lowered)},
                           name -> IF(trim(name) = 'time', 'obs_time', trim(name))) AS names"""
     places = (
         f"""transform(array({", ".join(map(repr, columns))}),

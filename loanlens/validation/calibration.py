@@ -153,22 +153,26 @@ def default_count_table(grades: DataFrame, n: str, p: str) -> DataFrame:
     Where Bernstein's inequality puts a tail below 1e-17, doubles hold it as exactly 0 or 1, so
     the incomplete beta function is needed for only about sqrt(n) of the n counts.
     """
-    mean = f"{quote(n)} * {quote(p)}"
-    reach = f"(27 + sqrt(80 * {mean} * (1 - {quote(p)})))"
-    upper_tail = (
-        F.when(F.expr(f"default_count > {mean} + {reach}"), 0.0)
-        .when(F.expr(f"default_count < {mean} - {reach}"), 1.0)
-        .otherwise(binomial_at_least(F.expr("default_count + 1"), n, p))
+    size, chance = quote(n), quote(p)
+    is_low = f"default_count < {size} * {chance}"
+    reach = f"27 + sqrt(80 * {size} * {chance} * (1 - {chance}))"
+    # The tail on the far side from the mean is computed directly, to keep its small values exact.
+    far_tail = beta_cdf(
+        F.expr(f"IF({is_low}, 1 - {chance}, {chance})"),
+        F.expr(f"IF({is_low}, {size} - default_count, default_count + 1)"),
+        F.expr(f"IF({is_low}, default_count + 1, {size} - default_count)"),
     )
+    matters = F.expr(f"abs(default_count - {size} * {chance}) <= {reach}")
     return (
         explode_range(grades, n, "default_count")
-        .withColumn("upper_tail", upper_tail)
+        .withColumn("tail", F.when(matters, far_tail).otherwise(0.0))
         .withColumns(
             {
-                "cdf": zero_if_negligible(F.expr("1 - upper_tail")),
-                "upper_tail": zero_if_negligible("upper_tail"),
+                "cdf": zero_if_negligible(F.expr(f"IF({is_low}, tail, 1 - tail)")),
+                "upper_tail": zero_if_negligible(F.expr(f"IF({is_low}, 1 - tail, tail)")),
             }
         )
+        .drop("tail")
     )
 
 

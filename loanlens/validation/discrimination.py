@@ -6,15 +6,20 @@ distinct scores are then split into ranges that are processed side by side.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.functions.basis import band
-from loanlens.functions.sqltext import numbers, quote
+from loanlens.functions.basis import band, leading_bits
+from loanlens.functions.sqltext import number, numbers, quote
 from loanlens.operators.joins import attach
 from loanlens.operators.ordering import range_splits, with_range, with_running_totals
 from loanlens.runtime import materialize
 
+BAND_BITS = 9
+
+# Pairs of a default and a non-default soon outgrow 64-bit integers.
+_PAIRS = "double(sum(defaults)) * sum(others)"
+
 
 def auc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The exact chance that a default scores above a non-default, ties counting half.
@@ -36,28 +41,25 @@ def auc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _auc_of_bands(bands, by).select(*by, "auc")
 
 
-def sketched_auc(scores: DataFrame, by: Sequence[str] = (), error: float = 0.005) -> DataFrame:
-    """``n``, ``defaults`` and an ``auc`` within ``error`` of the exact one, without ranking.
+def approximate_auc(scores: DataFrame, by: Sequence[str] = (), error: float = 0.005) -> DataFrame:
+    """``n``, ``defaults`` and an ``auc`` within ``error`` of the exact one, mostly from one scan.
 
-    Quantiles of each group's default scores cut it into bands, and a score that equals a
-    quantile is a band of its own. Only pairs inside the other bands are misjudged, each by a
-    half, and no such band holds more than ``2 * error`` of the defaults.
+    Scores are counted in narrow bands. Only pairs within a band of unequal scores can be
+    misjudged, each by a half, so the counts also bound the error. A group whose bound is too
+    wide, because it is tiny or its scores are bunched, is ranked exactly instead.
     """
-    depth = (round(1 / error) - 1).bit_length()
-    count = 2**depth - 1
-    shares = numbers(i / (count - 1) for i in range(count))
-    edges = (
-        scores.where("outcome = 1")
-        .groupBy(*by)
-        .agg(F.expr(f"percentile_approx(fit, {shares}, {16 * count}) AS edges"))
+    bands = (
+        scores.groupBy(*by, leading_bits("fit", BAND_BITS).alias("band"))
+        .agg(*_class_sizes(), F.expr("min(fit) < max(fit) AS mixed"))
+        .withColumn("wins", F.expr("defaults * (others / 2)"))
     )
-    located = attach(scores.select(*by, "fit", "outcome"), edges, by).withColumn("below", F.lit(0))
-    for stride in (2**level for level in reversed(range(depth))):
-        passes = f"get(edges, below + {stride - 1}) < fit"
-        located = located.withColumn("below", F.expr(f"IF({passes}, below + {stride}, below)"))
-    banded = located.withColumn("band", F.expr("2 * below + int(get(edges, below) <=> fit)"))
-    bands = _class_counts(banded, by, "band").withColumn("wins", F.expr("defaults * (others / 2)"))
-    return _auc_of_bands(bands, by)
+    doubt = f"try_divide(sum(IF(mixed, wins, 0)), {_PAIRS}) > {number(error)} AS doubtful"
+    estimates = materialize(_auc_of_bands(bands, by, F.expr(doubt)))
+    if not estimates.where("doubtful").isEmpty():
+        doubtful = attach(scores, estimates.select(*by, "doubtful"), by).where("doubtful")
+        estimates = attach(estimates, auc(doubtful, by).withColumnRenamed("auc", "exact"), by)
+        estimates = estimates.withColumn("auc", F.coalesce("exact", "auc"))
+    return estimates.select(*by, "n", "defaults", "auc")
 
 
 def roc_points(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -147,14 +149,16 @@ def class_scores(scores: DataFrame, threshold: float, by: Sequence[str] = ()) ->
     )
 
 
+def _class_sizes() -> tuple[Column, Column]:
+    return F.expr("count_if(outcome = 1) AS defaults"), F.expr("count_if(outcome = 0) AS others")
+
+
 def _class_counts(scores: DataFrame, by: Sequence[str], *within: str) -> DataFrame:
-    return scores.groupBy(*by, *within).agg(
-        F.expr("count_if(outcome = 1) AS defaults"), F.expr("count_if(outcome = 0) AS others")
-    )
+    return scores.groupBy(*by, *within).agg(*_class_sizes())
 
 
-def _auc_of_bands(bands: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add the pairs won across bands to those won within them. Pairs are counted in doubles."""
+def _auc_of_bands(bands: DataFrame, by: Sequence[str], *extras: Column) -> DataFrame:
+    """Add the pairs won across bands to the ``wins`` within them."""
     through = F.sum("others").over(Window.partitionBy(*by).orderBy("band"))
     return (
         bands.withColumn("lower", through - F.col("others"))
@@ -162,9 +166,7 @@ def _auc_of_bands(bands: DataFrame, by: Sequence[str]) -> DataFrame:
         .agg(
             F.expr("sum(defaults + others) AS n"),
             F.expr("sum(defaults) AS defaults"),
-            F.expr(
-                """try_divide(sum(wins + double(defaults) * lower),
-                              double(sum(defaults)) * sum(others)) AS auc"""
-            ),
+            F.expr(f"try_divide(sum(wins + double(defaults) * lower), {_PAIRS}) AS auc"),
+            *extras,
         )
     )

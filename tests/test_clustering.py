@@ -10,7 +10,7 @@ from loanlens.clustering.agglomeration import LINKAGES, agglomerate, distance_ma
 from loanlens.clustering.kmeans import fit_kmeans
 from loanlens.plans import segmentation
 from tests import brute_force as brute
-from tests.books import read_frame
+from tests.books import add_file, read_frame
 from tests.support import assert_same_rows, frame
 
 
@@ -117,6 +117,16 @@ def test_pool_hierarchies(spark, book):
     assert_same_rows(actual, labels[actual.columns])
 
 
+def test_equally_spaced_loans_merge_in_id_order(spark, tmp_path):
+    loans = pd.DataFrame({"id": range(12), "fico_orig_time": range(601, 685, 7), "ltv_time": 80.0})
+    add_file(tmp_path, "loan_terms", loans.assign(pool_id=1))
+    book = add_file(tmp_path, "loan_panel", loans.assign(obs_time=60, default_time=0))
+    merges = frame(segmentation.pool_linkage(spark, book)).sort_values("step")
+    absorbed = merges.groupby("linkage").right_id.agg(list)
+    assert absorbed["single"] == list(range(1, 12))
+    assert absorbed["complete"][:9] == absorbed["average"][:9] == [1, 3, 5, 7, 9, 11, 2, 6, 10]
+
+
 def test_nearest_loans(spark, book):
     expected = []
     for pool, own in pooled(book).sort_values("id").groupby("group"):

@@ -122,6 +122,15 @@ def test_backtest_logit(spark, book, prepared, tmp_path):
     assert_report_tables(tmp_path, len(rows))
 
 
+def test_backtested_model_can_be_put_to_use(spark, small_book, tmp_path):
+    default_models.backtest_logit(spark, small_book, tmp_path, 30, 45)
+    stored = (f"{tmp_path}/model.json", f"{tmp_path}/preparation.json")
+    scores = default_models.score_with_stored_model(spark, small_book, None, *stored)
+    expected = pd.read_parquet(tmp_path / "scores", columns=["id", "obs_time", "fit"])
+    in_window = scores.where("obs_time <= 45")
+    assert_same_rows(in_window.selectExpr("id", "obs_time", "pd AS fit"), expected)
+
+
 def test_stored_model_scores_on_its_own(spark, book, tmp_path):
     panel, features = read_frame(book), ["fico_orig_time", "ltv_orig_time"]
     fit = brute.logit_fit(panel.dropna(subset=["default_time", *features]), features, panel)

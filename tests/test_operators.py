@@ -60,6 +60,15 @@ def test_exact_quantiles_of_hostile_distributions(spark, monkeypatch, subdivisio
             assert row.quantiles[4] == values.median()
 
 
+def test_approximate_quantiles_of_bunched_values(spark):
+    values = np.sort(5 + np.random.default_rng(0).standard_cauchy(50_000) * 1e-8)
+    rows = spark.createDataFrame(pd.DataFrame({"x": values}))
+    estimates = quantiles.approximate_quantiles(rows, {"x": SHARES}).first().quantiles
+    ranks = np.searchsorted(values, estimates)
+    assert values[ranks].tolist() == estimates and (ranks[0], ranks[-1]) == (0, 49_999)
+    np.testing.assert_allclose(ranks + 1, 50_000 * np.array(SHARES, float), atol=51)
+
+
 def test_row_numbers_spread_a_hot_key(spark):
     rows = spark.range(0, 90_000, numPartitions=12).selectExpr("IF(id % 3 = 0, 7, id) AS key")
     numbered = with_tasks(ordering.with_row_number(rows, ["key"], "place"))

@@ -97,7 +97,7 @@ def test_auc_with_many_defaults(spark, shape):
     scores = spark.createDataFrame(pd.DataFrame({"fit": fit, "outcome": outcome}))
     exact = brute.auc(fit, outcome)
     assert discrimination.auc(scores).first().auc == pytest.approx(exact, abs=1e-12)
-    assert discrimination.sketched_auc(scores).first().auc == pytest.approx(exact, abs=0.005)
+    assert discrimination.approximate_auc(scores).first().auc == pytest.approx(exact, abs=0.005)
 
 
 def test_figures_of_a_hand_worked_case(spark):
