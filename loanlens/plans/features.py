@@ -96,7 +96,7 @@ def treat_ltv_outliers(
     panel = read_panel(spark, data_dir)
     bounds = OutlierBounds.fit(panel, "ltv_time")
     output = Output(spark, output_dir, "treat_ltv_outliers")
-    bounds.save(spark, output.path("bounds.json"))
+    output.save("bounds.json", bounds)
     output.write("trimmed_panel", panel.where(~bounds.is_outlier()))
     return panel.select(
         *PANEL_KEY,

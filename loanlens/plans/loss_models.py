@@ -64,7 +64,7 @@ def prepare_lgd_data(
     else:
         preparation, rows = LgdPreparation.fit_transform(panel, TimeSplit(split_column, threshold))
     output = Output(spark, output_dir, "prepare_lgd_data")
-    preparation.save(spark, output.path("preparation.json"))
+    output.save("preparation.json", preparation)
     return output.write_splits(rows)
 
 
@@ -92,8 +92,8 @@ def backtest_lgd(
     scores = scores.withColumn("fit", clamp("fit", *LOSS_BOUNDS))
     scores = output.write("scores", scores.withColumnRenamed("lgd_time", "outcome"))
 
-    preparation.save(spark, output.path("preparation.json"))
-    model.save(spark, output.path("model.json"))
+    output.save("preparation.json", preparation)
+    output.save("model.json", model)
     terms = ["intercept", *LGD_FEATURES, *(f"state={state}" for state in states)]
     coefficients = local_table(spark, zip(terms, model.coefficients), "term string, coef double")
     output.write("coefficients", coefficients)

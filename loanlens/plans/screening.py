@@ -44,7 +44,7 @@ def woe_encode(
     encoded = encoder.transform(panel.where(present(target, *bins)))
     encoded = encoded.select(*PANEL_KEY, target, *(f"{name}_woe" for name in bins))
     output = Output(spark, output_dir, "woe_encode")
-    encoder.save(spark, output.path("encoder.json"))
+    output.save("encoder.json", encoder)
     stored, *_ = run_concurrently(
         spark,
         lambda: output.write("encoded_panel", encoded),

@@ -4,8 +4,8 @@ STATE_RATE_MATRIX = """
     WITH kept AS (
         FROM loan_panel
         WHERE obs_time + default_time IS NOT NULL
-          AND state_orig_time NOT IN ('AK', 'AL', 'AR', 'DC', 'DE', 'ME', 'MS', 'MT', 'ND', 'NE',
-                                      'NH', 'PR', 'SD', 'VI', 'VT', 'WV', 'nan')),
+          AND state_orig_time NOT IN ('AL', 'AK', 'AR', 'ND', 'SD', 'MT', 'DE', 'WV', 'VT', 'ME',
+                                      'NE', 'NH', 'MS', 'VI', 'DC', 'PR', 'nan')),
     grid AS (
         SELECT obs_time,
                unnest((SELECT list(DISTINCT state_orig_time) FROM kept)) AS state_orig_time

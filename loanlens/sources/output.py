@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.runtime import compact, new_folder, run_concurrently
+from loanlens.sources.stored import Stored
 
 
 class Output:
@@ -12,21 +13,26 @@ class Output:
     """
 
     def __init__(self, spark: SparkSession, folder: str | None, job: str):
+        self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else new_folder(spark, job)
 
     def path(self, name: str) -> str:
         """Where the table or document called ``name`` lies."""
         return f"{self.folder}/{name}"
 
+    def save(self, name: str, model: Stored) -> None:
+        """Store a fitted model as a JSON document."""
+        model.save(self.spark, self.path(name))
+
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as a Parquet table and return the stored rows."""
         compact(df).write.parquet(self.path(name))
-        return df.sparkSession.read.schema(df.schema).parquet(self.path(name))
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def write_splits(self, df: DataFrame) -> DataFrame:
         """Store ``df`` as the tables ``train`` and ``test``, by its ``split``, and return both."""
         train, test = run_concurrently(
-            df.sparkSession,
+            self.spark,
             lambda: self.write("train", df.where("split = 'train'")),
             lambda: self.write("test", df.where("split = 'test'")),
         )

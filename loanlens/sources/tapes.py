@@ -28,6 +28,7 @@ _COLUMNS_BY_KIND = {
     for kind in ("bigint", "int", "double", "string")
 }
 
+_FILE_ID = "xxhash64(_metadata.file_name)"
 _FIELD = r'((?:[^,"]++|"[^"]*+")*+),'
 _DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _PLAIN_INTEGER = r"^[+-]?\d++(?:\.0*+)?\z"
@@ -39,14 +40,21 @@ def read_tape_files(spark: SparkSession, folder: str, loaded: DataFrame) -> Data
     A file's id is a hash of its name, so it is the same in every run. Large files are read in
     splits; a line's number is its place in the split plus the lines of all earlier splits.
     """
-    lines = spark.read.text(folder).selectExpr(
-        "xxhash64(_metadata.file_name) AS file_id",
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS place",
-        "value AS line_text",
+    listing = spark.read.format("binaryFile").load(folder).selectExpr(f"{_FILE_ID} AS file_id")
+    # These are no more than the file listing, which Spark itself holds in one place. A condition
+    # on them prunes that listing, so loaded files are never opened again.
+    new_ids = [f"{row.file_id}L" for row in listing.join(loaded, "file_id", "left_anti").collect()]
+    lines = checkpoint(
+        spark.read.text(folder)
+        .where(f"{_FILE_ID} IN ({', '.join(new_ids)})" if new_ids else "false")
+        .selectExpr(
+            f"{_FILE_ID} AS file_id",
+            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS place",
+            "value AS line_text",
+        )
     )
-    lines = checkpoint(join_lookup(lines, loaded, ["file_id"], "left_anti"))
     in_file = Window.partitionBy("file_id").orderBy("split_start")
     shifts = (
         lines.groupBy("file_id", "split_start")

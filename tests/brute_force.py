@@ -6,7 +6,7 @@ from statistics import NormalDist
 import numpy as np
 import pandas as pd
 
-THIN_STATES = "AK AL AR DC DE ME MS MT ND NE NH PR SD VI VT WV nan".split()
+THIN_STATES = "AL AK AR ND SD MT DE WV VT ME NE NH MS VI DC PR nan".split()
 
 normal_cdf = np.vectorize(lambda x: math.erfc(-x / math.sqrt(2)) / 2, otypes=[float])
 normal_quantile = np.vectorize(
