@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.runtime import collect_bounded
+from loanlens.operators.joins import join_lookup
+from loanlens.runtime import collect_bounded, materialize
 from loanlens.sources.committed import CommittedTable
 from loanlens.sources.stored import Stored
 
@@ -72,11 +73,18 @@ def upsert_by_period(
 ) -> list[int]:
     """Merge ``rows`` into a table stored by ``obs_time``, and return the periods touched.
 
-    Only those periods are read and rewritten. Versions are stored with the rows, so merging is
-    idempotent and the order of batches does not matter.
+    Only those periods are read and rewritten, and only the stored rows that the batch contests
+    are regrouped. Versions are stored with the rows, so merging is idempotent and the order of
+    batches does not matter.
     """
     periods = [row[0] for row in collect_bounded(rows.select("obs_time").distinct(), "periods")]
-    if periods:
-        merged = latest(table.read(periods).unionByName(rows), key, version)
-        table.replace(merged.hint("rebalance", "obs_time"), by="obs_time")
+    if not periods:
+        return []
+    untouched = contested = stored = table.read(periods)
+    if not stored.isEmpty():
+        keys = materialize(rows.select(*key).distinct())
+        untouched = join_lookup(stored, keys, key, "left_anti")
+        contested = join_lookup(stored, keys, key, "left_semi")
+    winners = latest(contested.unionByName(rows), key, version).hint("rebalance", "obs_time")
+    table.replace(untouched.unionByName(winners), by="obs_time")
     return periods

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.basis import right_closed_bin
-from loanlens.functions.sqltext import number, present, quote
+from loanlens.functions.sqltext import number, present
 from loanlens.operators.quantiles import approximate_quantiles, column_quantiles, equal_shares
 from loanlens.operators.scaling import Levels
 from loanlens.runtime import collect_bounded, local_table
@@ -57,6 +57,14 @@ class Coding(Stored):
             return F.lit(None).cast("int")
         return right_closed_bin(self.feature, self.edges[1:-1])
 
+    def weight(self, unseen: float | None) -> Column:
+        """The weight of a row's bin, ``unseen`` if the bin had no rows; null for a null value."""
+        fallback = F.expr(f"IF({present(self.feature)}, {number(unseen)}, NULL)")
+        if not self.evidence:
+            return fallback
+        weights = ", ".join(f"{cell.bin}, {number(cell.woe)}" for cell in self.evidence)
+        return F.coalesce(F.expr(f"map({weights})")[self.bin()], fallback)
+
 
 @dataclass(frozen=True)
 class WoeEncoder(Stored):
@@ -121,18 +129,7 @@ class WoeEncoder(Stored):
 
     def transform(self, df: DataFrame, unseen: float | None = None) -> DataFrame:
         """Add ``<feature>_woe`` columns. Values in a bin that had no rows get ``unseen``."""
-        weights = {}
-        for coding in self.codings:
-            name = f"{coding.feature}_woe"
-            known = " ".join(
-                f"WHEN {quote(name)} = {cell.bin} THEN {number(cell.woe)}"
-                for cell in coding.evidence
-            )
-            weights[name] = F.expr(
-                f"CASE {known} WHEN {present(coding.feature)} THEN {number(unseen)} END"
-            )
-        binned = df.withColumns({f"{c.feature}_woe": c.bin() for c in self.codings})
-        return binned.withColumns(weights)
+        return df.withColumns({f"{c.feature}_woe": c.weight(unseen) for c in self.codings})
 
     def table(self, spark: SparkSession, include_empty: bool = False) -> DataFrame:
         """One row per feature and bin, with its edges or level, counts, weight and IV term."""

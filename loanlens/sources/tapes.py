@@ -112,9 +112,8 @@ def _layouts(lines: DataFrame) -> DataFrame:
     names = f"""transform({_split_fields(lowered)},
                           name -> IF(trim(name) = 'time', 'obs_time', trim(name))) AS names"""
     places = (
-        f"""transform(array({", ".join(map(repr, columns))}),
-                      name -> int(array_position(names, name)) - 1) AS {kind}_places"""
-        for kind, columns in _COLUMNS_BY_KIND.items()
+        f"transform({_names(kind)}, name -> int(array_position(names, name)) - 1) AS {kind}_places"
+        for kind in _COLUMNS_BY_KIND
     )
     headers = lines.where("line_no = 1").selectExpr("file_id", names)
     return headers.selectExpr("file_id", "size(names) AS width", *places)
@@ -160,18 +159,24 @@ def _whole_number(text: str, kind: str) -> str:
 
 def _rejection() -> str:
     """SQL for the first reason to turn a line down; null if there is none."""
-    invalid = " ".join(
-        f"""WHEN {_entry(name, "values")} IS NULL AND {_entry(name, "texts")} IS NOT NULL
-            THEN 'invalid {kind} in {name}'"""
-        for name, kind in PANEL_COLUMNS.items()
-        if kind != "string"
-    )
+
+    def invalid(kind: str) -> str:
+        failed = f"""zip_with({kind}_values, {kind}_texts,
+                              (value, text) -> value IS NULL AND text IS NOT NULL)"""
+        first = f"int(array_position({failed}, true)) - 1"
+        return f"'invalid {kind} in ' || get({_names(kind)}, {first})"
+
     return f"""CASE
         WHEN line_no = 1 OR trim(line_text) = '' THEN NULL
         WHEN width IS NULL THEN 'file has no header'
         WHEN (length(line_text) - length(replace(line_text, '"'))) % 2 = 1 THEN 'open quote'
         WHEN size(fields) != width THEN 'field count differs from header'
         WHEN {_entry("id", "texts")} IS NULL THEN 'missing id'
-        {invalid}
         WHEN {_entry("default_time", "values")} NOT IN (0, 1) THEN 'default_time is not 0 or 1'
+        ELSE coalesce({invalid("bigint")}, {invalid("int")}, {invalid("double")})
         END"""
+
+
+def _names(kind: str) -> str:
+    """SQL for the names of the panel columns of one type."""
+    return f"array({', '.join(map(repr, _COLUMNS_BY_KIND[kind]))})"
