@@ -5,10 +5,12 @@ passes, each with its own features, rows, link and penalty, so a nine-window bac
 penalty path reads the data no more often than a single fit.
 """
 
+import logging
 import math
 from collections.abc import Generator, Sequence
 from dataclasses import dataclass
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +25,8 @@ from loanlens.operators.blocks import weighted_blocks
 from loanlens.runtime import local_table
 from loanlens.sources.stored import Stored
 
+logger = logging.getLogger(__name__)
+
 MAX_STEPS = 80
 MAX_HALVINGS = 30
 
@@ -217,7 +221,7 @@ def _null_model(spec: GlmSpec, design: Design, basis: np.ndarray) -> tuple[np.nd
 
 
 def _fit(spec: GlmSpec, design: Design) -> Generator[tuple, Sequence, GlmModel]:
-    """Newton's method with step halving. It yields each point at which it needs derivatives."""
+    """Fit one model, yielding each point at which derivatives are needed from the data."""
     width, penalized = len(spec.features) + 1, bool(spec.l1 or spec.l2)
     terms = list(range(0 if spec.intercept else 1, width))
     kept = terms if penalized else design.independent(terms)
@@ -229,12 +233,44 @@ def _fit(spec: GlmSpec, design: Design) -> Generator[tuple, Sequence, GlmModel]:
     if not penalized:
         basis = math.sqrt(design.n) * np.linalg.inv(design.factor(kept)).T @ basis
     is_slope = np.array(kept) > 0
-    l1, l2 = spec.l1 * is_slope, spec.l2 * is_slope
+    optimum = yield from _newton(spec, design, basis, spec.l1 * is_slope, spec.l2 * is_slope)
+
+    estimates = (optimum.point @ basis).tolist()
+    variances = np.diag(basis.T @ np.linalg.pinv(optimum.information, hermitian=True) @ basis)
+    flat = not penalized and np.linalg.eigvalsh(optimum.information)[0] < 1e-12 * design.n
+    converged = optimum.settled and not flat
+    if not converged:
+        logger.warning("no finite optimum for %s", spec)
+    return GlmModel(
+        features=list(spec.features),
+        link=spec.link,
+        n=design.n,
+        coefficients=[estimates[i] if i in kept or i == 0 else None for i in range(width)],
+        std_errors=[
+            math.sqrt(max(variances[i], 0)) if i in kept and not penalized else None
+            for i in range(width)
+        ],
+        log_likelihood=-optimum.loss,
+        objective=optimum.objective,
+        converged=converged,
+    )
+
+
+class _Optimum(NamedTuple):
+    point: np.ndarray
+    loss: float
+    objective: float
+    information: np.ndarray
+    settled: bool
 
-    point, answer = _null_model(spec, design, basis)
-    objective = answer[0]
+
+def _newton(
+    spec: GlmSpec, design: Design, basis: np.ndarray, l1: np.ndarray, l2: np.ndarray
+) -> Generator[tuple, Sequence, _Optimum]:
+    """Proximal Newton steps from the null model, each halved until it does no harm."""
+    point, (loss, gradient, hessian, information) = _null_model(spec, design, basis)
+    objective = loss
     for _ in range(MAX_STEPS):
-        loss, gradient, hessian, information = answer
         curvature = hessian + np.diag(2 * l2)
         step = minimize_quadratic(curvature, hessian @ point - gradient, l1, point) - point
         if step @ curvature @ step <= _NEGLIGIBLE_GAIN * design.n:
@@ -242,30 +278,15 @@ def _fit(spec: GlmSpec, design: Design) -> Generator[tuple, Sequence, GlmModel]:
             break
         for halvings in range(MAX_HALVINGS):
             trial = point + step / 2**halvings
-            answer = yield spec.link, basis, trial
-            value = answer[0] + l1 @ np.abs(trial) + l2 @ trial**2
+            derivatives = yield spec.link, basis, trial
+            value = derivatives[0] + l1 @ np.abs(trial) + l2 @ trial**2
             if value <= objective * (1 + 1e-12):
-                point, objective, loss = trial, value, answer[0]
+                point, objective, (loss, gradient, hessian, information) = trial, value, derivatives
                 break
         else:
             break
-
-    estimates = (point @ basis).tolist()
-    variances = np.diag(basis.T @ np.linalg.pinv(information, hermitian=True) @ basis)
-    flat = not penalized and np.linalg.eigvalsh(information)[0] < 1e-12 * design.n
-    return GlmModel(
-        features=list(spec.features),
-        link=spec.link,
-        n=design.n,
-        coefficients=[estimates[i] if i in kept or i == 0 else None for i in range(width)],
-        std_errors=[
-            math.sqrt(max(variances[i], 0)) if i in kept and not penalized else None
-            for i in range(width)
-        ],
-        log_likelihood=-float(loss),
-        objective=float(objective),
-        converged=bool(np.abs(step).max() < 1e-5 and not flat),
-    )
+    settled = bool(np.abs(step).max() < 1e-5)
+    return _Optimum(point, float(loss), float(objective), information, settled)
 
 
 def score_by_case(selector: str, models: dict[int, GlmModel]) -> Column:

@@ -80,11 +80,11 @@ def upsert_by_period(
     periods = [row[0] for row in collect_bounded(rows.select("obs_time").distinct(), "periods")]
     if not periods:
         return []
-    untouched = contested = stored = table.read(periods)
+    stored = table.read(periods)
     if not stored.isEmpty():
         keys = materialize(rows.select(*key).distinct())
-        untouched = join_lookup(stored, keys, key, "left_anti")
-        contested = join_lookup(stored, keys, key, "left_semi")
-    winners = latest(contested.unionByName(rows), key, version).hint("rebalance", "obs_time")
-    table.replace(untouched.unionByName(winners), by="obs_time")
+        rows = join_lookup(stored, keys, key, "left_semi").unionByName(rows)
+        stored = join_lookup(stored, keys, key, "left_anti")
+    winners = latest(rows, key, version).hint("rebalance", "obs_time")
+    table.replace(stored.unionByName(winners), by="obs_time")
     return periods

@@ -5,7 +5,7 @@ Spark's ``percentile`` holds every distinct value of a group in one buffer, and
 selected through histograms here instead: a pass counts the values per cell, which tells in which
 cell each wanted rank lies, and the next pass subdivides only those cells. Only cell counts are
 shuffled. Exact quantiles take two passes for millions of rows and about four for trillions;
-approximate ones take one or two at any size. Ties help, as equal values need no subdivision.
+approximate ones usually take one or two, whatever the size. A cell of equal values is final.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -24,7 +24,7 @@ Shares = Mapping[str, Sequence[float | Fraction]]
 
 QUARTILES = (0.25, 0.5, 0.75)
 SUBDIVISIONS = 4096
-APPROXIMATE_SUBDIVISIONS = 64
+COARSE_SUBDIVISIONS = 64
 
 # The ranks, counted from 0, on either side of the position of the share q among n values.
 _LOWER_RANK = "(q.top * (n - 1) DIV q.bottom)"
@@ -71,9 +71,9 @@ def _values_at_ranks(
 ) -> DataFrame:
     """Per group and column number (``slot``): ``n``, and the map ``value_at`` of wanted ranks."""
     groups = [*by, "slot"]
-    # Every group has cells of its own, so groups start coarser to keep the shuffle small.
+    # Every group has cells of its own, so groups get coarser ones to keep the shuffle small.
     bits = 7 if by else 11
-    parts = APPROXIMATE_SUBDIVISIONS if rank_error else SUBDIVISIONS
+    parts = COARSE_SUBDIVISIONS if by and rank_error else SUBDIVISIONS
     columns = dict(enumerate(shares))
 
     histogram = _histogram(_long_values(df, columns, by, bits), groups, [], "coarse")

@@ -22,7 +22,7 @@ from loanlens.operators.sampling import with_ordered_folds
 from loanlens.operators.scaling import OutlierBounds
 from loanlens.operators.woe import WoeEncoder
 from loanlens.plans.conventions import LTV_EDGES, LTV_KNOTS, TARGET
-from loanlens.runtime import local_table, run_concurrently
+from loanlens.runtime import cached, local_table, run_concurrently
 from loanlens.sources.schemas import PANEL_KEY
 from loanlens.sources.tables import read_panel
 from loanlens.validation.report import holdout_metrics
@@ -133,14 +133,13 @@ def liquidity_logit_probit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare logit and probit probabilities with each other and with the observed defaults."""
-    rows, series = _liquidity_rows(spark, data_dir), [TARGET, *LINKS]
-    for model in _liquidity_models(rows):
-        rows = model.transform(rows, model.link)
-    summaries, pairs = run_concurrently(
-        spark,
-        lambda: profiling.describe(rows, series),
-        lambda: correlations(rows, series),
-    )
+    series = [TARGET, *LINKS]
+    with cached(_liquidity_rows(spark, data_dir)) as rows:
+        logit, probit = _liquidity_models(rows)
+        fitted = probit.transform(logit.transform(rows, "logit"), "probit")
+        summaries, pairs = run_concurrently(
+            spark, lambda: profiling.describe(fitted, series), lambda: correlations(fitted, series)
+        )
     matrix = pairs.groupBy("feature_a").pivot("feature_b", series).max("correlation")
     matrix = matrix.toDF("series", "corr_default", "corr_logit", "corr_probit")
     return summaries.withColumnRenamed("feature", "series").join(matrix, "series")

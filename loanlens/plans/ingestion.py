@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loanlens.operators.history import upsert_by_period
 from loanlens.operators.joins import join_lookup
 from loanlens.operators.ordering import with_row_number
+from loanlens.runtime import spread
 from loanlens.sources.committed import CommittedTable
 from loanlens.sources.output import Output
 from loanlens.sources.schemas import PANEL_COLUMNS, PANEL_KEY, table_schema
@@ -30,8 +31,9 @@ def load_loan_tape(
     if tape_dir:
         lines = read_tape_files(spark, tape_dir, loaded)
     else:
-        lines = read_table(spark, data_dir, "tape_lines").selectExpr("*", "string(NULL) file_name")
+        lines = spread(read_table(spark, data_dir, "tape_lines"), "file_id", "line_no")
         lines = join_lookup(lines, loaded, ["file_id"], "left_anti")
+        lines = lines.withColumn("file_name", F.lit(None).cast("string"))
     ledger.append(check_lines(lines), by="status")
     return ledger.read(["good"]).select("file_id", *PANEL_COLUMNS)
 

@@ -14,7 +14,7 @@ from loanlens.operators.history import LAST_TRAIN_PERIOD, LATEST_PERIOD, TimeSpl
 from loanlens.operators.resolution import impute_unresolved_losses, realised_losses, workout_curve
 from loanlens.operators.scaling import OutlierBounds, Scaler
 from loanlens.plans.conventions import PENALTY_WEIGHTS
-from loanlens.runtime import local_table
+from loanlens.runtime import checkpoint, local_table
 from loanlens.sources.output import Output
 from loanlens.sources.schemas import PANEL_KEY
 from loanlens.sources.tables import read_panel
@@ -129,6 +129,7 @@ def degree_sweep(
     A degree gives null unless the train rows have more distinct values than that.
     """
     rows = backtest_window(realised_losses(read_panel(spark, data_dir)).where(present("ltv_time")))
+    rows = checkpoint(rows.select("split", "ltv_time", "lgd_time"))
     train = rows.where("split = 'train'")
     bounds = OutlierBounds.fit(train, "ltv_time")
     distinct = train.select(bounds.winsorized()).distinct().limit(max(degrees) + 1).count()

@@ -51,6 +51,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(shuffled), spark.sparkContext.defaultParallelism)
 
 
+def spread(df: DataFrame, *key: str) -> DataFrame:
+    """Before costly work on each row, share out a table that has too few partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, *key) if df.rdd.getNumPartitions() < cores else df
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)

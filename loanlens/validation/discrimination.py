@@ -29,8 +29,9 @@ def auc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     distinct_scores = _class_counts(scores, by, "fit")
     ranged = with_range(distinct_scores, "fit", range_splits(scores, "fit"), "band")
     within = Window.partitionBy(*by, "band").orderBy("fit")
+    through = F.sum("others").over(within.rowsBetween(Window.unboundedPreceding, 0))
     bands = (
-        ranged.withColumn("through", F.sum("others").over(within))
+        ranged.withColumn("through", through)
         .groupBy(*by, "band")
         .agg(
             F.expr("sum(defaults * (through - others / 2)) AS wins"),
