@@ -9,7 +9,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_COLLINEAR = 1e-9
+# Columns of length 1 count as collinear if their smallest singular value is below this.
+_FLAT = 1e-10
 _MAX_SWEEPS = 20_000
 
 
@@ -47,12 +48,17 @@ class Design:
         return float(self.r[0, -1] / self.r[0, 0])
 
     def independent(self, terms: Sequence[int]) -> list[int]:
-        """Those of ``terms`` that the ones before them do not already determine."""
+        """Those of ``terms`` that the ones before them do not already determine.
+
+        The test is on the whole set kept so far, because many nearly redundant terms together
+        can ruin a fit although each adds something of its own.
+        """
+        lengths = np.linalg.norm(self.r, axis=0)
         kept: list[int] = []
         for term in terms:
-            remainder = abs(self.factor([*kept, term])[-1, -1])
-            if remainder > _COLLINEAR * np.linalg.norm(self.r[:, term]):
-                kept.append(term)
+            trial = [*kept, term]
+            if lengths[term] and np.linalg.svdvals(self.r[:, trial] / lengths[trial])[-1] > _FLAT:
+                kept = trial
         return kept
 
     def factor(self, terms: Sequence[int]) -> np.ndarray:

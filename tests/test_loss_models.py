@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from loanlens.models.design import Design, factor_block
 from loanlens.models.preparation import LGD_FEATURES
 from loanlens.plans import estimation, loss_models, loss_models_sql
 from tests import brute_force as brute
@@ -76,6 +77,21 @@ def test_degrees_need_enough_distinct_values(spark, tmp_path):
     assert row.mse_1 == pytest.approx(2 / 27)
 
 
+def test_high_degrees_never_fit_worse_beside_an_outlier():
+    generator = np.random.default_rng(0)
+    for size in generator.integers(22, 100, 600):
+        x = np.append(generator.normal(-0.8, 0.06, size).clip(-1), 1)
+        terms, y = np.polynomial.chebyshev.chebvander(x, 20), generator.normal(size=len(x))
+        design = Design.of(factor_block(np.vstack([terms.T[1:], y]), np.ones(len(x))), 20)
+        errors = []
+        for degree in (3, 20):
+            kept = design.independent(range(degree + 1))
+            r = design.factor([*kept, -1])
+            fit = terms[:, kept] @ np.linalg.solve(r[:-1, :-1], r[:-1, -1])
+            errors.append(np.sum((fit - y) ** 2))
+        assert errors[1] <= errors[0]
+
+
 def test_regression_summary(spark, book):
     rows = read_frame(book).dropna(subset=["ltv_time", "ltv_orig_time", "gdp_time"])
     x, dof = brute.with_constant(rows[["ltv_orig_time", "gdp_time"]]), len(rows) - 3
