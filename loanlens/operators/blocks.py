@@ -22,6 +22,7 @@ from loanlens.functions.sqltext import quote
 from loanlens.runtime import cached
 
 FAN_IN = 64
+BULKY_FAN_IN = 16
 MAX_RESIDENT_CELLS = 4096
 
 _PARTIALS = "branch bigint, partial binary"
@@ -41,13 +42,17 @@ class RowBlocks:
     table: DataFrame
     partitions: int
 
-    def reduce(self, kernel: Callable, merge: Callable = add):
-        """Apply ``kernel`` to every block and merge the results; ``None`` without rows."""
+    def reduce(self, kernel: Callable, merge: Callable = add, bulky: bool = False):
+        """Apply ``kernel`` to every block and merge the results; ``None`` without rows.
+
+        ``bulky`` results, of megabytes each, are merged in smaller groups.
+        """
+        fan_in = BULKY_FAN_IN if bulky else FAN_IN
 
         def partial(branch: int, results: Iterator) -> Iterator[pa.RecordBatch]:
             for first in results:
                 merged = pickle.dumps(reduce(merge, results, first))
-                yield pa.record_batch({"branch": [branch // FAN_IN], "partial": [merged]})
+                yield pa.record_batch({"branch": [branch // fan_in], "partial": [merged]})
 
         def leaf(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             blocks = (_unpack(cell) for batch in batches for cell in batch["block"])
@@ -58,9 +63,9 @@ class RowBlocks:
             return pa.Table.from_batches(partial(group["branch"][0].as_py(), results))
 
         partials, count = self.table.mapInArrow(leaf, _PARTIALS), self.partitions
-        while count > FAN_IN:
+        while count > fan_in:
             partials = partials.groupBy("branch").applyInArrow(node, _PARTIALS)
-            count = -(-count // FAN_IN)
+            count = -(-count // fan_in)
         results = [pickle.loads(row.partial) for row in partials.collect()]
         return reduce(merge, results) if results else None
 
