@@ -6,6 +6,7 @@ import pytest
 
 from loanlens.session import build_session
 from tests.books import write_awkward_book
+from tests.support import Runs
 
 
 @pytest.fixture(scope="session")
@@ -46,3 +47,8 @@ def awkward_book(regular_book, tmp_path_factory) -> str:
 @pytest.fixture(scope="session", params=["regular_book", "awkward_book"])
 def book(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def runs(spark, book, tmp_path_factory) -> Runs:
+    return Runs(spark, book, tmp_path_factory.mktemp("runs"))

@@ -1,15 +1,19 @@
-"""Comparison of results, and temporary changes to the surroundings of a job."""
+"""Running jobs, disturbing them, and comparing their results."""
 
-from concurrent.futures import ThreadPoolExecutor
+import inspect
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+from loanlens.catalog import Job, jobs_of
 from loanlens.sources import files
 from loanlens.sources.schemas import TABLE_COLUMNS
 
@@ -42,15 +46,35 @@ def stop_at_commit(number: int):
         yield
 
 
-def run_side_by_side(request, spark, book: str) -> dict:
-    """Run the ``job`` of every selected test of a module, and return their future Arrow tables.
+class Runs:
+    """The results of jobs on one book with default options, each job being run only once.
 
-    Jobs on small data mostly wait for planning, so several at once finish much sooner.
+    Jobs on small data mostly wait for planning. When a test first asks for one, all jobs of its
+    module are therefore run side by side.
     """
-    own = (test for test in request.session.items if test.module is request.module)
-    jobs = dict.fromkeys(test.callspec.params["job"] for test in own)
-    with ThreadPoolExecutor(6) as pool:
-        return {job: pool.submit(lambda job: job(spark, book).toArrow(), job) for job in jobs}
+
+    def __init__(self, spark, book: str, root: Path):
+        self.spark, self.book, self.root = spark, book, root
+        self.finished: dict[Job, Future] = {}
+
+    def table(self, job: Job) -> pa.Table:
+        if job not in self.finished:
+            with ThreadPoolExecutor(8) as pool:
+                siblings = jobs_of(inspect.getmodule(job)).values()
+                self.finished |= {other: pool.submit(self._run, other) for other in siblings}
+        return self.finished[job].result()
+
+    def rows(self, job: Job) -> pd.DataFrame:
+        return self.table(job).to_pandas()
+
+    def folder(self, job: Job) -> Path:
+        self.table(job)
+        return self.root / job.__name__
+
+    def _run(self, job: Job) -> pa.Table:
+        stores = "output_dir" in inspect.signature(job).parameters
+        options = {"output_dir": self.root / job.__name__} if stores else {}
+        return job(self.spark, self.book, **options).toArrow()
 
 
 def frame(result: DataFrame | pd.DataFrame) -> pd.DataFrame:

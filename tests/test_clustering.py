@@ -83,8 +83,8 @@ def lloyd_inertia(points: np.ndarray, k: int, seed: int) -> float:
     return gaps.min(axis=1).sum()
 
 
-def test_kmeans_segments(spark, book):
-    segments = frame(segmentation.kmeans_segments(spark, book))
+def test_kmeans_segments(runs, book):
+    segments = runs.rows(segmentation.kmeans_segments)
     expected = current_book(book)[["id", "x", "y"]].set_axis(segments.columns[:3], axis=1)
     assert_same_rows(segments.iloc[:, :3], expected)
     points = segments[["z_fico", "z_neg_ltv"]]
@@ -94,9 +94,9 @@ def test_kmeans_segments(spark, book):
     assert (nearest == segments.segment).mean() >= 0.99
 
 
-def test_elbow_is_near_the_best_of_many_restarts(spark, book):
+def test_elbow_is_near_the_best_of_many_restarts(runs, book):
     points = current_book(book)[["x", "y"]].to_numpy()
-    elbow = frame(segmentation.kmeans_elbow(spark, book)).set_index("k").inertia
+    elbow = runs.rows(segmentation.kmeans_elbow).set_index("k").inertia
     assert elbow[1] == pytest.approx(2 * len(points)) and elbow.is_monotonic_decreasing
     for k in (2, 3, 4):
         best = min(lloyd_inertia(points, k, seed) for seed in range(10))
@@ -110,10 +110,10 @@ def test_kmeans_with_fewer_distinct_points_than_clusters(spark):
     assert model.inertia == pytest.approx(0)
 
 
-def test_pool_hierarchies(spark, book):
+def test_pool_hierarchies(runs, book):
     history, labels = (t.rename(columns={"group": "pool_id"}) for t in hierarchies(pooled(book), 3))
-    assert_same_rows(segmentation.pool_linkage(spark, book), history)
-    actual = segmentation.pool_clusters(spark, book)
+    assert_same_rows(runs.rows(segmentation.pool_linkage), history)
+    actual = runs.rows(segmentation.pool_clusters)
     assert_same_rows(actual, labels[actual.columns])
 
 
@@ -127,19 +127,19 @@ def test_equally_spaced_loans_merge_in_id_order(spark, tmp_path):
     assert absorbed["complete"][:9] == absorbed["average"][:9] == [1, 3, 5, 7, 9, 11, 2, 6, 10]
 
 
-def test_nearest_loans(spark, book):
+def test_nearest_loans(runs, book):
     expected = []
     for pool, own in pooled(book).sort_values("id").groupby("group"):
         offsets = own[["x", "y"]].values[:, None] - own[["x", "y"]].values
         gaps = np.linalg.norm(offsets, axis=2) + np.diag(np.full(len(own), np.inf))
         for i, j in enumerate(gaps.argmin(axis=1) if len(own) > 1 else ()):
             expected.append((pool, *own.id.iloc[[i, j]], gaps[i, j], np.abs(offsets[i, j]).sum()))
-    actual = segmentation.pool_nearest_loans(spark, book)
+    actual = runs.rows(segmentation.pool_nearest_loans)
     assert_same_rows(actual, pd.DataFrame(expected, columns=actual.columns))
 
 
-def test_book_single_linkage(spark, book):
-    merges = frame(segmentation.book_single_linkage(spark, book)).sort_values("step")
+def test_book_single_linkage(runs, book):
+    merges = runs.rows(segmentation.book_single_linkage).sort_values("step")
     assert merges.step.tolist() == list(range(1, len(merges) + 1))
     assert merges.height.is_monotonic_increasing
     assert_spanning_tree(merges, current_book(book))

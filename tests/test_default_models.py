@@ -16,24 +16,24 @@ Z_COLUMNS = list(PD_FEATURES[:-1])
 
 
 @pytest.fixture(scope="module")
-def prepared(spark, book) -> pd.DataFrame:
-    return frame(default_models.prepare_pd_data(spark, book))
+def prepared(runs) -> pd.DataFrame:
+    return runs.rows(default_models.prepare_pd_data)
 
 
-def test_state_factors(spark, book):
-    assert_same_rows(states.state_factors(spark, book), brute.pd_rows(read_frame(book))[0])
+def test_state_factors(runs, book):
+    assert_same_rows(runs.rows(states.state_factors), brute.pd_rows(read_frame(book))[0])
 
 
-def test_state_components_and_their_variances(spark, book):
+def test_state_components_and_their_variances(runs, book):
     matrix = brute.rate_matrix(read_frame(book).dropna(subset=["default_time"]))
     scores, variances = brute.principal_scores(matrix, matrix)
     expected = scores.rename(columns=lambda i: f"pc{i + 1}").reset_index()
-    assert_same_rows(states.state_principal_components(spark, book), expected)
+    assert_same_rows(runs.rows(states.state_principal_components), expected)
 
     shares = (variances / variances.sum())[: min(matrix.shape)]
     expected = pd.DataFrame({"component": range(1, len(shares) + 1), "variance_share": shares})
     expected["cumulative_share"] = shares.cumsum()
-    assert_same_rows(states.state_explained_variance(spark, book), expected)
+    assert_same_rows(runs.rows(states.state_explained_variance), expected)
 
 
 def test_wide_state_rates_have_a_column_per_state(spark, awkward_book, tmp_path):
@@ -85,8 +85,9 @@ def test_preparation_splits_on_another_column(spark, small_book, tmp_path):
     assert PdPreparation.load(spark, f"{tmp_path}/preparation.json").split.column == "id"
 
 
-def test_comprehensive_model(spark, book, prepared, tmp_path):
-    actual = default_models.comprehensive_pd_model(spark, book, tmp_path)
+def test_comprehensive_model(runs, book, prepared):
+    output = runs.folder(default_models.comprehensive_pd_model)
+    actual = runs.rows(default_models.comprehensive_pd_model)
     train = brute.pd_rows(read_frame(book))[1].query("obs_time <= 26")[list(PD_INPUTS)]
     unscaled = prepared[Z_COLUMNS].to_numpy() * train.std(ddof=0).values + train.mean().values
     x = np.column_stack([unscaled, prepared.cluster_1])
@@ -103,23 +104,24 @@ def test_comprehensive_model(spark, book, prepared, tmp_path):
         }
     )
     assert_same_rows(actual, expected)
-    scores = pd.read_parquet(tmp_path / "scores")
+    scores = pd.read_parquet(output / "scores")
     assert scores.fit.mean() == pytest.approx(prepared.default_time.mean(), abs=1e-9)
-    stored = pd.read_parquet(tmp_path / "report" / "metrics")
+    stored = pd.read_parquet(output / "report" / "metrics")
     assert_same_rows(stored, pd.DataFrame([brute.metrics(scores.fit, scores.outcome)]))
-    assert_report_tables(tmp_path, len(prepared))
+    assert_report_tables(output, len(prepared))
 
 
-def test_backtest_logit(spark, book, prepared, tmp_path):
+def test_backtest_logit(runs, prepared):
+    output = runs.folder(default_models.backtest_logit)
     rows = prepared.query("obs_time <= 40").copy()
     rows["fit"] = brute.logit_fit(rows.query("split == 'train'"), PD_FEATURES, rows)
     expected = [
         {"split": split, **brute.metrics(own.fit, own.default_time)}
         for split, own in rows.groupby("split")
     ]
-    assert_same_rows(default_models.backtest_logit(spark, book, tmp_path), pd.DataFrame(expected))
-    assert len(pd.read_parquet(tmp_path / "coefficients")) == 12
-    assert_report_tables(tmp_path, len(rows))
+    assert_same_rows(runs.rows(default_models.backtest_logit), pd.DataFrame(expected))
+    assert len(pd.read_parquet(output / "coefficients")) == 12
+    assert_report_tables(output, len(rows))
 
 
 def test_backtested_model_can_be_put_to_use(spark, small_book, tmp_path):
@@ -131,22 +133,24 @@ def test_backtested_model_can_be_put_to_use(spark, small_book, tmp_path):
     assert_same_rows(in_window.selectExpr("id", "obs_time", "pd AS fit"), expected)
 
 
-def test_stored_model_scores_on_its_own(spark, book, tmp_path):
+def test_stored_model_scores_on_its_own(spark, runs, book):
+    output = runs.folder(default_models.score_with_stored_model)
     panel, features = read_frame(book), ["fico_orig_time", "ltv_orig_time"]
     fit = brute.logit_fit(panel.dropna(subset=["default_time", *features]), features, panel)
     expected = panel[["id", "obs_time"]].assign(
         linear_predictor=np.log(fit / (1 - fit)), pd=fit, predicted_default=np.round(fit)
     )
-    first = default_models.score_with_stored_model(spark, book, tmp_path)
+    first = runs.rows(default_models.score_with_stored_model)
     assert_same_rows(first, expected)
 
-    path = f"{tmp_path}/model.json"
+    path = f"{output}/model.json"
     assert GlmModel.load(spark, path).converged
     again = default_models.score_with_stored_model(spark, book, model_path=path)
     assert_same_rows(again, first, rtol=0, atol=0)
 
 
-def test_scorecard(spark, book, tmp_path):
+def test_scorecard(runs, book):
+    output = runs.folder(default_models.woe_scorecard_backtest)
     features = list(default_models.SCORECARD_BINS)
     rows = read_frame(book).query("obs_time <= 40").dropna(subset=["default_time", *features])
     train = rows.obs_time <= 26
@@ -161,25 +165,25 @@ def test_scorecard(spark, book, tmp_path):
         {"split": "train" if is_train else "test", "n": len(own), **_holdout(own, own.fit)}
         for is_train, own in rows.groupby(train)
     ]
-    actual = default_models.woe_scorecard_backtest(spark, book, tmp_path)
+    actual = runs.rows(default_models.woe_scorecard_backtest)
     assert_same_rows(actual, pd.DataFrame(expected))
-    assert set(pd.read_parquet(tmp_path / "bins").feature) == set(features)
+    assert set(pd.read_parquet(output / "bins").feature) == set(features)
 
 
-def test_rolling_backtest(spark, book):
+def test_rolling_backtest(runs, book):
     rows = read_frame(book).dropna(subset=["obs_time", "default_time", *CORE_FEATURES])
     expected = []
     for cutoff in range(26, 59, 4):
         train, test = rows[rows.obs_time <= cutoff], rows[(rows.obs_time - cutoff).between(1, 4)]
         sizes = {"cutoff": cutoff, "n_train": len(train), "n_test": len(test)}
         expected.append(sizes | _holdout(test, brute.logit_fit(train, CORE_FEATURES, test)))
-    assert_same_rows(default_models.rolling_backtest(spark, book), pd.DataFrame(expected))
+    assert_same_rows(runs.rows(default_models.rolling_backtest), pd.DataFrame(expected))
 
 
-def test_penalized_logits_meet_their_optimality_conditions(spark, book):
+def test_penalized_logits_meet_their_optimality_conditions(runs, book):
     rows = read_frame(book).dropna(subset=["default_time", *CANDIDATES])
     x, y = brute.with_constant(brute.standardize(rows[list(CANDIDATES)])), rows.default_time
-    fits = frame(default_models.penalized_logit(spark, book))
+    fits = runs.rows(default_models.penalized_logit)
     assert len(fits) == 80
     for (penalty, weight), fit in fits.groupby(["penalty", "penalty_weight"]):
         coef = fit.set_index("term").coef[["intercept", *CANDIDATES]].to_numpy()

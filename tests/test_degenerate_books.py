@@ -8,7 +8,7 @@ import pytest
 from loanlens.catalog import JOBS
 from loanlens.sources.schemas import TABLE_COLUMNS
 from tests.books import add_file, read_frame
-from tests.support import run_side_by_side
+from tests.support import Runs
 
 
 @pytest.fixture(scope="module", params=["empty", "one_row"])
@@ -24,11 +24,11 @@ def bare_book(request, small_book, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, bare_book) -> dict:
-    return run_side_by_side(request, spark, bare_book)
+def bare_runs(spark, bare_book, tmp_path_factory) -> Runs:
+    return Runs(spark, bare_book, tmp_path_factory.mktemp("runs"))
 
 
 @pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
-def test_job_finishes_without_nan(results, job):
-    for row in results[job].result().to_pylist():
+def test_job_finishes_without_nan(bare_runs, job):
+    for row in bare_runs.table(job).to_pylist():
         assert not any(isinstance(value, float) and math.isnan(value) for value in row.values())

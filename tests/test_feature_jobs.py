@@ -17,8 +17,8 @@ def assert_rank_is_close(values: pd.Series, estimate: float, share: float) -> No
     assert first <= last and first - slack <= share * len(values) <= last + slack
 
 
-def test_sample_is_uniform_exact_and_independent_of_layout(spark, book, tmp_path):
-    sample, panel = frame(extracts.sample_rows(spark, book)), read_frame(book)
+def test_sample_is_uniform_exact_and_independent_of_layout(spark, runs, book, tmp_path):
+    sample, panel = runs.rows(extracts.sample_rows), read_frame(book)
     assert len(sample) == 1000
     drawn, held = (
         table[sample.columns].astype({"obs_time": float, "default_time": float}).astype(str)
@@ -35,9 +35,10 @@ def test_sample_of_a_short_panel_is_the_panel(spark, small_book):
     assert extracts.sample_rows(spark, small_book, 10**6).count() == len(read_frame(small_book))
 
 
-def test_watchlist_parts_make_up_the_panel(spark, book, tmp_path):
-    listed = frame(extracts.watchlist_histories(spark, book, tmp_path))
-    rest = pd.read_parquet(tmp_path / "unlisted_panel")
+def test_watchlist_parts_make_up_the_panel(runs, book):
+    output = runs.folder(extracts.watchlist_histories)
+    listed = runs.rows(extracts.watchlist_histories)
+    rest = pd.read_parquet(output / "unlisted_panel")
     assert len(listed) + len(rest) == len(read_frame(book))
     assert not set(listed.id) & set(rest.id)
 
@@ -48,9 +49,10 @@ def test_trimmed_panel_lacks_exactly_the_outliers(spark, small_book, tmp_path):
     assert_same_rows(pd.read_parquet(tmp_path / "trimmed_panel")[kept.columns], kept)
 
 
-def test_missing_value_study(spark, book, tmp_path):
-    summary = features.missing_value_study(spark, book, tmp_path)
-    rows = pd.read_parquet(tmp_path / "scores")
+def test_missing_value_study(spark, runs, book):
+    output = runs.folder(features.missing_value_study)
+    summary = runs.rows(features.missing_value_study)
+    rows = pd.read_parquet(output / "scores")
     truth, blanked = rows.fico_true, rows.blanked
     assert len(rows) == len(read_frame(book).dropna(subset=["fico_orig_time", "ltv_time"]))
     assert blanked.sum() == 4 * (truth <= 650).sum() // 5 and truth[blanked].max() <= 650
@@ -71,7 +73,7 @@ def test_missing_value_study(spark, book, tmp_path):
     assert_same_rows(features.missing_value_study(spark, book), summary)
 
 
-def test_probability_scales(spark, book):
+def test_probability_scales(runs, book):
     panel = read_frame(book)
     z, ratio = brute.standardize(panel[["fico_orig_time"]]).fico_orig_time, panel.ltv_time / 100
     ratio = ratio.where((ratio > 0) & (ratio < 1))
@@ -81,10 +83,11 @@ def test_probability_scales(spark, book):
         ltv_logit=np.log(ratio / (1 - ratio)),
         ltv_probit=brute.normal_quantile(ratio.fillna(0)),
     )
-    assert_same_rows(features.probability_scales(spark, book), expected, rtol=0, atol=1e-11)
+    assert_same_rows(runs.rows(features.probability_scales), expected, rtol=0, atol=1e-11)
 
 
-def test_means_test_and_selection(spark, book, tmp_path):
+def test_means_test_and_selection(runs, book):
+    output = runs.folder(screening.select_best_features)
     rows = read_frame(book).dropna(subset=["default_time", *CANDIDATES])
     dof, expected = len(rows) - 2, []
     for name in CANDIDATES:
@@ -92,21 +95,21 @@ def test_means_test_and_selection(spark, book, tmp_path):
         t = r * np.sqrt(dof / (1 - r * r))
         p_value = float(brute.reported(brute.t_two_sided(t, dof)))
         expected.append((name, len(rows), *rows.groupby("default_time")[name].mean(), t, p_value))
-    actual = screening.means_test(spark, book)
+    actual = runs.rows(screening.means_test)
     expected = pd.DataFrame(expected, columns=actual.columns[:-1])
     expected["t_rank"] = expected.t_stat.rank(ascending=False)
     assert_same_rows(actual, expected)
 
-    actual = screening.select_best_features(spark, book, tmp_path)
+    actual = runs.rows(screening.select_best_features)
     expected = expected.assign(f_stat=expected.t_stat**2, selected=expected.t_rank <= 5)
     assert_same_rows(actual, expected[actual.columns])
     reduced = rows[["id", "obs_time", "default_time", *expected.feature[expected.selected]]]
-    assert_same_rows(pd.read_parquet(tmp_path / "reduced_panel"), reduced)
+    assert_same_rows(pd.read_parquet(output / "reduced_panel"), reduced)
 
 
-def test_approximate_quantiles_keep_their_error_bound(spark, book):
+def test_approximate_quantiles_keep_their_error_bound(runs, book):
     periods = dict(iter(read_frame(book).groupby("obs_time")))
-    estimates = frame(profiles.approx_feature_quantiles(spark, book))
+    estimates = runs.rows(profiles.approx_feature_quantiles)
     assert len(estimates) == 25 * len(periods)
     for row in estimates.itertuples():
         values = periods[row.obs_time][row.feature].dropna()
@@ -114,8 +117,8 @@ def test_approximate_quantiles_keep_their_error_bound(spark, book):
         assert_rank_is_close(values, row.estimate, row.pct / 100)
 
 
-def test_approximate_bins_have_exact_counts(spark, book):
-    panel, table = read_frame(book), frame(screening.approx_woe_bins(spark, book))
+def test_approximate_bins_have_exact_counts(runs, book):
+    panel, table = read_frame(book), runs.rows(screening.approx_woe_bins)
     assert len(table) == 40
     for name, bins in table.sort_values("bin").groupby("feature"):
         rows = panel.dropna(subset=["default_time", name])

@@ -23,7 +23,7 @@ from loanlens.plans import (
     states_sql,
 )
 from loanlens.streaming import monitors, monitors_sql
-from tests.support import assert_same_rows, run_side_by_side, run_sql
+from tests.support import assert_same_rows, run_sql
 
 STATEMENTS = {
     ingestion.merge_panel_updates: ingestion_sql.MERGED_PANEL,
@@ -74,11 +74,6 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, book) -> dict:
-    return run_side_by_side(request, spark, book)
-
-
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(results, book, job):
-    assert_same_rows(results[job].result().to_pandas(), run_sql(book, STATEMENTS[job]))
+def test_job_matches_its_sql(runs, book, job):
+    assert_same_rows(runs.rows(job), run_sql(book, STATEMENTS[job]))

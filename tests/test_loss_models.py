@@ -17,7 +17,8 @@ def realised(book: str, *features: str) -> pd.DataFrame:
     return defaults.dropna(subset=["res_time", "lgd_time", *features])
 
 
-def test_backtest(spark, book, tmp_path):
+def test_backtest(runs, book):
+    output = runs.folder(loss_models.backtest_lgd)
     rows = run_sql(book, loss_models_sql.PREPARED_DEFAULTS).dropna()
     x = brute.with_constant(np.hstack([rows[list(LGD_FEATURES)], np.stack(rows.state_dummies)]))
     train = (rows.split == "train").to_numpy()
@@ -28,11 +29,11 @@ def test_backtest(spark, book, tmp_path):
         {"split": split, **brute.metrics(own.fit, own.lgd_time, continuous=True)}
         for split, own in rows.groupby("split")
     )
-    actual = loss_models.backtest_lgd(spark, book, tmp_path)
+    actual = runs.rows(loss_models.backtest_lgd)
     assert_same_rows(actual, expected[actual.columns])
-    assert_same_rows(pd.read_parquet(tmp_path / "report" / "metrics"), expected)
-    np.testing.assert_allclose(pd.read_parquet(tmp_path / "coefficients").coef, coef, atol=1e-10)
-    assert_report_tables(tmp_path, len(rows))
+    assert_same_rows(pd.read_parquet(output / "report" / "metrics"), expected)
+    np.testing.assert_allclose(pd.read_parquet(output / "coefficients").coef, coef, atol=1e-10)
+    assert_report_tables(output, len(rows))
 
 
 def test_stored_preparation_gives_the_same_rows(spark, small_book, tmp_path):
@@ -42,11 +43,11 @@ def test_stored_preparation_gives_the_same_rows(spark, small_book, tmp_path):
     assert_same_rows(again, first, rtol=0, atol=0)
 
 
-def test_lasso_and_ridge_meet_their_optimality_conditions(spark, book):
+def test_lasso_and_ridge_meet_their_optimality_conditions(runs, book):
     features = list(loss_models.LOSS_FEATURES)
     rows = realised(book, *features)
     x, y = brute.with_constant(brute.standardize(rows[features])), rows.lgd_time.to_numpy()
-    fits = frame(loss_models.penalized_lgd(spark, book))
+    fits = runs.rows(loss_models.penalized_lgd)
     assert len(fits) == 56
     for (penalty, weight), fit in fits.groupby(["penalty", "penalty_weight"]):
         coef = fit.set_index("term").coef[["intercept", *features]].to_numpy()
@@ -55,7 +56,7 @@ def test_lasso_and_ridge_meet_their_optimality_conditions(spark, book):
         assert fit.objective.iloc[0] == pytest.approx(errors @ errors + cost)
 
 
-def test_degree_sweep(spark, book):
+def test_degree_sweep(runs, book):
     rows = realised(book, "ltv_time").query("obs_time <= 40").copy()
     train = rows.obs_time <= 26
     x = rows.ltv_time.clip(*rows.ltv_time[train].quantile([0.01, 0.99]))
@@ -66,7 +67,7 @@ def test_degree_sweep(spark, book):
     errors = pd.DataFrame(errors).set_index(rows.index).sub(rows.lgd_time, axis=0) ** 2
     splits = errors.groupby(train.map({True: "train", False: "test"}).rename("split"))
     expected = splits.size().rename("n").to_frame().join(splits.mean()).reset_index()
-    assert_same_rows(loss_models.degree_sweep(spark, book), expected, rtol=1e-5)
+    assert_same_rows(runs.rows(loss_models.degree_sweep), expected, rtol=1e-5)
 
 
 def test_degrees_need_enough_distinct_values(spark, tmp_path):
@@ -92,12 +93,12 @@ def test_high_degrees_never_fit_worse_beside_an_outlier():
         assert errors[1] <= errors[0]
 
 
-def test_regression_summary(spark, book):
+def test_regression_summary(runs, book):
     rows = read_frame(book).dropna(subset=["ltv_time", "ltv_orig_time", "gdp_time"])
     x, dof = brute.with_constant(rows[["ltv_orig_time", "gdp_time"]]), len(rows) - 3
     coef, (squares,), *_ = np.linalg.lstsq(x, rows.ltv_time)
     errors = np.sqrt(np.diag(np.linalg.inv(x.T @ x)) * squares / dof)
-    actual = frame(estimation.ols_current_ltv(spark, book))
+    actual = runs.rows(estimation.ols_current_ltv)
     reach = ((actual.ci_high - actual.coef) / actual.std_err)[0]
     assert brute.t_two_sided(reach, dof) == pytest.approx(0.05, rel=1e-8)
     expected = {

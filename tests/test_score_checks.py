@@ -25,17 +25,18 @@ def scored(book: str, table: str = "pd_scores") -> pd.DataFrame:
         (score_checks.lgd_validation_report, "lgd_scores"),
     ],
 )
-def test_validation_reports(spark, book, tmp_path, job, table):
+def test_validation_reports(runs, book, job, table):
+    output = runs.folder(job)
     scores = scored(book, table)
     expected = pd.DataFrame(
         {"model_name": name, **brute.metrics(own.fit, own.outcome, table == "lgd_scores")}
         for name, own in scores.groupby("model_name")
     )
-    assert_same_rows(job(spark, book, tmp_path), expected.round(4))
-    assert pd.read_parquet(tmp_path / "report/real_fit").n.sum() == scores.obs_time.count()
-    assert pd.read_parquet(tmp_path / "report/fit_histogram").n.sum() == len(scores)
+    assert_same_rows(runs.rows(job), expected.round(4))
+    assert pd.read_parquet(output / "report/real_fit").n.sum() == scores.obs_time.count()
+    assert pd.read_parquet(output / "report/fit_histogram").n.sum() == len(scores)
     varied = scores.groupby("model_name").fit.transform("nunique") > 1
-    assert pd.read_parquet(tmp_path / "report/calibration").n.sum() == varied.sum()
+    assert pd.read_parquet(output / "report/calibration").n.sum() == varied.sum()
 
 
 def test_report_takes_other_column_names(spark, small_book, tmp_path):
@@ -46,7 +47,8 @@ def test_report_takes_other_column_names(spark, small_book, tmp_path):
     assert_same_rows(actual, score_checks.validation_report(spark, small_book))
 
 
-def test_binomial_backtest(spark, book, tmp_path):
+def test_binomial_backtest(runs, book):
+    output = runs.folder(score_checks.binomial_backtest)
     expected = []
     for (name, period), own in scored(book).groupby(["model_name", "obs_time"]):
         n, count, p = len(own), int(own.outcome.sum()), own.fit.mean()
@@ -57,12 +59,12 @@ def test_binomial_backtest(spark, book, tmp_path):
             tails = brute.reported([brute.binomial_at_least(count, n, p), posterior])
             figures = [critical, critical / n, *tails]
         expected.append((name, period, n, count, p, *figures))
-    actual = score_checks.binomial_backtest(spark, book, tmp_path)
+    actual = runs.rows(score_checks.binomial_backtest)
     assert_same_rows(actual, pd.DataFrame(expected, columns=actual.columns))
-    assert len(pd.read_parquet(tmp_path / "densities").dropna()) == 50 * len(expected)
+    assert len(pd.read_parquet(output / "densities").dropna()) == 50 * len(expected)
 
 
-def test_hosmer_lemeshow(spark, book):
+def test_hosmer_lemeshow(runs, book):
     bins = run_sql(book, score_checks_sql.CALIBRATION_BINS).query("strategy == 'quantile'")
     expected = []
     for name, own in bins.groupby("model_name"):
@@ -72,16 +74,16 @@ def test_hosmer_lemeshow(spark, book):
         if statistic is not None and len(own) > 1:
             p_value = float(brute.reported(brute.chi_square_tail(statistic, len(own) - 1)))
         expected.append((name, own.n.sum(), len(own), len(own) - 1, statistic, p_value))
-    actual = score_checks.hosmer_lemeshow(spark, book)
+    actual = runs.rows(score_checks.hosmer_lemeshow)
     assert_same_rows(actual, pd.DataFrame(expected, columns=actual.columns))
 
 
-def test_approximate_auc_keeps_its_error_bound(spark, book):
+def test_approximate_auc_keeps_its_error_bound(runs, book):
     expected = [
         (*group, len(own), own.outcome.sum(), brute.auc(own.fit, own.outcome))
         for group, own in scored(book).groupby(["model_name", "obs_time"])
     ]
-    actual = score_checks.approx_auc_by_period(spark, book)
+    actual = runs.rows(score_checks.approx_auc_by_period)
     assert_same_rows(actual, pd.DataFrame(expected, columns=actual.columns), rtol=0, atol=0.005)
 
 

@@ -41,10 +41,10 @@ def test_restarts_and_redeliveries(spark, small_book, tmp_path, job, table):
     assert_same_rows(job(spark, inbox, store), at_once)
 
 
-def test_updates_are_scored_by_the_panel_model(spark, book):
+def test_updates_are_scored_by_the_panel_model(runs, book):
     features = list(monitors.SCORING_FEATURES)
     train = read_frame(book).dropna(subset=["default_time", *features])
     updates: pd.DataFrame = read_frame(book, "panel_updates").drop_duplicates("update_id")
     expected = updates[["update_id", "id", "obs_time"]]
     expected = expected.assign(pd=brute.logit_fit(train, features, updates))
-    assert_same_rows(monitors.stream_score_updates(spark, book), expected)
+    assert_same_rows(runs.rows(monitors.stream_score_updates), expected)
