@@ -4,9 +4,10 @@ Under these linkages, two clusters that are each other's nearest neighbour will
 whatever happens elsewhere (Sumengen et al., 2021). Each sweep merges all such pairs, which
 removes about a third of the clusters, until one task can finish the hierarchy.
 
-Both linkages are defined over all distances between two clusters' members, so the arithmetic is
-quadratic in the size of a group. It is done block against block and reduced on the spot: a task
-holds two blocks of fixed size and emits candidates for nearest neighbours, not pairs of points.
+Clusters are lined up along a space-filling curve and cut into blocks of a fixed number of
+points. A task holds two blocks and reduces them to distances between clusters, never emitting
+pairs of points. A sweep compares only blocks that are close. The last merges, however, are
+defined over all distances between their members, so finishing is quadratic in arithmetic.
 """
 
 from functools import reduce
@@ -17,39 +18,78 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.clustering.agglomeration import agglomerate
-from loanlens.clustering.tiles import with_blocks
+from loanlens.clustering.tiles import tile_points, with_blocks
 from loanlens.operators.joins import join_lookup
 from loanlens.operators.ordering import with_row_number
 from loanlens.runtime import checkpoint, materialize, parallelism
 
 _PARTIALS = "group bigint, id_a bigint, id_b bigint, amount double, pairs double"
 _EDGES = "group bigint, height double, id_a bigint, id_b bigint"
+_SITE = ("group", "vertex", "x", "y", "weight")
+_TASK = ("group", "first_block", "last_block")
 
 
 def reciprocal_edges(sites: DataFrame, linkage: str, block_size: int) -> DataFrame:
     """The merges of each ``group`` of distinct, weighted sites, as edges between cluster names."""
-    members = sites.selectExpr("group", "id AS cluster", "id", "x", "y", "weight")
+    members = tile_points(sites).selectExpr(*_SITE, "id AS cluster")
     found = []
     while True:
-        numbered = with_row_number(members, ["group", "cluster", "id"], "place")
-        clusters = numbered.groupBy("group", "cluster").agg(F.sum("weight").alias("size"))
+        clusters = materialize(_clusters(members))
         few = materialize(clusters.groupBy("group").agg(F.expr(f"count(*) <= {block_size} AS few")))
+        described = join_lookup(members, clusters, ["group", "cluster"])
+        numbered = with_row_number(described, ["group", "anchor", "vertex"], "place")
         blocks = join_lookup(with_blocks(numbered, "place", block_size, "block"), few, ["group"])
-        any_few, all_few = few.selectExpr("any(few)", "every(few)").first()
-        if any_few is not False:
+
+        finishing, ongoing = few.selectExpr("count_if(few)", "count_if(NOT few)").first()
+        if finishing or not ongoing:
             distances = _cluster_distances(blocks.where("few"), linkage, keep_all=True)
             remaining = join_lookup(clusters, few, ["group"]).where("few")
             found.append(_finish(remaining, distances, linkage))
-        if all_few is not False:
+        if not ongoing:
             return reduce(DataFrame.unionByName, found)
 
-        ongoing = blocks.where("NOT few")
-        merges = checkpoint(_mutual_pairs(_cluster_distances(ongoing, linkage, keep_all=False)))
+        blocks = blocks.where("NOT few")
+        merges = checkpoint(_mutual_pairs(_cluster_distances(blocks, linkage, keep_all=False)))
         found.append(merges)
         renames = merges.selectExpr("group", "id_b AS cluster", "id_a AS merged_into")
-        members = join_lookup(ongoing, renames, ["group", "cluster"], "left").selectExpr(
-            "group", "coalesce(merged_into, cluster) AS cluster", "id", "x", "y", "weight"
+        renamed = join_lookup(blocks, renames, ["group", "cluster"], "left")
+        members = renamed.selectExpr(*_SITE, "coalesce(merged_into, cluster) AS cluster")
+
+
+def _clusters(members: DataFrame) -> DataFrame:
+    """Each cluster's size, its first place on the curve and its bounding box."""
+    return members.groupBy("group", "cluster").agg(
+        F.sum("weight").alias("size"),
+        F.min("vertex").alias("anchor"),
+        *(F.min(axis).alias(f"{axis}_low") for axis in "xy"),
+        *(F.max(axis).alias(f"{axis}_high") for axis in "xy"),
+    )
+
+
+def _block_pairs(blocks: DataFrame, keep_all: bool) -> DataFrame:
+    """The pairs of blocks between which a cluster can have its nearest neighbour, or else all.
+
+    A block's box holds its clusters whole. If there are several, none of them is further from
+    its nearest neighbour than that box's diagonal.
+    """
+    diagonal = "hypot(max(x_high) - min(x_low), max(y_high) - min(y_low)) * (1 + 1e-9)"
+    boxes = blocks.groupBy("group", "block", "n_blocks").agg(
+        F.expr(
+            f"""struct(min(x_low) AS x_low, max(x_high) AS x_high,
+                       min(y_low) AS y_low, max(y_high) AS y_high,
+                       IF(min(cluster) < max(cluster), {diagonal}, double('inf')) AS reach) AS a"""
         )
+    )
+    boxes = materialize(boxes)
+    pairs = boxes.selectExpr(
+        "group", "a", "block AS first_block", "explode(sequence(block, n_blocks - 1)) AS last_block"
+    )
+    if keep_all:
+        return pairs.select(*_TASK)
+    others = boxes.selectExpr("group", "block AS last_block", "a AS b")
+    gaps = (f"greatest(a.{v}_low - b.{v}_high, b.{v}_low - a.{v}_high, 0)" for v in "xy")
+    close = f"hypot({', '.join(gaps)}) <= greatest(a.reach, b.reach)"
+    return join_lookup(pairs, others, ["group", "last_block"]).where(close).select(*_TASK)
 
 
 def _cluster_distances(blocks: DataFrame, linkage: str, keep_all: bool) -> DataFrame:
@@ -59,29 +99,28 @@ def _cluster_distances(blocks: DataFrame, linkage: str, keep_all: bool) -> DataF
         group, *numbers = (part.as_py() for part in key)
         table = table.sort_by("place")
         rows, columns = (table.filter(table["block"].to_numpy() == number) for number in numbers)
-        id_a, id_b, amount, pairs = _block_partials(rows, columns, linkage, keep_all)
-        return pa.table(
-            {"group": np.full(len(id_a), group), "id_a": id_a, "id_b": id_b}
-            | {"amount": amount, "pairs": pairs}
-        )
+        partials = _block_partials(rows, columns, linkage, keep_all)
+        return pa.table({"group": np.full(len(partials["id_a"]), group), **partials})
 
-    task = ("group", "first_block", "last_block")
+    visits = _block_pairs(blocks, keep_all).withColumn(
+        "block", F.expr("explode(array_distinct(array(first_block, last_block)))")
+    )
+    points = blocks.select("group", "block", "place", "cluster", "anchor", "x", "y", "weight")
     height = "max(amount)" if linkage == "complete" else "sum(amount) / sum(pairs)"
     return (
-        blocks.selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS other")
-        .selectExpr("*", "least(block, other) first_block", "greatest(block, other) last_block")
-        .repartition(parallelism(blocks.sparkSession), *task)
-        .groupBy(*task)
+        join_lookup(points, visits, ["group", "block"])
+        .repartition(parallelism(blocks.sparkSession), *_TASK)
+        .groupBy(*_TASK)
         .applyInArrow(compare, _PARTIALS)
         .groupBy("group", "id_a", "id_b")
         .agg(F.expr(f"{height} AS height"))
     )
 
 
-def _block_partials(rows: pa.Table, columns: pa.Table, linkage: str, keep_all: bool) -> tuple:
-    """What two blocks, sorted by cluster, contribute to the distances between their clusters."""
-    (row_names, row_starts), (column_names, column_starts) = (
-        np.unique(side["cluster"].to_numpy(), return_index=True) for side in (rows, columns)
+def _block_partials(rows: pa.Table, columns: pa.Table, linkage: str, keep_all: bool) -> dict:
+    """What two blocks, in curve order, contribute to the distances between their clusters."""
+    (row_anchors, row_starts), (column_anchors, column_starts) = (
+        np.unique(side["anchor"].to_numpy(), return_index=True) for side in (rows, columns)
     )
 
     def across(name: str, operation: np.ufunc) -> np.ndarray:
@@ -98,18 +137,17 @@ def _block_partials(rows: pa.Table, columns: pa.Table, linkage: str, keep_all: b
         weights = across("weight", np.multiply)
         amount, pairs = per_pair(distances * weights, np.add), per_pair(weights, np.add)
 
-    # A block's first and last cluster may go on in the next block, so all their parts are kept.
+    # A block's first and last cluster may go on in another block, so all their parts are kept.
     # Between inner clusters the distance is complete, and only the nearest can matter.
-    wanted = row_names[:, None] < column_names
+    wanted = row_anchors[:, None] < column_anchors
     inner = wanted[1:-1, 1:-1]
     if inner.size and not keep_all:
         heights = np.where(inner, (amount / pairs)[1:-1, 1:-1], np.inf)
-        nearest = np.zeros_like(inner)
-        nearest[np.arange(inner.shape[0]), heights.argmin(axis=1)] = True
-        nearest[heights.argmin(axis=0), np.arange(inner.shape[1])] = True
-        inner &= nearest
+        inner &= (heights == heights.min(axis=0)) | (heights == heights.min(axis=1)[:, None])
     i, j = np.nonzero(wanted)
-    return row_names[i], column_names[j], amount[i, j], pairs[i, j]
+    a, b = rows["cluster"].take(row_starts[i]), columns["cluster"].take(column_starts[j])
+    ends = {"id_a": np.minimum(a, b), "id_b": np.maximum(a, b)}
+    return {**ends, "amount": amount[i, j], "pairs": pairs[i, j]}
 
 
 def _mutual_pairs(distances: DataFrame) -> DataFrame:
@@ -125,6 +163,8 @@ def _mutual_pairs(distances: DataFrame) -> DataFrame:
 
 
 def _finish(clusters: DataFrame, distances: DataFrame, linkage: str) -> DataFrame:
+    """Agglomerate each group's remaining clusters, which are no more than one block's points."""
+
     def finish(key: tuple, members: pa.Table, known: pa.Table) -> pa.Table:
         members = members.sort_by("cluster")
         names = members["cluster"].to_numpy()

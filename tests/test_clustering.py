@@ -194,3 +194,9 @@ def test_large_groups_get_the_same_hierarchy_as_small_ones(spark, monkeypatch):
     table = as_table(spark, points)
     assert_same_rows(hierarchy.merge_history(table, task_points=90), history)
     assert_same_rows(hierarchy.cluster_labels(table, 3, task_points=90), labels)
+
+
+def test_skipping_distant_blocks_changes_no_merge(spark):
+    points, linkages = as_table(spark, scatter("cloud", 1500)), ["complete", "average"]
+    in_many_blocks = hierarchy.merge_history(points, linkages, task_points=300)
+    assert_same_rows(in_many_blocks, hierarchy.merge_history(points, linkages))
