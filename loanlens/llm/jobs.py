@@ -5,12 +5,24 @@ from pyspark.sql import functions as F
 
 from loanlens.llm import pii
 from loanlens.llm.columns import text_of
-from loanlens.llm.corpus import read_documents, read_labels, tokenizer_path
+from loanlens.llm.corpus import read_benchmark, read_documents, read_labels, tokenizer_path
+from loanlens.llm.decontamination import flag_contamination
+from loanlens.llm.packing import Packer, pack_documents
+from loanlens.llm.quality_classifier import QualityClassifier
 from loanlens.llm.quality_rules import apply_quality_rules
 from loanlens.llm.token_counts import count_tokens
 
 CONTEXT_TOKENS = 4096
 COUNTING_MODEL = "piece_bpe_32k.model"
+PACKING_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
+
+
+def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Score every document with a classifier that is trained on weak labels of the same corpus."""
+    docs = read_documents(spark, data_dir)
+    kept = (F.col("quality_score") >= threshold).alias("kept")
+    return QualityClassifier.fit(docs).score(docs).select("doc_id", "quality_score", kept)
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +69,19 @@ def document_token_counts(
         "n_tokens",
         (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
     )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into training sequences, and say where each piece of each one lies."""
+    tokenizer = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
+    docs = read_documents(spark, data_dir)
+    pieces = pack_documents(docs, tokenizer, END_OF_DOCUMENT, Packer(CONTEXT_TOKENS))
+    digest = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every document whether it holds a benchmark item, and how much of which."""
+    flagged = flag_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+    evidence = "item_id", "matched_tokens", "coverage", "changed_slots"
+    return flagged.select("doc_id", "contaminated", *evidence)

@@ -88,11 +88,14 @@ def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(run_offsets(parts).tolist()))
 
 
-def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
+def text_function(
+    compute: Callable[[pa.Array], pa.Array], returns: str, max_bytes: int = CHUNK_BYTES
+) -> Callable[..., Column]:
     """A column function that applies ``compute`` to bounded chunks of non-null texts."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part].cast(pa.string())) for part in chunks(texts)])
+        parts = (texts[part].cast(pa.string()) for part in chunks(texts, max_bytes))
+        return pa.concat_arrays([compute(part) for part in parts])
 
     return F.arrow_udf(apply, returns)
 
