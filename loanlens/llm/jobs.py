@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import pii
+from loanlens.llm import katz, pii
 from loanlens.llm.columns import text_of
 from loanlens.llm.corpus import read_benchmark, read_documents, read_labels, tokenizer_path
 from loanlens.llm.decontamination import flag_contamination
+from loanlens.llm.line_dedup import dedup_lines
+from loanlens.llm.near_duplicates import near_duplicate_classes
 from loanlens.llm.packing import Packer, pack_documents
 from loanlens.llm.quality_classifier import QualityClassifier
 from loanlens.llm.quality_rules import apply_quality_rules
@@ -33,6 +35,23 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", reasons)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
+    """Score every document under a Katz model of six sevenths of them, beside add-one unigrams."""
+    docs = read_documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    training = katz.tokenize(docs.where(~held_out))
+    model = katz.KatzModel.fit(training, order)
+    return model.score(training + katz.tokenize(docs.where(held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.estimates.n_tokens).cast("long").alias("train_tokens"),
+        F.col("add_one_log10").alias("base_score"),
+        F.col("log10_probability").alias("score"),
+    )
+
+
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the personal data of every document as ``kind:start:end``, by kind and then start.
 
@@ -85,3 +104,14 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = flag_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
     evidence = "item_id", "matched_tokens", "coverage", "changed_slots"
     return flagged.select("doc_id", "contaminated", *evidence)
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the class of its exact and near copies, and say which one is kept."""
+    return near_duplicate_classes(read_documents(spark, data_dir))
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's text without the lines that nearly repeat an earlier line anywhere."""
+    n_removed = F.size("removed_lines").cast("long").alias("n_removed_lines")
+    return dedup_lines(read_documents(spark, data_dir)).select("doc_id", "text", n_removed)
