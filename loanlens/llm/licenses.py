@@ -22,7 +22,7 @@ LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w-]+)?(\.(txt|md|rst|l
 def scan_licenses(
     files: DataFrame,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
-    min_cosine: float = 0.6,
+    min_cosine: float = 0.7,
     id_col: str = "doc_id",
     path_col: str = "path",
     text_col: str = "text",

@@ -101,13 +101,14 @@ class Packer:
             yield Window(0, [piece])
             return
         while not (fitting := [window for window in windows if window.room >= piece.length]):
-            if len(windows) == self.open_windows:
-                fullest = min(windows, key=lambda window: window.room)
-                if fullest.room > self.max_padding:
-                    piece = fullest.take(piece)
-                windows.remove(fullest)
-                yield fullest
-            windows.append(Window(self.capacity))
+            if len(windows) < self.open_windows:
+                windows.append(Window(self.capacity))
+                continue
+            fullest = min(windows, key=lambda window: window.room)
+            if fullest.room > self.max_padding:
+                piece = fullest.take(piece)
+            windows.remove(fullest)
+            yield fullest
         best = min(fitting, key=lambda window: window.room)
         best.take(piece)
         if not best.room:
@@ -128,7 +129,7 @@ class Packer:
                 emptiest.take(rest)
             if not emptiest.pieces:
                 windows.pop()
-        yield from (window for window in windows if window.pieces)
+        yield from windows
 
 
 def pack_documents(
@@ -225,5 +226,4 @@ def _as_batches(
             for piece in window.pieces:
                 rows.append((*piece, piece.length, sequence_id, offset, task, window.leftover))
                 offset += piece.length
-        if rows:
-            yield pa.record_batch(list(map(list, zip(*rows, strict=True))), schema)
+        yield pa.record_batch(list(map(list, zip(*rows, strict=True))), schema)
