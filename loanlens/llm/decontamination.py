@@ -21,7 +21,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.llm.columns import column, text_of, with_fields
-from loanlens.llm.ragged import hash_windows, offsets_of, ranges, rows_of, run_offsets, text_function
+from loanlens.llm.ragged import (
+    hash_windows,
+    offsets_of,
+    ranges,
+    rows_of,
+    run_offsets,
+    text_function,
+)
 from loanlens.llm.scratch import Scratch
 from loanlens.llm.templates import Kind, Templates
 

@@ -90,7 +90,9 @@ def document_token_counts(
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into training sequences, and say where each piece of each one lies."""
     tokenizer = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
     docs = read_documents(spark, data_dir)

@@ -15,7 +15,8 @@ from loanlens.llm.columns import column, indexes, let, text_of
 from loanlens.llm.license_templates import TEMPLATES
 from loanlens.llm.scratch import Scratch, Table
 
-CUE = r"(?i)licen[cs]|copyright|rights reserved|public domain|permi[st]|distribut|warrant|CC[ -]?(BY|0)"
+# Words without which no text grants or reserves rights, and the usual names of licence files.
+CUE = "(?i)licen[cs]|copyright|rights reserved|public domain|permi[st]|distribut|warrant|CC[ -]BY"
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w-]+)?(\.(txt|md|rst|lesser))?$"
 
 
@@ -100,8 +101,9 @@ def _term_counts(passage: Column) -> Column:
                 ),
             )
 
-        edges = indexes(F.size(terms) + 1)
-        return let(F.filter(edges, lambda i: ~F.get(terms, i).eqNullSafe(F.get(terms, i - 1))), runs)
+        places = indexes(F.size(terms) + 1)
+        edges = F.filter(places, lambda i: ~F.get(terms, i).eqNullSafe(F.get(terms, i - 1)))
+        return let(edges, runs)
 
     words = F.regexp_extract_all(F.lower(passage), F.lit(r"\p{L}++|[0-9]++(?:\.[0-9]++)*+"), 0)
     return let(let(words, with_pairs), counted)
@@ -109,14 +111,12 @@ def _term_counts(passage: Column) -> Column:
 
 def _term_index(scratch: Scratch, templates: Sequence[tuple[str, str]]) -> Table:
     """Per term its ``idf`` among the templates, and its weight in each template that has it."""
-    listed = (
-        F.struct(F.lit(i).alias("template"), F.lit(name).alias("license"), F.lit(text).alias("text"))
-        for i, (name, text) in enumerate(templates)
-    )
+    listed = (F.struct(*map(F.lit, (i, *template))) for i, template in enumerate(templates))
     frequency = F.count("*").over(Window.partitionBy("term"))
     weighted = (
         scratch.spark.range(1)
         .select(F.inline(F.array(*listed)))
+        .toDF("template", "license", "text")
         .coalesce(1)
         .select("template", "license", F.inline(_term_counts(F.col("text"))))
         .withColumn("idf", 1 + F.log((1 + len(templates)) / (1 + frequency)))

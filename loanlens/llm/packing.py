@@ -163,7 +163,7 @@ def pack_documents(
 
     def store_level(source: DataFrame, read, level: int, last: bool):
         packed = source.mapInArrow(lambda got: emit(packer.pack(read(got), last), level), schema)
-        return scratch.store("pieces", packed, last_open=F.max(F.when(packed.leftover, packed.task)))
+        return scratch.store("pieces", packed, last_open=F.expr("max(IF(leftover, task, NULL))"))
 
     levels = [store_level(rows, tokenise, 0, last=False)]
     while (last_open := levels[-1].figures["last_open"]) is not None:

@@ -127,7 +127,8 @@ CONTEXTUAL = (
     Recognizer(
         "iban",
         "[A-Z]{2}[0-9]{2}",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?![A-Z]+\b)[A-Z0-9]{1,4}\b){2,7})\b",
+        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}"
+        r"| [A-Z0-9]{4}(?: (?![A-Z]+\b)[A-Z0-9]{1,4}\b){2,7})\b",
         passes_mod_97,
         0.65,
         ("iban", "account", "bank", "transfer", "konto", "compte", "cuenta"),

@@ -85,8 +85,8 @@ def apply_quality_rules(
     cutoffs = scratch.store("cutoffs", _calibrate(counts, max_false_rejection, 1 - confidence))
 
     failed = F.array(*(F.when(_severity(rule) > F.col("rung"), rule.name) for rule in rules))
-    verdicts = cutoffs.join_to(measured.withColumnRenamed("stratum", "own"), ["stratum_key"], "left")
-    verdicts = verdicts.select(
+    joined = cutoffs.join_to(measured.withColumnRenamed("stratum", "own"), ["stratum_key"], "left")
+    verdicts = joined.select(
         F.col("id").alias(id_col),
         F.col("own").alias("stratum"),
         *(name for name in measured.columns if name not in ("id", "stratum", "stratum_key")),

@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanlens.llm.ragged import offsets_of, run_offsets, utf8_bytes
 from loanlens.llm.scratch import Scratch, Table
@@ -146,8 +147,8 @@ def sum_by_key(
     def gather(messages: pa.Table) -> pa.Table:
         values = codec.unpack(_joined(messages["values"]))
         keys, sums = finish(*_summed(_widened(_joined(messages["keys"])), values))
-        packed = {"keys": _narrowed(keys), "values": final_codec.pack(sums)[0]}
-        return pa.table({"shard": messages["shard"][:1]} | {k: [v.tobytes()] for k, v in packed.items()})
+        keys, values = _narrowed(keys).tobytes(), final_codec.pack(sums)[0].tobytes()
+        return pa.table({"shard": messages["shard"][:1], "keys": [keys], "values": [values]})
 
     messages = map_blocks(blocks, send, _MESSAGE, answers)
     table = messages.groupBy("shard").applyInArrow(gather, "shard int, keys binary, values binary")
@@ -157,7 +158,7 @@ def sum_by_key(
 def map_blocks(
     blocks: WordBlocks,
     compute: Callable[[Block, Answered], pa.RecordBatch],
-    schema: str,
+    schema: StructType | str,
     answers: Mapping[str, Answers] | None = None,
 ) -> DataFrame:
     """Apply ``compute`` to each block. Its second argument gives answers by name, key by key."""
@@ -220,7 +221,8 @@ def _answering(codec: Codec) -> Callable[[pa.Table, pa.Table], pa.Table]:
         known = pd.Index(_widened(_joined(shard["keys"])))
         data, offsets = codec.pack(values[known.get_indexer(_widened(_joined(questions["keys"])))])
         asked = offsets_of(pc.binary_length(questions["keys"]).to_numpy() // KEY_BYTES)
-        return questions.select(["block", "shard"]).append_column("values", _cut(data, offsets[asked]))
+        replies = _cut(data, offsets[asked])
+        return questions.select(["block", "shard"]).append_column("values", replies)
 
     return answer
 

@@ -24,7 +24,9 @@ class WordTraits:
         vocabulary = self.words.vocabulary
         self.keys = hash_strings(pc.utf8_lower(vocabulary))
         self.length = pc.utf8_length(vocabulary).to_numpy()
-        self.symbols, self.punctuation, self.digits = map(self._count, (SYMBOLS, PUNCTUATION, DIGITS))
+        self.symbols = self._count(SYMBOLS)
+        self.punctuation = self._count(PUNCTUATION)
+        self.digits = self._count(DIGITS)
         self.letters = self.length - self.symbols - self.punctuation - self.digits
         self.shouted = np.asarray(pc.utf8_is_upper(vocabulary)) & (self.letters > 1)
         self.capitalised = np.asarray(pc.utf8_is_title(vocabulary))

@@ -53,7 +53,8 @@ def benchmark_items(spark):
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    texts = [f"{prose(100 + i, 50)} {t} {prose(200 + i, 50)}" for i, t in enumerate([*LEAKS, *CLEAN])]
+    passages = enumerate([*LEAKS, *CLEAN])
+    texts = [f"{prose(100 + i, 50)} {passage} {prose(200 + i, 50)}" for i, passage in passages]
     texts[0] = f"{prose(300, 30_000)} {ORIGINAL}"
     texts += ["Which metal melts", "at 30 degrees?"]
     return documents(spark, [*enumerate(texts), *ODD_ROWS], 1).sortWithinPartitions("doc_id")
