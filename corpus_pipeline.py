@@ -19,7 +19,7 @@ from loanlens.sources.output import Output
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what a classifier trained on weak labels of ``docs`` rejects, and texts without words."""
+    """Drop texts without words, and what a classifier weakly trained on ``docs`` rejects."""
     return QualityClassifier.fit(docs).keep(docs)
 
 
@@ -65,7 +65,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``, storing each result under its stage's name."""
+    """Apply all stages to the documents in ``sf_dir``, and store each result under its name."""
     output, docs = Output(spark, output_dir, "corpus-pipeline"), read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = output.write(name, stage(spark, docs, sf_dir))
