@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,17 +38,28 @@ def add(left, right):
 
 @dataclass(frozen=True)
 class RowBlocks:
-    """A table of ``block`` values, each a pickled array with one row per column of the data."""
+    """A table of ``block`` values, each a pickled array with one row per column of the data.
+
+    A table that is not ``packed`` holds the data themselves, and each batch of it is a block.
+    """
 
     table: DataFrame
     partitions: int
+    packed: bool = True
+
+    def flat_map(self, kernel: Callable, schema: str) -> DataFrame:
+        """The record batches that ``kernel`` yields for every block, as a table."""
+        packed = self.packed
+        return self.table.mapInArrow(
+            lambda batches: chain.from_iterable(map(kernel, _blocks(batches, packed))), schema
+        )
 
     def reduce(self, kernel: Callable, merge: Callable = add, bulky: bool = False):
         """Apply ``kernel`` to every block and merge the results; ``None`` without rows.
 
         ``bulky`` results, of megabytes each, are merged in smaller groups.
         """
-        fan_in = BULKY_FAN_IN if bulky else FAN_IN
+        fan_in, packed = BULKY_FAN_IN if bulky else FAN_IN, self.packed
 
         def partial(branch: int, results: Iterator) -> Iterator[pa.RecordBatch]:
             for first in results:
@@ -55,8 +67,7 @@ class RowBlocks:
                 yield pa.record_batch({"branch": [branch // fan_in], "partial": [merged]})
 
         def leaf(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = (_unpack(cell) for batch in batches for cell in batch["block"])
-            return partial(TaskContext.get().partitionId(), map(kernel, blocks))
+            return partial(TaskContext.get().partitionId(), map(kernel, _blocks(batches, packed)))
 
         def node(group: pa.Table) -> pa.Table:
             results = map(_unpack, group["partial"])
@@ -92,8 +103,9 @@ def pack(df: DataFrame) -> DataFrame:
 
 
 def single_pass(df: DataFrame) -> RowBlocks:
-    """The blocks of ``df`` for a fit that reads them only once, so that nothing is cached."""
-    return RowBlocks(pack(df), df.rdd.getNumPartitions())
+    """The blocks of ``df`` for a fit that reads them only once, straight from the rows."""
+    rows = _as_doubles(df)
+    return RowBlocks(rows, rows.rdd.getNumPartitions(), packed=False)
 
 
 @contextmanager
@@ -135,6 +147,11 @@ def block_row(block: object) -> pa.RecordBatch:
     return pa.record_batch({"block": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})
 
 
+def _blocks(batches: Iterator[pa.RecordBatch], packed: bool) -> Iterator:
+    for batch in batches:
+        yield from map(_unpack, batch["block"]) if packed else [as_matrix(batch)]
+
+
 def _unpack(cell: pa.BinaryScalar):
     return pickle.loads(cell.as_buffer())
 

@@ -19,10 +19,7 @@ HOT_FACTOR = 8
 def join_lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join a table that is usually small: by broadcast if it proves so, else by salted shuffle.
-
-    This is the only place where the library asks for a broadcast.
-    """
+    """Join a table that is usually small: by broadcast if it proves so, else by salted shuffle."""
     table = materialize(table)
     if table.isLocal():
         return rows.join(F.broadcast(table), list(on), how)

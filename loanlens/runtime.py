@@ -10,17 +10,23 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructField, StructType
+
+from loanlens.functions.sqltext import quote
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SMALL_TABLE_ROWS = 200_000
 SMALL_TABLE_BYTES = 32 * 2**20
 
+_PROVEN_LARGE: WeakSet[DataFrame] = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, for checkpoints and unnamed job output.
@@ -96,13 +102,26 @@ def collect_bounded(df: DataFrame, what: str, limit: int = SMALL_TABLE_ROWS) ->
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a summary table once: in memory if it proves small, else as a checkpoint."""
-    if df.isLocal():
+    """Compute a summary table once, and keep it in memory if it proves small.
+
+    The table is checkpointed and measured on the way, so nothing leaves the executors before its
+    size is known. Materialising the result again costs nothing.
+    """
+    if df.isLocal() or df in _PROVEN_LARGE:
         return df
-    head = df.limit(SMALL_TABLE_ROWS + 1).toArrow()
-    if head.num_rows > SMALL_TABLE_ROWS or head.nbytes > SMALL_TABLE_BYTES:
-        return checkpoint(df)
-    return df.sparkSession.createDataFrame(head, df.schema)
+    size = Observation()
+    row_bytes = " + ".join(["0L", *map(_bytes_of, df.schema)])
+    stored = checkpoint(df.observe(size, F.expr("count(*) n"), F.expr(f"sum({row_bytes}) bytes")))
+    if size.get["n"] > SMALL_TABLE_ROWS or (size.get["bytes"] or 0) > SMALL_TABLE_BYTES:
+        _PROVEN_LARGE.add(stored)
+        return stored
+    return df.sparkSession.createDataFrame(stored.toArrow(), df.schema)
+
+
+def _bytes_of(field: StructField) -> str:
+    if isinstance(field.dataType, NumericType):
+        return "8"
+    return f"8 + coalesce(octet_length(string({quote(field.name)})), 0)"
 
 
 def compact(df: DataFrame) -> DataFrame:

@@ -9,6 +9,12 @@ from tests.books import write_awkward_book
 from tests.support import Runs
 
 
+def stored_book(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -29,13 +35,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def small_book() -> str:
     """A few hundred loans."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return stored_book("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def regular_book() -> str:
     """A few thousand loans."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return stored_book("sf0.01")
 
 
 @pytest.fixture(scope="session")
