@@ -75,16 +75,27 @@ def hosmer_lemeshow_test(
 def fit_density(scores: DataFrame, by: Sequence[str] = (), bins: int = 20) -> DataFrame:
     """A density histogram of ``fit`` in equal-width bins over each group's range."""
     fits = scores.where(present("fit", *by)).select(*by, "fit")
-    ranges = fits.groupBy(*by).agg(
-        F.expr("min(fit) - IF(min(fit) = max(fit), 0.5D, 0) AS low"),
-        F.expr("max(fit) + IF(min(fit) = max(fit), 0.5D, 0) AS high"),
-    )
-    place = f"int(least({bins - 1}, floor(try_divide({bins} * (fit - low), high - low))))"
+    ranges = fits.groupBy(*by).agg(*histogram_range("min(fit)", "max(fit)"))
+    counts = attach(fits, ranges, by).groupBy(*by, "low", "high", histogram_bin(bins)).count()
+    return density_table(counts, by, bins)
+
+
+def histogram_range(least: str, greatest: str) -> tuple[Column, Column]:
+    """``low`` and ``high`` from SQL for the extreme fits; a constant fit gets a width of 1."""
+    margin = f"IF({least} = {greatest}, 0.5D, 0)"
+    return F.expr(f"{least} - {margin} AS low"), F.expr(f"{greatest} + {margin} AS high")
+
+
+def histogram_bin(bins: int) -> Column:
+    """The equal-width ``bin`` of ``fit`` between ``low`` and ``high``, which the last includes."""
+    place = f"floor(try_divide({bins} * (fit - low), high - low))"
+    return F.expr(f"int(least({bins - 1}, {place})) AS bin")
+
+
+def density_table(counts: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
+    """All bins of each group with edges and density, from the ``count`` of each occupied one."""
     return (
-        attach(fits, ranges, by)
-        .groupBy(*by, "low", "high", F.expr(f"{place} AS bin"))
-        .count()
-        .groupBy(*by, "low", "high")
+        counts.groupBy(*by, "low", "high")
         .agg(
             F.expr("map_from_entries(collect_list((bin, count))) AS counts"),
             F.expr("sum(count) AS total"),

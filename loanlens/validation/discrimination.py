@@ -13,7 +13,7 @@ from loanlens.functions.basis import band, leading_bits
 from loanlens.functions.sqltext import number, numbers, quote
 from loanlens.operators.joins import attach
 from loanlens.operators.ordering import range_splits, with_range, with_running_totals
-from loanlens.runtime import materialize
+from loanlens.runtime import checkpoint, materialize
 
 BAND_BITS = 9
 
@@ -26,8 +26,8 @@ def auc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     One row per group with ``auc``, which is null if a class is absent.
     """
-    distinct_scores = _class_counts(scores, by, "fit")
-    ranged = with_range(distinct_scores, "fit", range_splits(scores, "fit"), "band")
+    tally = checkpoint(_class_counts(scores, by, "fit"))
+    ranged = with_range(tally, "fit", range_splits(tally, "fit"), "band")
     within = Window.partitionBy(*by, "band").orderBy("fit")
     through = F.sum("others").over(within.rowsBetween(Window.unboundedPreceding, 0))
     bands = (
@@ -39,7 +39,7 @@ def auc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.expr("sum(others) AS others"),
         )
     )
-    return _auc_of_bands(bands, by).select(*by, "auc")
+    return auc_of_bands(bands, by).select(*by, "auc")
 
 
 def approximate_auc(scores: DataFrame, by: Sequence[str] = (), error: float = 0.005) -> DataFrame:
@@ -55,7 +55,7 @@ def approximate_auc(scores: DataFrame, by: Sequence[str] = (), error: float = 0.
         .withColumn("wins", F.expr("defaults * (others / 2)"))
     )
     doubt = f"try_divide(sum(IF(mixed, wins, 0)), {_PAIRS}) > {number(error)} AS doubtful"
-    estimates = materialize(_auc_of_bands(bands, by, F.expr(doubt)))
+    estimates = materialize(auc_of_bands(bands, by, F.expr(doubt)))
     if not estimates.where("doubtful").isEmpty():
         doubtful = attach(scores, estimates.select(*by, "doubtful"), by).where("doubtful")
         estimates = attach(estimates, auc(doubtful, by).withColumnRenamed("auc", "exact"), by)
@@ -65,15 +65,13 @@ def approximate_auc(scores: DataFrame, by: Sequence[str] = (), error: float = 0.
 
 def roc_points(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The whole ROC curve: a starting point, then one per distinct score from the highest down."""
-    totals = materialize(
-        _class_counts(scores, by).withColumnsRenamed(
-            {"defaults": "all_defaults", "others": "all_others"}
-        )
-    )
+    tally = checkpoint(_class_counts(scores, by, "fit"))
+    sums = (F.sum(name).alias(f"all_{name}") for name in ("defaults", "others"))
+    totals = materialize(tally.groupBy(*by).agg(*sums))
     points = with_running_totals(
-        _class_counts(scores, by, "fit"),
+        tally,
         "fit",
-        range_splits(scores, "fit"),
+        range_splits(tally, "fit"),
         {"point_no": F.lit(1), "tp": F.col("defaults"), "fp": F.col("others")},
         by,
         descending=True,
@@ -158,8 +156,8 @@ def _class_counts(scores: DataFrame, by: Sequence[str], *within: str) -> DataFra
     return scores.groupBy(*by, *within).agg(*_class_sizes())
 
 
-def _auc_of_bands(bands: DataFrame, by: Sequence[str], *extras: Column) -> DataFrame:
-    """Add the pairs won across bands to the ``wins`` within them."""
+def auc_of_bands(bands: DataFrame, by: Sequence[str], *extras: Column) -> DataFrame:
+    """The AUC from ordered bands of ``defaults`` and ``others``, and the ``wins`` within each."""
     through = F.sum("others").over(Window.partitionBy(*by).orderBy("band"))
     return (
         bands.withColumn("lower", through - F.col("others"))

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.distributions import binomial_at_least
 from loanlens.functions.scalars import entropy, surprisal
-from loanlens.functions.sqltext import quote
+from loanlens.functions.sqltext import present, quote
 from loanlens.operators.correlation import pearson
 from loanlens.operators.joins import attach
-from loanlens.runtime import materialize, run_concurrently
+from loanlens.runtime import compact, materialize, run_concurrently
 from loanlens.sources.output import Output
-from loanlens.validation.calibration import fit_density, jeffreys_p, quantile_calibration, real_fit
+from loanlens.validation.calibration import jeffreys_p
 from loanlens.validation.discrimination import auc
+from loanlens.validation.ranked import RankedScores
 
 REPORT_METRICS = (
     "mean_outcome",
@@ -72,21 +73,10 @@ def validation_metrics(
     with values outside 0..1. For a ``continuous`` outcome, their classes are "at least the
     group's mean" and "below it".
     """
-    label = "outcome"
     if continuous:
         means = scores.groupBy(*by).agg(F.expr("least(avg(outcome), max(outcome)) AS _mean"))
-        scores = attach(scores, means, by).withColumn("_high", F.expr("int(outcome >= _mean)"))
-        label = "_high"
-    for_probabilities = {
-        "auc": F.col("auc"),
-        "log_loss": F.col("log_loss"),
-        "binomial_p": binomial_at_least("defaults", "n", "mean_fit"),
-        "jeffreys_p": jeffreys_p("defaults", "n", "mean_fit"),
-    }
-    in_range = F.col("in_range")
-    return ranking_metrics(scores, by, label).withColumns(
-        {name: F.when(in_range, value) for name, value in for_probabilities.items()}
-    )
+        return _with_tests(ranking_metrics(_with_classes(scores, means, by), by, "_high"))
+    return _with_tests(ranking_metrics(scores, by))
 
 
 def holdout_metrics(scored: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
@@ -107,22 +97,42 @@ def write_report(
     """Write the four tables of a validation report below ``report/`` and return the metrics.
 
     They are ``metrics``, ``real_fit`` per period, the ``fit_histogram`` and the decile
-    ``calibration`` curve. ``scores`` is read several times, so store it first if it is costly.
+    ``calibration`` curve. ``scores`` is read three times, so store it first if it is costly.
     """
+    spark = scores.sparkSession
+    periods = scores.groupBy(*by, time).agg(
+        F.expr("count(*) AS n"),
+        F.expr("avg(fit) AS mean_fit"),
+        F.expr("sum(outcome) AS outcomes"),
+        F.expr("max(outcome) AS highest"),
+    )
+    label = "outcome"
+    if continuous:
+        periods = materialize(periods)
+        mean = F.expr("least(sum(outcomes) / sum(n), max(highest)) AS _mean")
+        scores, label = _with_classes(scores, compact(periods).groupBy(*by).agg(mean), by), "_high"
+    by_period = periods.where(present(*by, time)).select(
+        *by, time, "n", "mean_fit", F.expr("outcomes / n AS mean_outcome")
+    )
+    ranked, errors, _ = run_concurrently(
+        spark,
+        lambda: RankedScores.of(scores, by, label),
+        lambda: materialize(error_metrics(scores, by, label)),
+        lambda: output.write("report/real_fit", by_period),
+    )
 
     def metrics() -> DataFrame:
         shown = [
             F.col(name) if decimals is None else F.bround(name, decimals).alias(name)
             for name in REPORT_METRICS
         ]
-        return validation_metrics(scores, by, continuous).select(*by, "n", *shown)
+        return _with_tests(attach(compact(errors), ranked.auc(), by)).select(*by, "n", *shown)
 
     stored_metrics, *_ = run_concurrently(
-        scores.sparkSession,
-        lambda: output.write("report/metrics", materialize(metrics())),
-        lambda: output.write("report/real_fit", real_fit(scores, [*by, time])),
-        lambda: output.write("report/fit_histogram", fit_density(scores, by)),
-        lambda: output.write("report/calibration", quantile_calibration(scores, by)),
+        spark,
+        lambda: output.write("report/metrics", metrics()),
+        lambda: output.write("report/fit_histogram", ranked.histogram()),
+        lambda: output.write("report/calibration", ranked.calibration()),
     )
     return stored_metrics
 
@@ -144,3 +154,18 @@ def information_summary(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             entropy(F.avg("outcome")).alias("base_entropy"),
         )
     )
+
+
+def _with_classes(scores: DataFrame, means: DataFrame, by: Sequence[str]) -> DataFrame:
+    return attach(scores, means, by).withColumn("_high", F.expr("int(outcome >= _mean)"))
+
+
+def _with_tests(metrics: DataFrame) -> DataFrame:
+    for_probabilities = {
+        "auc": F.col("auc"),
+        "log_loss": F.col("log_loss"),
+        "binomial_p": binomial_at_least("defaults", "n", "mean_fit"),
+        "jeffreys_p": jeffreys_p("defaults", "n", "mean_fit"),
+    }
+    in_range = F.col("in_range")
+    return metrics.withColumns({name: F.when(in_range, v) for name, v in for_probabilities.items()})
