@@ -2,8 +2,7 @@
 
 Groups up to :data:`MAX_TASK_POINTS` are clustered side by side, each inside one task. Larger
 ones take a distributed way to the same merges: the spanning tree for single linkage, and sweeps
-of mutual nearest neighbours for the other two. There, single-linkage merges of three or more
-clusters at exactly the same non-zero height may be listed in a different order.
+of mutual nearest neighbours for the other two.
 
 A cluster is named by its smallest id, and ties go to the pair with the smallest names.
 """
@@ -12,7 +11,7 @@ import heapq
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, islice
 
 import numpy as np
 import pandas as pd
@@ -21,17 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.clustering.agglomeration import LINKAGES, Merges, agglomerate, distance_matrix
-from loanlens.clustering.kmeans import Cells, condense, nearest_centre, point_blocks
 from loanlens.clustering.reciprocal import reciprocal_edges
-from loanlens.clustering.spanning_tree import Components, distinct_sites, site_edges
-from loanlens.functions.sqltext import present
+from loanlens.clustering.spanning_tree import Components, distinct_sites, local_edges, tree_among
 from loanlens.operators.blocks import as_matrix
 from loanlens.operators.joins import attach, join_lookup, salted_join
 from loanlens.operators.ordering import with_row_number
-from loanlens.runtime import checkpoint, local_table, materialize, parallelism, run_concurrently
+from loanlens.runtime import checkpoint, materialize, parallelism, run_concurrently
 
 MAX_TASK_POINTS = 3072
-SUMMARY_CELLS = 1024
 
 # How many times more merges than points one task can hold: merges need no distance matrix.
 MERGES_PER_TASK_POINT = 256
@@ -88,48 +84,6 @@ def cluster_labels(
     return labels.unionByName(members)
 
 
-def summarized_clusters(
-    df: DataFrame,
-    columns: Sequence[str],
-    n_clusters: int,
-    linkages: Sequence[str],
-    n_cells: int = SUMMARY_CELLS,
-    seed: int = 2,
-) -> DataFrame:
-    """Approximate clusters of a whole table, in three scans and without a shuffle.
-
-    All rows are condensed into ``n_cells`` weighted cells, and the cells are agglomerated. That
-    is exact while there are no more distinct rows than cells. Each row comes back once per
-    ``linkage`` with its ``segment``, numbered by ascending mean, and the segment's ``n_members``.
-    """
-    with point_blocks(df, columns, seed) as blocks:
-        cells = condense(blocks, n_cells)
-    landmarks = cells.landmarks if cells else None
-    segments = local_table(
-        df.sparkSession,
-        _cell_segments(cells, n_clusters, linkages) if cells else [],
-        "_cell bigint, linkage string, segment int, n_members bigint",
-    )
-
-    @F.pandas_udf("bigint")
-    def cell_of(*coordinates: pd.Series) -> pd.Series:
-        return pd.Series(nearest_centre(np.array(coordinates, dtype=float), landmarks))
-
-    located = df.where(present(*columns)).withColumn("_cell", cell_of(*columns))
-    return join_lookup(located, segments, ["_cell"], "left").drop("_cell")
-
-
-def _cell_segments(cells: Cells, n_clusters: int, linkages: Sequence[str]) -> Iterator[tuple]:
-    distances = distance_matrix(cells.means.T)
-    for linkage in linkages:
-        names = agglomerate(distances, cells.sizes, linkage).cut(n_clusters)
-        clusters = [np.flatnonzero(names == name) for name in np.unique(names)]
-        clusters.sort(key=lambda own: np.average(cells.means[own], 0, cells.sizes[own]).tolist())
-        for segment, own in enumerate(clusters):
-            size = int(cells.sizes[own].sum())
-            yield from ((cell, linkage, segment, size) for cell in own.tolist())
-
-
 def _split_by_size(points: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
     large = materialize(points.groupBy("group").count().where(f"count > {limit}").select("group"))
     if large.isEmpty():
@@ -154,38 +108,53 @@ def _within_tasks(points: DataFrame, linkages: Sequence[str], describe, schema:
 
 
 def _large_edges(points: DataFrame, linkages: Sequence[str], task_points: int) -> DataFrame:
-    """For each linkage, one edge per merge, between any two members of the clusters it joins."""
+    """For each linkage, edges between members of the clusters that merge, with their ``step``.
+
+    A merge has one edge, but where single-linkage merges tie, their order depends on every edge
+    of that length. All those edges then stand in for them, at the step of the first.
+    """
     sites, zero_edges = distinct_sites(points)
 
     def edges_of(linkage: str) -> DataFrame:
-        if linkage == "single":
-            edges = site_edges(sites, max(task_points // 12, 1))
-        else:
+        if linkage != "single":
             edges = reciprocal_edges(sites, linkage, max(task_points // 3, 2))
-        return zero_edges.unionByName(edges).withColumn("linkage", F.lit(linkage))
+            return _numbered(zero_edges.unionByName(edges)).withColumn("linkage", F.lit(linkage))
+        per_tile, level = max(task_points // 12, 1), ["group", "height"]
+        candidates = checkpoint(local_edges(sites, per_tile, keep_ties=True))
+        edges = _numbered(zero_edges.unionByName(tree_among(candidates, sites.count(), per_tile)))
+        ties = materialize(
+            edges.where("height > 0")
+            .groupBy(*level, "n_steps")
+            .agg(F.min("step").alias("step"), F.count("*").alias("tied"))
+            .where("tied > 1")
+        )
+        tied = join_lookup(candidates, ties, level).select(*edges.columns)
+        alone = join_lookup(edges, ties, level, "left_anti")
+        return alone.unionByName(tied).withColumn("linkage", F.lit(linkage))
 
     tasks = (lambda linkage=linkage: edges_of(linkage) for linkage in linkages)
     return reduce(DataFrame.unionByName, run_concurrently(points.sparkSession, *tasks))
 
 
+def _numbered(edges: DataFrame) -> DataFrame:
+    numbered = with_row_number(edges, ["group", "height", "id_a", "id_b"], "place")
+    spans = numbered.groupBy("group").agg(F.expr("min(place) first"), F.expr("count(*) n_steps"))
+    step = F.expr("place - first + 1")
+    return attach(numbered, spans, ["group"]).withColumn("step", step).drop("place", "first")
+
+
 def _replay(edges: DataFrame, task_points: int, keep: int) -> Iterator[DataFrame]:
     """Turn edges into named, sized merges until ``keep`` clusters remain, a stretch at a time.
 
-    A task replays one bounded stretch of one group's edges. The edges still to come are then
-    renamed by a join, so no task ever needs to know a whole group.
+    A task replays one bounded stretch of one group's edges, extended to the end of a tie. The edges
+    still to come are then renamed by a join, so no task ever needs to know a whole group.
     """
-    key = ["group", "linkage"]
-    numbered = with_row_number(edges, [*key, "height", "id_a", "id_b"], "place")
-    spans = numbered.groupBy(*key).agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    pending = (
-        attach(numbered, spans, key)
-        .where(f"place <= last - {keep - 1}")
-        .selectExpr("*", "place - first + 1 AS step", "1L AS size_a", "1L AS size_b")
-    )
+    pending = edges.selectExpr("*", f"n_steps - {keep - 1} last_step", "1L size_a", "1L size_b")
+    pending = checkpoint(pending.where("step <= last_step"))
     stretch = MERGES_PER_TASK_POINT * task_points
     last_step = pending.agg(F.max("step")).first()[0] or 0
     for end in range(stretch, last_step + stretch, stretch):
-        due = pending.where(f"step <= {end}").groupBy(*key)
+        due = pending.where(f"step <= {end}").groupBy("group", "linkage")
         merges = checkpoint(due.applyInPandas(_replay_stretch, f"{_MERGES}, final_id bigint"))
         yield merges
         if end < last_step:
@@ -195,10 +164,17 @@ def _replay(edges: DataFrame, task_points: int, keep: int) -> Iterator[DataFrame
 
 def _replay_stretch(key: tuple, edges: pd.DataFrame) -> pd.DataFrame:
     """Merges in order, each with the name that its cluster has at the end of the stretch."""
-    edges = edges.sort_values("step")
+    edges, clusters = edges.sort_values("step"), Components()
+    first, last = edges["step"].min(), edges["last_step"].min()
+    merges = islice(_merges_in_order(edges, clusters), last - first + 1)
+    table = pd.DataFrame(merges, columns=["left_id", "right_id", "height", "n_members"])
+    final_id = table["left_id"].map(clusters.find)
+    return table.assign(group=key[0], linkage=key[1], step=table.index + first, final_id=final_id)
+
+
+def _merges_in_order(edges: pd.DataFrame, clusters: Components) -> Iterator[tuple]:
     id_a, id_b = edges["id_a"].tolist(), edges["id_b"].tolist()
     sizes = dict(zip(id_a + id_b, edges["size_a"].tolist() + edges["size_b"].tolist()))
-    clusters, merges = Components(), []
     for height, tied in groupby(zip(edges["height"], id_a, id_b), key=lambda edge: edge[0]):
         adjacent = defaultdict(list)
         for _, *ends in tied:
@@ -212,12 +188,9 @@ def _replay_stretch(key: tuple, edges: pd.DataFrame) -> pd.DataFrame:
                 right = heapq.heappop(reachable)
                 if clusters.join(left, right):
                     sizes[left] += sizes[right]
-                    merges.append((left, right, height, sizes[left]))
+                    yield left, right, height, sizes[left]
                     for further in adjacent.pop(right):
                         heapq.heappush(reachable, further)
-    table = pd.DataFrame(merges, columns=["left_id", "right_id", "height", "n_members"])
-    final_id = table["left_id"].map(clusters.find)
-    return table.assign(group=key[0], linkage=key[1], step=edges["step"].values, final_id=final_id)
 
 
 def _rename(df: DataFrame, merges: DataFrame, name: str, size: str) -> DataFrame:

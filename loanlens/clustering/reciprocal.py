@@ -1,65 +1,103 @@
 """Exact complete and average linkage for groups too large for one task.
 
 Under these linkages, two clusters that are each other's nearest neighbour will be merged
-whatever happens elsewhere (Sumengen et al., 2021). Each sweep merges all such pairs, which
-removes about a third of the clusters, until one task can finish the hierarchy.
+whatever happens elsewhere (Sumengen et al., 2021). A sweep merges all such pairs. Then each block
+goes on merging by itself, for as long as its pairs are closer than anything outside it, so even a
+chain in which each merge waits for the one before advances by a block in two sweeps. Sweeps repeat
+until one task can finish the hierarchy.
 
 Clusters are lined up along a space-filling curve and cut into blocks of a fixed number of
 points. A task holds two blocks and reduces them to distances between clusters, never emitting
-pairs of points. A sweep compares only blocks that are close. The last merges, however, are
-defined over all distances between their members, so finishing is quadratic in arithmetic.
+pairs of points. A sweep compares only close blocks, which it finds down a tree of boxes. The last
+merges are defined over all distances between their members. Complete linkage needs only the
+corners of convex hulls for them, but for average linkage that step is quadratic in arithmetic.
 """
 
+import logging
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.clustering.agglomeration import agglomerate
-from loanlens.clustering.tiles import tile_points, with_blocks
+from loanlens.clustering.agglomeration import AVERAGE_BITS, agglomerate, comparable
+from loanlens.clustering.tiles import BRANCHING, tile_points, with_blocks
+from loanlens.functions.basis import leading_bits
 from loanlens.operators.joins import join_lookup
 from loanlens.operators.ordering import with_row_number
-from loanlens.runtime import checkpoint, materialize, parallelism
+from loanlens.runtime import checkpoint, compact, materialize, parallelism
 
-_PARTIALS = "group bigint, id_a bigint, id_b bigint, amount double, pairs double"
+logger = logging.getLogger(__name__)
+
+_PARTIALS = "group bigint, id_a bigint, id_b bigint, amount double, pairs double, local boolean"
 _EDGES = "group bigint, height double, id_a bigint, id_b bigint"
+_SWEPT = (
+    f"{_EDGES}, vertex bigint, x double, y double, weight bigint, cluster bigint, needed boolean"
+)
 _SITE = ("group", "vertex", "x", "y", "weight")
 _TASK = ("group", "first_block", "last_block")
+_BOX = ("min(x_low) x_low", "max(x_high) x_high", "min(y_low) y_low", "max(y_high) y_high")
 
 
 def reciprocal_edges(sites: DataFrame, linkage: str, block_size: int) -> DataFrame:
     """The merges of each ``group`` of distinct, weighted sites, as edges between cluster names."""
     members = tile_points(sites).selectExpr(*_SITE, "id AS cluster")
     found = []
-    while True:
+    for sweep in count(1):
         clusters = materialize(_clusters(members))
         few = materialize(clusters.groupBy("group").agg(F.expr(f"count(*) <= {block_size} AS few")))
         described = join_lookup(members, clusters, ["group", "cluster"])
         numbered = with_row_number(described, ["group", "anchor", "vertex"], "place")
         blocks = join_lookup(with_blocks(numbered, "place", block_size, "block"), few, ["group"])
 
-        finishing, ongoing = few.selectExpr("count_if(few)", "count_if(NOT few)").first()
+        finishing, ongoing = compact(few).selectExpr("count_if(few)", "count_if(NOT few)").first()
         if finishing or not ongoing:
             distances = _cluster_distances(blocks.where("few"), linkage, keep_all=True)
             remaining = join_lookup(clusters, few, ["group"]).where("few")
             found.append(_finish(remaining, distances, linkage))
         if not ongoing:
-            return reduce(DataFrame.unionByName, found)
-
-        blocks = blocks.where("NOT few")
-        merges = checkpoint(_mutual_pairs(_cluster_distances(blocks, linkage, keep_all=False)))
+            # A mutual pair within a block may have been found by that block as well.
+            return reduce(DataFrame.unionByName, found).dropDuplicates(["group", "id_b"])
+        logger.info("%s linkage, sweep %d: %d groups", linkage, sweep, ongoing)
+        merges, members = _sweep(blocks.where("NOT few"), linkage)
         found.append(merges)
-        renames = merges.selectExpr("group", "id_b AS cluster", "id_a AS merged_into")
-        renamed = join_lookup(blocks, renames, ["group", "cluster"], "left")
-        members = renamed.selectExpr(*_SITE, "coalesce(merged_into, cluster) AS cluster")
+
+
+def _sweep(blocks: DataFrame, linkage: str) -> tuple[DataFrame, DataFrame]:
+    """The merges that are certain by now, and the sites with their clusters after them."""
+    height = leading_bits("height", AVERAGE_BITS) if linkage == "average" else F.col("height")
+    nearest = checkpoint(
+        _cluster_distances(blocks, linkage, keep_all=False)
+        .withColumn("height", height)
+        .withColumn("cluster", F.expr("explode(array(id_a, id_b))"))
+        .groupBy("group", "cluster")
+        .agg(
+            F.expr("min((height, id_a, id_b)) AS edge"),
+            F.expr("min(IF(local, NULL, height)) AS outside"),
+        )
+    )
+    mutual = nearest.groupBy("group", "edge").count().where("count = 2").select("group", "edge.*")
+    swept = checkpoint(
+        join_lookup(blocks, nearest.drop("edge"), ["group", "cluster"])
+        .repartition(parallelism(blocks.sparkSession), "group", "block")
+        .groupBy("group", "block")
+        .applyInArrow(lambda block: _merge_within(block.sort_by("place"), linkage), _SWEPT)
+    )
+    renames = mutual.selectExpr("group", "id_b AS cluster", "id_a AS merged_into")
+    renamed = join_lookup(swept.where("needed"), renames, ["group", "cluster"], "left")
+    return (
+        swept.where("height IS NOT NULL").select(*mutual.columns).union(mutual),
+        renamed.selectExpr(*_SITE, "coalesce(merged_into, cluster) AS cluster"),
+    )
 
 
 def _clusters(members: DataFrame) -> DataFrame:
     """Each cluster's size, its first place on the curve and its bounding box."""
     return members.groupBy("group", "cluster").agg(
         F.sum("weight").alias("size"),
+        F.count("*").alias("sites"),
         F.min("vertex").alias("anchor"),
         *(F.min(axis).alias(f"{axis}_low") for axis in "xy"),
         *(F.max(axis).alias(f"{axis}_high") for axis in "xy"),
@@ -73,23 +111,27 @@ def _block_pairs(blocks: DataFrame, keep_all: bool) -> DataFrame:
     its nearest neighbour than that box's diagonal.
     """
     diagonal = "hypot(max(x_high) - min(x_low), max(y_high) - min(y_low)) * (1 + 1e-9)"
-    boxes = blocks.groupBy("group", "block", "n_blocks").agg(
-        F.expr(
-            f"""struct(min(x_low) AS x_low, max(x_high) AS x_high,
-                       min(y_low) AS y_low, max(y_high) AS y_high,
-                       IF(min(cluster) < max(cluster), {diagonal}, double('inf')) AS reach) AS a"""
-        )
-    )
-    boxes = materialize(boxes)
-    pairs = boxes.selectExpr(
-        "group", "a", "block AS first_block", "explode(sequence(block, n_blocks - 1)) AS last_block"
-    )
-    if keep_all:
-        return pairs.select(*_TASK)
-    others = boxes.selectExpr("group", "block AS last_block", "a AS b")
+    reach = f"IF({not keep_all} AND min(cluster) < max(cluster), {diagonal}, double('inf')) reach"
+    leaves = blocks.groupBy("group", F.col("block").alias("node")).agg(*map(F.expr, (*_BOX, reach)))
+    levels = [compact(materialize(leaves))]
+    last_block = levels[0].agg(F.max("node")).first()[0] or 0
+    while BRANCHING ** (len(levels) - 1) <= last_block:
+        parents = levels[-1].groupBy("group", F.expr(f"node DIV {BRANCHING} AS node"))
+        levels.append(parents.agg(*map(F.expr, (*_BOX, "max(reach) reach"))))
+
     gaps = (f"greatest(a.{v}_low - b.{v}_high, b.{v}_low - a.{v}_high, 0)" for v in "xy")
-    close = f"hypot({', '.join(gaps)}) <= greatest(a.reach, b.reach)"
-    return join_lookup(pairs, others, ["group", "last_block"]).where(close).select(*_TASK)
+    close = f"a.node <= b.node AND hypot({', '.join(gaps)}) <= greatest(a.reach, b.reach)"
+    pairs = levels.pop().select("group", "node", "node").toDF(*_TASK)
+    for boxes in reversed(levels):
+        children = boxes.selectExpr("group", f"node DIV {BRANCHING}", "struct(*)")
+        pairs = (
+            pairs.join(children.toDF("group", "first_block", "a"), ["group", "first_block"])
+            .join(children.toDF("group", "last_block", "b"), ["group", "last_block"])
+            .where(close)
+            .select("group", "a.node", "b.node")
+            .toDF(*_TASK)
+        )
+    return pairs
 
 
 def _cluster_distances(blocks: DataFrame, linkage: str, keep_all: bool) -> DataFrame:
@@ -105,7 +147,7 @@ def _cluster_distances(blocks: DataFrame, linkage: str, keep_all: bool) -> DataF
     visits = _block_pairs(blocks, keep_all).withColumn(
         "block", F.expr("explode(array_distinct(array(first_block, last_block)))")
     )
-    points = blocks.select("group", "block", "place", "cluster", "anchor", "x", "y", "weight")
+    points = blocks.select(*_SITE, "block", "place", "cluster", "anchor", "sites")
     height = "max(amount)" if linkage == "complete" else "sum(amount) / sum(pairs)"
     return (
         join_lookup(points, visits, ["group", "block"])
@@ -113,15 +155,19 @@ def _cluster_distances(blocks: DataFrame, linkage: str, keep_all: bool) -> DataF
         .groupBy(*_TASK)
         .applyInArrow(compare, _PARTIALS)
         .groupBy("group", "id_a", "id_b")
-        .agg(F.expr(f"{height} AS height"))
+        .agg(F.expr(f"{height} AS height"), F.expr("every(local) AS local"))
     )
 
 
-def _block_partials(rows: pa.Table, columns: pa.Table, linkage: str, keep_all: bool) -> dict:
-    """What two blocks, in curve order, contribute to the distances between their clusters."""
-    (row_anchors, row_starts), (column_anchors, column_starts) = (
-        np.unique(side["anchor"].to_numpy(), return_index=True) for side in (rows, columns)
-    )
+def _runs(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Where each cluster of a block starts, and whether it lies wholly in the block."""
+    _, starts, lengths = np.unique(block["anchor"], return_index=True, return_counts=True)
+    return starts, lengths == block["sites"].to_numpy()[starts]
+
+
+def _amounts(rows: pa.Table, columns: pa.Table, linkage: str) -> tuple[np.ndarray, np.ndarray]:
+    """Between the clusters of two blocks: the greatest or summed distance, and its divisor."""
+    (row_starts, _), (column_starts, _) = _runs(rows), _runs(columns)
 
     def across(name: str, operation: np.ufunc) -> np.ndarray:
         return operation.outer(rows[name].to_numpy().astype(float), columns[name].to_numpy())
@@ -132,34 +178,70 @@ def _block_partials(rows: pa.Table, columns: pa.Table, linkage: str, keep_all: b
     distances = np.sqrt(across("x", np.subtract) ** 2 + across("y", np.subtract) ** 2)
     if linkage == "complete":
         amount = per_pair(distances, np.maximum)
-        pairs = np.ones_like(amount)
-    else:
-        weights = across("weight", np.multiply)
-        amount, pairs = per_pair(distances * weights, np.add), per_pair(weights, np.add)
-
-    # A block's first and last cluster may go on in another block, so all their parts are kept.
-    # Between inner clusters the distance is complete, and only the nearest can matter.
-    wanted = row_anchors[:, None] < column_anchors
-    inner = wanted[1:-1, 1:-1]
-    if inner.size and not keep_all:
-        heights = np.where(inner, (amount / pairs)[1:-1, 1:-1], np.inf)
-        inner &= (heights == heights.min(axis=0)) | (heights == heights.min(axis=1)[:, None])
+        return amount, np.ones_like(amount)
+    weights = across("weight", np.multiply)
+    return per_pair(distances * weights, np.add), per_pair(weights, np.add)
+
+
+def _block_partials(rows: pa.Table, columns: pa.Table, linkage: str, keep_all: bool) -> dict:
+    """What two blocks, in curve order, contribute to the distances between their clusters."""
+    (row_starts, whole_rows), (column_starts, whole_columns) = _runs(rows), _runs(columns)
+    first, second = rows.take(row_starts), columns.take(column_starts)
+    amount, pairs = _amounts(rows, columns, linkage)
+
+    # All parts are kept for a cluster that goes on in another block. Between whole clusters the
+    # distance is complete, and only the nearest can matter.
+    wanted = np.less.outer(first["anchor"].to_numpy(), second["anchor"].to_numpy())
+    whole = wanted & np.outer(whole_rows, whole_columns)
+    if not keep_all:
+        heights = np.where(whole, comparable(amount / pairs, linkage), np.inf)
+        wanted &= ~whole | (heights == heights.min(axis=0)) | (heights == heights.min(1)[:, None])
     i, j = np.nonzero(wanted)
-    a, b = rows["cluster"].take(row_starts[i]), columns["cluster"].take(column_starts[j])
+    a, b = first["cluster"].take(i), second["cluster"].take(j)
     ends = {"id_a": np.minimum(a, b), "id_b": np.maximum(a, b)}
-    return {**ends, "amount": amount[i, j], "pairs": pairs[i, j]}
+    local = whole[i, j] & (rows["block"][0] == columns["block"][0])
+    return {**ends, "amount": amount[i, j], "pairs": pairs[i, j], "local": local}
 
 
-def _mutual_pairs(distances: DataFrame) -> DataFrame:
-    return (
-        distances.withColumn("cluster", F.expr("explode(array(id_a, id_b))"))
-        .groupBy("group", "cluster")
-        .agg(F.expr("min((height, id_a, id_b)) AS edge"))
-        .groupBy("group", "edge")
-        .count()
-        .where("count = 2")
-        .select("group", "edge.*")
-    )
+def _merge_within(block: pa.Table, linkage: str) -> pa.Table:
+    """A block's sites after its certain merges. An absorbed cluster's first site has its merge."""
+    (starts, whole), names = _runs(block), block["cluster"].to_numpy()
+    order = np.flatnonzero(whole)[np.argsort(names[starts[whole]])]
+    firsts, distances = starts[order], np.divide(*_amounts(block, block, linkage))
+    # Blocks that were not compared with this one are at least its diagonal away.
+    x, y = block["x"].to_numpy(), block["y"].to_numpy()
+    outside = np.fmin(block["outside"].to_numpy()[firsts], np.hypot(np.ptp(x), np.ptp(y)))
+    sizes = block["size"].to_numpy()[firsts]
+    merges = agglomerate(distances[np.ix_(order, order)], sizes, linkage, outside)
+
+    clusters, id_a, height = names.copy(), names.copy(), np.full(len(block), np.nan)
+    id_a[firsts[merges.right]] = names[firsts[merges.left]]
+    height[firsts[merges.right]] = merges.height
+    for site in firsts[merges.right]:
+        clusters[clusters == names[site]] = id_a[site]
+    needed = _hull_corners(clusters, x, y) if linkage == "complete" else np.ones(len(block), bool)
+    columns = {name: block[name] for name in _SITE} | {"cluster": clusters, "needed": needed}
+    edges = {"height": pa.array(height, from_pandas=True), "id_a": id_a, "id_b": names}
+    return pa.table(columns | edges)
+
+
+def _hull_corners(clusters: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Which sites are corners of their cluster's convex hull, by Andrew's monotone chains."""
+    corners, order = np.zeros(len(x), bool), np.lexsort((y, x, clusters))
+    points = (x + 1j * y).tolist()
+
+    def turns_left(a: int, b: int, c: int) -> bool:
+        return ((points[b] - points[a]).conjugate() * (points[c] - points[a])).imag > 0
+
+    for sites in np.split(order, np.flatnonzero(np.diff(clusters[order])) + 1):
+        for way in (sites, sites[::-1]):
+            chain: list[int] = []
+            for site in way.tolist():
+                while len(chain) > 1 and not turns_left(*chain[-2:], site):
+                    chain.pop()
+                chain.append(site)
+            corners[chain] = True
+    return corners
 
 
 def _finish(clusters: DataFrame, distances: DataFrame, linkage: str) -> DataFrame:

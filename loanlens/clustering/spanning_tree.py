@@ -66,13 +66,13 @@ def distinct_sites(points: DataFrame) -> tuple[DataFrame, DataFrame]:
 def spanning_edges(points: DataFrame, points_per_tile: int = TILE_POINTS) -> DataFrame:
     """The tree of each ``group`` of (``id``, ``x``, ``y``), as ``height``, ``id_a``, ``id_b``."""
     sites, zero_edges = distinct_sites(points)
-    return zero_edges.unionByName(site_edges(sites, points_per_tile))
+    candidates = local_edges(sites, points_per_tile)
+    return zero_edges.unionByName(tree_among(candidates, sites.count(), points_per_tile))
 
 
-def site_edges(sites: DataFrame, points_per_tile: int = TILE_POINTS) -> DataFrame:
-    """:func:`spanning_edges` for points that are known to be distinct within their group."""
-    edges = _local_trees(tile_points(sites, points_per_tile))
-    accepted, region_size, n_sites = [], TILES_PER_REGION * points_per_tile, sites.count()
+def tree_among(edges: DataFrame, n_sites: int, points_per_tile: int = TILE_POINTS) -> DataFrame:
+    """Those of the :func:`local_edges` that form the tree."""
+    accepted, region_size = [], TILES_PER_REGION * points_per_tile
     while region_size < n_sites:
         decided = checkpoint(_decide_in_regions(edges, region_size))
         accepted.append(decided.where("certain"))
@@ -90,41 +90,60 @@ def site_edges(sites: DataFrame, points_per_tile: int = TILE_POINTS) -> DataFram
 def nearest_neighbours(points: DataFrame, points_per_tile: int = TILE_POINTS) -> DataFrame:
     """Each point's closest other point in its ``group``, the smallest id among equally close.
 
-    The shortest edge at a point always belongs to the spanning tree.
+    The shortest edge at a point always belongs to a local tree, so the whole tree is not needed.
     """
+    sites, zero_edges = distinct_sites(points)
     return (
-        spanning_edges(points, points_per_tile)
+        zero_edges.unionByName(local_edges(sites, points_per_tile).drop("a", "b"))
         .selectExpr("group", "height", "stack(2, id_a, id_b, id_b, id_a) AS (id, neighbour_id)")
         .groupBy("group", "id")
         .agg(F.expr("min((height, neighbour_id)).neighbour_id AS neighbour_id"))
     )
 
 
-def _local_trees(tiled: DataFrame) -> DataFrame:
-    sites = tiled.select("group", "tile", "vertex", "id", "x", "y")
-    visiting = join_lookup(sites, neighbouring_tiles(tiled), ["group", "tile"])
+def local_edges(
+    sites: DataFrame, points_per_tile: int = TILE_POINTS, keep_ties: bool = False
+) -> DataFrame:
+    """The edges of the local trees of distinct sites.
+
+    With ``keep_ties``, they include every edge that some other way of breaking ties would use.
+    """
+    tiled = tile_points(sites, points_per_tile)
+    placed = tiled.select("group", "tile", "vertex", "id", "x", "y")
+    visiting = join_lookup(placed, neighbouring_tiles(tiled), ["group", "tile"])
     task = ("group", "first_tile", "last_tile")
     return (
-        visiting.unionByName(sites.withColumn("partner", F.col("tile")))
+        visiting.unionByName(placed.withColumn("partner", F.col("tile")))
         .selectExpr("*", "least(tile, partner) first_tile", "greatest(tile, partner) last_tile")
         .repartition(parallelism(tiled.sparkSession), *task)
         .groupBy(*task)
-        .applyInArrow(_local_tree, _EDGES)
+        .applyInArrow(lambda key, table: _local_tree(key, table, keep_ties), _EDGES)
     )
 
 
-def _local_tree(key: tuple, sites: pa.Table) -> pa.Table:
+def _local_tree(key: tuple, sites: pa.Table, keep_ties: bool) -> pa.Table:
     """The tree of one or two tiles. Of two, only the edges between them are new."""
     sites = sites.sort_by("id")
     ids, tiles, vertices = (sites[name].to_numpy() for name in ("id", "tile", "vertex"))
     distances = distance_matrix(as_matrix(sites.select(["x", "y"])))
     ends = _dense_tree(distances.copy())
+    if keep_ties:
+        ends = _with_tied_edges(ends, distances)
     low, high = (ends if key[1] == key[2] else ends[tiles[ends[:, 0]] != tiles[ends[:, 1]]]).T
     group = np.full(len(low), key[0].as_py())
     columns = (group, distances[low, high], ids[low], ids[high], vertices[low], vertices[high])
     return pa.table(dict(zip(_EDGE_COLUMNS, columns)))
 
 
+def _with_tied_edges(tree: np.ndarray, distances: np.ndarray) -> np.ndarray:
+    """All edges that are no longer than the longest edge on the tree's path between their ends."""
+    names, longest = np.arange(len(distances)), np.zeros_like(distances)
+    for a, b in tree[np.argsort(distances[*tree.T])]:
+        left, right = np.flatnonzero(names == names[a]), np.flatnonzero(names == names[b])
+        longest[left[:, None], right], names[right] = distances[a, b], names[a]
+    return np.argwhere(np.triu(distances == longest + longest.T, 1))
+
+
 def _dense_tree(distances: np.ndarray) -> np.ndarray:
     """Boruvka's algorithm: all components take their shortest way out, until one is left."""
     sites = names = np.arange(len(distances))

@@ -172,7 +172,8 @@ def linkage(ids, points: np.ndarray, method: str) -> list[tuple]:
     members = {i: [i] for i in range(len(ids))}
     between, merges = gaps + np.tril(np.full_like(gaps, np.inf)), []
     while len(members) > 1:
-        a, b = np.unravel_index(between.argmin(), between.shape)
+        tied = between <= between.min() * (1 + 1e-12 * (method == "average"))
+        a, b = np.unravel_index(tied.argmax(), between.shape)
         members[a] = members[a] + members.pop(b)
         merges.append((ids[a], ids[b], between[a, b], ids[members[a]]))
         between[b], between[:, b] = np.inf, np.inf

@@ -5,9 +5,10 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from loanlens.clustering import hierarchy, spanning_tree, tiles
+from loanlens.clustering import hierarchy, reciprocal, spanning_tree, tiles
 from loanlens.clustering.agglomeration import LINKAGES, agglomerate, distance_matrix
 from loanlens.clustering.kmeans import fit_kmeans
+from loanlens.clustering.summary import CellHierarchy
 from loanlens.plans import segmentation
 from tests import brute_force as brute
 from tests.books import add_file, read_frame
@@ -110,6 +111,12 @@ def test_kmeans_with_fewer_distinct_points_than_clusters(spark):
     assert model.inertia == pytest.approx(0)
 
 
+def test_kmeans_says_when_its_passes_run_out(spark, caplog):
+    points = as_table(spark, scatter("cloud", 5000))
+    (hurried,) = fit_kmeans(points, ["x", "y"], [5], max_passes=1)
+    assert not hurried.converged and "did not converge" in caplog.text
+
+
 def test_pool_hierarchies(runs, book):
     history, labels = (t.rename(columns={"group": "pool_id"}) for t in hierarchies(pooled(book), 3))
     assert_same_rows(runs.rows(segmentation.pool_linkage), history)
@@ -158,12 +165,27 @@ def test_summarized_clusters_recover_separate_groups(spark):
     points = scatter("cloud", 30_000)
     points["truth"] = np.repeat([0, 1, 2], [25_000, 4_990, 10])
     points["x"] += 25 * points.truth
-    found = hierarchy.summarized_clusters(
-        as_table(spark, points), ["x", "y"], 3, ["complete", "average"]
-    )
+    table = as_table(spark, points)
+    found = CellHierarchy.fit(table, ["x", "y"]).segment(table, 3)
     assert found.count() == 60_000 and found.where("segment != truth").isEmpty()
 
 
+def test_every_merge_of_cells_is_within_the_bound_of_exact_linkage(spark):
+    table = as_table(spark, scatter("cloud", 2000))
+    coarse, summary = (CellHierarchy.fit(table, ["x", "y"], n_cells=n) for n in (40, 160))
+    assert 0 < summary.error_bound < 0.6 * coarse.error_bound
+    points = frame(summary.segment(table, 3).where("linkage = 'average'"))
+    gaps = pd.DataFrame(distance_matrix(points[["x", "y"]].to_numpy().T))
+    for linkage, measure in (("complete", "max"), ("average", "mean")):
+        merges = summary.merges[linkage]
+        for step in range(len(merges.left) - 1, -1, -12):
+            names = merges.cut(len(merges.left) + 1 - step)[points.cell]
+            exact = gaps.groupby(names).agg(measure).T.groupby(names).agg(measure)
+            merged = exact.loc[merges.left[step], merges.right[step]]
+            closest = exact.values[np.triu_indices(len(exact), 1)].min()
+            assert merged - 1e-9 <= merges.height[step] <= closest + summary.error_bound
+
+
 @pytest.mark.parametrize("shape", ["cloud", "stripes", "lattice", "islands", "copies"])
 def test_spanning_tree_across_many_tiles_and_regions(spark, shape):
     points = scatter(shape, 2400)
@@ -179,12 +201,13 @@ def test_tiles_have_few_neighbours(spark, shape):
     assert tiles.neighbouring_tiles(tiled).count() < 20 * 1000
 
 
-@pytest.mark.parametrize("method", ["single", "complete"])
+@pytest.mark.parametrize("method", LINKAGES)
 def test_tied_merges_go_to_the_smallest_names(method):
     points = np.random.default_rng(2).integers(0, 7, size=(80, 2)).astype(float)
     merges = agglomerate(distance_matrix(points.T), np.ones(80), method)
     expected = brute.linkage(range(80), points, method)
-    assert list(zip(*merges)) == [(*merge, len(members)) for *merge, members in expected]
+    expected = [(*merge, len(members)) for *merge, members in expected]
+    np.testing.assert_allclose(np.transpose(merges), expected, rtol=1e-9 * (method == "average"))
 
 
 def test_large_groups_get_the_same_hierarchy_as_small_ones(spark, monkeypatch):
@@ -196,7 +219,29 @@ def test_large_groups_get_the_same_hierarchy_as_small_ones(spark, monkeypatch):
     assert_same_rows(hierarchy.cluster_labels(table, 3, task_points=90), labels)
 
 
-def test_skipping_distant_blocks_changes_no_merge(spark):
+def test_ties_on_a_lattice_go_the_same_way_in_large_and_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(hierarchy, "MERGES_PER_TASK_POINT", 1)
+    x, y = np.divmod(np.arange(14 * 14), 14)
+    ids = np.random.default_rng(1).permutation(len(x))
+    points = pd.DataFrame({"group": 0, "id": ids, "x": 1.0 * x + x // 7, "y": 1.0 * y + y // 5})
+    history, labels = hierarchies(points, 3)
+    for task_points in (120, 1000):
+        table = as_table(spark, points)
+        assert_same_rows(hierarchy.merge_history(table, task_points=task_points), history)
+        assert_same_rows(hierarchy.cluster_labels(table, 3, task_points=task_points), labels)
+
+
+def test_evenly_spaced_loans_need_few_sweeps(spark, caplog):
+    line = pd.DataFrame({"group": 0, "id": range(3200), "x": np.arange(3200.0), "y": 0.0})
+    points, linkages = as_table(spark, line), ["complete", "average"]
+    with caplog.at_level("INFO", reciprocal.logger.name):
+        in_blocks = hierarchy.merge_history(points, linkages)
+    assert 0 < max(record.args[1] for record in caplog.records if "sweep" in record.msg) <= 8
+    assert_same_rows(in_blocks, hierarchy.merge_history(points, linkages, task_points=3200))
+
+
+def test_skipping_distant_blocks_changes_no_merge(spark, monkeypatch):
+    monkeypatch.setattr(reciprocal, "BRANCHING", 4)
     points, linkages = as_table(spark, scatter("cloud", 1500)), ["complete", "average"]
     in_many_blocks = hierarchy.merge_history(points, linkages, task_points=300)
     assert_same_rows(in_many_blocks, hierarchy.merge_history(points, linkages))
