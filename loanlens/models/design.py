@@ -68,13 +68,13 @@ class Design:
 
 def minimize_quadratic(
     curvature: np.ndarray, pull: np.ndarray, l1: np.ndarray, start: np.ndarray
-) -> np.ndarray:
-    """The b that minimises ``b' curvature b / 2 - pull' b + sum(l1 * |b|)``.
+) -> tuple[np.ndarray, bool]:
+    """The b that minimises ``b' curvature b / 2 - pull' b + sum(l1 * |b|)``, and if it settled.
 
     Coordinate descent with soft thresholding leaves removed coefficients at exactly 0.
     """
     if not l1.any():
-        return start + np.linalg.lstsq(curvature, pull - curvature @ start, rcond=1e-14)[0]
+        return start + np.linalg.lstsq(curvature, pull - curvature @ start, rcond=1e-14)[0], True
     b = start.copy()
     for _ in range(_MAX_SWEEPS):
         before = b.copy()
@@ -82,8 +82,8 @@ def minimize_quadratic(
             force = pull[j] - curvature[j] @ b + curvature[j, j] * b[j]
             b[j] = (force - np.clip(force, -l1[j], l1[j])) / curvature[j, j]
         if np.abs(b - before).max() <= 1e-14 * (1 + np.abs(b).max()):
-            break
-    return b
+            return b, True
+    return b, False
 
 
 def _triangle(matrix: np.ndarray) -> np.ndarray:

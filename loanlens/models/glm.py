@@ -272,7 +272,8 @@ def _newton(
     objective = loss
     for _ in range(MAX_STEPS):
         curvature = hessian + np.diag(2 * l2)
-        step = minimize_quadratic(curvature, hessian @ point - gradient, l1, point) - point
+        target, solved = minimize_quadratic(curvature, hessian @ point - gradient, l1, point)
+        step = target - point
         if step @ curvature @ step <= _NEGLIGIBLE_GAIN * design.n:
             point = point + step
             break
@@ -285,7 +286,7 @@ def _newton(
                 break
         else:
             break
-    settled = bool(np.abs(step).max() < 1e-5)
+    settled = solved and bool(np.abs(step).max() < 1e-5)
     return _Optimum(point, float(loss), float(objective), information, settled)
 
 

@@ -1,5 +1,6 @@
 """Least squares, lasso and ridge. One pass over the data serves any number of fits."""
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,10 +17,15 @@ from loanlens.operators.blocks import single_pass
 from loanlens.runtime import local_table
 from loanlens.sources.stored import Stored
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LinearModel(Stored):
-    """A fitted line. Lists start with the intercept; ``None`` marks an undetermined figure."""
+    """A fitted line. Lists start with the intercept; ``None`` marks an undetermined figure.
+
+    ``converged`` is false if the coordinate descent of a lasso ran out of sweeps.
+    """
 
     features: list[str]
     n: int
@@ -27,6 +33,7 @@ class LinearModel(Stored):
     std_errors: list[float | None]
     objective: float | None = None
     r2: float | None = None
+    converged: bool = True
 
     @property
     def terms(self) -> list[str]:
@@ -104,11 +111,16 @@ class LeastSquares:
         # Below its first row, the factor is that of the centred data.
         x, y = r[1:, 1:-1], r[1:, -1]
         curvature = 2 * (x.T @ x + l2 * np.eye(width))
-        slopes = minimize_quadratic(curvature, 2 * x.T @ y, np.full(width, l1), np.zeros(width))
+        weights, start = np.full(width, l1), np.zeros(width)
+        slopes, converged = minimize_quadratic(curvature, 2 * x.T @ y, weights, start)
+        if not converged:
+            logger.warning("the lasso with weight %s did not converge", l1)
         intercept = float((r[0, -1] - r[0, 1:-1] @ slopes) / r[0, 0])
         objective = np.sum((y - x @ slopes) ** 2) + l1 * np.abs(slopes).sum() + l2 * slopes @ slopes
         coefficients = [intercept, *slopes.tolist()]
-        return LinearModel(self.features, self.design.n, coefficients, unknown, float(objective))
+        return LinearModel(
+            self.features, self.design.n, coefficients, unknown, float(objective), None, converged
+        )
 
 
 def t_critical(confidence: float, dof: float) -> float:

@@ -6,9 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlens import runtime
+from loanlens.models import design
+from loanlens.models.linear import LeastSquares
+from loanlens.models.preparation import PdPreparation
 from loanlens.operators.blocks import cached_blocks, pack
-from loanlens.operators.joins import salted_join
+from loanlens.operators.history import TimeSplit
+from loanlens.operators.joins import join_lookup, salted_join
 from loanlens.plans import extracts, ingestion, loss_models, profiles, score_checks, segmentation
+from loanlens.sources.output import Output
+from loanlens.sources.tables import read_panel, read_table
+from loanlens.validation import calibration, discrimination, scored_rows
+from loanlens.validation.ranked import RankedScores
+from loanlens.validation.report import write_report
 from tests.support import assert_same_rows, frame, settings
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -21,6 +30,18 @@ def executed_plan(df, capsys) -> str:
     return capsys.readouterr().out
 
 
+def metered(df):
+    """``df``, and a function that tells how many times over its rows have been read since."""
+    read, total = df.sparkSession.sparkContext.accumulator(0), df.count()
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(counting, df.schema), lambda: read.value / total
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -79,3 +100,49 @@ def test_a_cluster_must_name_its_shared_folder():
     )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(cluster)
+
+
+def test_a_large_lookup_is_computed_once(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "SMALL_TABLE_ROWS", 100)
+    table, passes = metered(spark.range(0, 2000, 2))
+    table = runtime.materialize(table)
+    sizes = [join_lookup(spark.range(3000), table, ["id"], how).count() for how in ("semi", "anti")]
+    assert sizes == [1000, 2000] and passes() == 1
+    assert not table.isLocal() and runtime.materialize(table) is table
+
+
+def test_a_table_of_few_but_long_rows_is_not_small(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "SMALL_TABLE_BYTES", 10_000)
+    assert runtime.materialize(spark.range(5).selectExpr("repeat('x', 100)")).isLocal()
+    assert not runtime.materialize(spark.range(5).selectExpr("array(repeat('x', 5000))")).isLocal()
+
+
+@pytest.mark.parametrize("table", ["pd_scores", "lgd_scores"])
+def test_a_report_reads_its_scores_three_times(spark, small_book, tmp_path, table):
+    scores, passes = metered(scored_rows(read_table(spark, small_book, table)))
+    output = Output(spark, tmp_path, "report")
+    write_report(output, scores, ["model_name"], continuous=table == "lgd_scores")
+    assert passes() == 3
+
+
+def test_one_ranking_gives_what_the_separate_operators_give(spark, awkward_book):
+    by = ["model_name", "portfolio"]
+    scores = scored_rows(read_table(spark, awkward_book, "pd_scores"), by)
+    ranked = RankedScores.of(scores, by)
+    assert_same_rows(ranked.auc(), discrimination.auc(scores, by))
+    assert_same_rows(ranked.histogram(), calibration.fit_density(scores, by))
+    assert_same_rows(ranked.calibration(), calibration.quantile_calibration(scores, by))
+
+
+def test_preparation_reads_the_panel_once(spark, small_book, tmp_path):
+    panel, passes = metered(read_panel(spark, small_book))
+    Output(spark, tmp_path, "rows").write_splits(PdPreparation.fit_transform(panel, TimeSplit())[1])
+    assert passes() == 1
+
+
+def test_a_lasso_says_when_its_sweeps_run_out(spark, monkeypatch, caplog):
+    rows = spark.range(100).selectExpr("id AS a", "id + id % 3 AS b", "id % 7 + id AS y")
+    problem = LeastSquares(rows, "y", ["a", "b"])
+    monkeypatch.setattr(design, "_MAX_SWEEPS", 2)
+    assert [problem.penalized(l1).converged for l1 in (0, 1)] == [True, False]
+    assert "did not converge" in caplog.text
