@@ -6,9 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.operators.joins import join_lookup
-from loanlens.runtime import collect_bounded, materialize
-from loanlens.sources.committed import CommittedTable
 from loanlens.sources.stored import Stored
 
 # The standard study design: learn up to the eve of the crisis and test on the crisis.
@@ -66,25 +63,3 @@ def latest(df: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFra
     values = [*version, *(name for name in df.columns if name not in (*key, *version))]
     winners = df.groupBy(*key).agg(F.max(F.struct(*values)).alias("_latest"))
     return winners.select(*key, "_latest.*").select(*df.columns)
-
-
-def upsert_by_period(
-    table: CommittedTable, rows: DataFrame, key: Sequence[str], version: Sequence[str]
-) -> list[int]:
-    """Merge ``rows`` into a table stored by ``obs_time``, and return the periods touched.
-
-    Only those periods are read and rewritten, and only the stored rows that the batch contests
-    are regrouped. Versions are stored with the rows, so merging is idempotent and the order of
-    batches does not matter.
-    """
-    periods = [row[0] for row in collect_bounded(rows.select("obs_time").distinct(), "periods")]
-    if not periods:
-        return []
-    stored = table.read(periods)
-    if not stored.isEmpty():
-        keys = materialize(rows.select(*key).distinct())
-        rows = join_lookup(stored, keys, key, "left_semi").unionByName(rows)
-        stored = join_lookup(stored, keys, key, "left_anti")
-    winners = latest(rows, key, version).hint("rebalance", "obs_time")
-    table.replace(stored.unionByName(winners), by="obs_time")
-    return periods

@@ -1,19 +1,28 @@
 """Jobs that load, correct and export the stored panel."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.operators.history import upsert_by_period
+from loanlens.operators.audit import audit_histories
+from loanlens.operators.history import latest
 from loanlens.operators.joins import join_lookup
 from loanlens.operators.ordering import with_row_number
-from loanlens.runtime import spread
+from loanlens.runtime import checkpoint, run_concurrently, spread
 from loanlens.sources.committed import CommittedTable
+from loanlens.sources.ledger import TapeLedger
 from loanlens.sources.output import Output
 from loanlens.sources.schemas import PANEL_COLUMNS, PANEL_KEY, table_schema
 from loanlens.sources.tables import read_panel, read_table
-from loanlens.sources.tapes import CHECKED_LINES_SCHEMA, check_lines, read_tape_files
+from loanlens.sources.tapes import list_tape_files, read_tape_files
+from loanlens.sources.versioned import VersionedTable
 
 PREVIEW_ROWS = 5
+FILES_PER_COMMIT = 10_000
+
+# Of several versions of a panel row, the last received counts, and among those the last issued.
+UPDATE_VERSION = ("received_at", "update_id")
 
 
 def load_loan_tape(
@@ -22,46 +31,69 @@ def load_loan_tape(
     """Load CSV loan tapes into a typed panel table, and quarantine bad lines with a reason.
 
     The tapes are the files in ``tape_dir`` or, without it, the lines of the ``tape_lines``
-    table. A run loads only the files that ``output_dir`` does not hold yet and commits all
-    their lines at once, so a stopped load can simply be run again.
+    table. A run loads the files that ``output_dir`` does not hold yet, and reloads those that have
+    changed. A file's lines are committed all at once, so a stopped load can simply be run again.
     """
-    output = Output(spark, output_dir, "load_loan_tape")
-    ledger = CommittedTable(spark, output.path("tapes"), CHECKED_LINES_SCHEMA)
-    loaded = ledger.read().select("file_id").distinct()
+    ledger = TapeLedger(spark, Output(spark, output_dir, "load_loan_tape").path("tapes"))
     if tape_dir:
-        lines = read_tape_files(spark, tape_dir, loaded)
+        pending = checkpoint(ledger.pending(list_tape_files(spark, tape_dir))).toLocalIterator()
+        while paths := [row.path for row in islice(pending, FILES_PER_COMMIT)]:
+            ledger.load(read_tape_files(spark, paths))
     else:
-        lines = spread(read_table(spark, data_dir, "tape_lines"), "file_id", "line_no")
-        lines = join_lookup(lines, loaded, ["file_id"], "left_anti")
-        lines = lines.withColumn("file_name", F.lit(None).cast("string"))
-    ledger.append(check_lines(lines), by="status")
+        lines = read_table(spark, data_dir, "tape_lines")
+        digest = F.expr("bit_xor(xxhash64(line_no, line_text)) AS file_version")
+        pending = ledger.pending(lines.groupBy("file_id").agg(digest))
+        lines = join_lookup(spread(lines, "file_id", "line_no"), pending, ["file_id"])
+        ledger.load(lines.withColumn("file_name", F.lit(None).cast("string")))
     return ledger.read(["good"]).select("file_id", *PANEL_COLUMNS)
 
 
 def merge_panel_updates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compact: bool = False
 ) -> DataFrame:
     """Merge late rows and corrections into the stored panel; the latest version of a row wins.
 
-    The first run into ``output_dir`` starts from ``loan_panel``. Later runs apply only the
-    batch in ``panel_updates`` and rewrite only the periods it touches. Batches may come in any
-    order and any number of times. Rows without a period are quarantined.
+    The first run into ``output_dir`` starts from ``loan_panel``. Later runs write only the batch
+    in ``panel_updates``; with ``compact``, they then fold all such batches into the panel's
+    periods. Batches may come in any order and any number of times. Rows without a period are
+    quarantined.
     """
-    output = Output(spark, output_dir, "merge_panel_updates")
-    panel, quarantine = (
-        CommittedTable(spark, output.path(name), table_schema("panel_updates"))
-        for name in ("panel", "quarantine")
-    )
+    output, schema = Output(spark, output_dir, "merge_panel_updates"), table_schema("panel_updates")
+    panel = VersionedTable(spark, output.path("panel"), schema, PANEL_KEY, UPDATE_VERSION)
+    quarantine = CommittedTable(spark, output.path("quarantine"), schema)
     rows = read_table(spark, data_dir, "panel_updates")
-    if not panel.exists():
+    if not panel.commits():
         rows = rows.unionByName(read_panel(spark, data_dir), allowMissingColumns=True)
     # The panel is committed last, because its presence tells a rerun to skip the base rows.
     quarantine.append(rows.where("obs_time IS NULL").exceptAll(quarantine.read()))
-    dated = rows.where("obs_time IS NOT NULL")
-    upsert_by_period(panel, dated, PANEL_KEY, version=["received_at", "update_id"])
+    panel.upsert(rows.where("obs_time IS NOT NULL"))
+    if compact:
+        panel.compact()
     return panel.read().select(*PANEL_COLUMNS)
 
 
+def audit_loan_histories(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Check each loan's updated history for gaps and contradictions, and name its outcome.
+
+    The rows of loans that pass are stored as ``sound_panel``. All rows of the others go to
+    ``quarantine``, where each faulty row lists its ``reasons``.
+    """
+    updates = read_table(spark, data_dir, "panel_updates")
+    versions = updates.unionByName(read_panel(spark, data_dir), allowMissingColumns=True)
+    panel = latest(versions.where("obs_time IS NOT NULL"), PANEL_KEY, UPDATE_VERSION)
+    rows, loans = audit_histories(panel.select(*PANEL_COLUMNS))
+    output = Output(spark, output_dir, "audit_loan_histories")
+    sound, faulty = rows.where("passed").drop("reasons"), rows.where("NOT passed")
+    run_concurrently(
+        spark,
+        lambda: output.write("sound_panel", sound.drop("passed")),
+        lambda: output.write("quarantine", faulty.drop("passed")),
+    )
+    return loans
+
+
 def sorted_panel_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

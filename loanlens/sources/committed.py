@@ -2,7 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,41 +27,48 @@ class CommittedTable:
         self.schema = schema
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "CommittedTable":
+    def open(cls, spark: SparkSession, path: str) -> Self:
         """The table that some job has stored at ``path``."""
         _, manifest = _newest_manifest(spark, path)
         if not manifest:
             raise FileNotFoundError(f"no committed table at {path}")
-        return cls(spark, path, manifest["schema"])
+        return cls(spark, path, **{name: manifest[name] for name in manifest.keys() - {"parts"}})
 
-    def exists(self) -> bool:
-        """Whether anything has been committed yet."""
-        return bool(_newest_manifest(self.spark, self.path)[1])
+    def commits(self) -> int:
+        """How many changes have been committed; 0 for a new table."""
+        return _newest_manifest(self.spark, self.path)[0]
 
     def read(self, parts: Sequence[object] | None = None) -> DataFrame:
         """The current rows, of all parts or only of those named."""
-        current = _newest_manifest(self.spark, self.path)[1].get("parts", {})
-        names = current if parts is None else map(str, parts)
-        paths = [f"{self.path}/{folder}" for name in names for folder in current.get(name, [])]
+        current = self._parts()
+        return self._rows_in(current, current if parts is None else parts)
+
+    def append(self, rows: DataFrame, by: str | None = None) -> None:
+        """Add ``rows``, to the parts named by the values of the column ``by`` if it is given."""
+        current, written = self._parts(), self._write(rows, by)
+        self._commit(current | {name: [*current.get(name, []), written[name]] for name in written})
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        self._commit({name: [folder] for name, folder in self._write(rows, None).items()})
+
+    def _parts(self) -> dict[str, list[str]]:
+        return _newest_manifest(self.spark, self.path)[1].get("parts", {})
+
+    def _rows_in(self, parts: dict[str, list[str]], names: Iterable[object]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for name in names for folder in parts.get(str(name), [])]
         if not paths:
             return local_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
-    def append(self, rows: DataFrame, by: str | None = None) -> None:
-        """Add ``rows``, to the parts named by the values of the column ``by`` if it is given."""
-        self._commit(rows, by, keep_earlier=True)
-
-    def replace(self, rows: DataFrame, by: str | None = None) -> None:
-        """Replace the whole table or, with ``by``, only the parts that occur in ``rows``."""
-        self._commit(rows, by, keep_earlier=False)
-
-    def _commit(self, rows: DataFrame, by: str | None, keep_earlier: bool) -> None:
-        version, manifest = _newest_manifest(self.spark, self.path)
-        parts = manifest.get("parts", {})
-        for name, folder in self._write(rows, by).items():
-            parts[name] = [*parts.get(name, []), folder] if keep_earlier else [folder]
-        document = json.dumps({"schema": self.schema, "parts": parts}, indent=1)
-        files.write_text(self.spark, f"{self.path}/manifests/{version + 1:010d}.json", document)
+    def _settings(self) -> dict[str, object]:
+        """What :meth:`open` needs besides the path."""
+        return {"schema": self.schema}
+
+    def _commit(self, parts: dict[str, list[str]]) -> None:
+        document = json.dumps({**self._settings(), "parts": parts}, indent=1)
+        name = f"{self.commits() + 1:010d}.json"
+        files.write_text(self.spark, f"{self.path}/manifests/{name}", document)
 
     def _write(self, rows: DataFrame, by: str | None) -> dict[str, str]:
         folder = f"data/{uuid.uuid4().hex}"

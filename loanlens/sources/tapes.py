@@ -5,50 +5,53 @@ tape has its own header and must be accounted for line by line. The lines are th
 and checked with SQL expressions.
 """
 
+import re
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.operators.joins import join_lookup
 from loanlens.runtime import checkpoint
-from loanlens.sources.schemas import PANEL_COLUMNS, table_schema
+from loanlens.sources.schemas import PANEL_COLUMNS
 
 # How tapes spell a missing value.
 MISSING_SPELLINGS = ("", "NA", "NaN", "nan", "NULL")
 
-CHECKED_LINES_SCHEMA = (
-    "file_id bigint, file_name string, line_no bigint, status string, reason string, "
-    f"line_text string, {table_schema('loan_panel')}"
-)
-
 # Fields are handled as one array per type, which keeps the plan small.
 _COLUMNS_BY_KIND = {
     kind: [name for name in PANEL_COLUMNS if PANEL_COLUMNS[name] == kind]
     for kind in ("bigint", "int", "double", "string")
 }
 
-_FILE_ID = "xxhash64(_metadata.file_name)"
+_FILE_ID = "xxhash64(_metadata.file_name) AS file_id"
+_FILE_VERSION = "xxhash64(_metadata.file_size, _metadata.file_modification_time) AS file_version"
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 _FIELD = r'((?:[^,"]++|"[^"]*+")*+),'
 _DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _PLAIN_INTEGER = r"^[+-]?\d++(?:\.0*+)?\z"
 
 
-def read_tape_files(spark: SparkSession, folder: str, loaded: DataFrame) -> DataFrame:
-    """The numbered lines of the CSV files in ``folder`` whose ``file_id`` is not in ``loaded``.
+def list_tape_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path``, ``file_id`` and ``file_version`` of each file in ``folder`` that is not empty.
+
+    The id is a hash of the file's name, and the version one of its size and modification time.
+    """
+    listing = spark.read.format("binaryFile").load(folder)
+    return listing.selectExpr("path", _FILE_ID, _FILE_VERSION)
+
+
+def read_tape_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The numbered lines of some CSV files.
 
-    A file's id is a hash of its name, so it is the same in every run. Large files are read in
-    splits; a line's number is its place in the split plus the lines of all earlier splits.
+    Large files are read in splits; a line's number is its place in the split plus the lines of all
+    earlier splits.
     """
-    listing = spark.read.format("binaryFile").load(folder).selectExpr(f"{_FILE_ID} AS file_id")
-    # These are no more than the file listing, which Spark itself holds in one place. A condition
-    # on them prunes that listing, so loaded files are never opened again.
-    new_ids = [f"{row.file_id}L" for row in listing.join(loaded, "file_id", "left_anti").collect()]
     lines = checkpoint(
-        spark.read.text(folder)
-        .where(f"{_FILE_ID} IN ({', '.join(new_ids)})" if new_ids else "false")
-        .selectExpr(
-            f"{_FILE_ID} AS file_id",
+        spark.read.text([_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]).selectExpr(
+            _FILE_ID,
+            _FILE_VERSION,
             "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
             "_metadata.file_block_start AS split_start",
             "monotonically_increasing_id() AS place",
@@ -62,7 +65,7 @@ def read_tape_files(spark: SparkSession, folder: str, loaded: DataFrame) -> Data
         .withColumn("shift", F.sum("lines").over(in_file) - F.col("last_place"))
     )
     return join_lookup(lines, shifts, ["file_id", "split_start"]).selectExpr(
-        "file_id", "file_name", "place + shift AS line_no", "line_text"
+        "file_id", "file_version", "file_name", "place + shift AS line_no", "line_text"
     )
 
 
@@ -70,9 +73,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
     """Classify each line as ``header``, ``skipped``, ``bad`` or ``good``.
 
     Good lines carry the typed panel columns; bad ones keep their text and the first reason
-    found. The result has :data:`CHECKED_LINES_SCHEMA`.
+    found. All columns besides ``line_text`` are passed on.
     """
-    identity = ["file_id", "file_name", "line_no"]
+    identity = lines.drop("line_text").columns
     missing = ", ".join(f"'{spelling}'" for spelling in MISSING_SPELLINGS)
     texts = (
         f"""transform(transform({kind}_places, place -> trim(get(fields, place))),

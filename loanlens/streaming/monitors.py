@@ -6,27 +6,31 @@ watermarks, because rows can be years late and none may be dropped. State is the
 RocksDB, which is not limited by executor memory.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from loanlens.functions.sqltext import present
 from loanlens.models.glm import GlmModel, fit_logit
-from loanlens.operators.history import upsert_by_period
 from loanlens.sources import files
 from loanlens.sources.committed import CommittedTable
 from loanlens.sources.output import Output
 from loanlens.sources.schemas import PANEL_KEY
 from loanlens.sources.tables import read_panel, stream_table
+from loanlens.sources.versioned import VersionedTable
 from loanlens.validation.calibration import critical_count
 from loanlens.validation.report import error_metrics
 
 SCORING_FEATURES = ("fico_orig_time", "ltv_time", "gdp_time")
 
+# A run ends by compacting the current scores once this many batches are pending.
+COMPACT_AFTER = 32
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -62,7 +66,7 @@ def stream_default_rates(
         stream_table(spark, data_dir, "loan_panel", files_per_batch)
         .select(*PANEL_KEY, "state_orig_time", "default_time", "balance_time")
         .where(present("obs_time", "state_orig_time", "default_time"))
-        .dropDuplicates(list(PANEL_KEY))
+        .transform(_first_deliveries, PANEL_KEY)
         .groupBy("obs_time", "state_orig_time")
         .agg(
             F.expr("count(*) AS n"),
@@ -96,7 +100,7 @@ def stream_score_updates(
         GlmModel.load(spark, model_path)
         .transform(stream_table(spark, data_dir, "panel_updates", files_per_batch), "pd")
         .select("update_id", *PANEL_KEY, "pd")
-        .dropDuplicates(["update_id"])
+        .transform(_first_deliveries, ["update_id"])
     )
     _catch_up(spark, output, scores.writeStream.format("parquet").option("path", scores_path))
     return spark.read.schema(scores.schema).parquet(scores_path)
@@ -111,16 +115,16 @@ def stream_calibration_monitor(
     """Keep each model's calibration per period on record, and flag excess defaults.
 
     A later score supersedes an earlier one for the same loan and period, which a running total
-    cannot undo. Each batch is therefore merged into a table of current scores, and the figures
+    cannot undo. Each batch is therefore appended to a table of current scores, and the figures
     of the periods it touches are recomputed. Both steps can be repeated without harm.
     """
     output = Output(spark, output_dir, "stream_calibration_monitor")
-    current = CommittedTable(spark, output.path("current_scores"), _CURRENT_SCORES)
-    record = CommittedTable(spark, output.path("calibration"), _CALIBRATION)
     key, version = ["model_name", *PANEL_KEY], ["recorded_at", "fit", "outcome"]
+    current = VersionedTable(spark, output.path("current_scores"), _CURRENT_SCORES, key, version)
+    record = CommittedTable(spark, output.path("calibration"), _CALIBRATION)
 
     def absorb(batch: DataFrame, _: int) -> None:
-        periods = upsert_by_period(current, batch, key, version)
+        periods = current.upsert(batch)
         if periods:
             fresh = error_metrics(current.read(periods), ["model_name", "obs_time"]).select(
                 *("model_name", "obs_time", "n", "defaults", "mean_fit", "brier_score"),
@@ -131,9 +135,26 @@ def stream_calibration_monitor(
     scores = stream_table(spark, data_dir, "pd_scores", files_per_batch)
     scores = scores.where(present("obs_time", "fit", "outcome")).select(*key, *version)
     _catch_up(spark, output, scores.writeStream.foreachBatch(absorb))
+    if current.pending_batches() >= COMPACT_AFTER:
+        current.compact()
     return record.read()
 
 
+def _first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key, given that rows with equal keys are copies.
+
+    Streaming deduplication has no map-side step, so copies are first collapsed where they are
+    read. Otherwise all deliveries of a hot row would go to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema).dropDuplicates(list(key))
+
+
 def _catch_up(spark: SparkSession, output: Output, writer: DataStreamWriter) -> None:
     """Process all files that have arrived, resuming from the progress stored in ``output``."""
     writer = writer.trigger(availableNow=True).option("checkpointLocation", output.path("progress"))

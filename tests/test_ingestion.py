@@ -14,8 +14,10 @@ from loanlens.plans import ingestion
 from loanlens.runtime import local_table
 from loanlens.sources import files
 from loanlens.sources.committed import CommittedTable
+from loanlens.sources.ledger import TapeLedger
 from loanlens.sources.schemas import PANEL_COLUMNS
 from loanlens.sources.tapes import check_lines
+from loanlens.sources.versioned import VersionedTable
 from tests.books import add_file, read_frame
 from tests.support import assert_same_rows, frame, settings, stop_at_commit
 
@@ -95,7 +97,7 @@ def test_tapes_load_like_a_plain_csv_reader(spark, regular_book, tmp_path):
     expected = [{"file_id": i, **row} for i, lines in tapes.items() for row in parse_tape(lines)]
     loaded = ingestion.load_loan_tape(spark, regular_book, tmp_path)
     assert_same_rows(loaded, pd.DataFrame(expected), rtol=0, atol=0)
-    ledger = CommittedTable.open(spark, f"{tmp_path}/tapes")
+    ledger = TapeLedger.open(spark, f"{tmp_path}/tapes")
     assert ledger.read().count() == sum(map(len, tapes.values()))
     quarantined = frame(ledger.read(["bad"]))[["file_id", "line_no", "reason", "line_text"]]
     assert len(quarantined) and quarantined.notna().all(axis=None)
@@ -135,10 +137,47 @@ def test_folder_of_tapes_survives_stops_and_reruns(spark, small_book, tmp_path):
     (folder / "late.csv.gz").write_bytes(gzip.compress("\n".join(last).encode() + b"\n"))
     load()
     assert_same_rows(load(), ingestion.load_loan_tape(spark, small_book).drop("file_id"))
-    for row in CommittedTable.open(spark, f"{store}/tapes").read(["bad"]).collect():
+    for row in TapeLedger.open(spark, f"{store}/tapes").read(["bad"]).collect():
         assert tapes[row.file_name][row.line_no - 1] == row.line_text
 
 
+def test_a_changed_tape_is_reloaded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingestion, "FILES_PER_COMMIT", 1)
+    folder = tmp_path / "inbox"
+    folder.mkdir()
+    (folder / "steady.csv").write_text("id,time\n9,1\n")
+    for ids in ([1, 2], [1, 3, 3, 4]):
+        (folder / "tape [1] {a,b} 5%.csv").write_text("\n".join(["id", *map(str, ids)]))
+        loaded = ingestion.load_loan_tape(spark, "", tmp_path / "store", str(folder))
+        assert sorted(frame(loaded).id) == [*ids, 9]
+    assert TapeLedger.open(spark, f"{tmp_path}/store/tapes").commits() == 3
+
+
+def test_changed_lines_are_reloaded_even_when_changed_back(spark, tmp_path):
+    for run, loan in enumerate([1, 2, 1]):
+        lines = pd.DataFrame({"file_id": 7, "line_no": [1, 2], "line_text": ["id", str(loan)]})
+        book = add_file(tmp_path / str(run), "tape_lines", lines)
+        loaded = ingestion.load_loan_tape(spark, book, tmp_path / "store")
+        assert frame(loaded).id.tolist() == [loan]
+
+
+def test_a_small_batch_writes_only_itself_until_it_is_compacted(spark, small_book, tmp_path):
+    def rows_written() -> int:
+        return sum(len(pd.read_parquet(f)) for f in (store / "panel").rglob("*.parquet"))
+
+    store = tmp_path / "store"
+    before = frame(ingestion.merge_panel_updates(spark, small_book, store))
+    batch = before.groupby("obs_time").head(1).assign(ltv_time=-1.0, update_id=10**9)
+    batch["received_at"] = pd.Timestamp("2100-01-01", tz="UTC")
+    book = add_file(tmp_path / "batch", "panel_updates", batch)
+    merged = frame(ingestion.merge_panel_updates(spark, book, store))
+    assert rows_written() == len(before) + len(batch)
+    assert len(merged) == len(before) and (merged.ltv_time == -1).sum() == len(batch) == 60
+
+    assert_same_rows(ingestion.merge_panel_updates(spark, book, store, compact=True), merged)
+    assert VersionedTable.open(spark, f"{store}/panel").pending_batches() == 0
+
+
 def test_updates_in_any_order_and_with_stops_give_the_same_panel(spark, small_book, tmp_path):
     panel, updates = read_frame(small_book), read_frame(small_book, "panel_updates")
     newest_first = updates.sort_values("received_at", ascending=False)
