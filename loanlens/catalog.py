@@ -7,6 +7,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from loanlens.plans import (
+    cohorts,
     default_models,
     default_studies,
     estimation,
@@ -16,6 +17,7 @@ from loanlens.plans import (
     loss_models,
     networks,
     profiles,
+    provisions,
     score_checks,
     screening,
     segmentation,
@@ -34,7 +36,9 @@ JOB_MODULES = (
     states,
     default_models,
     default_studies,
+    cohorts,
     loss_models,
+    provisions,
     estimation,
     networks,
     score_checks,

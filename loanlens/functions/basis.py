@@ -65,12 +65,13 @@ def absolute_splines(name: str, knots: Sequence[int]) -> dict[str, Column]:
     }
 
 
-def dummies(level: str, n_levels: int) -> Column:
-    """A 0/1 array with one entry for each level number except 0, the base level.
+def dummies(level: str, n_levels: int, drop_first: bool = True) -> Column:
+    """A 0/1 array with one entry for each level number, by default except 0, the base level.
 
-    The base level, an unknown level and null all give zeros only.
+    A dropped base level, an unknown level and null all give zeros only.
     """
-    level, size = f"int({quote(level)})", max(n_levels - 1, 0)
+    level = f"(int({quote(level)}) + {int(not drop_first)})"
+    size = max(n_levels - drop_first, 0)
     return F.expr(
         f"""IF({level} BETWEEN 1 AND {size},
                concat(array_repeat(0, {level} - 1), array(1), array_repeat(0, {size} - {level})),

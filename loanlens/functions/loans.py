@@ -30,6 +30,14 @@ def scheduled_balance(
     return as_column(principal) * growth - F.try_divide(as_column(payment) * (growth - 1), rate)
 
 
+def remaining_share(rate: ColumnOrName, term: ColumnOrName, elapsed: ColumnOrName) -> Column:
+    """The share of a balance still owed after level payments; linear unless interest is due."""
+    rate, term, elapsed = as_column(rate), as_column(term), as_column(elapsed)
+    force = F.log1p(rate)
+    compounded = F.try_divide(F.expm1((elapsed - term) * force), F.expm1(-term * force))
+    return F.when(rate > 0, compounded).when(rate <= 0, 1 - F.try_divide(elapsed, term))
+
+
 def property_value(balance: ColumnOrName, ltv_percent: ColumnOrName) -> Column:
     """The value of the house that a balance and its loan-to-value ratio imply."""
     return F.try_divide(balance, as_column(ltv_percent) / 100)

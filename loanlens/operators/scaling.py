@@ -116,6 +116,7 @@ class Levels(Stored):
         position = F.array_position(F.lit(self.values), F.col(self.column))
         return (F.nullif(position, F.lit(0)) - 1).cast("int")
 
-    def with_dummies(self, df: DataFrame, name: str) -> DataFrame:
-        """Add a 0/1 array with one entry for each level except the first."""
-        return df.withColumn(name, self.index()).withColumn(name, dummies(name, len(self.values)))
+    def with_dummies(self, df: DataFrame, name: str, drop_first: bool = True) -> DataFrame:
+        """Add a 0/1 array with one entry for each level, by default except the first."""
+        coded = dummies(name, len(self.values), drop_first)
+        return df.withColumn(name, self.index()).withColumn(name, coded)

@@ -70,10 +70,10 @@ def attach_lagged_macro(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_scores(spark: SparkSession, data_dir: str, model_name: str = "champion") -> DataFrame:
     """Attach one model's current default probability to the panel rows that it scored."""
-    current = latest(_dated_scores(spark, data_dir, model_name), PANEL_KEY, SCORE_VERSION)
+    current = current_scores(read_table(spark, data_dir, "pd_scores"), model_name)
     shown = (*PANEL_KEY, "state_orig_time", "balance_time", "default_time")
     panel = read_panel(spark, data_dir).where(present("obs_time")).select(*shown)
-    return salted_join(panel, current.select(*PANEL_KEY, "fit"), PANEL_KEY)
+    return salted_join(panel, current, PANEL_KEY)
 
 
 def align_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +86,9 @@ def align_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     def current_fit(model_name: str) -> Column:
         return F.max(F.when(F.col("model_name") == model_name, F.struct(*SCORE_VERSION)))["fit"]
 
+    scores = read_table(spark, data_dir, "pd_scores")
     return (
-        _dated_scores(spark, data_dir, "champion", "challenger", "rating_grades")
+        _dated_scores(scores, "champion", "challenger", "rating_grades")
         .groupBy(*PANEL_KEY)
         .agg(
             current_fit("champion").alias("champion_fit"),
@@ -98,10 +99,15 @@ def align_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _dated_scores(spark: SparkSession, data_dir: str, *model_names: str) -> DataFrame:
+def current_scores(scores: DataFrame, model_name: str) -> DataFrame:
+    """One model's latest ``fit`` for each loan and period."""
+    newest = latest(_dated_scores(scores, model_name), PANEL_KEY, SCORE_VERSION)
+    return newest.select(*PANEL_KEY, "fit")
+
+
+def _dated_scores(scores: DataFrame, *model_names: str) -> DataFrame:
     return (
-        read_table(spark, data_dir, "pd_scores")
-        .where(F.col("model_name").isin(*model_names))
+        scores.where(F.col("model_name").isin(*model_names))
         .where(present("obs_time", "fit"))
         .select("model_name", *PANEL_KEY, *SCORE_VERSION)
     )
