@@ -102,9 +102,25 @@ def text_function(
 
 def mix(keys: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit keys one to one, so that each bit depends on all the others."""
-    keys = (keys ^ (keys >> np.uint64(30))) * _MIX_1
-    keys = (keys ^ (keys >> np.uint64(27))) * _MIX_2
-    return keys ^ (keys >> np.uint64(31))
+    keys = keys ^ keys >> 30
+    keys *= _MIX_1
+    keys ^= keys >> 27
+    keys *= _MIX_2
+    keys ^= keys >> 31
+    return keys
+
+
+def argsort_keys(keys: np.ndarray) -> np.ndarray:
+    """The stable order of unsigned 64-bit fingerprints.
+
+    NumPy sorts values several times faster than it finds their order. So positions ride along in
+    place of the lowest bits, and a second sort, on nearly ordered keys, settles those bits.
+    """
+    spare, place_bits = 64 - int(keys.max(initial=1)).bit_length(), len(keys).bit_length()
+    packed = keys << spare >> place_bits << place_bits | np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    order = (packed & 2**place_bits - 1).view(np.int64)
+    return order[np.argsort(keys[order], kind="stable")]
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loanlens.llm.ragged import offsets_of, run_offsets, utf8_bytes
+from loanlens.llm.ragged import argsort_keys, offsets_of, rows_of, run_offsets, utf8_bytes
 from loanlens.llm.scratch import Scratch, Table
 from loanlens.llm.word_blocks import Block, WordBlocks
 
@@ -179,7 +179,7 @@ def map_blocks(
         def answered(name: str) -> np.ndarray:
             keys_of, codec = readers[name]
             packed = replies.filter(pc.field("name") == name).sort_by("shard")["values"]
-            return codec.unpack(_joined(packed))[_ranks(keys_of(block))]
+            return codec.unpack(_joined(packed)).take(_ranks(keys_of(block)), axis=0)
 
         return pa.Table.from_batches([compute(block, answered)])
 
@@ -198,15 +198,17 @@ def _summed(keys: np.ndarray, values: np.ndarray | None) -> tuple[np.ndarray, np
         keys = np.sort(keys)
         runs = run_offsets(keys)
         return keys[runs[:-1]], np.diff(runs)
-    order = np.argsort(keys)
+    order = argsort_keys(keys)
     keys = keys[order]
     starts = run_offsets(keys)[:-1]
-    return keys[starts], np.add.reduceat(values[order], starts)
+    return keys[starts], np.add.reduceat(values.take(order, axis=0), starts)
 
 
 def _ranks(keys: np.ndarray) -> np.ndarray:
     """The place of each key among the distinct keys in order."""
-    return pd.factorize(keys, sort=True)[0]
+    order, ranks = argsort_keys(keys), np.empty(len(keys), np.int64)
+    ranks[order] = rows_of(run_offsets(keys[order]))
+    return ranks
 
 
 def _questions(keys_of: Keys, n_shards: int, block: Block, _: Answered) -> pa.RecordBatch:

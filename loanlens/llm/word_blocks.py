@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.llm.ragged import Words, chunks, hash_strings, hash_windows, offsets_of, ranges
+from loanlens.llm.ragged import Words, chunks, hash_strings, hash_windows
 from loanlens.llm.scratch import Scratch, Table
 
 BLOCK_BYTES = 8 * 2**20
@@ -47,11 +47,11 @@ class Block:
         A document is taken to start with ``lead`` begin marks, and to go on with end marks.
         """
         sizes = np.maximum(counts + width - 1, lead + self.lengths)
-        starts = offsets_of(sizes)[:-1]
-        padded = np.full(sizes.sum(), END)
-        padded[ranges(starts, np.full(len(starts), lead))] = BEGIN
-        padded[ranges(starts + lead, self.lengths)] = self.words
-        return hash_windows(padded, width)[ranges(starts, counts)]
+        stretches = np.full(len(sizes), lead), self.lengths, sizes - lead - self.lengths
+        padded = _per_document([BEGIN, BEGIN, END], stretches)
+        padded[_per_document([False, True, False], stretches)] = self.words
+        keys = hash_windows(padded, width)
+        return keys[_per_document([True, False], (counts, sizes - counts))[: len(keys)]]
 
 
 @dataclass(frozen=True)
@@ -98,6 +98,11 @@ class WordBlocks:
         return sum(table.figures["n_words"] or 0 for table in self.tables)
 
 
+def _per_document(values: list, lengths: tuple[np.ndarray, ...]) -> np.ndarray:
+    """For each document in turn, each of the values as often as its length for that document."""
+    return np.repeat(np.tile(values, len(lengths[0])), np.column_stack(lengths).ravel())
+
+
 def _encode(
     fold: Callable[[pa.Array], pa.Array], max_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from loanlens.llm.ragged import Words, hash_strings, hash_windows, row_sums, rows_of, utf8_bytes
+from loanlens.llm.ragged import (
+    Words,
+    argsort_keys,
+    hash_strings,
+    hash_windows,
+    mix,
+    row_sums,
+    rows_of,
+    utf8_bytes,
+)
 
 # ASCII characters that prose rarely uses, and those that it does use besides letters.
 SYMBOLS = b"#*$%&|<>=+~^@_\\{}[]`"
@@ -52,8 +61,8 @@ class WordTraits:
     def _gaps(self, width: int) -> np.ndarray:
         keys = hash_windows(self.keys[self.words.codes], width)
         places = np.flatnonzero(self.doc[: len(keys)] == self.doc[width - 1 :])
-        keys = keys[places] + self.doc[places].astype(np.uint64)
-        order = np.argsort(keys, kind="stable")
+        keys = keys[places] + mix(self.doc[places].view(np.uint64))
+        order = argsort_keys(keys)
         keys, places = keys[order], places[order]
         gaps = np.zeros(len(self.doc), np.int64)
         gaps[places[1:]] = np.where(keys[1:] == keys[:-1], np.diff(places), 0)
