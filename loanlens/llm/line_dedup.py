@@ -11,11 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.llm.columns import column, document_key, indexes, let, private_name, with_fields
+from loanlens.llm.columns import column, document_key, indexes, let, private_name
 from loanlens.llm.components import with_roots
-from loanlens.llm.linking import link_similar
+from loanlens.llm.linking import BITMAP_WORDS, find_members, link_similar
 from loanlens.llm.scratch import Scratch, Table
 
+# Short lines are hashed in several rounds, until each place gets about this many values.
+VALUES_PER_PLACE = 3
+
 _BLANKS = " \t\r\x0b\x0c"
 _UTF32_BYTES = 4
 
@@ -24,15 +27,13 @@ _UTF32_BYTES = 4
 class LineMinHash:
     """The settings of the search.
 
-    The default bands propose 99.8% of the pairs at the threshold, and all but 3 in a million of
-    those with a similarity of 0.9.
+    The default bands find 99.5% of the pairs right at the threshold, and 99.998% at 0.9.
     """
 
     threshold: float = 0.8
-    shingle_chars: int = 9
     bands: int = 12
     band_rows: int = 4
-    seed: int = 0
+    shingle_chars: int = 9
 
     def comparable(self, line: Column) -> Column:
         """A line in lower case, padded with line breaks if it is shorter than one shingle."""
@@ -57,11 +58,28 @@ class LineMinHash:
             .agg(F.expr(f"array({', '.join(bands)})").alias("bands"))
         )
 
-    def similar(self, first: Column, second: Column) -> Column:
-        """Whether the exact Jaccard similarity of two comparable lines reaches the threshold."""
+    def outlines(self, lines: DataFrame) -> DataFrame:
+        """The ``outline`` of each line's shingles, as :mod:`loanlens.llm.linking` describes it."""
+        width = _UTF32_BYTES * self.shingle_chars
+        starts = f"sequence(1, length(chars) - {width - 1}, {_UTF32_BYTES})"
+        words = ", ".join(
+            f"zeroifnull(bit_or(bit) FILTER (WHERE word = {i})) AS {name}"
+            for i, name in enumerate(BITMAP_WORDS)
+        )
+        return (
+            lines.selectExpr("node", "encode(item, 'UTF-32') AS chars")
+            .selectExpr("*", f"explode({starts}) AS start")
+            .selectExpr("*", f"hash(substring(chars, start, {width})) AS hash")
+            .selectExpr("*", f"(hash >>> 6) % {len(BITMAP_WORDS)} AS word", "1L << hash AS bit")
+            .groupBy("node")
+            .agg(F.expr(f"struct(count(*) AS total, 0 AS private, 1 AS unit, {words}) AS outline"))
+        )
+
+    def jaccard(self, first: Column, second: Column) -> Column:
+        """The exact Jaccard similarity of the shingles of two comparable lines."""
         pattern = F.lit(f"(?s)(?=(.{{{self.shingle_chars}}})).")
         a, b = (F.regexp_extract_all(line, pattern, 1) for line in (first, second))
-        return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b)) >= self.threshold
+        return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
 def dedup_lines(
@@ -92,42 +110,49 @@ def dedup_lines(
         .where("line != ''")
         .withColumn("node", F.xxhash64("line"))
     )
-    distinct = lines.groupBy("node").agg(
-        F.count("*").alias("centrality"),
-        search.comparable(F.make_valid_utf8(F.first("line"))).alias("item"),
-    )
+    item = search.comparable(F.make_valid_utf8(F.first("line"))).alias("item")
+    distinct = lines.groupBy("node").agg(F.count("*").alias("centrality"), item)
     signatures = scratch.store("signatures", search.signatures(distinct))
-    components = link_similar(scratch, signatures.df, distinct.drop("centrality"), search.similar)
-    scratch.drop(signatures)
-
+    copied = signatures.df.where("centrality > 1").select("node")
+    members, nodes = find_members(scratch, signatures.df)
+    occurrences = _occurrences(scratch, lines, nodes.df, copied)
+    items = occurrences.df.where("line IS NOT NULL").groupBy("node").agg(item)
+    items = items.join(search.outlines(items), "node")
+    components = link_similar(scratch, members, items, search.jaccard, search.threshold)
     key, numbers = private_name(), private_name()
-    repeats = _repeats(scratch, lines.drop("line"), components, key, numbers)
+    repeats = _repeats(scratch, with_roots(occurrences.df.drop("line"), components), key, numbers)
+    scratch.drop(signatures, nodes, occurrences, components)
+
     marked = repeats.join_to(docs.withColumn(key, document_key(id_col, text_col)), [key], "left")
-    cleaned = F.struct(
-        F.when(F.isnull(numbers), text).otherwise(_without(text, F.col(numbers))).alias(text_col),
-        F.coalesce(numbers, F.array()).alias("removed_lines"),
-    )
-    return with_fields(marked, cleaned).drop(key, numbers)
+    cleaned = F.when(F.isnull(numbers), text).otherwise(_without(text, F.col(numbers)))
+    changes = {text_col: cleaned, "removed_lines": F.coalesce(numbers, F.array())}
+    return marked.withColumns(changes).drop(key, numbers)
 
 
-def _repeats(
-    scratch: Scratch, lines: DataFrame, components: Table, key: str, numbers: str
+def _occurrences(
+    scratch: Scratch, lines: DataFrame, candidates: DataFrame, copied: DataFrame
 ) -> Table:
+    """Every occurrence of a line that may have to go. Only candidates keep their text."""
+    both = candidates.selectExpr("node", "true AS fuzzy").union(copied.selectExpr("node", "false"))
+    nodes = scratch.store("contested", both.groupBy("node").agg(F.expr("any(fuzzy) AS fuzzy")))
+    found = nodes.join_to(lines, ["node"]).withColumn("line", F.expr("IF(fuzzy, line, NULL)"))
+    occurrences = scratch.store("occurrences", found.drop("fuzzy"))
+    scratch.drop(nodes)
+    return occurrences
+
+
+def _repeats(scratch: Scratch, occurrences: DataFrame, key: str, numbers: str) -> Table:
     """Per document ``key``, the ``numbers`` of its lines that are not the first of their class."""
-    occurrences = scratch.store("occurrences", with_roots(lines, components).drop("node"))
     place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "doc", "number")
-    classes = occurrences.compact.groupBy("root").agg(
-        F.min(place).alias("first"), F.count("*").alias("size")
-    )
-    classes = scratch.store("classes", classes.where("size > 1"))
+    classes = scratch.store("classes", occurrences.groupBy("root").agg(F.min(place).alias("first")))
     repeats = (
-        classes.join_to(occurrences.compact, ["root"])
+        classes.join_to(occurrences, ["root"])
         .where("first.doc != doc OR first.number != number")
         .groupBy(F.col("doc").alias(key))
         .agg(F.sort_array(F.collect_set("number")).alias(numbers))
     )
     repeats = scratch.store("repeats", repeats)
-    scratch.drop(occurrences, classes)
+    scratch.drop(classes)
     return repeats
 
 

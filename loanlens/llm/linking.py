@@ -1,10 +1,15 @@
 """From banded signatures to classes of similar items, without listing the pairs of a bucket.
 
-The classes are those that verifying every pair within every bucket would give, but a pair whose
-items are already in one class is never formed. A round compares each item with a single pivot
-from its buckets, which unites a group of near copies of any size in linear work. Once rounds stop
-paying, the items still outside a bucket's largest class are compared with the members of its
-other classes, tile by tile. So nothing is capped, and no link is lost.
+The classes are those that verifying every pair within every bucket would give, but a pair is
+never formed if its items are already in one class, or if their outlines prove them too different.
+A round compares each item with a single pivot from its buckets, which unites a group of near
+copies of any size in linear work. Once rounds stop paying, the outlines of the items still outside
+a bucket's largest class are held against those of its other classes, tile by tile. So nothing is
+capped, and no link is lost.
+
+An item is a weighted set. Its ``outline`` is a struct of its ``total`` weight or more, the
+``private`` weight that it shares with nothing, the least weight ``unit`` of its other elements,
+and a bitmap of their hashes in the longs ``w0``, ``w1``, ...
 """
 
 from collections.abc import Callable
@@ -25,31 +30,53 @@ PAIRS_PER_TASK = 1000
 OPEN_PAIRS_PER_MEMBER = 8
 WORTHWHILE_SHARE = 0.1
 
+BITMAP_WORDS = tuple(f"w{i}" for i in range(64))
+
 _HASH_BITS = 48
 
 
-def link_similar(
-    scratch: Scratch,
-    signatures: DataFrame,
-    items: DataFrame,
-    similar: Callable[[Column, Column], Column],
-) -> Table:
-    """The components, as ``node`` and ``root``, of the similar pairs that share a band.
+def within_reach(first: str, second: str, threshold: float) -> Column:
+    """Whether two outline columns leave it possible that the Jaccard similarity is high enough.
+
+    Each bit that only one bitmap has stands for an element that only one set has (Sandes, Teodoro
+    and Melo, 2020), so this never rules out a similar pair.
+    """
+    bits = " + ".join(f"bit_count({first}.{word} ^ {second}.{word})" for word in BITMAP_WORDS)
+    apart = f"{first}.private + {second}.private + least({first}.unit, {second}.unit) * ({bits})"
+    allowed = (1 - threshold) / (1 + threshold) + 1e-6
+    return F.expr(f"{apart} <= {allowed!r}D * ({first}.total + {second}.total)")
+
+
+def find_members(scratch: Scratch, signatures: DataFrame) -> tuple[Table, Table]:
+    """The members of all buckets that hold several, and each ``node`` among them once.
 
     ``signatures`` has one row per ``node``, with the keys of its ``bands`` and a ``centrality``
-    from 0 up, which is high for likely originals and only saves work. ``items`` has each node's
-    ``item``, and ``similar`` compares two of those exactly.
+    from 0 up, which is high for likely originals and only saves work.
     """
     entries = signatures.select("node", "centrality", F.explode("bands").alias("bucket"))
-    shared = scratch.store("shared", entries.groupBy("bucket").count().where("count > 1"))
+    shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
+    shared = scratch.store("shared", shared)
     members = shared.join_to(entries, ["bucket"], "left_semi").withColumn("root", F.col("node"))
     members = scratch.store("members", members)
-    nodes = scratch.store("nodes", members.compact.select("node").distinct())
-    candidates = scratch.store("items", _with_items_of(nodes, items))
-    scratch.drop(shared, nodes)
+    scratch.drop(shared)
+    return members, scratch.store("nodes", members.compact.select("node").distinct())
 
+
+def link_similar(
+    scratch: Scratch,
+    members: Table,
+    items: DataFrame,
+    jaccard: Callable[[Column, Column], Column],
+    threshold: float,
+) -> Table:
+    """The components, as ``node`` and ``root``, of the candidates that prove similar.
+
+    ``members`` comes from :func:`find_members` and is used up. ``items`` has the ``item`` and
+    the ``outline`` of each of its nodes, and ``jaccard`` compares two items exactly.
+    """
+    candidates = scratch.store("items", items)
     verdicts: list[Table] = []
-    edges = signatures.sparkSession.createDataFrame([], "a bigint, b bigint").limit(0)
+    edges = scratch.spark.range(0).selectExpr("id AS a", "id AS b")
     components, stalled = None, False
     for attempt in count():
         ranked = members.compact.withColumn("rank", _rank(attempt))
@@ -59,8 +86,8 @@ def link_similar(
             break
         placed = buckets.join_to(ranked, ["bucket"])
         last = stalled or (attempt > 0 and open_pairs <= OPEN_PAIRS_PER_MEMBER * size)
-        pairs = _open_pairs(placed, open_pairs) if last else _pivot_pairs(placed)
-        verdicts.append(_verify(scratch, pairs, verdicts, candidates, similar))
+        pairs = _open_pairs(placed, candidates, threshold) if last else _pivot_pairs(placed)
+        verdicts.append(_verify(scratch, pairs, verdicts, candidates, jaccard, threshold))
         n_linked = verdicts[-1].figures["linked"]
         if n_linked or not components:
             linked = verdicts[-1].compact.where("linked").select("a", "b")
@@ -68,7 +95,7 @@ def link_similar(
             edges = components.compact.toDF("a", "b")
         if last:
             break
-        stalled = n_linked <= WORTHWHILE_SHARE * verdicts[-1].n_rows
+        stalled = attempt > 0 and n_linked <= WORTHWHILE_SHARE * verdicts[-1].figures["proposed"]
         relabelled = with_roots(placed.select(*members.df.columns), components)
         previous, members = members, scratch.store("members", relabelled)
         scratch.drop(previous, buckets)
@@ -76,11 +103,6 @@ def link_similar(
     return components
 
 
-def _with_items_of(nodes: Table, items: DataFrame) -> DataFrame:
-    """Both sides have each node once, so a large join needs no salt."""
-    return items.join(F.broadcast(nodes.df) if nodes.is_small else nodes.df, "node", "left_semi")
-
-
 def _rank(attempt: int) -> Column:
     """Who is pivot: first the most central item, then another at random in each round."""
     lot = F.shiftrightunsigned(F.xxhash64("node", F.lit(attempt)), 64 - _HASH_BITS)
@@ -116,21 +138,21 @@ def _pivot_pairs(placed: DataFrame) -> DataFrame:
     )
 
 
-def _open_pairs(placed: DataFrame, at_most: float) -> DataFrame:
-    """The pairs that share a bucket but not yet a class. Large buckets are split into tiles."""
-    tiles = F.ceil(F.col("size") / TILE_ITEMS)
-    placed = placed.repartition(_tasks_for(placed, at_most))
-    outsiders = placed.where("root != main_root").select(
+def _open_pairs(placed: DataFrame, items: Table, threshold: float) -> DataFrame:
+    """The pairs that could still join two classes. Large buckets are split into tiles."""
+    tiles, place = F.ceil(F.col("size") / TILE_ITEMS), ["bucket", "tile"]
+    outlined = placed.join(items.df.select("node", "outline"), "node")
+    outsiders = outlined.where("root != main_root").select(
         "bucket",
         F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
-        F.col("node").alias("outsider"),
-        F.col("root").alias("outsider_root"),
+        *(F.col(name).alias(f"other_{name}") for name in ("node", "root", "outline")),
     )
     return (
-        placed.withColumn("tile", F.pmod("node", tiles))
-        .join(outsiders, ["bucket", "tile"])
-        .where("root = main_root OR root < outsider_root")
-        .select(F.least("node", "outsider").alias("a"), F.greatest("node", "outsider").alias("b"))
+        outlined.withColumn("tile", F.pmod("node", tiles))
+        .join(outsiders.hint("merge"), place)
+        .where("root = main_root OR root < other_root")
+        .where(within_reach("outline", "other_outline", threshold))
+        .selectExpr("least(node, other_node) AS a", "greatest(node, other_node) AS b")
         .distinct()
     )
 
@@ -140,26 +162,28 @@ def _verify(
     pairs: DataFrame,
     earlier: list[Table],
     items: Table,
-    similar: Callable[[Column, Column], Column],
+    jaccard: Callable[[Column, Column], Column],
+    threshold: float,
 ) -> Table:
     """Judge the pairs that no earlier round has judged. Side ``b`` may be a hot pivot."""
     low, high = F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")
     pairs = pairs.select("a", "b", low, high)
     for verdicts in earlier:
-        refused = verdicts.df.where("NOT linked").select(low, high)
-        refused = F.broadcast(refused) if verdicts.is_small else refused
+        refused = verdicts.hinted.where("NOT linked").select(low, high)
         pairs = pairs.join(refused, ["low", "high"], "left_anti")
     fresh = scratch.store("pairs", pairs.select("a", "b"))
 
-    spread = fresh.df.repartition(_tasks_for(pairs, fresh.n_rows))
-    first = items.df.select(F.col("node").alias("a"), F.col("item").alias("first"))
-    second = replace(items, df=items.df.select(F.col("node").alias("b"), "item"))
-    both = second.join_to(spread, ["b"]).join(F.broadcast(first) if items.is_small else first, "a")
-    judged = both.select("a", "b", similar(F.col("first"), F.col("item")).alias("linked"))
+    tasks = min(fresh.n_rows // PAIRS_PER_TASK + 1, parallelism(scratch.spark))
+    first = items.hinted.selectExpr("node AS a", "item", "outline")
+    second = items.df.selectExpr("node AS b", "item AS other_item", "outline AS other_outline")
+    judged = (
+        replace(items, df=second)
+        .join_to(fresh.df.repartition(tasks), ["b"])
+        .join(first, "a")
+        .where(within_reach("outline", "other_outline", threshold))
+        .withColumn("linked", jaccard(F.col("item"), F.col("other_item")) >= threshold)
+        .select("a", "b", "linked")
+    )
     verdicts = scratch.store("verdicts", judged, linked=F.count_if("linked"))
     scratch.drop(fresh)
-    return verdicts
-
-
-def _tasks_for(df: DataFrame, n_pairs: float) -> int:
-    return int(min(n_pairs // PAIRS_PER_TASK + 1, parallelism(df.sparkSession)))
+    return replace(verdicts, figures={**verdicts.figures, "proposed": fresh.n_rows})

@@ -14,10 +14,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from loanlens.llm.columns import column, document_key, private_name, text_of
 from loanlens.llm.components import with_roots
-from loanlens.llm.linking import link_similar
+from loanlens.llm.linking import BITMAP_WORDS, find_members, link_similar
 from loanlens.llm.ragged import hash_windows, mix, offsets_of, row_sums, run_offsets
 from loanlens.llm.scratch import Scratch, Table
 from loanlens.llm.shards import Answered, map_blocks, sum_by_key
@@ -33,11 +34,12 @@ _SIGNATURE = pa.schema(
         "centrality": pa.int64(),
         "bands": pa.list_(pa.int64()),
         "item": pa.struct({"total": pa.float64(), "shared": pa.binary()}),
+        "outline": pa.struct(
+            dict.fromkeys(("total", "private", "unit"), pa.float64())
+            | dict.fromkeys(BITMAP_WORDS, pa.int64())
+        ),
     }
 )
-_SIGNATURE_DDL = (
-    "node bigint, centrality bigint, bands array<bigint>, item struct<total: double, shared: binary>"
-)
 
 
 @dataclass(frozen=True)
@@ -45,9 +47,9 @@ class WeightedMinHash:
     """The settings of the search. By default, a pair at the threshold is missed once in 14,000."""
 
     threshold: float = 0.8
-    shingle_words: int = 5
     bands: int = 24
     band_rows: int = 5
+    shingle_words: int = 5
     seed: int = 0
 
     def sample(self, keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -135,13 +137,10 @@ def _classes(
     texts = docs.select(F.xxhash64(text).alias("id"), text.alias("text")).dropDuplicates(["id"])
     signatures = _signatures(scratch, texts, search)
     similarity = F.arrow_udf(_weighted_jaccard, "double")
-    components = link_similar(
-        scratch,
-        signatures.df,
-        signatures.df.select("node", "item"),
-        lambda a, b: similarity(a, b) >= search.threshold - _ROUNDING,
-    )
-    scratch.drop(signatures)
+    members, nodes = find_members(scratch, signatures.df)
+    items = signatures.df.select("node", "item", "outline").join(nodes.hinted, "node", "left_semi")
+    components = link_similar(scratch, members, items, similarity, search.threshold - _ROUNDING)
+    scratch.drop(signatures, nodes)
 
     rows = docs.select(
         column(id_col).alias("id"),
@@ -168,7 +167,7 @@ def _signatures(scratch: Scratch, texts: DataFrame, search: WeightedMinHash) ->
         scratch, blocks, lambda block: _shingles(block, width)[0]
     )
     sign = partial(_sign, replace(search), blocks.n_docs)
-    signed = map_blocks(blocks, sign, _SIGNATURE_DDL, {"frequency": answers})
+    signed = map_blocks(blocks, sign, from_arrow_schema(_SIGNATURE), {"frequency": answers})
     signatures = scratch.store("signatures", signed)
     scratch.drop(*blocks.tables, stored, answers.table)
     return signatures
@@ -186,7 +185,9 @@ def _shingles(block: Block, width: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return keys[runs[:-1]], np.diff(runs), np.searchsorted(runs, offsets)
 
 
-def _sign(search: WeightedMinHash, n_texts: int, block: Block, answered: Answered) -> pa.RecordBatch:
+def _sign(
+    search: WeightedMinHash, n_texts: int, block: Block, answered: Answered
+) -> pa.RecordBatch:
     """Sign the texts that can have a partner.
 
     A text's similarity to any other is at most the share of its weight in shingles that occur
@@ -202,17 +203,26 @@ def _sign(search: WeightedMinHash, n_texts: int, block: Block, answered: Answere
     rows = []
     for i in np.flatnonzero(shares >= search.threshold - _ROUNDING):
         own = slice(offsets[i], offsets[i + 1])
+        shared = entries[own][frequency[own] > 1]
+        private, unit = totals[i] * (1 - shares[i]), float(shared["weight"].min())
         rows.append(
             {
                 "node": block.ids[i].as_py(),
-                "centrality": int(10_000 * shares[i]),
+                "centrality": int(1000 * np.log(frequency[own]).mean()),
                 "bands": search.band_keys(search.sample(keys[own], entries["weight"][own])),
-                "item": (totals[i], entries[own][frequency[own] > 1].tobytes()),
+                "item": (totals[i], shared.tobytes()),
+                "outline": (totals[i], private, unit, *_bitmap(shared["key"])),
             }
         )
     return pa.RecordBatch.from_pylist(rows, _SIGNATURE)
 
 
+def _bitmap(keys: np.ndarray) -> list[int]:
+    bits = np.zeros(64 * len(BITMAP_WORDS), bool)
+    bits[keys % np.uint64(len(bits))] = True
+    return np.packbits(bits).view(np.int64).tolist()
+
+
 def _weighted_jaccard(first: pa.Array, second: pa.Array) -> pa.Array:
     overlaps = np.zeros(len(first))
     for i, pair in enumerate(zip(first.field("shared"), second.field("shared"), strict=True)):

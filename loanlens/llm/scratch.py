@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from loanlens.operators.joins import salted_join
 from loanlens.runtime import new_folder
 
-SMALL_ROWS = 200_000
-SMALL_BYTES = 4 * 2**20
+SMALL_ROWS = 600_000
+SMALL_BYTES = 8 * 2**20
+ONE_TASK_ROWS = 200_000
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A row may hold megabytes of packed values, and readers decode up to a row group at a time.
@@ -31,13 +32,18 @@ class Table:
 
     @property
     def is_small(self) -> bool:
-        """Whether the table is proven small enough to broadcast, or to handle in one task."""
+        """Whether the table is proven small enough to broadcast."""
         return self.n_rows <= SMALL_ROWS and self.n_bytes <= SMALL_BYTES
 
     @property
     def compact(self) -> DataFrame:
         """The rows, for cheap work: as one partition if they are few, which saves shuffles."""
-        return self.df.coalesce(1) if self.is_small else self.df
+        return self.df.coalesce(1) if self.is_small and self.n_rows <= ONE_TASK_ROWS else self.df
+
+    @property
+    def hinted(self) -> DataFrame:
+        """The rows, for a join without hot keys: marked for broadcast if they are few."""
+        return F.broadcast(self.df) if self.is_small else self.df
 
     def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join this table to ``rows``, whose keys may be hot: by broadcast, or salted if large."""
@@ -52,8 +58,9 @@ class Scratch:
     Tables that the operator's lazy result reads have to stay; all others are dropped early.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str):
+    def __init__(self, spark: SparkSession, purpose: str, compression: str = "snappy"):
         self.spark = spark
+        self._options = {**_WRITE_OPTIONS, "compression": compression}
         self._folder = new_folder(spark, purpose)
         self._numbers = count()
         self._made: set[str] = set()
@@ -65,7 +72,7 @@ class Scratch:
         named = [value.alias(key) for key, value in figures.items()]
         observed = df.observe(observation, F.count("*").alias("n_rows"), *named)
         with _releasing_shuffle_files(self.spark):
-            observed.write.options(**_WRITE_OPTIONS).parquet(path)
+            observed.write.options(**self._options).parquet(path)
         self._made.add(path)
         system, location = self._locate(path)
         n_bytes = system.getContentSummary(location).getLength()
