@@ -5,7 +5,6 @@ character shingles, bands of the signature propose pairs, and the exact Jaccard
 shingles decides. Of each connected component, only the first occurrence in the corpus stays.
 """
 
-import random
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,7 +30,7 @@ class LineMinHash:
     """
 
     threshold: float = 0.8
-    bands: int = 12
+    bands: int = 10
     band_rows: int = 4
     shingle_chars: int = 9
 
@@ -43,19 +42,28 @@ class LineMinHash:
     def signatures(self, lines: DataFrame) -> DataFrame:
         """Replace the ``item`` of each ``node`` by the keys of its ``bands``.
 
-        Shingles are cut from UTF-32, where finding a character takes no scan. They flow from a
-        generator straight into an aggregate, which keeps them in generated code.
+        This is one-permutation MinHash, refilled as by Dahlgaard, Knudsen and Thorup (2017): one
+        hash sends a shingle to a place and ranks it there, so a shingle costs one update and not
+        one per place. Shingles flow from a generator straight into the aggregate, inside generated
+        code. They are cut by bytes here, which takes no scan. Outside ASCII that makes them shorter
+        than the verified ones, and so proposes more pairs.
         """
-        width, seeded = _UTF32_BYTES * self.shingle_chars, random.Random(self.seed)
-        factors = [seeded.getrandbits(32) | 1 for _ in range(self.bands * self.band_rows)]
-        minima = [f"min((shingle * {factor}L) & {2**32 - 1}L)" for factor in factors]
-        bands = (f"xxhash64({i}, {', '.join(minima[i :: self.bands])})" for i in range(self.bands))
+        width, places = self.shingle_chars, self.bands * self.band_rows
+        n_shingles = f"(length(bytes) - {width - 1})"
+        minima = [f"min(value) FILTER (WHERE place = {i})" for i in range(places)]
+        bands = (", ".join(minima[i :: self.bands]) for i in range(self.bands))
+        keys = ", ".join(f"xxhash64({band})" for band in bands)
         return (
-            lines.selectExpr("node", "centrality", "encode(item, 'UTF-32') AS chars")
-            .selectExpr("*", f"explode(sequence(1, length(chars) - {width - 1}, {_UTF32_BYTES})) at")
-            .withColumn("shingle", F.expr(f"xxhash64(substring(chars, at, {width})) >>> 33"))
+            lines.selectExpr("node", "centrality", "binary(item) AS bytes")
+            .selectExpr("*", f"ceil({VALUES_PER_PLACE * places} / {n_shingles}) AS rounds")
+            .selectExpr("*", "explode(sequence(1L, rounds)) AS round")
+            .selectExpr("*", f"explode(sequence(1, {n_shingles})) AS start")
+            .selectExpr("*", f"xxhash64(round, substring(bytes, start, {width})) AS hash")
+            .selectExpr("*", f"(hash >>> 32) * {places} >> 32 AS place")
+            .selectExpr("*", f"round << 32 | hash & {2**32 - 1} AS value")
             .groupBy("node", "centrality")
-            .agg(F.expr(f"array({', '.join(bands)})").alias("bands"))
+            # A band whose places all stayed empty says nothing.
+            .agg(F.expr(f"array_remove(array({keys}), xxhash64(NULL)) AS bands"))
         )
 
     def outlines(self, lines: DataFrame) -> DataFrame:
