@@ -21,6 +21,9 @@ VALUES_PER_PLACE = 3
 _BLANKS = " \t\r\x0b\x0c"
 _UTF32_BYTES = 4
 
+# In longer lines, shingles are looked up in a set instead of being searched for one by one.
+_SEARCHED_CHARS = 20_000
+
 
 @dataclass(frozen=True)
 class LineMinHash:
@@ -35,9 +38,9 @@ class LineMinHash:
     shingle_chars: int = 9
 
     def comparable(self, line: Column) -> Column:
-        """A line in lower case, padded with line breaks if it is shorter than one shingle."""
+        """A line in lower case, padded with spaces if it is shorter than one shingle."""
         missing = self.shingle_chars - F.length(F.lower(F.left(line, F.lit(self.shingle_chars))))
-        return F.concat(F.lower(line), F.repeat(F.lit("\n"), missing))
+        return F.concat(F.lower(line), F.repeat(F.lit(" "), missing))
 
     def signatures(self, lines: DataFrame) -> DataFrame:
         """Replace the ``item`` of each ``node`` by the keys of its ``bands``.
@@ -66,15 +69,18 @@ class LineMinHash:
             .agg(F.expr(f"array_remove(array({keys}), xxhash64(NULL)) AS bands"))
         )
 
-    def outlines(self, lines: DataFrame) -> DataFrame:
-        """The ``outline`` of each line's shingles, as :mod:`loanlens.llm.linking` describes it."""
+    def with_outlines(self, lines: DataFrame) -> DataFrame:
+        """Add the ``outline`` that :mod:`loanlens.llm.linking` describes.
+
+        The ``item`` becomes the ``line`` and how many distinct shingles it has ``at_least``.
+        """
         width = _UTF32_BYTES * self.shingle_chars
         starts = f"sequence(1, length(chars) - {width - 1}, {_UTF32_BYTES})"
         words = ", ".join(
             f"zeroifnull(bit_or(bit) FILTER (WHERE word = {i})) AS {name}"
             for i, name in enumerate(BITMAP_WORDS)
         )
-        return (
+        outlines = (
             lines.selectExpr("node", "encode(item, 'UTF-32') AS chars")
             .selectExpr("*", f"explode({starts}) AS start")
             .selectExpr("*", f"hash(substring(chars, start, {width})) AS hash")
@@ -82,12 +88,46 @@ class LineMinHash:
             .groupBy("node")
             .agg(F.expr(f"struct(count(*) AS total, 0 AS private, 1 AS unit, {words}) AS outline"))
         )
+        bits = " + ".join(f"bit_count(outline.{name})" for name in BITMAP_WORDS)
+        item = f"struct(item AS line, {bits} AS at_least) AS item"
+        return lines.join(outlines, "node").selectExpr("node", item, "outline")
 
     def jaccard(self, first: Column, second: Column) -> Column:
-        """The exact Jaccard similarity of the shingles of two comparable lines."""
-        pattern = F.lit(f"(?s)(?=(.{{{self.shingle_chars}}})).")
-        a, b = (F.regexp_extract_all(line, pattern, 1) for line in (first, second))
-        return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
+        """The Jaccard similarity of two items, exactly enough to compare it with the threshold.
+
+        Shingles that only one line has lie in the stretches that only it has, so they are counted
+        exactly without cutting up the rest. That is needed only if the number of distinct shingles
+        in the first line could, within its known bounds, tip the comparison.
+        """
+        width = self.shingle_chars
+
+        def shingles(text: Column) -> Column:
+            return F.regexp_extract_all(text, F.lit(rf"(?s)(?=([^\n]{{{width}}}))."), 1)
+
+        def stretches(item: Column) -> Column:
+            word = "[^ ]{0,15}."
+            pattern = F.lit(f"(?s)(?=({word}.{{0,{width - 1}}})){word}")
+            return F.regexp_extract_all(item["line"], pattern, 1)
+
+        def lacking(line: Column, own: Column, others: Column) -> Column:
+            suspects = shingles(F.array_join(F.array_except(others, own), "\n"))
+            searched = F.filter(F.array_distinct(suspects), lambda s: ~F.contains(line, s))
+            looked_up = F.array_except(suspects, shingles(line))
+            return F.size(F.when(F.length(line) <= _SEARCHED_CHARS, searched).otherwise(looked_up))
+
+        def differences(both: Column) -> Column:
+            a, b = both[0], both[1]
+            return F.array(lacking(second["line"], b, a), lacking(first["line"], a, b))
+
+        def similarity(only: Column) -> Column:
+            def given(size: Column) -> Column:
+                return (size - only[0]) / (size + only[1])
+
+            low, high = given(first["at_least"]), given(F.length(first["line"]) - width + 1)
+            exact = let(F.size(F.array_distinct(shingles(first["line"]))), given)
+            return F.when((low >= self.threshold) | (high < self.threshold), low).otherwise(exact)
+
+        return let(let(F.array(stretches(first), stretches(second)), differences), similarity)
 
 
 def dedup_lines(
@@ -125,7 +165,7 @@ def dedup_lines(
     members, nodes = find_members(scratch, signatures.df)
     occurrences = _occurrences(scratch, lines, nodes.df, copied)
     items = occurrences.df.where("line IS NOT NULL").groupBy("node").agg(item)
-    items = items.join(search.outlines(items), "node")
+    items = search.with_outlines(items)
     components = link_similar(scratch, members, items, search.jaccard, search.threshold)
     key, numbers = private_name(), private_name()
     repeats = _repeats(scratch, with_roots(occurrences.df.drop("line"), components), key, numbers)

@@ -14,7 +14,13 @@ from loanlens.runtime import new_folder
 SMALL_ROWS = 600_000
 SMALL_BYTES = 8 * 2**20
 ONE_TASK_ROWS = 200_000
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_WHILE_WRITING = {
+    # Free the shuffle files of a write at its end, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The JVM does not compile longer methods, so wide stages are better split up than fused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 # A row may hold megabytes of packed values, and readers decode up to a row group at a time.
 _WRITE_OPTIONS = {"parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
@@ -71,7 +77,7 @@ class Scratch:
         observation = Observation()
         named = [value.alias(key) for key, value in figures.items()]
         observed = df.observe(observation, F.count("*").alias("n_rows"), *named)
-        with _releasing_shuffle_files(self.spark):
+        with _writing_settings(self.spark):
             observed.write.options(**self._options).parquet(path)
         self._made.add(path)
         system, location = self._locate(path)
@@ -95,11 +101,16 @@ class Scratch:
 
 
 @contextmanager
-def _releasing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of a write at its end, not at some later collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+def _writing_settings(spark: SparkSession) -> Iterator[None]:
+    changed = {
+        name: before
+        for name, value in _WHILE_WRITING.items()
+        if (before := spark.conf.get(name)) != value
+    }
     try:
+        for name in changed:
+            spark.conf.set(name, _WHILE_WRITING[name])
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for name, before in changed.items():
+            spark.conf.set(name, before)
