@@ -44,12 +44,17 @@ _SIGNATURE = pa.schema(
 
 @dataclass(frozen=True)
 class WeightedMinHash:
-    """The settings of the search. By default, a pair at the threshold is missed once in 14,000."""
+    """The settings of the search. By default, a pair at the threshold is missed once in 14,000.
+
+    A large group of near copies makes its own shingles frequent, and at full strength the inverse
+    frequency would then let their few edits outweigh all they share. ``idf_power`` damps it.
+    """
 
     threshold: float = 0.8
     bands: int = 24
     band_rows: int = 5
     shingle_words: int = 5
+    idf_power: float = 0.5
     seed: int = 0
 
     def sample(self, keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -197,7 +202,7 @@ def _sign(
     frequency = np.maximum(answered("frequency"), 1)
     entries = np.empty(len(keys), _ENTRY)
     entries["key"] = keys
-    entries["weight"] = counts * (1 + np.log((1 + n_texts) / (1 + frequency)))
+    entries["weight"] = counts * (1 + np.log((1 + n_texts) / (1 + frequency))) ** search.idf_power
     totals = row_sums(entries["weight"], offsets)
     shares = row_sums(entries["weight"] * (frequency > 1), offsets) / totals
     rows = []
