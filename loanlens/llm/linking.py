@@ -139,21 +139,25 @@ def _pivot_pairs(placed: DataFrame) -> DataFrame:
 
 
 def _open_pairs(placed: DataFrame, items: Table, threshold: float) -> DataFrame:
-    """The pairs that could still join two classes. Large buckets are split into tiles."""
+    """The pairs that could still join two classes, each from the first bucket that it shares.
+
+    Large buckets are split into tiles.
+    """
     tiles, place = F.ceil(F.col("size") / TILE_ITEMS), ["bucket", "tile"]
-    outlined = placed.join(items.df.select("node", "outline"), "node")
+    listed = placed.selectExpr("*", "collect_list(bucket) OVER (PARTITION BY node) AS buckets")
+    outlined = listed.join(items.df.select("node", "outline"), "node")
     outsiders = outlined.where("root != main_root").select(
         "bucket",
         F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
-        *(F.col(name).alias(f"other_{name}") for name in ("node", "root", "outline")),
+        *(F.col(name).alias(f"other_{name}") for name in ("node", "root", "outline", "buckets")),
     )
     return (
         outlined.withColumn("tile", F.pmod("node", tiles))
         .join(outsiders.hint("merge"), place)
         .where("root = main_root OR root < other_root")
         .where(within_reach("outline", "other_outline", threshold))
-        .selectExpr("least(node, other_node) AS a", "greatest(node, other_node) AS b")
-        .distinct()
+        .where("bucket = array_min(array_intersect(buckets, other_buckets))")
+        .selectExpr("node AS a", "other_node AS b")
     )
 
 
