@@ -57,14 +57,15 @@ class LineMinHash:
         bands = (", ".join(minima[i :: self.bands]) for i in range(self.bands))
         keys = ", ".join(f"xxhash64({band})" for band in bands)
         return (
-            lines.selectExpr("node", "centrality", "binary(item) AS bytes")
+            lines.selectExpr("node", "copies", "binary(item) AS bytes")
             .selectExpr("*", f"ceil({VALUES_PER_PLACE * places} / {n_shingles}) AS rounds")
             .selectExpr("*", "explode(sequence(1L, rounds)) AS round")
             .selectExpr("*", f"explode(sequence(1, {n_shingles})) AS start")
-            .selectExpr("*", f"xxhash64(round, substring(bytes, start, {width})) AS hash")
+            .selectExpr("*", f"xxhash64(substring(bytes, start, {width})) AS shingle")
+            .selectExpr("*", "IF(round = 1, shingle, xxhash64(shingle, round)) AS hash")
             .selectExpr("*", f"(hash >>> 32) * {places} >> 32 AS place")
             .selectExpr("*", f"round << 32 | hash & {2**32 - 1} AS value")
-            .groupBy("node", "centrality")
+            .groupBy("node", "copies")
             # A band whose places all stayed empty says nothing.
             .agg(F.expr(f"array_remove(array({keys}), xxhash64(NULL)) AS bands"))
         )
@@ -76,22 +77,25 @@ class LineMinHash:
         """
         width = _UTF32_BYTES * self.shingle_chars
         starts = f"sequence(1, length(chars) - {width - 1}, {_UTF32_BYTES})"
-        words = ", ".join(
-            f"zeroifnull(bit_or(bit) FILTER (WHERE word = {i})) AS {name}"
-            for i, name in enumerate(BITMAP_WORDS)
-        )
-        outlines = (
-            lines.selectExpr("node", "encode(item, 'UTF-32') AS chars")
-            .selectExpr("*", f"explode({starts}) AS start")
-            .selectExpr("*", f"hash(substring(chars, start, {width})) AS hash")
-            .selectExpr("*", f"(hash >>> 6) % {len(BITMAP_WORDS)} AS word", "1L << hash AS bit")
-            .groupBy("node")
-            .agg(F.expr(f"struct(count(*) AS total, 0 AS private, 1 AS unit, {words}) AS outline"))
-        )
+        shingles = lines.selectExpr("node", "encode(item, 'UTF-32') AS chars")
+        shingles = shingles.selectExpr("*", f"explode({starts}) AS start")
+        outlines = _outlines(shingles, f"substring(chars, start, {width})", "bit_or")
         bits = " + ".join(f"bit_count(outline.{name})" for name in BITMAP_WORDS)
         item = f"struct(item AS line, {bits} AS at_least) AS item"
         return lines.join(outlines, "node").selectExpr("node", item, "outline")
 
+    def parity_outlines(self, items: DataFrame) -> DataFrame:
+        """Outlines in which shared shingles cancel, so that the bound is tight at any length.
+
+        They cost more, because each shingle must be counted exactly once.
+        """
+        distinct = F.explode(F.array_distinct(self.shingles(F.col("item.line")))).alias("shingle")
+        return _outlines(items.select("node", distinct), "shingle", "bit_xor")
+
+    def shingles(self, text: Column) -> Column:
+        """The character shingles of all lines of a text."""
+        return F.regexp_extract_all(text, F.lit(rf"(?s)(?=([^\n]{{{self.shingle_chars}}}))."), 1)
+
     def jaccard(self, first: Column, second: Column) -> Column:
         """The Jaccard similarity of two items, exactly enough to compare it with the threshold.
 
@@ -99,10 +103,7 @@ class LineMinHash:
         exactly without cutting up the rest. That is needed only if the number of distinct shingles
         in the first line could, within its known bounds, tip the comparison.
         """
-        width = self.shingle_chars
-
-        def shingles(text: Column) -> Column:
-            return F.regexp_extract_all(text, F.lit(rf"(?s)(?=([^\n]{{{width}}}))."), 1)
+        width, shingles = self.shingle_chars, self.shingles
 
         def stretches(item: Column) -> Column:
             word = "[^ ]{0,15}."
@@ -159,14 +160,14 @@ def dedup_lines(
         .withColumn("node", F.xxhash64("line"))
     )
     item = search.comparable(F.make_valid_utf8(F.first("line"))).alias("item")
-    distinct = lines.groupBy("node").agg(F.count("*").alias("centrality"), item)
+    distinct = lines.groupBy("node").agg(F.count("*").alias("copies"), item)
     signatures = scratch.store("signatures", search.signatures(distinct))
-    copied = signatures.df.where("centrality > 1").select("node")
+    copied = signatures.df.where("copies > 1").select("node")
     members, nodes = find_members(scratch, signatures.df)
     occurrences = _occurrences(scratch, lines, nodes.df, copied)
     items = occurrences.df.where("line IS NOT NULL").groupBy("node").agg(item)
-    items = search.with_outlines(items)
-    components = link_similar(scratch, members, items, search.jaccard, search.threshold)
+    comparison = search.jaccard, search.threshold, search.parity_outlines
+    components = link_similar(scratch, members, search.with_outlines(items), *comparison)
     key, numbers = private_name(), private_name()
     repeats = _repeats(scratch, with_roots(occurrences.df.drop("line"), components), key, numbers)
     scratch.drop(signatures, nodes, occurrences, components)
@@ -177,6 +178,20 @@ def dedup_lines(
     return marked.withColumns(changes).drop(key, numbers)
 
 
+def _outlines(shingles: DataFrame, shingle: str, combine: str) -> DataFrame:
+    """Per ``node``, its number of shingles and their bits, put together by ``combine``."""
+    words = ", ".join(
+        f"zeroifnull({combine}(bit) FILTER (WHERE word = {i})) AS {name}"
+        for i, name in enumerate(BITMAP_WORDS)
+    )
+    return (
+        shingles.selectExpr("node", f"hash({shingle}) AS hash")
+        .selectExpr("node", f"(hash >>> 6) % {len(BITMAP_WORDS)} AS word", "1L << hash AS bit")
+        .groupBy("node")
+        .agg(F.expr(f"struct(count(*) AS total, 0 AS private, 1 AS unit, {words}) AS outline"))
+    )
+
+
 def _occurrences(
     scratch: Scratch, lines: DataFrame, candidates: DataFrame, copied: DataFrame
 ) -> Table:

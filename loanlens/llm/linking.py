@@ -27,36 +27,29 @@ TILE_ITEMS = 256
 PAIRS_PER_TASK = 1000
 
 # Pivot rounds end when this few open pairs per member are left, or this few comparisons succeed.
-OPEN_PAIRS_PER_MEMBER = 8
+OPEN_PAIRS_PER_MEMBER = 32
 WORTHWHILE_SHARE = 0.1
 
-BITMAP_WORDS = tuple(f"w{i}" for i in range(64))
-
-_HASH_BITS = 48
-
+# In a bucket with more outsiders than this, items get sharper outlines before they are screened.
+CROWD = 32
 
-def within_reach(first: str, second: str, threshold: float) -> Column:
-    """Whether two outline columns leave it possible that the Jaccard similarity is high enough.
+BITMAP_WORDS = tuple(f"w{i}" for i in range(64))
+OUTLINE = ("total", "private", "unit", *BITMAP_WORDS)
 
-    Each bit that only one bitmap has stands for an element that only one set has (Sandes, Teodoro
-    and Melo, 2020), so this never rules out a similar pair.
-    """
-    bits = " + ".join(f"bit_count({first}.{word} ^ {second}.{word})" for word in BITMAP_WORDS)
-    apart = f"{first}.private + {second}.private + least({first}.unit, {second}.unit) * ({bits})"
-    allowed = (1 - threshold) / (1 + threshold) + 1e-6
-    return F.expr(f"{apart} <= {allowed!r}D * ({first}.total + {second}.total)")
+_HASH_BITS = 24
 
 
 def find_members(scratch: Scratch, signatures: DataFrame) -> tuple[Table, Table]:
     """The members of all buckets that hold several, and each ``node`` among them once.
 
-    ``signatures`` has one row per ``node``, with the keys of its ``bands`` and a ``centrality``
-    from 0 up, which is high for likely originals and only saves work.
+    ``signatures`` has one row per ``node``, with the keys of its ``bands``. A node's ``centrality``
+    is the summed size of its buckets, which is highest for the original of many near copies.
     """
-    entries = signatures.select("node", "centrality", F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
-    shared = scratch.store("shared", shared)
-    members = shared.join_to(entries, ["bucket"], "left_semi").withColumn("root", F.col("node"))
+    entries = signatures.select("node", F.explode("bands").alias("bucket"))
+    shared = scratch.store("shared", entries.groupBy("bucket").count().where("count > 1"))
+    members = shared.join_to(entries, ["bucket"]).selectExpr(
+        "bucket", "node", "node AS root", "sum(count) OVER (PARTITION BY node) AS centrality"
+    )
     members = scratch.store("members", members)
     scratch.drop(shared)
     return members, scratch.store("nodes", members.compact.select("node").distinct())
@@ -68,13 +61,15 @@ def link_similar(
     items: DataFrame,
     jaccard: Callable[[Column, Column], Column],
     threshold: float,
+    sharpen: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Table:
     """The components, as ``node`` and ``root``, of the candidates that prove similar.
 
     ``members`` comes from :func:`find_members` and is used up. ``items`` has the ``item`` and
-    the ``outline`` of each of its nodes, and ``jaccard`` compares two items exactly.
+    the ``outline`` of each of its nodes, and ``jaccard`` compares two items exactly. ``sharpen``
+    may give some items an outline that bounds more tightly, and is compared only with its like.
     """
-    candidates = scratch.store("items", items)
+    candidates = scratch.store("items", items.select("node", "item", "outline.*"))
     verdicts: list[Table] = []
     edges = scratch.spark.range(0).selectExpr("id AS a", "id AS b")
     components, stalled = None, False
@@ -86,7 +81,10 @@ def link_similar(
             break
         placed = buckets.join_to(ranked, ["bucket"])
         last = stalled or (attempt > 0 and open_pairs <= OPEN_PAIRS_PER_MEMBER * size)
-        pairs = _open_pairs(placed, candidates, threshold) if last else _pivot_pairs(placed)
+        if last:
+            pairs = _open_pairs(_outlined(scratch, placed, candidates, sharpen), threshold)
+        else:
+            pairs = _pivot_pairs(placed)
         verdicts.append(_verify(scratch, pairs, verdicts, candidates, jaccard, threshold))
         n_linked = verdicts[-1].figures["linked"]
         if n_linked or not components:
@@ -106,8 +104,7 @@ def link_similar(
 def _rank(attempt: int) -> Column:
     """Who is pivot: first the most central item, then another at random in each round."""
     lot = F.shiftrightunsigned(F.xxhash64("node", F.lit(attempt)), 64 - _HASH_BITS)
-    centrality = F.least(F.col("centrality").cast("bigint"), F.lit(2 ** (63 - _HASH_BITS) - 1))
-    return lot if attempt else F.shiftleft(centrality, _HASH_BITS) + lot
+    return lot if attempt else F.shiftleft("centrality", _HASH_BITS) + lot
 
 
 def _open_buckets(scratch: Scratch, members: DataFrame) -> Table:
@@ -138,29 +135,61 @@ def _pivot_pairs(placed: DataFrame) -> DataFrame:
     )
 
 
-def _open_pairs(placed: DataFrame, items: Table, threshold: float) -> DataFrame:
+def _outlined(
+    scratch: Scratch, placed: DataFrame, items: Table, sharpen: Callable | None
+) -> DataFrame:
+    """The members of open buckets, each with its outline and the list of all its ``buckets``."""
+    listed = placed.selectExpr("*", "collect_list(bucket) OVER (PARTITION BY node) AS buckets")
+    outlines = items.df.drop("item")
+    if not sharpen:
+        return listed.join(outlines, "node")
+    crowded = F.col("outsiders") > CROWD
+    sharp = sharpen(items.df.join(placed.where(crowded), "node", "left_semi"))
+    sharp = scratch.store("outlines", sharp.selectExpr("node", "outline.*", "true AS crowded"))
+    outlines = sharp.df.union(outlines.selectExpr("*", "false"))
+    return listed.withColumn("crowded", crowded).join(outlines, ["node", "crowded"])
+
+
+def _open_pairs(members: DataFrame, threshold: float) -> DataFrame:
     """The pairs that could still join two classes, each from the first bucket that it shares.
 
     Large buckets are split into tiles.
     """
-    tiles, place = F.ceil(F.col("size") / TILE_ITEMS), ["bucket", "tile"]
-    listed = placed.selectExpr("*", "collect_list(bucket) OVER (PARTITION BY node) AS buckets")
-    outlined = listed.join(items.df.select("node", "outline"), "node")
-    outsiders = outlined.where("root != main_root").select(
+    tiles = F.ceil(F.col("size") / TILE_ITEMS)
+    outsiders = members.where("root != main_root").select(
         "bucket",
         F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
-        *(F.col(name).alias(f"other_{name}") for name in ("node", "root", "outline", "buckets")),
+        *_as_other("node", "root", "buckets", *OUTLINE),
     )
     return (
-        outlined.withColumn("tile", F.pmod("node", tiles))
-        .join(outsiders.hint("merge"), place)
+        members.withColumn("tile", F.pmod("node", tiles))
+        .join(outsiders.hint("merge"), ["bucket", "tile"])
         .where("root = main_root OR root < other_root")
-        .where(within_reach("outline", "other_outline", threshold))
+        .where(_within_reach(threshold))
         .where("bucket = array_min(array_intersect(buckets, other_buckets))")
         .selectExpr("node AS a", "other_node AS b")
     )
 
 
+def _as_other(*names: str) -> list[Column]:
+    return [F.col(name).alias(f"other_{name}") for name in names]
+
+
+def _within_reach(threshold: float) -> Column:
+    """Whether an outline and the other one leave it possible that the similarity is high enough.
+
+    Each bit that only one bitmap has stands for an element that only one set has (Sandes, Teodoro
+    and Melo, 2020), so this never rules out a similar pair.
+    """
+    terms = [f"bit_count({word} ^ other_{word})" for word in BITMAP_WORDS]
+    # A balanced sum is far quicker to plan and to compile than a chain.
+    while len(terms) > 1:
+        terms = [f"({a} + {b})" for a, b in zip(terms[::2], terms[1::2], strict=True)]
+    apart = f"private + other_private + least(unit, other_unit) * {terms[0]}"
+    allowed = (1 - threshold) / (1 + threshold) + 1e-6
+    return F.expr(f"{apart} <= {allowed!r}D * (total + other_total)")
+
+
 def _verify(
     scratch: Scratch,
     pairs: DataFrame,
@@ -178,13 +207,13 @@ def _verify(
     fresh = scratch.store("pairs", pairs.select("a", "b"))
 
     tasks = min(fresh.n_rows // PAIRS_PER_TASK + 1, parallelism(scratch.spark))
-    first = items.hinted.selectExpr("node AS a", "item", "outline")
-    second = items.df.selectExpr("node AS b", "item AS other_item", "outline AS other_outline")
+    first = items.hinted.withColumnRenamed("node", "a")
+    second = items.df.select(F.col("node").alias("b"), *_as_other("item", *OUTLINE))
     judged = (
         replace(items, df=second)
         .join_to(fresh.df.repartition(tasks), ["b"])
         .join(first, "a")
-        .where(within_reach("outline", "other_outline", threshold))
+        .where(_within_reach(threshold))
         .withColumn("linked", jaccard(F.col("item"), F.col("other_item")) >= threshold)
         .select("a", "b", "linked")
     )

@@ -31,7 +31,6 @@ _ROUNDING = 1e-7
 _SIGNATURE = pa.schema(
     {
         "node": pa.int64(),
-        "centrality": pa.int64(),
         "bands": pa.list_(pa.int64()),
         "item": pa.struct({"total": pa.float64(), "shared": pa.binary()}),
         "outline": pa.struct(
@@ -213,7 +212,6 @@ def _sign(
         rows.append(
             {
                 "node": block.ids[i].as_py(),
-                "centrality": int(1000 * np.log(frequency[own]).mean()),
                 "bands": search.band_keys(search.sample(keys[own], entries["weight"][own])),
                 "item": (totals[i], shared.tobytes()),
                 "outline": (totals[i], private, unit, *_bitmap(shared["key"])),

@@ -22,8 +22,13 @@ _WHILE_WRITING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
-# A row may hold megabytes of packed values, and readers decode up to a row group at a time.
-_WRITE_OPTIONS = {"parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
+_WRITE_OPTIONS = {
+    # A row may hold megabytes of packed values, and readers decode up to a row group at a time.
+    "parquet.block.size": 16 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+    # Most columns are hashes, for which dictionaries are built in vain.
+    "parquet.enable.dictionary": False,
+}
 
 
 @dataclass(frozen=True)
