@@ -1,6 +1,8 @@
 """Token ids of whole texts from a ``tokenizers`` file, encoding each distinct word once."""
 
 import os
+import re
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -11,16 +13,18 @@ from loanlens.llm.ragged import Words, as_objects, utf8_bytes
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 500_000
 
-_WORDS_PER_CALL = 10_000
-_PROBE = " It's 42,  Élan!\tSome\r\nwords -- \x0b\x0ćmore  "
+# A plain word is a run of Latin letters, and perhaps a run of closing marks.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+_PROBE = " It's 42,  Élan! Straße...\tSome\r\nwords, -- \x0b\x0c\N{COMBINING ACUTE ACCENT}more  "
 
 
 class TextEncoder:
     """Encodes without special tokens, truncation or padding. One is made inside each task.
 
     A tokenizer that drops white space gives a text the ids of its words, one after the other.
-    Those are remembered, which spares the library nine words in ten. A probe text shows whether a
-    tokenizer is of that kind; any other is given whole texts.
+    Those are remembered, which spares the library nine words in ten. The pre-tokens of a plain word
+    are known in advance and go straight to the tokenizer's model, which spares it most of the rest.
+    A probe text shows whether a tokenizer is of this kind; any other is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -29,25 +33,40 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        letters = filter(_PLAIN_WORD.fullmatch, map(chr, range(256)))
+        self._spellings = {ord(letter): self._as_the_model_sees(letter) for letter in letters}
         self._known: dict[str, bytes] = {}
-        self._by_word = [b"".join(self._ids(_PROBE.split()))] == self._ids([_PROBE])
+        self._by_word = b"".join(map(self._word_ids, _PROBE.split())) == self._ids(_PROBE)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
         if not self._by_word:
-            return self._ids(as_objects(texts).tolist())
-        words = Words.split(texts)
-        vocabulary = as_objects(words.vocabulary).tolist()
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in vocabulary if word not in self._known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            self._known.update(zip(some, self._ids(some), strict=True))
-        per_entry = pa.array(map(self._known.get, vocabulary), pa.binary())
-        data, offsets = utf8_bytes(per_entry.take(words.codes))
+            return list(map(self._ids, as_objects(texts)))
+        words, known = Words.split(texts), self._known
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        per_entry = [
+            known.get(word) or known.setdefault(word, self._word_ids(word))
+            for word in as_objects(words.vocabulary)
+        ]
+        data, offsets = utf8_bytes(pa.array(per_entry, pa.binary()).take(words.codes))
         return [ids.tobytes() for ids in np.split(data, offsets[words.offsets[1:-1]])]
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+    def _word_ids(self, word: str) -> bytes:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return self._ids(word)
+        pre_tokens = plain[1].translate(self._spellings), plain[2]
+        return _packed([token.id for part in pre_tokens for token in self._model.tokenize(part)])
+
+    def _ids(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+
+    def _as_the_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = letter if normalizer is None else normalizer.normalize_str(letter)
+        return letter if splitter is None else "".join(dict(splitter.pre_tokenize_str(letter)))
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

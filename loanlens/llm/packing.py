@@ -26,7 +26,7 @@ from loanlens.llm.encoding import ID_TYPE, TextEncoder
 from loanlens.llm.ragged import chunks
 from loanlens.llm.scratch import Scratch
 
-FAN_IN = 64
+FAN_IN = 16
 
 _WINDOWS_PER_BATCH = 256
 _TASK_BITS, _COUNTER_BITS = 28, 30

@@ -34,7 +34,7 @@ def encoders(request) -> tuple[TextEncoder, Tokenizer]:
 
 
 @settings(max_examples=100, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text() | st.text(" \n\x1ć'sΣe1."), min_size=1, max_size=4))
+@given(st.lists(st.text() | st.text("Éß! \n\x1ć'sΣe1."), min_size=1, max_size=4))
 def test_remembering_words_changes_no_id(encoders, texts):
     ours, library = encoders
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
