@@ -161,12 +161,12 @@ def _open_pairs(members: DataFrame, threshold: float) -> DataFrame:
         F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
         *_as_other("node", "root", "buckets", *OUTLINE),
     )
+    unlinked = F.expr("root = main_root OR root < other_root")
+    first_meeting = F.expr("bucket = array_min(array_intersect(buckets, other_buckets))")
     return (
         members.withColumn("tile", F.pmod("node", tiles))
         .join(outsiders.hint("merge"), ["bucket", "tile"])
-        .where("root = main_root OR root < other_root")
-        .where(_within_reach(threshold))
-        .where("bucket = array_min(array_intersect(buckets, other_buckets))")
+        .where(unlinked & _within_reach(threshold) & first_meeting)
         .selectExpr("node AS a", "other_node AS b")
     )
 
