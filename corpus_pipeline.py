@@ -26,17 +26,13 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first of each class of similar lines, and bring ``n_chars`` up to date.
 
-    A document that loses all its words goes. One that loses nothing is unchanged, even if empty.
+    Every row stays. Documents that lose all their lines are copies of each other to the next stage.
     """
     rows = dedup_lines(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
     untouched = F.size("removed_lines") == 0
     changed = F.col("row").withField("text", F.col("text"))
     changed = changed.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return (
-        rows.where(untouched | F.col("text").rlike(r"\S"))
-        .select(F.when(untouched, F.col("row")).otherwise(changed).alias("row"))
-        .select("row.*")
-    )
+    return rows.select(F.when(untouched, rows.row).otherwise(changed).alias("row")).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
