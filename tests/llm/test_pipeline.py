@@ -22,6 +22,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
         (201, f"{prose(201, 100)}\n{clean[1][1].splitlines()[0]}"),
         (202, clean[2][1].replace("\n", " ")),
         (203, f"{prose(203, 100)} {prose(900, 30)}"),
+        (204, clean[3][1]),
     ]
     docs = documents(spark, clean + junk + planted + ODD_ROWS).selectExpr("*", "0L AS n_chars")
     folder, columns, lost = write_benchmark(spark, tmp_path), docs.columns, {}
@@ -32,13 +33,13 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
         lost[name] = {row[0] for row in before[["doc_id"]].subtract(docs[["doc_id"]]).collect()}
     assert lost == {
         "quality_classifier": {*range(100, 110), 9001, 9002, 9003},
-        "line_dedup": {200},
-        "near_dedup": {202},
+        "line_dedup": set(),
+        "near_dedup": {202, 204},
         "decontamination": {203},
         "packing": set(),
     }
     kept = pd.read_parquet(tmp_path / "decontamination").set_index("doc_id")
-    assert kept.index.is_unique
+    assert kept.index.is_unique and kept.text[200] == ""
     assert kept.loc[201, ["text", "n_chars"]].tolist() == [prose(201, 100), len(prose(201, 100))]
 
 
