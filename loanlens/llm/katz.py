@@ -82,7 +82,8 @@ class Estimates:
             total, log_weight = answered(f"contexts-{order}").T
             otherwise *= np.exp(log_weight)
         counts = answered(f"counts-{order}")
-        return np.where(counts, self.factors(order, counts) * counts / np.maximum(total, 1), otherwise)
+        discounted = self.factors(order, counts) * counts
+        return np.where(counts, discounted / np.maximum(total, 1), otherwise)
 
 
 @dataclass(frozen=True)
@@ -100,7 +101,7 @@ class KatzModel:
         """
         if order < 1:
             raise ValueError("the order of a language model is at least 1")
-        scratch = Scratch(blocks.df.sparkSession, "katz-model")
+        scratch = Scratch(blocks.df.sparkSession, "katz-model", "zstd")
 
         def stored(name: str, table: ShardedTable) -> dict[str, ShardedTable]:
             return {name: replace(table, df=scratch.store(name, table.df).df)}
@@ -131,7 +132,7 @@ class KatzModel:
         empty text is just the end token, long texts are scored whole, repeated rows are each
         scored, and null ids stay null. Without documents the result is empty.
         """
-        answers = self._ask(Scratch(blocks.df.sparkSession, "katz-scores"), blocks, skip={})
+        answers = self._ask(Scratch(blocks.df.sparkSession, "katz-scores", "zstd"), blocks, skip={})
         schema = (
             f"id {blocks.id_type}, n_tokens bigint, n_known bigint, "
             "add_one_log10 double, log10_probability double"
@@ -151,10 +152,10 @@ class KatzModel:
     def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
         """Read a model that :meth:`save` wrote."""
         summary = json.loads(files.read_text(spark, f"{folder}/model.json"))
-        tables = {
-            name: ShardedTable(spark.read.parquet(f"{folder}/{name}"), n, _CODECS[name.split("-")[0]])
-            for name, n in summary["shards"].items()
-        }
+        tables = {}
+        for name, n_shards in summary["shards"].items():
+            codec = _CODECS[name.split("-")[0]]
+            tables[name] = ShardedTable(spark.read.parquet(f"{folder}/{name}"), n_shards, codec)
         return cls(Estimates(**summary["estimates"]), tables)
 
     def _ask(self, scratch: Scratch, blocks: WordBlocks, skip: dict) -> dict[str, Answers]:
