@@ -30,9 +30,6 @@ PAIRS_PER_TASK = 1000
 OPEN_PAIRS_PER_MEMBER = 32
 WORTHWHILE_SHARE = 0.1
 
-# In a bucket with more outsiders than this, items get sharper outlines before they are screened.
-CROWD = 32
-
 BITMAP_WORDS = tuple(f"w{i}" for i in range(64))
 OUTLINE = ("total", "private", "unit", *BITMAP_WORDS)
 
@@ -67,7 +64,7 @@ def link_similar(
 
     ``members`` comes from :func:`find_members` and is used up. ``items`` has the ``item`` and
     the ``outline`` of each of its nodes, and ``jaccard`` compares two items exactly. ``sharpen``
-    may give some items an outline that bounds more tightly, and is compared only with its like.
+    may give the items that the pivot rounds leave open a costlier outline with a tighter bound.
     """
     candidates = scratch.store("items", items.select("node", "item", "outline.*"))
     verdicts: list[Table] = []
@@ -140,14 +137,11 @@ def _outlined(
 ) -> DataFrame:
     """The members of open buckets, each with its outline and the list of all its ``buckets``."""
     listed = placed.selectExpr("*", "collect_list(bucket) OVER (PARTITION BY node) AS buckets")
-    outlines = items.df.drop("item")
     if not sharpen:
-        return listed.join(outlines, "node")
-    crowded = F.col("outsiders") > CROWD
-    sharp = sharpen(items.df.join(placed.where(crowded), "node", "left_semi"))
-    sharp = scratch.store("outlines", sharp.selectExpr("node", "outline.*", "true AS crowded"))
-    outlines = sharp.df.union(outlines.selectExpr("*", "false"))
-    return listed.withColumn("crowded", crowded).join(outlines, ["node", "crowded"])
+        return listed.join(items.df.drop("item"), "node")
+    still_open = items.df.join(placed.select("node").distinct(), "node", "left_semi")
+    outlines = scratch.store("outlines", sharpen(still_open).select("node", "outline.*"))
+    return listed.join(outlines.df, "node")
 
 
 def _open_pairs(members: DataFrame, threshold: float) -> DataFrame:
