@@ -64,7 +64,7 @@ def link_similar(
 
     ``members`` comes from :func:`find_members` and is used up. ``items`` has the ``item`` and
     the ``outline`` of each of its nodes, and ``jaccard`` compares two items exactly. ``sharpen``
-    may give the items that the pivot rounds leave open a costlier outline with a tighter bound.
+    gives items a costlier outline with a tighter bound, which pays if many pairs are left open.
     """
     candidates = scratch.store("items", items.select("node", "item", "outline.*"))
     verdicts: list[Table] = []
@@ -77,9 +77,11 @@ def link_similar(
         if components and not buckets.n_rows:
             break
         placed = buckets.join_to(ranked, ["bucket"])
-        last = stalled or (attempt > 0 and open_pairs <= OPEN_PAIRS_PER_MEMBER * size)
+        crowded = (open_pairs or 0) > OPEN_PAIRS_PER_MEMBER * (size or 0)
+        last = stalled or (attempt > 0 and not crowded)
         if last:
-            pairs = _open_pairs(_outlined(scratch, placed, candidates, sharpen), threshold)
+            outlined = _outlined(scratch, placed, candidates, sharpen if crowded else None)
+            pairs = _open_pairs(outlined, threshold)
         else:
             pairs = _pivot_pairs(placed)
         verdicts.append(_verify(scratch, pairs, verdicts, candidates, jaccard, threshold))

@@ -2,6 +2,7 @@
 
 import pytest
 
+from loanlens.llm import linking
 from loanlens.llm.line_dedup import dedup_lines
 from tests.llm.corpora import ODD_ROWS, components, documents, edited, in_order, prose
 
@@ -40,9 +41,10 @@ def brute_dedup(rows: list[tuple]) -> list[tuple]:
 
 
 @pytest.mark.parametrize("large", [False, True])
-def test_one_line_of_each_component_stays(spark, request, large):
+def test_one_line_of_each_component_stays(spark, request, monkeypatch, large):
     if large:
         request.getfixturevalue("as_if_large")
+        monkeypatch.setattr(linking, "OPEN_PAIRS_PER_MEMBER", 0)
     docs = documents(spark, corpus())
     cleaned = dedup_lines(docs)
     assert cleaned.columns == [*docs.columns, "removed_lines"]
