@@ -136,7 +136,8 @@ def sum_by_key(
 ) -> ShardedTable:
     """A lazy table of the sums of the keys and values that ``terms_of`` gives for each block.
 
-    Without values, keys are counted. ``finish`` may filter or convert the sums of a shard.
+    Without values, keys are counted. ``finish`` may filter or convert the sums of a shard, but
+    must leave the keys in order.
     """
     n_shards, final_codec = _shards_for(blocks), final_codec or codec
 
@@ -147,7 +148,7 @@ def sum_by_key(
     def gather(messages: pa.Table) -> pa.Table:
         values = codec.unpack(_joined(messages["values"]))
         keys, sums = finish(*_summed(_widened(_joined(messages["keys"])), values))
-        keys, values = _narrowed(keys).tobytes(), final_codec.pack(sums)[0].tobytes()
+        keys, values = _as_gaps(keys).tobytes(), final_codec.pack(sums)[0].tobytes()
         return pa.table({"shard": messages["shard"][:1], "keys": [keys], "values": [values]})
 
     messages = map_blocks(blocks, send, _MESSAGE, answers)
@@ -220,7 +221,7 @@ def _answering(codec: Codec) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
         values = codec.unpack(_joined(shard["values"]))
         values = np.concatenate([values, np.zeros((1, *values.shape[1:]), values.dtype)])
-        known = pd.Index(_widened(_joined(shard["keys"])))
+        known = pd.Index(_from_gaps(_joined(shard["keys"])))
         data, offsets = codec.pack(values[known.get_indexer(_widened(_joined(questions["keys"])))])
         asked = offsets_of(pc.binary_length(questions["keys"]).to_numpy() // KEY_BYTES)
         replies = _cut(data, offsets[asked])
@@ -255,6 +256,16 @@ def _widened(data: np.ndarray) -> np.ndarray:
     return wide.view("<u8").ravel()
 
 
+def _as_gaps(keys: np.ndarray) -> np.ndarray:
+    """The gaps between ordered keys, byte plane by byte plane. The high planes compress away."""
+    gaps = np.diff(keys, prepend=np.uint64(0))
+    return _narrowed(gaps).reshape(-1, KEY_BYTES).T.ravel()
+
+
+def _from_gaps(data: np.ndarray) -> np.ndarray:
+    return np.cumsum(_widened(data.reshape(KEY_BYTES, -1).T.ravel()))
+
+
 def _cut(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
