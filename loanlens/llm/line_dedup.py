@@ -6,11 +6,13 @@ shingles decides. Of each connected component, only the first occurrence in the
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.llm.columns import column, document_key, indexes, let, private_name
+from loanlens.llm.columns import column, document_key, indexes, let, pin, private_name
 from loanlens.llm.components import with_roots
 from loanlens.llm.linking import BITMAP_WORDS, find_members, link_similar
 from loanlens.llm.scratch import Scratch, Table
@@ -148,14 +150,11 @@ def dedup_lines(
     ``removed_lines`` is replaced. An empty table stays empty.
     """
     scratch, text = Scratch(docs.sparkSession, "line-dedup"), column(text_col)
+    texts = docs.select(column(id_col).alias("id"), text.alias("text"))
     lines = (
-        docs.select(
-            column(id_col).alias("id"),
-            document_key(id_col, text_col).alias("doc"),
-            text.alias("text"),
-        )
+        pin(texts, "doc", document_key("id", "text"))
         .select("id", "doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .withColumn("line", F.btrim("line", F.lit(_BLANKS)))
+        .withColumn("line", _trimmed(F.col("line")))
         .where("line != ''")
         .withColumn("node", F.xxhash64("line"))
     )
@@ -178,6 +177,12 @@ def dedup_lines(
     return marked.withColumns(changes).drop(key, numbers)
 
 
+def _trimmed(line: Column) -> Column:
+    """A line without blanks at its ends. Trimming indexes the whole line, so the ends go first."""
+    padded = reduce(or_, (line.startswith(blank) | line.endswith(blank) for blank in _BLANKS))
+    return F.when(padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)
+
+
 def _outlines(shingles: DataFrame, shingle: str, combine: str) -> DataFrame:
     """Per ``node``, its number of shingles and their bits, put together by ``combine``."""
     words = ", ".join(
