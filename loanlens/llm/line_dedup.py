@@ -8,6 +8,7 @@ shingles decides. Of each connected component, only the first occurrence in the
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from random import Random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,6 @@ from loanlens.llm.components import with_roots
 from loanlens.llm.linking import BITMAP_WORDS, find_members, link_similar
 from loanlens.llm.scratch import Scratch, Table
 
-# Short lines are hashed in several rounds, until each place gets about this many values.
-VALUES_PER_PLACE = 3
-
 _BLANKS = " \t\r\x0b\x0c"
 _UTF32_BYTES = 4
 
@@ -47,29 +45,35 @@ class LineMinHash:
     def signatures(self, lines: DataFrame) -> DataFrame:
         """Replace the ``item`` of each ``node`` by the keys of its ``bands``.
 
-        This is one-permutation MinHash, refilled as by Dahlgaard, Knudsen and Thorup (2017): one
-        hash sends a shingle to a place and ranks it there, so a shingle costs one update and not
-        one per place. Shingles flow from a generator straight into the aggregate, inside generated
-        code. They are cut by bytes here, which takes no scan. Outside ASCII that makes them shorter
-        than the verified ones, and so proposes more pairs.
+        This is one-permutation MinHash: one hash sends a shingle to a place and ranks it there, so
+        a shingle costs one update and not one per place. Shingles flow from a generator straight
+        into the aggregate, inside generated code. An empty place borrows from the first filled one
+        in a fixed order of its own. So a signature depends only on the set of shingles, and two
+        lines agree in a place with a probability equal to their Jaccard similarity.
         """
-        width, places = self.shingle_chars, self.bands * self.band_rows
-        n_shingles = f"(length(bytes) - {width - 1})"
-        minima = [f"min(value) FILTER (WHERE place = {i})" for i in range(places)]
-        bands = (", ".join(minima[i :: self.bands]) for i in range(self.bands))
-        keys = ", ".join(f"xxhash64({band})" for band in bands)
+        places = self.bands * self.band_rows
+        minima = (F.expr(f"min(hash) FILTER (WHERE place = {i})") for i in range(places))
+        # With the same shifts for all places, each filled one lends about equally often.
+        shifts = Random(0).sample(range(1, places), places - 1)
+
+        def filled(value: Column, place: Column) -> Column:
+            return F.coalesce(value, *(F.col("own")[(place + shift) % places] for shift in shifts))
+
+        def keys(values: Column) -> Column:
+            listed = [values[i] for i in range(places)]
+            numbered = ([F.lit(i), *listed[i :: self.bands]] for i in range(self.bands))
+            return F.array(*(F.xxhash64(*band) for band in numbered))
+
         return (
             lines.selectExpr("node", "copies", "binary(item) AS bytes")
-            .selectExpr("*", f"ceil({VALUES_PER_PLACE * places} / {n_shingles}) AS rounds")
-            .selectExpr("*", "explode(sequence(1L, rounds)) AS round")
-            .selectExpr("*", f"explode(sequence(1, {n_shingles})) AS start")
-            .selectExpr("*", f"xxhash64(substring(bytes, start, {width})) AS shingle")
-            .selectExpr("*", "IF(round = 1, shingle, xxhash64(shingle, round)) AS hash")
+            .selectExpr("*", f"explode(sequence(1, length(bytes) - {self.shingle_chars - 1})) start")
+            .selectExpr("*", f"substring(bytes, start, {self.shingle_chars}) AS shingle")
+            .selectExpr("node", "copies", "xxhash64(shingle) AS hash")
             .selectExpr("*", f"(hash >>> 32) * {places} >> 32 AS place")
-            .selectExpr("*", f"round << 32 | hash & {2**32 - 1} AS value")
             .groupBy("node", "copies")
-            # A band whose places all stayed empty says nothing.
-            .agg(F.expr(f"array_remove(array({keys}), xxhash64(NULL)) AS bands"))
+            .agg(F.array(*minima).alias("minima"))
+            .transform(pin, "own", F.col("minima"))
+            .select("node", "copies", let(F.transform("own", filled), keys).alias("bands"))
         )
 
     def with_outlines(self, lines: DataFrame) -> DataFrame:

@@ -3,11 +3,20 @@
 import pytest
 
 from loanlens.llm import linking
-from loanlens.llm.line_dedup import dedup_lines
+from loanlens.llm.line_dedup import LineMinHash, dedup_lines
+from loanlens.runtime import local_table
 from tests.llm.corpora import ODD_ROWS, components, documents, edited, in_order, prose
 
 BLANKS = " \t\r\x0b\x0c"
 
+# Made-up pairs of a short and a long line with the same shingles.
+REPETITIVE = [
+    ("-" * 20, "-" * 80),
+    ("=" * 20, "=" * 8000),
+    ("click here " * 4, "click here " * 30),
+    *((f"{prose(i, 2)} " * 4, f"{prose(i, 2)} " * 30) for i in range(200, 220)),
+]
+
 
 def corpus() -> list[tuple]:
     footer, unspaced = prose(99, 30), "".join(chr(0x20000 + 7 * i % 311) for i in range(200))
@@ -16,6 +25,7 @@ def corpus() -> list[tuple]:
     texts += [f"{prose(i, 1 + i % 7)} {prose(98, 60)} {prose(50 + i, 6)}" for i in range(30)]
     texts += [f"  {footer.upper()}\r\n \nOK\nok\nOK!\n", unspaced, f"{unspaced[:-2]}x"]
     texts += [prose(70, 10_000), edited(prose(70, 10_000), 1, 50), prose(70, 5_000), texts[0]]
+    texts += [line for pair in REPETITIVE for line in pair]
     return [(None, footer), *enumerate(texts), *ODD_ROWS]
 
 
@@ -40,6 +50,13 @@ def brute_dedup(rows: list[tuple]) -> list[tuple]:
     return results
 
 
+def shared_bands(spark, pairs: list[tuple[str, str]]) -> list[int]:
+    rows = [(2 * i + side, 1, pair[side]) for i, pair in enumerate(pairs) for side in (0, 1)]
+    lines = local_table(spark, rows, "node bigint, copies bigint, item string")
+    bands = {row.node: set(row.bands) for row in LineMinHash().signatures(lines).collect()}
+    return [len(bands[2 * i] & bands[2 * i + 1]) for i in range(len(pairs))]
+
+
 @pytest.mark.parametrize("large", [False, True])
 def test_one_line_of_each_component_stays(spark, request, monkeypatch, large):
     if large:
@@ -52,5 +69,9 @@ def test_one_line_of_each_component_stays(spark, request, monkeypatch, large):
     assert in_order(found) == in_order(brute_dedup(corpus()))
 
 
+def test_lines_with_the_same_shingles_share_every_band(spark):
+    assert set(shared_bands(spark, REPETITIVE)) == {LineMinHash().bands}
+
+
 def test_empty_table(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
