@@ -65,9 +65,7 @@ class LineMinHash:
             return F.array(*(F.xxhash64(*band) for band in numbered))
 
         return (
-            lines.selectExpr("node", "copies", "binary(item) AS bytes")
-            .selectExpr("*", f"explode(sequence(1, length(bytes) - {self.shingle_chars - 1})) start")
-            .selectExpr("*", f"substring(bytes, start, {self.shingle_chars}) AS shingle")
+            self._shingle_rows(lines)
             .selectExpr("node", "copies", "xxhash64(shingle) AS hash")
             .selectExpr("*", f"(hash >>> 32) * {places} >> 32 AS place")
             .groupBy("node", "copies")
@@ -81,11 +79,7 @@ class LineMinHash:
 
         The ``item`` becomes the ``line`` and how many distinct shingles it has ``at_least``.
         """
-        width = _UTF32_BYTES * self.shingle_chars
-        starts = f"sequence(1, length(chars) - {width - 1}, {_UTF32_BYTES})"
-        shingles = lines.selectExpr("node", "encode(item, 'UTF-32') AS chars")
-        shingles = shingles.selectExpr("*", f"explode({starts}) AS start")
-        outlines = _outlines(shingles, f"substring(chars, start, {width})", "bit_or")
+        outlines = _outlines(self._shingle_rows(lines), "shingle", "bit_or")
         bits = " + ".join(f"bit_count(outline.{name})" for name in BITMAP_WORDS)
         item = f"struct(item AS line, {bits} AS at_least) AS item"
         return lines.join(outlines, "node").selectExpr("node", item, "outline")
@@ -136,6 +130,16 @@ class LineMinHash:
 
         return let(let(F.array(stretches(first), stretches(second)), differences), similarity)
 
+    def _shingle_rows(self, lines: DataFrame) -> DataFrame:
+        """One row per ``shingle`` of each ``item``. In UTF-32, cutting one out takes no scan."""
+        width = _UTF32_BYTES * self.shingle_chars
+        starts = f"sequence(1, length(chars) - {width - 1}, {_UTF32_BYTES})"
+        return (
+            lines.selectExpr("*", "encode(item, 'UTF-32') AS chars")
+            .selectExpr("*", f"explode({starts}) AS start")
+            .selectExpr("*", f"substring(chars, start, {width}) AS shingle")
+        )
+
 
 def dedup_lines(
     docs: DataFrame,

@@ -1,5 +1,8 @@
 """Line dedup against the Jaccard similarity of all pairs of lines."""
 
+import random
+from string import ascii_lowercase
+
 import pytest
 
 from loanlens.llm import linking
@@ -18,6 +21,13 @@ REPETITIVE = [
 ]
 
 
+def forked(seed: int, n_shared: int, n_own: int, script: str) -> tuple[str, str]:
+    """Two made-up lines that share an ASCII start and end in different letters of a script."""
+    generator, letters = random.Random(seed), [chr(ord(script) + i) for i in range(26)]
+    start = "".join(generator.choices(ascii_lowercase, k=n_shared))
+    return tuple(start + "".join(generator.choices(letters[side::2], k=n_own)) for side in (0, 1))
+
+
 def corpus() -> list[tuple]:
     footer, unspaced = prose(99, 30), "".join(chr(0x20000 + 7 * i % 311) for i in range(200))
     texts = [f"{prose(i, 40, 20)}\n\n{footer}" for i in range(15)]
@@ -26,6 +36,7 @@ def corpus() -> list[tuple]:
     texts += [f"  {footer.upper()}\r\n \nOK\nok\nOK!\n", unspaced, f"{unspaced[:-2]}x"]
     texts += [prose(70, 10_000), edited(prose(70, 10_000), 1, 50), prose(70, 5_000), texts[0]]
     texts += [line for pair in REPETITIVE for line in pair]
+    texts += [line for i, script in enumerate("б漢😀" * 4) for line in forked(i, 200, 20, script)]
     return [(None, footer), *enumerate(texts), *ODD_ROWS]
 
 
@@ -73,5 +84,11 @@ def test_lines_with_the_same_shingles_share_every_band(spark):
     assert set(shared_bands(spark, REPETITIVE)) == {LineMinHash().bands}
 
 
+@pytest.mark.parametrize("script", "aб漢😀")
+def test_similar_lines_are_proposed_in_any_script(spark, script):
+    pairs = [forked(seed, 200, 20, script) for seed in range(1000)]
+    assert shared_bands(spark, pairs).count(0) <= 5
+
+
 def test_empty_table(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
