@@ -29,11 +29,11 @@ _SEARCHED_CHARS = 20_000
 class LineMinHash:
     """The settings of the search.
 
-    The default bands find 99.5% of the pairs right at the threshold, and 99.998% at 0.9.
+    The default bands find 99.8% of the pairs right at the threshold, and 99.9997% at 0.9.
     """
 
     threshold: float = 0.8
-    bands: int = 10
+    bands: int = 12
     band_rows: int = 4
     shingle_chars: int = 9
 

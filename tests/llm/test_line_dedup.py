@@ -90,5 +90,11 @@ def test_similar_lines_are_proposed_in_any_script(spark, script):
     assert shared_bands(spark, pairs).count(0) <= 5
 
 
+def test_few_pairs_right_at_the_threshold_are_missed(spark):
+    # Each pair shares 800 of its 1,000 shingles.
+    pairs = [forked(seed, 808, 100, "a") for seed in range(20_000)]
+    assert shared_bands(spark, pairs).count(0) / len(pairs) <= 0.0025
+
+
 def test_empty_table(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
