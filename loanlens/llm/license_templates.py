@@ -1,5 +1,7 @@
 """The standard wording by which common licences are granted, under their SPDX names."""
 
+from importlib.resources import files
+
 _GNU_NOTICE = """This {work} is free software; you can redistribute it and/or modify it under the
     terms of the {name} as published by the Free Software Foundation; either version {version} of
     the License, or (at your option) any later version. This {work} is distributed in the hope that
@@ -94,3 +96,26 @@ TEMPLATES = (
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in dict(_NOTICES)),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )
+
+
+def _full_texts() -> tuple[tuple[str, str], ...]:
+    """The texts in ``license_texts``, each under the name of its file.
+
+    The Affero licence and the Creative Commons variants share most of their wording with a
+    relative. One without a file gets that relative's text under its own title, so that the title
+    tells the two apart.
+    """
+    folder = files("loanlens.llm") / "license_texts"
+    texts = {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in folder.iterdir()}
+    affero = texts["GPL-3.0"].replace("GNU GENERAL", "GNU AFFERO GENERAL")
+    affero = affero.replace("GNU General", "GNU Affero General")
+    texts.setdefault("AGPL-3.0", affero.replace("29 June 2007", "19 November 2007"))
+    for code, terms in _CREATIVE_COMMONS:
+        relative = "BY-SA" if code.endswith("SA") else "BY"
+        title = f"{dict(_CREATIVE_COMMONS)[relative]} 4.0"
+        retitled = texts[f"CC-{relative}-4.0"].replace(title, f"{terms} 4.0")
+        texts.setdefault(f"CC-{code}-4.0", retitled)
+    return tuple(sorted(texts.items()))
+
+
+FULL_TEXTS = _full_texts()

@@ -1,9 +1,11 @@
 """Licences of files, from their own notices or the nearest licence file, in Spark SQL alone.
 
-Notices are looked for anywhere in a text: each line with a legal cue word is a passage, and so
-are all paragraphs with one, taken together. Passages become sparse TF-IDF vectors over words and
-word pairs, which meet the templates in a join on the term. Files without a notice then inherit
-through a join of their directories' ancestors with the directories that hold a licence file.
+Notices are looked for anywhere in a text: each line with a legal cue word is a passage, so is each
+run of neighbouring cue lines, and so are all paragraphs with a cue, taken together. That last
+passage, which in a licence file is the whole text, is also held against the licences' full texts.
+Passages become sparse TF-IDF vectors over words and word pairs, which meet the templates in a join
+on the term. Files without a notice then inherit through a join of their directories' ancestors
+with the directories that hold a licence file.
 """
 
 from collections.abc import Sequence
@@ -12,13 +14,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.llm.columns import column, indexes, let, text_of
-from loanlens.llm.license_templates import TEMPLATES
+from loanlens.llm.license_templates import FULL_TEXTS, TEMPLATES
 from loanlens.llm.scratch import Scratch, Table
 
 # Words without which no text grants or reserves rights, and the usual names of licence files.
 CUE = "(?i)licen[cs]|copyright|rights reserved|public domain|permi[st]|distribut|warrant|CC[ -]BY"
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w-]+)?(\.(txt|md|rst|lesser))?$"
 
+# How far a run reaches for further cues, to fit short, medium and long notices, and how many
+# characters may follow a cue on a line that was wrapped.
+_RUN_CHARS = (150, 500, 1500)
+_WRAPPED_CHARS = 200
+
 
 def scan_licenses(
     files: DataFrame,
@@ -27,10 +34,12 @@ def scan_licenses(
     id_col: str = "doc_id",
     path_col: str = "path",
     text_col: str = "text",
+    full_texts: Sequence[tuple[str, str]] = FULL_TEXTS,
 ) -> DataFrame:
     """One row per input row: id, path, ``license``, its ``cosine``, ``origin`` and ``directory``.
 
-    ``templates`` are pairs of a licence and one wording of it. ``origin`` is ``notice`` or
+    ``templates`` are pairs of a licence and one notice of it, and ``full_texts`` pairs of a licence
+    and its whole text. Each list has term weights of its own. ``origin`` is ``notice`` or
     ``license_file`` if the text itself matches, ``inherited`` if the nearest ``directory`` above
     with a recognised licence file decides, and ``none`` otherwise. Of several matching passages,
     or licence files in one directory, the one with the most matched wording wins, so a full grant
@@ -46,12 +55,17 @@ def scan_licenses(
         column(id_col).alias("id"),
         column(path_col).alias("path"),
         _directory(parts, F.size(parts) - 1).alias("home"),
-        F.when(text.rlike(CUE), _passages(text)).alias("passages"),
+        F.when(text.rlike(CUE), _legal_text(column(path_col), text)).alias("legal"),
     )
-    rows = scratch.store("passages", rows.withColumn("wording", F.xxhash64("passages"))).df
-    wordings = rows.where(F.size("passages") > 0).dropDuplicates(["wording"])
-    matches = _best_matches(wordings, _term_index(scratch, templates), min_cosine)
-    rows = scratch.store("matches", matches).join_to(rows.drop("passages"), ["wording"], "left")
+    rows = scratch.store("legal", rows.withColumn("wording", F.xxhash64("legal"))).df
+    wordings = rows.where("legal IS NOT NULL").dropDuplicates(["wording"])
+    passages = wordings.withColumn("passages", _passages(F.col("legal")))
+    matches = _best_matches(passages, _term_index(scratch, templates), min_cosine)
+    if full_texts:
+        whole = wordings.withColumn("passages", F.array("legal"))
+        matches = matches.union(_best_matches(whole, _term_index(scratch, full_texts), min_cosine))
+        matches = matches.groupBy("wording").agg(F.max("match").alias("match"))
+    rows = scratch.store("matches", matches).join_to(rows.drop("legal"), ["wording"], "left")
     rows = rows.withColumn("governs", F.col("path").rlike(LICENSE_FILE))
 
     inherited = _nearest_licenses(scratch, rows).join_to(rows, ["home"], "left")
@@ -76,11 +90,25 @@ def _directory(parts: Column, depth: Column) -> Column:
     return F.array_join(F.slice(parts, 1, F.greatest(depth, F.lit(0))), "/")
 
 
-def _passages(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(CUE))
+def _legal_text(path: Column, text: Column) -> Column:
+    """All of a licence file, and of any other file the paragraphs with a cue."""
     # A line without letters or digits, such as an empty comment line, ends a paragraph.
     paragraphs = F.filter(F.split(text, r"\n[^\p{L}\p{N}\n]*+\n"), lambda p: p.rlike(CUE))
-    return F.array_distinct(F.array_append(lines, F.array_join(paragraphs, "\n")))
+    return F.when(path.rlike(LICENSE_FILE), text).otherwise(F.array_join(paragraphs, "\n"))
+
+
+def _passages(legal: Column) -> Column:
+    """The cue lines, the runs from each to the last cue line within reach, and the whole.
+
+    Runs overlap, so a wrapped notice has one to itself however much text surrounds it.
+    """
+
+    def runs(reach: int) -> Column:
+        run = f"(?s:.{{0,{reach}}})(?:{CUE}).{{0,{_WRAPPED_CHARS}}}$"
+        return F.regexp_extract_all(legal, F.lit(f"(?md)^(?=.*?(?:{CUE}))(?=({run}))."), 1)
+
+    lines = F.filter(F.split(legal, "\n"), lambda line: line.rlike(CUE))
+    return F.array_distinct(F.concat(lines, *map(runs, _RUN_CHARS), F.array(legal)))
 
 
 def _term_counts(passage: Column) -> Column:

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from loanlens.llm.license_templates import TEMPLATES
+from loanlens.llm.license_templates import FULL_TEXTS, TEMPLATES
 from loanlens.llm.licenses import scan_licenses
 from loanlens.runtime import local_table
 from tests.llm.corpora import in_order, prose
@@ -72,6 +72,38 @@ def test_notices_and_nearest_licence_files(spark):
     assert cosine == pytest.approx(max(dense_cosine(MIT_LINE, text) for _, text in TEMPLATES))
 
 
+def test_full_licence_texts_are_named_and_inherited(spark):
+    assert {"GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0"} <= dict(FULL_TEXTS).keys()
+    tree = []
+    for name, text in FULL_TEXTS:
+        # Projects rewrap a text, leave out its appendix and add a line, here a made-up one.
+        terms = textwrap.fill(text.split("END OF TERMS AND CONDITIONS")[0], 60)
+        tree += [
+            (f"{name}/COPYING", text, name, "license_file"),
+            (f"{name}/src/main.c", "int x;", name, "inherited"),
+            (f"edited/{name}/LICENSE", f"Copyright 2001 Nobody\n{terms}", name, "license_file"),
+            (f"texts/{name}.txt", text, name, "notice"),
+        ]
+    found = scan_licenses(local_table(spark, [(None, *file[:2]) for file in tree], FILES))
+    assert {row.path: [row.license, row.origin] for row in found.collect()} == {
+        path: expected for path, _, *expected in tree
+    }
+
+
+def test_wrapped_headers_are_found_amid_long_text(spark):
+    # Made-up surroundings: without cues, with one on each line, and as one long line with a cue.
+    plain = prose(3, 6_000, 12)
+    bodies = plain, plain.replace("\n", " permit\n"), f"Permit {prose(4, 6_000)}"
+    names = "MIT", "GPL-2.0", "LGPL-2.1", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0"
+    rows = [
+        (i, name, f"{body}\n{header(name)}{body}".replace("\n\n", "\n"))
+        for name in names
+        for i, body in enumerate(bodies)
+    ]
+    found = scan_licenses(local_table(spark, rows, FILES)).select("doc_id", "path", "license")
+    assert in_order(found.collect()) == in_order((i, name, name) for i, name, _ in rows)
+
+
 def test_one_licence_at_the_root_covers_a_large_tree(spark, as_if_large):
     rows = [(0, "LICENSE", MIT_LINE), *((i, f"{i % 7}/{i % 50}/{i}.c", "") for i in range(1, 900))]
     found = scan_licenses(local_table(spark, rows, FILES))
