@@ -5,23 +5,26 @@ windows of tokens are joined by hash. The hits of one item at one offset form an
 counts only if its slots are filled consistently: where the item repeats a value the document
 must repeat one too, and where the item's values differ the document's must differ.
 
-The benchmark is the build side of the join. It goes to the tasks in blocks of a checked size, and
-the documents are streamed past each block without being shuffled.
+A benchmark of a checked, small size goes to the tasks as one index, and the documents are streamed
+past it without being shuffled. A larger one stays in Spark, as a table of windows that is joined to
+those of the documents. Both ways give the same findings.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.llm.columns import column, text_of, with_fields
+from loanlens.llm.columns import column, private_name, text_of, with_fields
 from loanlens.llm.ragged import (
+    as_lists,
+    chunks,
     hash_windows,
     offsets_of,
     ranges,
@@ -29,12 +32,20 @@ from loanlens.llm.ragged import (
     run_offsets,
     text_function,
 )
-from loanlens.llm.scratch import Scratch
+from loanlens.llm.scratch import Scratch, Table
 from loanlens.llm.templates import Kind, Templates
 
 BLOCK_BYTES = 4 * 2**20
 
-_ITEM_GROUPS = 2**16
+# The longs of a bitmap that keeps most windows without a partner out of the join.
+_SIEVE_WORDS = 2**21
+
+_WINDOWS = (
+    "key bigint, owner bigint, n_tokens bigint, place bigint, "
+    "kinds array<tinyint>, tokens array<bigint>"
+)
+_ID_BYTES = 8
+_NO_FINDING = (False, 0.0, 0, None, 0)
 _FINDING = pa.struct(
     [
         ("contaminated", pa.bool_()),
@@ -49,6 +60,9 @@ _FINDING_DDL = (
     "item_id: bigint, changed_slots: bigint>"
 )
 
+# Windows of one width: that width, their places among all tokens, and their fingerprints.
+_Chosen = tuple[int, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class MatchRule:
@@ -84,15 +98,25 @@ def flag_contamination(
     ``item_id`` and zeros. Each row stands alone, so repeated rows and null ids need no care.
     Repeated items count once, and an item with a null id is still found. With an empty benchmark
     all is clean, and an empty table stays empty. Existing columns of these names are replaced.
+
+    ``block_bytes`` is the size up to which the whole benchmark is indexed in memory.
     """
+    scratch, text = Scratch(docs.sparkSession, "benchmark"), text_of(text_col)
     items = benchmark.select(
         column(item_id_col).cast("bigint").alias("item_id"), text_of(item_text_col).alias("text")
     )
-    findings = [
-        text_function(ItemIndex(block, rule).search, _FINDING_DDL)(text_of(text_col))
-        for block in _blocks(items.distinct(), block_bytes)
-    ]
-    return with_fields(docs, F.array_max(F.array(*findings)))
+    items = scratch.store("items", items.distinct(), size=F.sum(F.octet_length("text") + _ID_BYTES))
+    if (items.figures["size"] or 0) <= block_bytes:
+        index = ItemIndex(items.df.toArrow(), rule)
+        scratch.drop(items)
+        return with_fields(docs, text_function(index.search, _FINDING_DDL)(text))
+
+    key, best = private_name(), private_name()
+    findings = _joined_findings(scratch, docs.select(text.alias("text")), items.df, rule, key, best)
+    scratch.drop(items)
+    marked = findings.join_to(docs.withColumn(key, F.xxhash64(text)), [key], "left")
+    clean = F.struct(*map(F.lit, _NO_FINDING)).cast(_FINDING_DDL)
+    return with_fields(marked, F.coalesce(best, clean)).drop(key, best)
 
 
 def drop_contaminated(
@@ -103,20 +127,103 @@ def drop_contaminated(
     return flag_contamination(rows, benchmark, rule).where("NOT contaminated").select("row.*")
 
 
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The items in at least one block, each exceeding ``block_bytes`` by one hash group at most."""
-    scratch = Scratch(items.sparkSession, "benchmark")
-    size = F.sum(F.octet_length("text"))
-    grouped = items.withColumn("group", F.pmod(F.xxhash64("item_id", "text"), _ITEM_GROUPS))
-    table = scratch.store("items", grouped, size=size)
-    if (table.figures["size"] or 0) <= block_bytes:
-        yield table.df.toArrow()
-    else:
-        before = F.sum(size).over(Window.orderBy("group")) - size
-        groups = table.df.groupBy("group").agg(F.floor(before / block_bytes).alias("block"))
-        for _, first, last in groups.groupBy("block").agg(F.min("group"), F.max("group")).collect():
-            yield table.df.where(F.col("group").between(first, last)).toArrow()
-    scratch.drop(table)
+def _joined_findings(
+    scratch: Scratch, texts: DataFrame, items: DataFrame, rule: MatchRule, key: str, best: str
+) -> Table:
+    """The ``best`` finding of each text that has one, under the text's hash as ``key``."""
+    items = items.withColumn("owner", F.xxhash64("item_id", "text"))
+    names = scratch.store("names", items.drop("text"))
+    widths = F.collect_set(F.size("tokens"))
+    ours = scratch.store("item-windows", _windows(items, _item_windows, rule), widths=widths)
+    texts = texts.select(F.xxhash64("text").alias("owner"), "text")
+    sieved = _windows(texts, _sieved_windows, list(ours.figures["widths"]), _sieve(ours.df))
+    sieved = sieved.selectExpr("key", "owner AS doc", "place AS position", "tokens AS new")
+    theirs = scratch.store("windows", sieved.distinct())
+
+    @F.udf("struct<covered: array<bigint>, changed: array<bigint>>")
+    def judged(hits):
+        places = np.concatenate([hit.place + np.arange(len(hit.new)) for hit in hits])
+        places, first = np.unique(places, return_index=True)
+        columns = (np.concatenate(parts)[first] for parts in list(zip(*hits))[1:])
+        return _judge_alignment(places, *columns, rule)
+
+    def n_places(name: str) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_list(f"places.{name}")))).alias(name)
+
+    covered, share = F.col("covered"), F.col("covered") / F.col("n_tokens")
+    leaked = (covered >= rule.min_tokens) | (share >= rule.min_coverage)
+    finding = F.struct(leaked, share, covered, "item_id", "changed").cast(_FINDING_DDL)
+    matches = (
+        ours.join_to(theirs.df, ["key"])
+        .groupBy("doc", "owner", "n_tokens", F.expr("position - place"))
+        .agg(F.collect_list(F.struct("place", "kinds", "tokens", "new")).alias("hits"))
+        .withColumn("places", judged("hits"))
+        .groupBy("doc", "owner", "n_tokens")
+        .agg(n_places("covered"), n_places("changed"))
+        .where(covered > 0)
+    )
+    matches = scratch.store("matches", matches)
+    named = names.join_to(matches.df, ["owner"]).groupBy(F.col("doc").alias(key))
+    findings = scratch.store("findings", named.agg(F.max(finding).alias(best)))
+    scratch.drop(names, ours, theirs, matches)
+    return findings
+
+
+def _windows(texts: DataFrame, choose: Callable[..., Iterator[_Chosen]], *settings) -> DataFrame:
+    """One row for each window that ``choose`` picks from the ``text`` of each ``owner``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+            source = Templates.of(part["text"].cast(pa.string()))
+            for width, places, keys in choose(source, *settings):
+                rows = np.searchsorted(source.offsets, places, side="right") - 1
+                widths = np.full(len(places), width)
+                codes, offsets = source.codes[ranges(places, widths)], offsets_of(widths)
+                yield pa.record_batch(
+                    {
+                        "key": keys.view(np.int64),
+                        "owner": part["owner"].take(rows),
+                        "n_tokens": np.diff(source.offsets)[rows],
+                        "place": places - source.offsets[rows],
+                        "kinds": as_lists(source.kinds[codes], offsets),
+                        "tokens": as_lists(source.values[codes].view(np.int64), offsets),
+                    }
+                )
+
+    return texts.mapInArrow(cut, _WINDOWS)
+
+
+def _item_windows(items: Templates, rule: MatchRule) -> Iterator[_Chosen]:
+    """For each width, the literal windows of the items and then those that count as templates."""
+    offsets, item_of = items.offsets, rows_of(items.offsets)
+    widths = np.minimum(np.diff(offsets), rule.window)[item_of]
+    whole = np.arange(len(widths)) + widths <= offsets[item_of + 1]
+    words = offsets_of(items.kinds[items.codes] == Kind.WORD)
+    for width in np.unique(widths[widths >= rule.shortest_item]).tolist():
+        places = np.flatnonzero(whole & (widths == width))
+        wordy = places[2 * (words[places + width] - words[places]) >= width]
+        yield width, places, hash_windows(items.literal(), width)[places]
+        yield width, wordy, hash_windows(items.canonical(), width)[wordy]
+
+
+def _sieve(windows: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size in which the key of every window has set a bit."""
+    word = F.expr(f"(key >>> 6) % {_SIEVE_WORDS} AS word")
+    words = windows.groupBy(word).agg(F.expr("bit_or(1L << int(key & 63)) AS bits")).toArrow()
+    sieve = np.zeros(_SIEVE_WORDS, np.int64)
+    sieve[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return sieve.view(np.uint64)
+
+
+def _sieved_windows(docs: Templates, widths: list[int], sieve: np.ndarray) -> Iterator[_Chosen]:
+    """The windows of documents, but for those that the sieve proves to be in no item."""
+    ends = docs.offsets[rows_of(docs.offsets) + 1]
+    for tokens in (docs.literal(), docs.canonical()):
+        for width in widths:
+            keys = hash_windows(tokens, width)
+            places = np.flatnonzero(sieve[(keys >> 6) % len(sieve)] >> (keys & 63) & 1)
+            places = places[places + width <= ends[places]]
+            yield width, places, keys[places]
 
 
 class _Postings:
@@ -137,7 +244,7 @@ class _Postings:
 
 
 class ItemIndex:
-    """The windows of one block of items.
+    """The windows of a benchmark that fits in memory.
 
     Windows are indexed twice. As templates, they need half of their tokens to be words, since
     rows of placeholders fit any table. Literally, they all count, which also finds copies whose
@@ -147,18 +254,10 @@ class ItemIndex:
     def __init__(self, items: pa.Table, rule: MatchRule):
         self._rule, self._ids = rule, items["item_id"].to_pylist()
         self._items = Templates.of(items["text"].cast(pa.string()).combine_chunks())
-        offsets, self._item_of = self._items.offsets, rows_of(self._items.offsets)
-        widths = np.minimum(np.diff(offsets), rule.window)[self._item_of]
-        whole = np.arange(len(widths)) + widths <= offsets[self._item_of + 1]
-        words = offsets_of(self._items.kinds[self._items.codes] == Kind.WORD)
-        self._postings: dict[int, tuple[_Postings, _Postings]] = {}
-        for width in np.unique(widths[widths >= rule.shortest_item]).tolist():
-            places = np.flatnonzero(whole & (widths == width))
-            wordy = places[2 * (words[places + width] - words[places]) >= width]
-            self._postings[width] = (
-                _Postings(hash_windows(self._items.literal(), width)[places], places),
-                _Postings(hash_windows(self._items.canonical(), width)[wordy], wordy),
-            )
+        self._item_of = rows_of(self._items.offsets)
+        self._postings: dict[int, list[_Postings]] = defaultdict(list)
+        for width, places, keys in _item_windows(self._items, rule):
+            self._postings[width].append(_Postings(keys, places))
 
     def search(self, texts: pa.Array) -> pa.Array:
         """The best finding for each text."""
@@ -168,13 +267,11 @@ class ItemIndex:
         for doc, item, shift, places in self._alignments(docs):
             ours, theirs = self._items.codes[places], docs.codes[places + shift]
             kinds, old, new = self._items.kinds[ours], self._items.values[ours], docs.values[theirs]
-            if slot_consistency(kinds, old, new) >= self._rule.min_consistency:
-                changed[doc, item].update(places[old != new].tolist())
-            else:
-                places = _long_runs(places[old == new], self._rule.window)
-            covered[doc, item].update(places.tolist())
+            counted, replaced = _judge_alignment(places, kinds, old, new, self._rule)
+            covered[doc, item].update(counted)
+            changed[doc, item].update(replaced)
 
-        best = [(False, 0.0, 0, None, 0)] * len(texts)
+        best = [_NO_FINDING] * len(texts)
         for (doc, item), places in covered.items():
             share = len(places) / int(self._items.offsets[item + 1] - self._items.offsets[item])
             leaked = len(places) >= self._rule.min_tokens or share >= self._rule.min_coverage
@@ -200,6 +297,15 @@ class ItemIndex:
             yield *hits[:3, first].tolist(), np.unique(ranges(starts, ends - starts))
 
 
+def _judge_alignment(
+    places: np.ndarray, kinds: np.ndarray, old: np.ndarray, new: np.ndarray, rule: MatchRule
+) -> tuple[list[int], list[int]]:
+    """The places of one alignment that count as covered, and those of them that were changed."""
+    if slot_consistency(kinds, old, new) >= rule.min_consistency:
+        return places.tolist(), places[old != new].tolist()
+    return _long_runs(places[old == new], rule.window).tolist(), []
+
+
 def slot_consistency(kinds: np.ndarray, old: np.ndarray, new: np.ndarray) -> float:
     """The share of slots that one substitution of values, one to one, explains; 1 if none.
 

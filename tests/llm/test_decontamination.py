@@ -4,7 +4,7 @@ import pytest
 
 from loanlens.llm.decontamination import drop_contaminated, flag_contamination
 from loanlens.runtime import local_table
-from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.llm.corpora import ODD_ROWS, documents, in_order, prose
 
 WALK = (
     "{0} walks {2} {5} to the lake and {1} walks {3} {5} to the same lake. If {4} then turns back "
@@ -71,6 +71,21 @@ def test_leaks_are_flagged_and_nothing_else(docs, benchmark_items, block_bytes):
     ]
 
 
+def test_a_large_benchmark_is_joined_and_not_collected(docs, benchmark_items, request, monkeypatch):
+    indexed = flag_contamination(docs, benchmark_items)
+    expected, to_arrow = in_order(indexed.collect()), type(docs).toArrow
+
+    def without_texts(df):
+        assert "text" not in df.columns
+        return to_arrow(df)
+
+    request.getfixturevalue("as_if_large")
+    monkeypatch.setattr(type(docs), "toArrow", without_texts)
+    joined = flag_contamination(docs, benchmark_items, block_bytes=250)
+    assert joined.dtypes == indexed.dtypes
+    assert in_order(joined.collect()) == expected
+
+
 def test_dropping_keeps_all_columns(docs, benchmark_items):
     kept = drop_contaminated(docs.withColumn("contaminated", docs.id), benchmark_items)
     assert kept.columns == [*docs.columns, "contaminated"]
