@@ -101,10 +101,9 @@ def compare_ltv_codings(spark: SparkSession, data_dir: str) -> DataFrame:
     powers, splines = basis.powers("x", 3), basis.absolute_splines("x", LTV_KNOTS)
     rows = panel.where(present(TARGET)).select(TARGET, x.alias("x"))
     rows = rows.withColumns({**powers, **splines, "band": basis.band("x", LTV_EDGES)})
+    specs = [GlmSpec(list(powers)), GlmSpec(["power_1", *splines])]
     (polynomial, spline), by_band = run_concurrently(
-        spark,
-        lambda: fit_glms(rows, TARGET, [GlmSpec(list(powers)), GlmSpec(["x", *splines])]),
-        lambda: _band_level_fits(rows),
+        spark, lambda: fit_glms(rows, TARGET, specs), lambda: _band_level_fits(rows)
     )
     return (
         rows.groupBy("band")
