@@ -82,7 +82,7 @@ def audit_loan_histories(
     """
     updates = read_table(spark, data_dir, "panel_updates")
     versions = updates.unionByName(read_panel(spark, data_dir), allowMissingColumns=True)
-    panel = latest(versions.where("obs_time IS NOT NULL"), PANEL_KEY, UPDATE_VERSION)
+    panel = latest(versions.where("obs_time IS NOT NULL"), PANEL_KEY, UPDATE_VERSION, ["id"])
     rows, loans = audit_histories(panel.select(*PANEL_COLUMNS))
     output = Output(spark, output_dir, "audit_loan_histories")
     sound, faulty = rows.where("passed").drop("reasons"), rows.where("NOT passed")
