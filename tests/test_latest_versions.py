@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlens.operators import history
+from loanlens.sources.versioned import VersionedTable
 from tests.support import frame
 
 KEY = ["id", "obs_time"]
@@ -22,3 +23,20 @@ def test_more_rows_make_more_tasks_and_loans_stay_together(versions):
     rows = frame(newest.withColumn("task", F.spark_partition_id()))
     assert sorted(rows.version) == [*range(6001, 12_000), 23_999]
     assert rows.task.nunique() == 24 and rows.groupby("id").task.nunique().max() == 1
+
+
+def test_a_merge_never_sorts_its_input_partitions(spark, versions, tmp_path, monkeypatch, capsys):
+    write = VersionedTable._write
+
+    def explaining(self, rows, by):
+        rows.explain()
+        return write(self, rows, by)
+
+    monkeypatch.setattr(VersionedTable, "_write", explaining)
+    schema = "id bigint, obs_time bigint, version bigint"
+    table = VersionedTable(spark, str(tmp_path), schema, KEY, ["version"])
+    table.upsert(versions.where("version < 12000"))
+    before_the_shuffle = capsys.readouterr().out.rpartition("Exchange")[2]
+    assert "Range" in before_the_shuffle and "Sort" not in before_the_shuffle
+    table.upsert(versions)
+    assert sorted(frame(table.read()).version) == [*range(6001, 12_000), 23_999]
