@@ -22,7 +22,7 @@ _BLANKS = " \t\r\x0b\x0c"
 _UTF32_BYTES = 4
 
 # In longer lines, shingles are looked up in a set instead of being searched for one by one.
-_SEARCHED_CHARS = 20_000
+_SEARCHED_BYTES = 20_000
 
 
 @dataclass(frozen=True)
@@ -101,7 +101,8 @@ class LineMinHash:
 
         Shingles that only one line has lie in the stretches that only it has, so they are counted
         exactly without cutting up the rest. That is needed only if the number of distinct shingles
-        in the first line could, within its known bounds, tip the comparison.
+        in the first line could, within its known bounds, tip the comparison. Lines that are similar
+        enough even if they share none of these shingles are accepted without a search.
         """
         width, shingles = self.shingle_chars, self.shingles
 
@@ -110,15 +111,27 @@ class LineMinHash:
             pattern = F.lit(f"(?s)(?=({word}.{{0,{width - 1}}})){word}")
             return F.regexp_extract_all(item["line"], pattern, 1)
 
-        def lacking(line: Column, own: Column, others: Column) -> Column:
-            suspects = shingles(F.array_join(F.array_except(others, own), "\n"))
-            searched = F.filter(F.array_distinct(suspects), lambda s: ~F.contains(line, s))
-            looked_up = F.array_except(suspects, shingles(line))
-            return F.size(F.when(F.length(line) <= _SEARCHED_CHARS, searched).otherwise(looked_up))
+        def suspects(both: Column) -> Column:
+            apart = (F.array_except(both[side], both[1 - side]) for side in (0, 1))
+            return F.array(*(shingles(F.array_join(own, "\n")) for own in apart))
 
-        def differences(both: Column) -> Column:
-            a, b = both[0], both[1]
-            return F.array(lacking(second["line"], b, a), lacking(first["line"], a, b))
+        def lacking(line: Column, wanted: Column) -> Column:
+            def searched(text: Column) -> Column:
+                return F.filter(wanted, lambda s: ~F.contains(text, s.cast("binary")))
+
+            # Bytes are searched faster than strings.
+            short = F.octet_length(line) <= _SEARCHED_BYTES
+            looked_up = F.array_except(wanted, shingles(line))
+            return F.size(F.when(short, let(line.cast("binary"), searched)).otherwise(looked_up))
+
+        def judged(both: Column) -> Column:
+            a, b, size = both[0], both[1], first["at_least"]
+            at_worst = (size - F.size(a)) / (size + F.size(b))
+            only = F.array(
+                lacking(second["line"], F.array_except(a, b)),
+                lacking(first["line"], F.array_except(b, a)),
+            )
+            return F.when(at_worst >= self.threshold, at_worst).otherwise(let(only, similarity))
 
         def similarity(only: Column) -> Column:
             def given(size: Column) -> Column:
@@ -128,7 +141,7 @@ class LineMinHash:
             exact = let(F.size(F.array_distinct(shingles(first["line"]))), given)
             return F.when((low >= self.threshold) | (high < self.threshold), low).otherwise(exact)
 
-        return let(let(F.array(stretches(first), stretches(second)), differences), similarity)
+        return let(let(F.array(stretches(first), stretches(second)), suspects), judged)
 
     def _shingle_rows(self, lines: DataFrame) -> DataFrame:
         """One row per ``shingle`` of each ``item``. In UTF-32, cutting one out takes no scan."""

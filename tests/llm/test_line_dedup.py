@@ -96,5 +96,15 @@ def test_few_pairs_right_at_the_threshold_are_missed(spark):
     assert shared_bands(spark, pairs).count(0) / len(pairs) <= 0.0025
 
 
+def test_a_clear_near_copy_is_accepted_on_a_lower_bound(spark):
+    # Made-up lines that differ in the last letter of one word.
+    lines = [f"{prose(1, 40)} abcdefghijk{end} {prose(2, 40)}" for end in "xy"]
+    a, b = ({line[i : i + 9] for i in range(len(line) - 8)} for line in lines)
+    item = "struct<line: string, at_least: int>"
+    pair = spark.createDataFrame([((lines[0], len(a)), (lines[1], len(b)))], f"a {item}, b {item}")
+    (found,) = pair.select(LineMinHash().jaccard(pair.a, pair.b)).first()
+    assert 0.8 <= found < len(a & b) / len(a | b)
+
+
 def test_empty_table(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
