@@ -1,13 +1,14 @@
 """Tables that take corrections at a cost in proportion to the corrections."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.operators.history import latest
+from loanlens.operators.history import latest, sorting_tasks
 from loanlens.operators.joins import join_lookup
-from loanlens.runtime import collect_bounded, materialize
+from loanlens.runtime import collect_bounded, local_table, materialize
 from loanlens.sources.committed import CommittedTable
 
 _CHANGES = "changes"
@@ -36,7 +37,7 @@ class VersionedTable(CommittedTable):
         """Add a batch of rows that all have a period, and return the periods it touches."""
         parts, winners = self._parts(), latest(rows, self.key, self.version)
         if not parts:
-            parts = self._write_periods(winners)
+            parts = self._write_periods(winners, rows)
             self._commit(parts)
             return sorted(map(int, parts))
         batch = {_CHANGES: list(self._write(winners, None).values())}
@@ -65,7 +66,9 @@ class VersionedTable(CommittedTable):
         """Rewrite the periods that pending batches touch. The table's rows do not change."""
         parts = self._parts()
         if _CHANGES in parts:
-            rewritten = self._write_periods(self.read(self._changed_periods(parts)))
+            periods = self._changed_periods(parts)
+            versions = self._rows_in(parts, [*periods, _CHANGES])
+            rewritten = self._write_periods(self.read(periods), versions)
             del parts[_CHANGES]
             self._commit(parts | rewritten)
 
@@ -73,8 +76,21 @@ class VersionedTable(CommittedTable):
         periods = self._rows_in(parts, [_CHANGES]).select("obs_time").distinct()
         return sorted(row[0] for row in collect_bounded(periods, "periods"))
 
-    def _write_periods(self, rows: DataFrame) -> dict[str, list[str]]:
-        written = self._write(rows.hint("rebalance", "obs_time"), "obs_time")
+    def _write_periods(self, rows: DataFrame, versions: DataFrame) -> dict[str, list[str]]:
+        """Store ``rows`` by period. They were chosen from ``versions``, which are cheaper to count.
+
+        A writing task sorts all its rows. So the periods are laid end to end and cut into stretches
+        of bounded length: small periods share a task, and a large one is spread over many.
+        """
+        sizes = sorted(collect_bounded(versions.groupBy("obs_time").count(), "periods"))
+        *starts, n_rows = accumulate((size for _, size in sizes), initial=0)
+        spans = ((*size, start) for size, start in zip(sizes, starts, strict=True))
+        periods = local_table(self.spark, spans, "obs_time bigint, _size bigint, _start bigint")
+        tasks = sorting_tasks(rows, n_rows)
+        position = F.col("_start") + F.pmod(F.xxhash64(*self.key), "_size")
+        task = (position * tasks / max(n_rows, 1)).cast("int")
+        dealt = F.broadcast(periods).join(rows, "obs_time", "right").repartitionById(tasks, task)
+        written = self._write(dealt.select(*rows.columns), "obs_time")
         return {period: [folder] for period, folder in written.items()}
 
     def _settings(self) -> dict[str, object]:

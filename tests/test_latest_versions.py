@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loanlens.operators import history
 from loanlens.sources.versioned import VersionedTable
-from tests.support import frame
+from tests.support import assert_same_rows, frame
 
 KEY = ["id", "obs_time"]
 
@@ -40,3 +40,21 @@ def test_a_merge_never_sorts_its_input_partitions(spark, versions, tmp_path, mon
     assert "Range" in before_the_shuffle and "Sort" not in before_the_shuffle
     table.upsert(versions)
     assert sorted(frame(table.read()).version) == [*range(6001, 12_000), 23_999]
+
+
+@pytest.mark.parametrize("compact", [False, True])
+def test_a_large_period_is_written_by_tasks_of_bounded_size(spark, tmp_path, monkeypatch, compact):
+    # A task is to sort 1,000 rows. One period has 6,000, and twenty have 100 each.
+    monkeypatch.setattr(history, "SORTED_VALUES_PER_TASK", 3000)
+    rows = spark.range(8000).selectExpr("id", "IF(id < 2000, id % 20, -1) obs_time", "0L version")
+    schema = "id bigint, obs_time bigint, version bigint"
+    table = VersionedTable(spark, str(tmp_path), schema, KEY, ["version"])
+    table.upsert(rows)
+    if compact:
+        table.upsert(rows := rows.withColumn("version", rows.version + 1))
+        table.compact()
+    task = F.regexp_extract(F.input_file_name(), r"/part-(\d+)", 1)
+    stored = frame(table.read().withColumn("task", task))
+    assert_same_rows(stored.drop(columns="task"), rows)
+    assert stored.task.value_counts().max() <= 1100
+    assert stored[stored.obs_time >= 0].groupby("obs_time").task.nunique().max() <= 2
