@@ -24,6 +24,9 @@ _UTF32_BYTES = 4
 # In longer lines, shingles are looked up in a set instead of being searched for one by one.
 _SEARCHED_BYTES = 20_000
 
+# Bitmaps are built in parts. Compiling one aggregate of all words takes the JVM too much memory.
+_PART_WORDS = 16
+
 
 @dataclass(frozen=True)
 class LineMinHash:
@@ -80,8 +83,7 @@ class LineMinHash:
         The ``item`` becomes the ``line`` and how many distinct shingles it has ``at_least``.
         """
         outlines = _outlines(self._shingle_rows(lines), "shingle", "bit_or")
-        bits = " + ".join(f"bit_count(outline.{name})" for name in BITMAP_WORDS)
-        item = f"struct(item AS line, {bits} AS at_least) AS item"
+        item = "struct(item AS line, n_bits AS at_least) AS item"
         return lines.join(outlines, "node").selectExpr("node", item, "outline")
 
     def parity_outlines(self, items: DataFrame) -> DataFrame:
@@ -205,16 +207,30 @@ def _trimmed(line: Column) -> Column:
 
 
 def _outlines(shingles: DataFrame, shingle: str, combine: str) -> DataFrame:
-    """Per ``node``, its number of shingles and their bits, put together by ``combine``."""
-    words = ", ".join(
-        f"zeroifnull({combine}(bit) FILTER (WHERE word = {i})) AS {name}"
-        for i, name in enumerate(BITMAP_WORDS)
-    )
-    return (
+    """Per ``node``, the ``outline`` of its shingles, and the ``n_bits`` that ``combine`` sets."""
+    own = (f"zeroifnull({combine}(bit) FILTER (WHERE slot = {i}))" for i in range(_PART_WORDS))
+    parts = (
         shingles.selectExpr("node", f"hash({shingle}) AS hash")
         .selectExpr("node", f"(hash >>> 6) % {len(BITMAP_WORDS)} AS word", "1L << hash AS bit")
-        .groupBy("node")
-        .agg(F.expr(f"struct(count(*) AS total, 0 AS private, 1 AS unit, {words}) AS outline"))
+        .selectExpr("*", f"word DIV {_PART_WORDS} AS part", f"word % {_PART_WORDS} AS slot")
+        .groupBy("node", "part")
+        .agg(F.count("*").alias("total"), F.array(*map(F.expr, own)).alias("words"))
+    )
+    in_order = ", ".join(
+        f"coalesce(parts[{i}], array_repeat(0L, {_PART_WORDS}))"
+        for i in range(len(BITMAP_WORDS) // _PART_WORDS)
+    )
+    words = ", ".join(f"bitmap[{i}] AS {name}" for i, name in enumerate(BITMAP_WORDS))
+    by_number = F.map_from_entries(F.collect_list(F.struct("part", "words")))
+    return (
+        parts.groupBy("node")
+        .agg(F.sum("total").alias("total"), by_number.alias("parts"))
+        .transform(pin, "bitmap", F.expr(f"concat({in_order})"))
+        .selectExpr(
+            "node",
+            f"struct(total, 0 AS private, 1 AS unit, {words}) AS outline",
+            "aggregate(bitmap, 0, (n, word) -> n + bit_count(word)) AS n_bits",
+        )
     )
 
 

@@ -1,14 +1,17 @@
 """Line dedup against the Jaccard similarity of all pairs of lines."""
 
 import random
+import re
 from string import ascii_lowercase
 
 import pytest
 
 from loanlens.llm import linking
 from loanlens.llm.line_dedup import LineMinHash, dedup_lines
+from loanlens.llm.scratch import Scratch
 from loanlens.runtime import local_table
 from tests.llm.corpora import ODD_ROWS, components, documents, edited, in_order, prose
+from tests.support import settings
 
 BLANKS = " \t\r\x0b\x0c"
 
@@ -106,5 +109,21 @@ def test_a_clear_near_copy_is_accepted_on_a_lower_bound(spark):
     assert 0.8 <= found < len(a & b) / len(a | b)
 
 
+def test_no_generated_method_is_costly_to_compile(spark, monkeypatch, capsys):
+    store, fields = Scratch.store, spark.conf.get("spark.sql.codegen.maxFields")
+
+    def explaining(self, name, df, **figures):
+        df.explain("codegen")
+        return store(self, name, df, **figures)
+
+    monkeypatch.setattr(Scratch, "store", explaining)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        cleaned = dedup_lines(documents(spark, list(enumerate(forked(0, 200, 5, "a")))))
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 4000
+    assert dict(cleaned.select("doc_id", "removed_lines").collect()) == {0: [], 1: [0]}
+    assert spark.conf.get("spark.sql.codegen.maxFields") == fields
+
+
 def test_empty_table(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
